@@ -1,0 +1,13 @@
+"""Keeping costly expressions from being computed more than once per row."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def evaluate_once(costly: Column) -> Column:
+    """The same value, as a column that later filters and projections read instead of recomputing.
+
+    Catalyst pushes a filter below a projection by copying the projected expression into it, which
+    would repeat a parse for every field that the filter names. It does not look through a generator.
+    """
+    return F.explode(F.array(costly))

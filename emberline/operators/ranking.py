@@ -1,0 +1,28 @@
+"""Measures that depend on how scores rank."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from emberline.operators.series import Fold, Series
+
+TOP_ALERTS = 50
+
+
+def worst_alerts(alerts: DataFrame, count: int = TOP_ALERTS) -> DataFrame:
+    """The lowest-scoring alerts, numbered by ``alert_rank``. Scores equal to nine decimals go by reading."""
+    order = [F.round("anomaly_score", 9), F.col("reading_id")]
+    return alerts.orderBy(order).limit(count).withColumn("alert_rank", F.row_number().over(Window.orderBy(order)))
+
+
+def area_under_roc(levels: DataFrame, by: Sequence[str], n_levels: int | None = None) -> DataFrame:
+    """Per group, the ``auc``: the share of (positive, negative) pairs with the positive on a lower level.
+
+    ``levels`` is a stored table with ``n_positive`` and ``n_negative`` for each group and ``level``.
+    Ties count half. Pairs are counted with a running sum and never formed.
+    """
+    positives, negatives = F.col("n_positive"), F.col("n_negative").cast("double")
+    ranked = Series.of(levels, by, ["level"], n_levels).running({"_positives_so_far": Fold(F.sum, positives)})
+    pairs_in_order = F.sum(negatives * (F.col("_positives_so_far") - positives / 2))
+    return ranked.groupBy(*by).agg(F.try_divide(pairs_in_order, F.sum(negatives) * F.sum(positives)).alias("auc"))
