@@ -18,6 +18,8 @@ from emberline.operators.quantiles import exact_quantiles
 from emberline.session import task_rows
 from emberline.sources.scratch import stage
 
+_UTC = pa.timestamp("us", "UTC")
+
 
 def score_per_sensor(matrix: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Add ``own_model`` and ``anomaly_score`` to a stored feature matrix.
@@ -59,7 +61,7 @@ def _score_small_groups(
 ) -> DataFrame:
     def fit_and_score(rows: pa.Table) -> pa.Table:
         raw = _raw_scores(forest_of_pool(rows, features, settings), rows, features)
-        return rows.append_column("anomaly_score", pa.array(raw - np.quantile(raw, settings.contamination)))
+        return _with_column(rows, "anomaly_score", raw - np.quantile(raw, settings.contamination))
 
     return drawn.groupBy(*group).applyInArrow(fit_and_score, StructType([*drawn.schema]).add("anomaly_score", "double"))
 
@@ -70,7 +72,7 @@ def _score_large_groups(
     """Salt each group into shards and send a copy of its trees to every one."""
 
     def score_shard(rows: pa.Table, trees: pa.Table) -> pa.Table:
-        return rows.append_column("raw_score", pa.array(_raw_scores(Forest.from_arrow(trees), rows, features)))
+        return _with_column(rows, "raw_score", _raw_scores(Forest.from_arrow(trees), rows, features))
 
     sized = drawn.withColumn("_n_shards", F.ceil(F.col(GROUP_SIZE) / task_rows(drawn.sparkSession)))
     shards = sized.withColumn("_shard", F.pmod(DRAW, "_n_shards"))
@@ -83,5 +85,11 @@ def _score_large_groups(
     return graded.select(*drawn.columns, (F.col("raw_score") - F.col("quantile")).alias("anomaly_score"))
 
 
+def _with_column(rows: pa.Table, name: str, values: np.ndarray) -> pa.Table:
+    """Spark labels the timestamps it sends with the session's zone, but takes them back only as UTC."""
+    in_utc = [field.with_type(_UTC) if pa.types.is_timestamp(field.type) else field for field in rows.schema]
+    return rows.cast(pa.schema(in_utc)).append_column(name, pa.array(values))
+
+
 def _raw_scores(forest: Forest, rows: pa.Table, features: Sequence[str]) -> np.ndarray:
     return Scorer(forest, forest.node_size[0])(points_of(rows, features))

@@ -27,6 +27,9 @@ class Location:
         uri = self._fs.makeQualified(self._path).toUri()
         return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
 
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def write_text(self, text: str) -> None:
         """Create or replace a small UTF-8 file, along with its missing folders."""
         stream = self._fs.create(self._path, True)
@@ -46,7 +49,7 @@ class OwnFolder(Location):
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(path)
-        self._fs.mkdirs(self._path)
+        self.make_folder()
         self.path = path
 
     def remove(self) -> None:

@@ -49,6 +49,5 @@ def _entries(parsed: DataFrame) -> DataFrame:
     measured = parsed.withColumn("measured", F.filter(records, lambda record: record["temperature"].isNotNull()))
     markers = F.transform(F.array_distinct("measured.sensor_id"), lambda sensor_id: entry(sensor_id, F.lit(None)))
     unreadable = F.when(F.col("measured").isNull(), F.col("file_path")).alias("unreadable")
-    return measured.select(unreadable, F.concat("measured", markers).alias("entries")).select(
-        "unreadable", F.inline_outer("entries")
-    )
+    entries = F.coalesce(F.concat("measured", markers), F.array(entry(F.lit(None), F.lit(None))))
+    return measured.select(unreadable, entries.alias("entries")).select("unreadable", F.inline("entries"))

@@ -220,7 +220,7 @@ def _faults(dice) -> list[tuple]:
 def _write_models(folder, dice) -> None:
     """Two of the three share their ``trained_at``, and none is in force for the first messages."""
     scaler = [26.0, 0.0, 26.0, 28.0, 24.0], [4.0, 6.0, 3.0, 5.0, 2.0]
-    versions = [(5, at(hours=1), -0.52), (2, at(days=2, minutes=30), -0.5), (3, at(days=2, minutes=30), -0.53)]
+    versions = [(5, at(hours=1), -0.64), (2, at(days=2, minutes=30), -0.61), (3, at(days=2, minutes=30), -0.53)]
     settings = ("IsolationForest", 10, 0.05, 42, list(FEATURES))
     write_table(folder, "model_params", [(no, time, *settings, *scaler, 256, offset) for no, time, offset in versions])
     trees = [(100 * no + tree, no, *zip(*random_tree(dice))) for no, _, _ in versions for tree in range(10)]
