@@ -28,7 +28,7 @@ def with_trends(valid: DataFrame) -> DataFrame:
     """
     steps = [start + step for start in (0, *_RISE_SPANS) for step in range(_LEVEL_READINGS)]
     lags = {f"_back_{step}": F.lag("temperature", step) for step in steps}
-    looked_back = Series.of(valid, SENSOR, READING_ORDER).look_back(max(steps), lags)
+    looked_back = Series(valid, SENSOR, READING_ORDER).look_back(max(steps), lags)
 
     def level(start: int) -> Column:
         first, second, third = (F.col(f"_back_{start + step}") for step in range(_LEVEL_READINGS))

@@ -1,14 +1,14 @@
 """Saved detectors: a folder with the tables ``model_params`` and ``model_trees`` and a JSON document."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.detector.model import DEFAULT_SETTINGS, MAX_TREES, Model
+from emberline.detector.model import DEFAULT_SETTINGS, MAX_TREES, MODELS_PER_PASS, Model
 from emberline.detector.scaler import Scaler
 from emberline.detector.trees import Forest
 from emberline.sources.filesystem import Location
@@ -33,6 +33,7 @@ class ModelStore:
         )
 
     def newest(self) -> Model:
+        """The model that is in force now. Having none is an error."""
         models = self.load(self.newest_first().limit(1))
         if not models:
             raise LookupError(f"No model is saved in {self.folder}")
@@ -49,6 +50,11 @@ class ModelStore:
         """The ``model_params`` rows, from the newest model to the oldest."""
         return self.params.read().orderBy(F.desc("trained_at"), F.desc("model_id"))
 
+    def in_passes(self) -> Iterator[list[Model]]:
+        """All models, a few at a time."""
+        for skipped in range(0, self.params.read().count(), MODELS_PER_PASS):
+            yield self.load(self.newest_first().offset(skipped).limit(MODELS_PER_PASS))
+
     def in_force(self, first_micros: int, last_micros: int) -> list[Model]:
         """The models that were the newest at some time in the span, from the newest to the oldest."""
         trained = F.unix_micros("trained_at")

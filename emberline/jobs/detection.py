@@ -14,12 +14,12 @@ from emberline.detector.model import DEFAULT_SETTINGS, MODELS_PER_PASS, ForestSe
 from emberline.detector.scoring import by_model, score, score_by_model
 from emberline.detector.store import ModelStore
 from emberline.detector.training import Fit, fit_without_anomalies, grow_model
-from emberline.functions.numbers import percentage
 from emberline.jobs.alerts import stamp, store_alerts
 from emberline.jobs.features import load_feature_matrix
+from emberline.operators.alerts import worst_alerts
 from emberline.operators.features import FEATURES
-from emberline.operators.ranking import worst_alerts
 from emberline.sources.parquet_table import ParquetTable
+from emberline.sources.scratch import staged
 
 log = logging.getLogger(__name__)
 
@@ -43,12 +43,12 @@ def run_detection_job(
     """Fit a detector on a CSV folder of features, save it, grade every row and store the new alerts."""
     matrix = load_feature_matrix(spark, feature_folder)
     scored = stamp(train_detector(matrix.rows, model_folder, settings=settings).scored)
-    n_new_alerts = store_alerts(scored, alert_path)
-    anomalies = F.count_if("is_ml_anomaly")
-    n_anomalies, anomaly_pct = scored.agg(anomalies, percentage(anomalies, F.count("*"))).first()
-    log.info("%d of %d usable rows are anomalous (%.1f%%)", n_anomalies, matrix.n_usable, anomaly_pct or 0)
     shown = ["alert_rank", "sensor_id", "temperature", "anomaly_score", "severity", "alert_timestamp"]
-    worst = worst_alerts(scored.where("is_ml_anomaly")).select(shown).collect()
+    with staged(scored.where("is_ml_anomaly")) as alerts:
+        n_new_alerts = store_alerts(alerts, alert_path)
+        n_anomalies, worst = alerts.count(), worst_alerts(alerts).select(shown).collect()
+    anomaly_pct = 100 * n_anomalies / matrix.n_usable if matrix.n_usable else None
+    log.info("%d of %d usable rows are anomalous (%.1f%%)", n_anomalies, matrix.n_usable, anomaly_pct or 0)
     for alert in worst:
         log.info("%2d. sensor %r at %.2f degrees: score %.4f, %s, raised %s", *alert)
     return DetectionRun(scored, matrix.n_loaded, matrix.n_usable, n_anomalies, anomaly_pct, n_new_alerts, worst)

@@ -7,9 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberline.detector.evaluation import area_under_roc
 from emberline.detector.failures import WARNING_HORIZON, FailureModel, with_failure_label, with_trends
 from emberline.functions.times import micros_between
-from emberline.operators.ranking import area_under_roc
 from emberline.operators.readings import keep_valid, with_event_time
 from emberline.sources.scratch import stage
 
@@ -40,6 +40,6 @@ def run_failure_prediction(
     levels = rated.groupBy(F.rint(-_RISK_LEVELS * F.col("risk")).alias("level")).agg(
         F.count_if("will_fail").alias("n_positive"), F.count_if(~F.col("will_fail")).alias("n_negative")
     )
-    (auc,) = area_under_roc(levels, by=[], n_levels=_RISK_LEVELS + 1).first()
+    (auc,) = area_under_roc(levels, n_levels=_RISK_LEVELS + 1).first()
     log.info("Area under the ROC curve from %s on: %s", cutoff, auc)
     return Forecast(rated, auc)

@@ -43,7 +43,7 @@ def store_hourly_history(stored: DataFrame, path: str) -> DataFrame:
 
 
 def history_table(spark: SparkSession, path: str) -> ParquetTable:
-    """One temperature per sensor and instant, with what the last merge found there and what it did."""
+    """One temperature per sensor and instant, with what the last merge into its day found and did."""
     schema = (
         "sensor_id string, event_time timestamp, temperature double, old_temperature double, "
         "outcome string, event_date date"
@@ -63,10 +63,15 @@ def merge_topic_into_history(deliveries: DataFrame, path: str) -> None:
     table = history_table(deliveries.sparkSession, path)
     table.complete_stopped_merges()
     latest = latest_temperature(keep_valid(decode(deliveries)), ["received_at", *MESSAGE_ID])
-    old = F.col("old_temperature")
-    outcome = F.when(old.isNull(), "inserted").when(old == F.col("temperature"), "confirmed").otherwise("updated")
+    old, sent = F.col("old_temperature"), F.col("temperature")
+    outcome = (
+        F.when(old.isNull(), "inserted")
+        .when(sent.isNull(), "kept")
+        .when(old == sent, "confirmed")
+        .otherwise("updated")
+    )
     with staged(latest.withColumn("event_date", utc_date(F.col("event_time")))) as replayed:
-        before = table.read_partitions(table.partitions_of(replayed))
-        before = before.select(*table.key, F.col("temperature").alias("old_temperature"))
-        with staged(replayed.join(before, list(table.key), "left").withColumn("outcome", outcome)) as changes:
-            table.merge(changes)
+        days, address = table.partitions_of(replayed), ["event_time", "sensor_id", "event_date"]
+        before = table.read_partitions(days).select(*address, F.col("temperature").alias("old_temperature"))
+        merged = before.join(replayed, address, "full")
+        table.rewrite(days, merged.withColumns({"outcome": outcome, "temperature": F.coalesce(sent, old)}))

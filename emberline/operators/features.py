@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.evaluation import evaluate_once
+from emberline.functions.reuse import evaluate_once
 from emberline.operators.joins import join_null_safe
 from emberline.operators.series import Series, last_rows
 from emberline.sources.scratch import stage
@@ -25,13 +25,17 @@ LOOK_BACK = 2
 _PREVIOUS = {1: "prev_temp", 2: "_earlier_temp"}
 
 
-def with_features(valid: DataFrame, order: Sequence[str] = READING_ORDER, n_rows: int | None = None) -> DataFrame:
+def with_features(
+    valid: DataFrame, order: Sequence[str] = READING_ORDER, n_rows: int | None = None, also_previous: Sequence[str] = ()
+) -> DataFrame:
     """Add the previous temperature, the change, and the mean and extremes of the last three readings.
 
     Readings are counted, not timed, so the two before may be any age. ``order`` must tell a sensor's
-    readings apart. ``n_rows``, exact or an upper bound, saves counting them.
+    readings apart. ``n_rows``, exact or an upper bound, saves counting them. For each column in
+    ``also_previous``, the previous reading's value is added under the prefix ``prev_``.
     """
-    return _derive(Series.of(valid, SENSOR, order, n_rows).look_back(LOOK_BACK, _temperature_lags()))
+    lags = _temperature_lags() | {f"prev_{name}": F.lag(name) for name in also_previous}
+    return _derive(Series(valid, SENSOR, order, n_rows).look_back(LOOK_BACK, lags))
 
 
 def keep_complete(features: DataFrame) -> DataFrame:
@@ -43,17 +47,21 @@ def features_as_loaded(valid: DataFrame, load_dates: Sequence[datetime.date]) ->
     """The readings of the given ascending load dates, with the features that each had on its own date.
 
     A reading sees only predecessors that were loaded no later than itself. One sort serves all the
-    dates: each has its own pair of lags, which skips what was loaded after it.
+    dates: each has its own pair of lags, which skips what was loaded after it. Of the history before the
+    first date, only the sensor-days around the new readings are sorted.
     """
     load_date = F.col("load_date")
     known = valid.where(load_date <= load_dates[-1])
+    if not valid.where(load_date < load_dates[0]).isEmpty():
+        dated = known.withColumn("event_date", utc_date(F.col("event_time")))
+        known = _days_around(dated, load_date >= load_dates[0]).drop("event_date")
     known = known.withColumn("_known_from", F.coalesce(*[F.when(load_date <= day, day) for day in load_dates]))
     lags = {}
     for steps, name in _PREVIOUS.items():
         for number, day in enumerate(load_dates):
             visible = f"CASE WHEN load_date <= DATE '{day}' THEN temperature END"
             lags[f"{name}_{number}"] = F.expr(f"lag({visible}, {steps}) IGNORE NULLS")
-    looked_back = Series.of(known, SENSOR, READING_ORDER).look_back(LOOK_BACK, lags, per=["_known_from"])
+    looked_back = Series(known, SENSOR, READING_ORDER).look_back_per(["_known_from"], LOOK_BACK, lags)
     own_lags = {
         name: F.coalesce(*[F.when(load_date == day, F.col(f"{name}_{number}")) for number, day in enumerate(load_dates)])
         for name in _PREVIOUS.values()
@@ -68,13 +76,9 @@ def features_after_insert(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     are sorted again; the rest of the history is reduced to its distinct sensor-days as it is scanned.
     """
     both = stored.withColumn("_new", F.lit(False)).unionByName(incoming.withColumn("_new", F.lit(True)))
-    sensor_day = [*SENSOR, "event_date"]
-    nearby = Window.partitionBy(*SENSOR).orderBy("event_date").rowsBetween(-LOOK_BACK, LOOK_BACK)
-    days = both.groupBy(sensor_day).agg(F.max("_new").alias("_has_new"))
-    affected = days.withColumn("_affected", F.max("_has_new").over(nearby)).where("_affected").select(sensor_day)
-    around = stage(join_null_safe(both, stage(affected), sensor_day, "semi"))
+    around = _days_around(both, F.col("_new"))
     new_before = {f"_new_{steps}": F.lag("_new", steps) for steps in _PREVIOUS}
-    looked_back = Series.of(around, SENSOR, READING_ORDER).look_back(LOOK_BACK, _temperature_lags() | new_before)
+    looked_back = Series(around, SENSOR, READING_ORDER).look_back(LOOK_BACK, _temperature_lags() | new_before)
     return _derive(looked_back.where(F.greatest("_new", *new_before)).drop("_new", *new_before))
 
 
@@ -95,6 +99,15 @@ def latest_features(valid: DataFrame, eligible: Column) -> DataFrame:
     return _derive(last_rows(looked_back, SENSOR, READING_ORDER, 1).drop("_eligible"))
 
 
+def _days_around(readings: DataFrame, is_new: Column) -> DataFrame:
+    """The readings of each sensor's days with a new one, and of its two days with readings on either side."""
+    sensor_day = [*SENSOR, "event_date"]
+    nearby = Window.partitionBy(*SENSOR).orderBy("event_date").rowsBetween(-LOOK_BACK, LOOK_BACK)
+    days = readings.groupBy(sensor_day).agg(F.max(is_new).alias("_has_new"))
+    affected = days.withColumn("_affected", F.max("_has_new").over(nearby)).where("_affected").select(sensor_day)
+    return stage(join_null_safe(readings, stage(affected), sensor_day, "semi"))
+
+
 def _temperature_lags() -> dict[str, Column]:
     return {name: F.lag("temperature", steps) for steps, name in _PREVIOUS.items()}
 

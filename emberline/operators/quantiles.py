@@ -27,7 +27,7 @@ def exact_quantiles(rows: DataFrame, value: str, fractions: Sequence[float], by:
     values = rows.withColumn("_all", F.lit(0)).select(*key, F.col(value).alias("_value")).dropna(subset="_value")
     target = [*key, GROUP_SIZE, "fraction"]
     most_cells = math.ceil(values.count() * 3 * _MARGIN * len(fractions))
-    cells = Series.of(_cells(values, key, fractions), target, ["_least"], most_cells)
+    cells = Series(_cells(values, key, fractions), target, ["_least"], most_cells)
     ranked = cells.running({"_through": Fold(F.sum, F.col("_count"))})
     position = F.col("fraction") * (F.col(GROUP_SIZE) - 1)
     neighbours = ranked.groupBy(target).agg(

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.evaluation import evaluate_once
+from emberline.functions.reuse import evaluate_once
 from emberline.functions.grading import is_plausible, temperature_defect
+from emberline.functions.numbers import hundredths_text
 from emberline.functions.times import parse_time_text
 from emberline.session import task_rows
 
@@ -44,6 +45,12 @@ def temperature_statistics(temperature: Column | str = "temperature") -> list[Co
     ]
 
 
+def with_statistics_text(summary: DataFrame) -> DataFrame:
+    """Add the mean, maximum and minimum as text with two decimals, the way reports show them."""
+    texts = {f"{name}_text": hundredths_text(F.col(f"{name}_temp")) for name in ("avg", "max", "min")}
+    return summary.withColumns(texts)
+
+
 def drop_resent(stored: DataFrame) -> DataFrame:
     """Keep the first-loaded row of each set of identical readings, and count the set as ``n_copies``."""
     copies = stored.groupBy("sensor_id", "temperature", "timestamp_text")

@@ -1,31 +1,29 @@
 """Ordered window functions that stay parallel when one key holds most of the rows.
 
 A plain ``Window.partitionBy(key)`` sorts each key in a single task, and adaptive execution cannot
-split it. Here a sample finds the oversized keys and cuts them into slices of similar size. Windows
-run per slice, and the little that must cross a cut is handed over: the last few rows for
-:meth:`Series.look_back`, one row of totals for :meth:`Series.running`. Cuts use the whole sort order,
-so even a stalled clock is split. They decide only where work is done, never what comes out.
+split it. Here a sample finds the oversized keys and cuts them into slices of similar size, and the
+windows run per slice. Cuts use the whole sort order, so even a stalled clock is split. They decide
+only where work is done, never what comes out.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple, Self
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from emberline.functions.times import MICROSECOND_FORMAT
 from emberline.operators.joins import join_null_safe
-from emberline.session import task_rows
+from emberline.session import shuffle_width, task_rows
 
 # Bounds the sample, the cuts that are collected and the totals that are broadcast, at any input size.
 MAX_CUTS = 16_384
 
-_SAMPLED_PER_SLICE = 32
 _SLICES_PER_PARTITION = 4
-_SLICE = "_slice"
-_BORROWED = "_borrowed"
+_SAMPLED_PER_SLICE = 32
+_NUMBER, _SLICE, _BORROWED = "_slice_number", "_slice", "_borrowed"
 
 
 class Fold(NamedTuple):
@@ -49,125 +47,127 @@ def last_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str], count:
 
 @dataclass(frozen=True, eq=False)
 class Series:
-    """Rows grouped by ``key`` and sorted by ``order``, nulls first. Build one with :meth:`of`.
+    """Rows grouped by ``key`` and sorted by ``order``, nulls first.
 
-    The rows are read more than once, so they must be repeatable and should be cheap to produce.
+    The rows are counted and sampled before they are sorted, so they must be repeatable and should be
+    cheap to produce. ``n_rows``, exact or an upper bound, saves the count.
     """
 
     rows: DataFrame
-    key: tuple[str, ...]
-    order: tuple[str, ...]
-    slice_number: Column | None = None
-    is_sliced: Column | None = None
-
-    @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], n_rows: int | None = None) -> Self:
-        """Choose the cuts. ``n_rows``, exact or an upper bound, saves counting the rows."""
-        key, order = tuple(key), tuple(order)
-        n_rows = rows.count() if n_rows is None else n_rows
-        slice_rows = _slice_rows(rows.sparkSession, n_rows)
-        positions = rows.select(*key, *order)
-        cuts = _sample_cuts(positions, key, order, slice_rows) if n_rows > slice_rows else []
-        if not cuts:
-            return cls(rows, key, order)
-        as_json = F.lit(f"[{','.join(position for _, position in cuts)}]")
-        sorted_cuts = F.sort_array(F.from_json(as_json, ArrayType(positions.schema)))
-        is_sliced = _key_hash(key).isin(sorted({key_hash for key_hash, _ in cuts}))
-        cuts_passed = _count_at_most(sorted_cuts, len(cuts), F.struct(*key, *order))
-        return cls(rows, key, order, F.when(is_sliced, cuts_passed).otherwise(0), is_sliced)
-
-    def look_back(self, depth: int, lags: Mapping[str, Column], per: Sequence[str] = ()) -> DataFrame:
+    key: Sequence[str]
+    order: Sequence[str]
+    n_rows: int | None = None
+
+    def look_back(self, depth: int, lags: Mapping[str, Column]) -> DataFrame:
         """Add ``lags``: window functions, without their ``over``, that reach back at most ``depth`` rows.
 
-        With ``per``, they may skip rows and reach back ``depth`` rows for each value of those columns.
+        A slice also gets a copy of the rows from the ``depth``-th sampled one before its cut. Sampled rows
+        are real rows, so that lead-in is always long enough, and one scan and one shuffle do all the work.
         """
-        if self.slice_number is None:
-            return self.rows.withColumns(_over(lags, _window(self.key, self.order)))
-        own = self._numbered(self.rows).withColumn(_BORROWED, F.lit(False))
-        borrowed = self._lead_in(depth, per).withColumn(_BORROWED, F.lit(True))
-        looked_back = own.unionByName(borrowed).withColumns(_over(lags, _window([*self.key, _SLICE], self.order)))
-        return looked_back.where(~F.col(_BORROWED)).drop(_SLICE, _BORROWED)
+        cuts = self._cuts(lead_in=depth)
+        if not cuts:
+            return self._lag_own_rows(self.rows.withColumns({_NUMBER: F.lit(0), _BORROWED: F.lit(0)}), lags)
+        marked = self._count_marks_passed(self.rows, cuts, [mark for cut in cuts for mark in (cut.lead_in, cut.at)])
+        # Between a lead-in and its cut the count is odd, and the row goes to two slices.
+        numbers = F.posexplode(F.sequence(F.shiftright(_NUMBER, 1), F.shiftright(F.col(_NUMBER) + 1, 1)))
+        return self._lag_own_rows(marked.select(*self.rows.columns, numbers.alias(_BORROWED, _NUMBER)), lags)
 
-    def running(self, folds: Mapping[str, Fold]) -> DataFrame:
-        """Add running aggregates that include the row itself. Null values are skipped."""
-        if self.slice_number is None:
-            return self.rows.withColumns(self._folded_within(self.key, folds))
-        slice_key = [*self.key, _SLICE]
-        within = self._numbered(self.rows).withColumns(self._folded_within(slice_key, folds))
-        carried = {name: f"_carried_{name}" for name in folds}
-        totals = self._totals_before_slices(folds).withColumnsRenamed(carried)
-        combined = {name: fold.combine(F.col(carried[name]), F.col(name)) for name, fold in folds.items()}
-        joined = join_null_safe(within, F.broadcast(totals), slice_key, "left")
-        return joined.withColumns(combined).drop(_SLICE, *carried.values())
-
-    def _numbered(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_SLICE, self.slice_number)
-
-    def _lead_in(self, depth: int, per: Sequence[str]) -> DataFrame:
-        """A copy of each slice's last rows for every later slice that they are still among the last for."""
-        sliced = self._numbered(self.rows.where(self.is_sliced))
-        tails = last_rows(sliced, [*self.key, _SLICE, *per], self.order, depth)
-        displaced_in = F.lead(_SLICE, depth).over(_window([*self.key, *per], self.order))
-        reach = F.coalesce(displaced_in, F.max(_SLICE).over(Window.partitionBy(*self.key)))
-        needed = tails.withColumn("_reach", reach).where(F.col("_reach") > F.col(_SLICE))
-        return needed.withColumn(_SLICE, F.explode(F.sequence(F.col(_SLICE) + 1, "_reach"))).drop("_reach")
-
-    def _folded_within(self, partition: Sequence[str], folds: Mapping[str, Fold]) -> dict[str, Column]:
-        return {
-            name: fold.aggregate(fold.value).over(_so_far(partition, self.order, fold.backward, Window.currentRow))
-            for name, fold in folds.items()
-        }
-
-    def _totals_before_slices(self, folds: Mapping[str, Fold]) -> DataFrame:
-        """One row per slice of a sliced key, so at most two per cut."""
-        slices = self._numbered(self.rows.where(self.is_sliced)).groupBy(*self.key, _SLICE)
-        totals = slices.agg(*[fold.aggregate(fold.value).alias(name) for name, fold in folds.items()])
-        return totals.withColumns(
-            {
-                name: fold.aggregate(F.col(name)).over(_so_far(self.key, [_SLICE], fold.backward, -1))
-                for name, fold in folds.items()
-            }
-        )
+    def look_back_per(self, kind: Sequence[str], depth: int, lags: Mapping[str, Column]) -> DataFrame:
+        """Like :meth:`look_back`, for lags that skip rows and reach back ``depth`` rows of each ``kind``.
 
+        Those may lie in any earlier slice, so a second scan of the oversized keys finds and hands them on.
+        """
+        cuts = self._cuts()
+        rows = self._numbered(self.rows, cuts).withColumn(_BORROWED, F.lit(0))
+        if cuts:
+            sliced = self._numbered(self.rows.where(self._is_sliced(cuts)), cuts)
+            tails = last_rows(sliced, [_NUMBER, *self.key, *kind], self.order, depth)
+            displaced_in = F.lead(_NUMBER, depth).over(_window([*self.key, *kind], self.order))
+            reach = F.coalesce(displaced_in, F.max(_NUMBER).over(Window.partitionBy(*self.key)))
+            needed = tails.withColumn("_reach", reach).where(F.col("_reach") > F.col(_NUMBER))
+            copies = needed.withColumn(_NUMBER, F.explode(F.sequence(F.col(_NUMBER) + 1, "_reach"))).drop("_reach")
+            rows = rows.unionByName(copies.withColumn(_BORROWED, F.lit(1)))
+        return self._lag_own_rows(rows, lags)
 
-def _slice_rows(spark: SparkSession, n_rows: int) -> int:
-    """Several slices fit in a shuffle partition, so that hashing spreads them evenly."""
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return max(task_rows(spark), n_rows // min(_SLICES_PER_PARTITION * partitions, MAX_CUTS))
+    def running(self, folds: Mapping[str, Fold]) -> DataFrame:
+        """Add running aggregates that include the row itself. Null values are skipped.
 
+        Each slice starts from the totals of those before it, which are at most two rows per cut.
+        """
+        cuts = self._cuts()
+        within = self._per_slice(self._numbered(self.rows, cuts), lambda part: _folded(folds, part, self.order, 0))
+        if not cuts:
+            return within.drop(_NUMBER)
+        carried = {f"_carried_{name}": fold._replace(value=F.col(name)) for name, fold in folds.items()}
+        slices = self._numbered(self.rows.where(self._is_sliced(cuts)), cuts).groupBy(*self.key, _NUMBER)
+        totals = slices.agg(*[fold.aggregate(fold.value).alias(name) for name, fold in folds.items()])
+        before = totals.withColumns(_folded(carried, self.key, [_NUMBER], -1)).drop(*folds)
+        combined = {name: fold.combine(F.col(f"_carried_{name}"), F.col(name)) for name, fold in folds.items()}
+        joined = join_null_safe(within, F.broadcast(before), [*self.key, _NUMBER], "left")
+        return joined.withColumns(combined).drop(_NUMBER, *carried)
+
+    def _cuts(self, lead_in: int = 1) -> list[Row]:
+        """Where slices start, in sort order, and the sampled position ``lead_in`` places before each, as JSON."""
+        spark = self.rows.sparkSession
+        n_rows = self.rows.count() if self.n_rows is None else self.n_rows
+        slice_rows = max(task_rows(spark), n_rows // min(_SLICES_PER_PARTITION * shuffle_width(spark), MAX_CUTS))
+        if n_rows <= slice_rows:
+            return []
+        stride = max(min(_SAMPLED_PER_SLICE * lead_in, slice_rows), lead_in + 1)
+        sample = self.rows.select(*self.key, *self.order).sample(min(stride / slice_rows, 1.0), seed=0)
+        position = F.to_json(F.struct(*sample.columns), {"timestampFormat": MICROSECOND_FORMAT})
+        in_order = _window(self.key, self.order)
+        placed = sample.repartition(*self.key).distinct().withColumns(
+            {"at": position, "lead_in": F.lag(position, lead_in).over(in_order), "_place": F.row_number().over(in_order)}
+        )
+        cuts = placed.where(F.col("_place") % stride == 0).orderBy(*sample.columns).limit(MAX_CUTS)
+        return cuts.select(self._key_hash().alias("key_hash"), "at", "lead_in").collect()
 
-def _sample_cuts(
-    positions: DataFrame, key: Sequence[str], order: Sequence[str], slice_rows: int
-) -> list[tuple[int, str]]:
-    """About every ``slice_rows``-th position of each key, as the key's hash and the position in JSON."""
-    stride = min(_SAMPLED_PER_SLICE, slice_rows)
-    sample = positions.sample(stride / slice_rows, seed=0)
-    cuts = sample.withColumn("_place", F.row_number().over(_window(key, order))).where(F.col("_place") % stride == 0)
-    as_json = F.to_json(F.struct(*key, *order), {"timestampFormat": MICROSECOND_FORMAT})
-    return cuts.select(_key_hash(key), as_json).collect()
+    def _numbered(self, rows: DataFrame, cuts: Sequence[Row]) -> DataFrame:
+        return self._count_marks_passed(rows, cuts, [cut.at for cut in cuts])
 
+    def _count_marks_passed(self, rows: DataFrame, cuts: Sequence[Row], marks: Sequence[str]) -> DataFrame:
+        """Number each row of a sliced key by how many of the sorted ``marks`` it has reached; others get 0.
 
-def _key_hash(key: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *key)
+        This is a binary search with one projection per step. A lambda would fall out of generated code.
+        """
+        if not cuts:
+            return rows.withColumn(_NUMBER, F.lit(0))
+        mark_type = ArrayType(rows.select(*self.key, *self.order).schema)
+        passed, position = F.col(_NUMBER), F.struct(*self.key, *self.order)
+        rows = rows.withColumn(_NUMBER, F.when(self._is_sliced(cuts), 0))
+        for power in reversed(range(len(marks).bit_length())):
+            middles = F.from_json(F.lit(f"[{','.join(marks[2**power - 1 :: 2 ** (power + 1)])}]"), mark_type)
+            rows = rows.withColumn(_NUMBER, 2 * passed + F.when(F.get(middles, passed) <= position, 1).otherwise(0))
+        return rows.fillna(0, [_NUMBER])
 
+    def _lag_own_rows(self, numbered: DataFrame, lags: Mapping[str, Column]) -> DataFrame:
+        looked_back = self._per_slice(numbered, lambda partition: _over(lags, _window(partition, self.order)))
+        return looked_back.where(F.col(_BORROWED) == 0).drop(_NUMBER, _BORROWED)
 
-def _count_at_most(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
-    steps = F.array(*[F.lit(2**power) for power in reversed(range(length.bit_length()))])
+    def _per_slice(self, numbered: DataFrame, windowed: Callable[[list[str]], dict[str, Column]]) -> DataFrame:
+        """Spark sorts by the first eight bytes before it compares rows, and ids share those, so a hash leads."""
+        sliced = numbered.withColumn(_SLICE, self._key_hash().bitwiseXOR(F.col(_NUMBER)))
+        return sliced.withColumns(windowed([_SLICE, *self.key])).drop(_SLICE)
 
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count)
+    def _is_sliced(self, cuts: Sequence[Row]) -> Column:
+        return self._key_hash().isin(sorted({cut.key_hash for cut in cuts}))
 
-    return F.aggregate(steps, F.lit(0), advance)
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*self.key)
 
 
 def _window(partition: Sequence[str], order: Sequence[str], backward: bool = False) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*map(F.desc if backward else F.asc, order))
 
 
-def _so_far(partition: Sequence[str], order: Sequence[str], backward: bool, last_row: int) -> WindowSpec:
-    return _window(partition, order, backward).rowsBetween(Window.unboundedPreceding, last_row)
-
-
 def _over(functions: Mapping[str, Column], window: WindowSpec) -> dict[str, Column]:
     return {name: function.over(window) for name, function in functions.items()}
+
+
+def _folded(folds: Mapping[str, Fold], partition: Sequence[str], order: Sequence[str], last: int) -> dict[str, Column]:
+    so_far = {
+        backward: _window(partition, order, backward).rowsBetween(Window.unboundedPreceding, last)
+        for backward in {fold.backward for fold in folds.values()}
+    }
+    return {name: fold.aggregate(fold.value).over(so_far[fold.backward]) for name, fold in folds.items()}

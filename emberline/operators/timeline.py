@@ -92,7 +92,7 @@ def with_trailing_statistics(readings: DataFrame, span: int, n_rows: int | None
         for part, (aggregate, value) in parts.items()
         for side in (opens, closes)
     }
-    blocks = Series.of(entries, [*SENSOR, "_block"], ["_offset", "_role", "reading_id"], n_rows and 3 * n_rows)
+    blocks = Series(entries, [*SENSOR, "_block"], ["_offset", "_role", "reading_id"], n_rows and 3 * n_rows)
 
     def whole(part: str) -> Column:
         return folds[f"_{part}_{opens}"].combine(F.col(f"_{part}_{closes}"), F.col(f"_{part}_{opens}"))
@@ -133,4 +133,4 @@ def _timeline(*sides: tuple[DataFrame, Column, Column]) -> Series:
         for side, (rows, time, row_id) in enumerate(sides)
     ]
     merged = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), placed)
-    return Series.of(merged, SENSOR, ["_at", "_side", "_id"])
+    return Series(merged, SENSOR, ["_at", "_side", "_id"])

@@ -1,29 +1,17 @@
 """Queries that calibrate saved models and hold them against the faults that maintenance logged."""
 
-from functools import reduce
-from itertools import batched
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.detector.model import DEFAULT_SETTINGS, MODELS_PER_PASS, Model
-from emberline.detector.scoring import raw_score, score_by_model
+from emberline.detector.evaluation import clearly_below, compare_models, detection_delays, sweep_contamination
+from emberline.detector.model import DEFAULT_SETTINGS
+from emberline.detector.scoring import raw_score
 from emberline.detector.store import ModelStore
-from emberline.functions.grading import ALERT_SEVERITIES, NO_ALERT
-from emberline.functions.times import seconds_between
-from emberline.operators.features import FEATURES
 from emberline.operators.quantiles import overall_quantiles
-from emberline.operators.ranking import area_under_roc
-from emberline.operators.timeline import summarise_faults, with_fault_flag
 from emberline.plans.inputs import IDENTITY, matrix_rows, scored_rows
 from emberline.sources.scratch import stage
 from emberline.sources.tables import read_table
 
-SWEEP_PERCENTAGES = (1, 2, 3, 5, 10)
-
-# Scores this close to each other count as equal.
-SCORE_TOLERANCE = 1e-9
-
 _THRESHOLD_ACCURACY = 25_000
 
 
@@ -37,7 +25,7 @@ def contamination_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(model.score_offset).alias("saved_offset"),
         F.count("*").alias("n_scored"),
         F.lit(threshold).cast("double").alias("threshold"),
-        F.count_if(_clearly_below(threshold)).alias("n_below"),
+        F.count_if(clearly_below(threshold)).alias("n_below"),
     )
 
 
@@ -54,75 +42,16 @@ def approx_contamination_threshold(spark: SparkSession, data_dir: str) -> DataFr
 def contamination_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert volume and fault coverage at several contamination levels, to help choose one."""
     scores = stage(scored_rows(spark, data_dir).select(*IDENTITY, "raw_score"))
-    thresholds = overall_quantiles(scores, "raw_score", [level / 100 for level in SWEEP_PERCENTAGES])
-    faulty, levels = F.col("faulty"), []
-    for level, threshold in zip(SWEEP_PERCENTAGES, thresholds):
-        n_alerts, n_hits = F.count_if(_clearly_below(threshold)), F.count_if(_clearly_below(threshold) & faulty)
-        setting = [F.lit(level).alias("contamination_pct"), F.lit(threshold).cast("double").alias("threshold")]
-        levels.append(F.struct(*setting, *_coverage(n_alerts, n_hits, F.count_if(faulty))))
-    flagged = with_fault_flag(scores, read_table(spark, data_dir, "fault_reports"), "faulty")
-    return flagged.agg(F.array(*levels).alias("levels")).select(F.inline("levels"))
+    return sweep_contamination(scores, read_table(spark, data_dir, "fault_reports"))
 
 
 def detector_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's precision, recall and area under the ROC curve against the logged faults."""
-    store = ModelStore(spark, data_dir)
-    flagged = with_fault_flag(stage(matrix_rows(spark, data_dir)), read_table(spark, data_dir, "fault_reports"), "faulty")
-    passes = batched(store.load(store.newest_first()), MODELS_PER_PASS)
-    levels = reduce(DataFrame.unionByName, [stage(_score_levels(flagged, models)) for models in passes])
-    n_faulty, n_healthy, n_alerts, n_hits = (
-        F.coalesce(F.sum(name), F.lit(0)) for name in ("n_positive", "n_negative", "n_alerts", "n_hits")
-    )
-    every_model = store.params.read().select("model_id").unionByName(levels, allowMissingColumns=True)
-    counts = every_model.groupBy("model_id").agg(
-        (n_faulty + n_healthy).alias("n_scored"), n_faulty.alias("n_faulty"), *_coverage(n_alerts, n_hits, n_faulty)
-    )
-    return counts.join(area_under_roc(levels, by=["model_id"]), "model_id", "left")
+    faults = read_table(spark, data_dir, "fault_reports")
+    return compare_models(stage(matrix_rows(spark, data_dir)), faults, ModelStore(spark, data_dir))
 
 
 def fault_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each logged fault, whether the newest model raised an alert during it, and how soon."""
-    grade = F.col("severity")
-    grades = (*ALERT_SEVERITIES, NO_ALERT)
-    faults = summarise_faults(
-        read_table(spark, data_dir, "fault_reports"),
-        stage(scored_rows(spark, data_dir).select(*IDENTITY, grade)),
-        counts={f"n_{name}": grade == name for name in grades},
-        first_times={"first_alert_at": grade != NO_ALERT},
-    )
-    return faults.select(
-        "fault_id",
-        "sensor_id",
-        "started_at",
-        sum(F.col(f"n_{name}") for name in grades).alias("n_scored"),
-        sum(F.col(f"n_{name}") for name in ALERT_SEVERITIES).alias("n_alerts"),
-        "first_alert_at",
-        seconds_between("started_at", "first_alert_at").alias("delay_seconds"),
-        F.coalesce(*[F.when(F.col(f"n_{name}") > 0, name) for name in grades]).alias("worst_severity"),
-    )
-
-
-def _clearly_below(threshold: float | None) -> Column:
-    return F.col("raw_score") < F.lit(threshold) - SCORE_TOLERANCE
-
-
-def _coverage(n_alerts: Column, n_hits: Column, n_faulty: Column) -> list[Column]:
-    return [
-        n_alerts.alias("n_alerts"),
-        n_hits.alias("n_hits"),
-        F.try_divide(n_hits, n_alerts).alias("alert_precision"),
-        F.try_divide(n_hits, n_faulty).alias("fault_recall"),
-    ]
-
-
-def _score_levels(flagged: DataFrame, models: tuple[Model, ...]) -> DataFrame:
-    """Per model and score, how many readings are faulty, healthy, alerts, and faulty alerts."""
-    faulty, alert = F.col("faulty"), F.col("is_ml_anomaly")
-    model_ids = F.array(*[F.lit(model.model_id).cast("long") for model in models])
-    scored = score_by_model(flagged.select(faulty, *FEATURES, F.explode(model_ids).alias("model_id")), models)
-    return scored.groupBy("model_id", F.rint(F.col("anomaly_score") / SCORE_TOLERANCE).alias("level")).agg(
-        F.count_if(faulty).alias("n_positive"),
-        F.count_if(~faulty).alias("n_negative"),
-        F.count_if(alert).alias("n_alerts"),
-        F.count_if(alert & faulty).alias("n_hits"),
-    )
+    graded = stage(scored_rows(spark, data_dir).select(*IDENTITY, "severity"))
+    return detection_delays(graded, read_table(spark, data_dir, "fault_reports"))

@@ -7,12 +7,12 @@ from emberline.detector.scaler import Scaler
 from emberline.detector.store import ModelStore
 from emberline.functions.times import MINUTE, micros_between
 from emberline.jobs import features as jobs
-from emberline.operators.features import DERIVED_COLUMNS, FEATURES, READING_ORDER, SENSOR, with_features
+from emberline.operators.features import DERIVED_COLUMNS, FEATURES, READING_ORDER, SENSOR
 from emberline.operators.readings import keep_timed, keep_valid
 from emberline.operators.series import Series
 from emberline.operators.timeline import with_trailing_statistics
-from emberline.plans.inputs import IDENTITY, matrix_rows, stored_readings, valid_rows
-from emberline.sources.csv_files import read_feature_folder, write_feature_folder
+from emberline.plans.inputs import IDENTITY, exported_features, feature_rows, matrix_rows, stored_readings
+from emberline.sources.csv_files import read_feature_folder
 from emberline.sources.scratch import scratch_path, stage
 from emberline.sources.tables import table_path
 
@@ -21,7 +21,7 @@ RECENT_SPAN = 15 * MINUTE
 
 def sensor_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid reading with its previous temperature, change, moving mean and recent extremes."""
-    return with_features(valid_rows(spark, data_dir)).select(*IDENTITY, "temperature", *DERIVED_COLUMNS)
+    return feature_rows(spark, data_dir).select(*IDENTITY, "temperature", *DERIVED_COLUMNS)
 
 
 def csv_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,16 +31,9 @@ def csv_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feature_folder(spark, folder).select("sensor_id", "event_time", "temperature", *DERIVED_COLUMNS)
 
 
-def export_features(spark: SparkSession, data_dir: str) -> str:
-    """Write :func:`sensor_features` to a new CSV folder, the detector's input, and return its path."""
-    folder = scratch_path(spark, "features")
-    write_feature_folder(sensor_features(spark, data_dir), folder)
-    return folder
-
-
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and columns of the stored feature folder that the detector can use."""
-    return jobs.load_feature_matrix(spark, export_features(spark, data_dir)).rows
+    return jobs.load_feature_matrix(spark, exported_features(spark, data_dir)).rows
 
 
 def incremental_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +52,7 @@ def time_based_features(spark: SparkSession, data_dir: str) -> DataFrame:
     lags = {"prev_temp": F.lag("temperature"), "prev_time": F.lag("event_time")}
     minutes = micros_between("prev_time", "event_time") / MINUTE
     rate = F.try_divide(F.col("temperature") - F.col("prev_temp"), minutes).alias("change_per_minute")
-    rated = Series.of(stage(timed), SENSOR, READING_ORDER).look_back(1, lags).select(*timed.columns, rate)
+    rated = Series(stage(timed), SENSOR, READING_ORDER).look_back(1, lags).select(*timed.columns, rate)
     return with_trailing_statistics(rated, RECENT_SPAN)
 
 

@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.numbers import finite_or_null
-from emberline.functions.times import seconds_between
-from emberline.operators.quantiles import exact_quantiles
+from emberline.operators.quality import topic_health
 from emberline.sources import topic
 from emberline.sources.csv_files import read_sensor_csv
 from emberline.sources.file_store import read_files
 from emberline.sources.landed_records import parse_files, unpack_records
-from emberline.sources.scratch import scratch_path, stage
+from emberline.sources.scratch import scratch_path
 from emberline.sources.tables import read_table, table_path
-from emberline.streaming.messages import ON_TIME_SECONDS
 
 
 def csv_readings_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,16 +52,4 @@ def normalized_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: redeliveries, missing offsets, malformed and late messages, and the median delay."""
-    deliveries = read_table(spark, data_dir, "topic_messages")
-    decoded = topic.decode(deliveries.groupBy(deliveries.columns).count())
-    delay = seconds_between("event_time", "received_at").alias("delay")
-    messages = stage(decoded.select(*topic.MESSAGE_ID, "count", "well_formed", delay))
-    counts = messages.groupBy("msg_partition").agg(
-        F.sum("count").alias("n_deliveries"),
-        F.count("*").alias("n_messages"),
-        (F.max("msg_offset") - F.min("msg_offset") + 1 - F.count("*")).alias("n_missing_offsets"),
-        F.count_if(~F.col("well_formed")).alias("n_malformed"),
-        F.count_if(F.col("delay") > ON_TIME_SECONDS).alias("n_late"),
-    )
-    medians = exact_quantiles(messages, "delay", [0.5], by=["msg_partition"])
-    return counts.join(medians.select("msg_partition", F.col("quantile").alias("median_delay_seconds")), "msg_partition", "left")
+    return topic_health(read_table(spark, data_dir, "topic_messages"))

@@ -6,12 +6,15 @@ from emberline.detector.scoring import score
 from emberline.detector.store import ModelStore
 from emberline.operators.features import FEATURES, keep_complete, with_features
 from emberline.operators.readings import keep_valid, with_event_time
+from emberline.sources.csv_files import write_feature_folder
+from emberline.sources.scratch import scratch_path
 from emberline.sources.tables import read_table
 
 IDENTITY = ("reading_id", "sensor_id", "event_time")
 
 
 def stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings as they were loaded."""
     return read_table(spark, data_dir, "sensor_readings")
 
 
@@ -20,9 +23,23 @@ def valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_event_time(keep_valid(stored_readings(spark, data_dir))).select(*IDENTITY, "temperature", "load_date")
 
 
+def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid readings with their features and ``prev_reading_id``. Catalyst prunes what a query leaves unused."""
+    # Counting an unfiltered Parquet table reads only its footers.
+    n_stored = stored_readings(spark, data_dir).count()
+    return with_features(valid_rows(spark, data_dir), n_rows=n_stored, also_previous=["reading_id"])
+
+
+def exported_features(spark: SparkSession, data_dir: str) -> str:
+    """Write the features to a new CSV folder, the detector's input, and return its path."""
+    folder = scratch_path(spark, "features")
+    write_feature_folder(feature_rows(spark, data_dir), folder)
+    return folder
+
+
 def matrix_rows(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
-    """The readings that have all five features, with the ``extra`` columns of :func:`valid_rows`."""
-    return keep_complete(with_features(valid_rows(spark, data_dir))).select(*IDENTITY, *FEATURES, *extra)
+    """The readings that have all five features, with the ``extra`` columns of :func:`feature_rows`."""
+    return keep_complete(feature_rows(spark, data_dir)).select(*IDENTITY, *FEATURES, *extra)
 
 
 def scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,24 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.grading import temperature_defect
-from emberline.functions.numbers import hundredths_text, percentage
-from emberline.functions.times import MINUTE, period_number, seconds_between
 from emberline.jobs import history
 from emberline.operators.clipping import clipped_baselines
-from emberline.operators.readings import keep_invalid, keep_timed, keep_valid, temperature_statistics, with_event_time
-from emberline.operators.timeline import gaps_between
+from emberline.operators.quality import sensor_quality, unwatched_periods
+from emberline.operators.readings import (
+    keep_invalid,
+    keep_timed,
+    keep_valid,
+    temperature_statistics,
+    with_statistics_text,
+)
+from emberline.operators.sketches import active_sensors, temperature_bands
 from emberline.plans.inputs import IDENTITY, stored_readings, valid_rows
 from emberline.sources.scratch import scratch_path
 from emberline.sources.tables import read_table
 
-REPORTING_GAP = 30 * MINUTE
-BAND_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
-
-_BAND_ACCURACY = 1_000
-_SKETCH_BITS = 14
-_WEEK_DAYS = 7
-
 
 def valid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings with a plausible temperature and their parsed time. The others go to a quarantine."""
@@ -40,23 +37,12 @@ def deduplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, how many readings are missing, out of range, valid, without a readable time, or resent."""
-    distinct = stored_readings(spark, data_dir).groupBy("sensor_id", "temperature", "timestamp_text").count()
-    defect = temperature_defect(F.col("temperature"))
-    conditions = {
-        "n_rows": F.lit(True),
-        **{f"n_{kind}": defect == kind for kind in ("missing", "too_low", "too_high")},
-        "n_valid": defect.isNull(),
-        "n_bad_time": F.col("event_time").isNull(),
-    }
-    counts = [F.sum(F.when(met, F.col("count")).otherwise(0)).alias(name) for name, met in conditions.items()]
-    report = with_event_time(distinct).groupBy("sensor_id").agg(*counts, F.sum(F.col("count") - 1).alias("n_resent"))
-    return report.withColumn("valid_pct", percentage(F.col("n_valid"), F.col("n_rows")))
+    return sensor_quality(stored_readings(spark, data_dir))
 
 
 def temperature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, maximum and minimum of all valid temperatures, as numbers and as two-decimal text."""
-    summary = valid_rows(spark, data_dir).agg(*temperature_statistics())
-    return summary.withColumns({f"{name}_text": hundredths_text(F.col(f"{name}_temp")) for name in ("avg", "max", "min")})
+    return with_statistics_text(valid_rows(spark, data_dir).agg(*temperature_statistics()))
 
 
 def temperature_summary_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,14 +57,8 @@ def hourly_temperature_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Periods of over 30 minutes between two valid readings of a sensor, when its equipment went unwatched.
-
-    No such gap fits inside one half hour, so only each half hour's first and last time are shuffled.
-    """
-    timed = keep_timed(keep_valid(stored_readings(spark, data_dir)).where(F.col("sensor_id").isNotNull()))
-    half_hours = timed.groupBy("sensor_id", period_number(F.col("event_time"), REPORTING_GAP))
-    spells = half_hours.agg(F.min("event_time").alias("first_at"), F.max("event_time").alias("last_at"))
-    return gaps_between(spells, REPORTING_GAP).withColumn("gap_seconds", seconds_between("gap_start", "gap_end"))
+    """Periods of over 30 minutes between two valid readings of a sensor, when its equipment went unwatched."""
+    return unwatched_periods(keep_timed(keep_valid(stored_readings(spark, data_dir))))
 
 
 def reading_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,30 +70,13 @@ def reading_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's usual band and upper tail, from a mergeable sketch that is within 0.1% of the rank."""
-    sketch = F.percentile_approx("temperature", list(BAND_QUANTILES.values()), _BAND_ACCURACY)
-    quantiles = [sketch[position].alias(name) for position, name in enumerate(BAND_QUANTILES)]
-    return valid_rows(spark, data_dir).groupBy("sensor_id").agg(F.count("*").alias("n_readings"), *quantiles)
+    """Estimates of each sensor's usual band and upper tail, which spikes do not distort as they do a mean."""
+    return temperature_bands(valid_rows(spark, data_dir))
 
 
 def approx_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many sensors delivered valid readings on each load date, and in the week that it ends.
-
-    One HyperLogLog sketch per day, with a standard error under 1%, is merged into seven weeks.
-    """
-    named = valid_rows(spark, data_dir).where(F.col("sensor_id").isNotNull())
-    # Ids are hashed because the sketch would ignore the empty one.
-    sketch = F.hll_sketch_agg(F.xxhash64("sensor_id"), _SKETCH_BITS)
-    # A sketch that was merged estimates from its registers alone, whatever order the rows came in.
-    days = named.groupBy("load_date").agg(F.count("*").alias("n_readings"), F.hll_union(sketch, sketch).alias("sketch"))
-    weeks = days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(_WEEK_DAYS - 1))))
-    same_day = F.col("age") == 0
-    totals = weeks.groupBy(F.date_add("load_date", "age").alias("load_date")).agg(
-        F.max(F.when(same_day, F.col("n_readings"))).alias("n_readings"),
-        F.max(F.when(same_day, F.hll_sketch_estimate("sketch"))).alias("sensors_day"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("sensors_week"),
-    )
-    return totals.where(F.col("n_readings").isNotNull())
+    """About how many sensors delivered valid readings on each load date, and in the week that it ends."""
+    return active_sensors(valid_rows(spark, data_dir))
 
 
 def clipped_sensor_baselines(spark: SparkSession, data_dir: str) -> DataFrame:

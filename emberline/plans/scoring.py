@@ -1,18 +1,16 @@
 """Queries that judge the stored readings with the archive's newest saved model."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.detector.inspection import explain
 from emberline.detector.scoring import score
 from emberline.detector.store import ModelStore
-from emberline.functions.grading import ALERT_SEVERITIES, is_anomaly, is_plausible, severity
-from emberline.functions.numbers import percentage
+from emberline.functions.grading import is_plausible
 from emberline.functions.times import utc_date
 from emberline.jobs import alerts as jobs
-from emberline.operators.features import FEATURES, READING_ORDER, SENSOR, latest_features
-from emberline.operators.ranking import worst_alerts
-from emberline.operators.series import Fold, Series
+from emberline.operators.alerts import alert_counts, fold_into_episodes, worst_alerts, worst_score
+from emberline.operators.features import FEATURES, latest_features
 from emberline.operators.timeline import with_latest_record
 from emberline.plans.inputs import IDENTITY, matrix_rows, scored_rows, stored_readings, valid_rows
 from emberline.sources.scratch import scratch_path, stage
@@ -59,7 +57,7 @@ def anomaly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = stored_readings(spark, data_dir).agg(
         F.count("*").alias("n_loaded"), F.count_if(is_plausible(F.col("temperature"))).alias("n_valid")
     )
-    judged = scored_rows(spark, data_dir).agg(*_alert_counts(ALERT_SEVERITIES))
+    judged = scored_rows(spark, data_dir).agg(*alert_counts())
     both = loaded.unionByName(judged, allowMissingColumns=True)
     return both.agg(*[F.max(name).alias(name) for name in both.columns])
 
@@ -67,26 +65,14 @@ def anomaly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_rate_by_sensor_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how badly each sensor raised alerts on each UTC day."""
     days = scored_rows(spark, data_dir).groupBy("sensor_id", utc_date(F.col("event_time")).alias("event_date"))
-    return days.agg(*_alert_counts(ALERT_SEVERITIES[:1]), *_worst_score())
+    return days.agg(*alert_counts(["HIGH"]), *worst_score())
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each unbroken run of a sensor's alerts as one incident.
-
-    The alerts of one run are exactly those with the same number of ordinary readings before them.
-    """
-    timed = stage(scored_rows(spark, data_dir).dropna(subset="event_time").select(*IDENTITY, "temperature", "anomaly_score"))
-    anomalous = is_anomaly(F.col("anomaly_score"))
-    numbered = Series.of(timed, SENSOR, READING_ORDER).running({"run": Fold(F.sum, (~anomalous).cast("int"))})
-    episodes = numbered.where(anomalous).groupBy(*SENSOR, "run").agg(
-        F.min(F.struct(*READING_ORDER))["reading_id"].alias("first_reading_id"),
-        F.min("event_time").alias("started_at"),
-        F.max("event_time").alias("ended_at"),
-        F.count("*").alias("n_alerts"),
-        F.max("temperature").alias("max_temp"),
-        *_worst_score(),
-    )
-    return episodes.select("first_reading_id", *episodes.drop("first_reading_id", "run").columns)
+    """Each unbroken run of a sensor's alerts as one incident, so that nobody is called once per reading."""
+    linked = matrix_rows(spark, data_dir, "prev_reading_id")
+    alerts = score(linked, ModelStore(spark, data_dir).newest()).where("is_ml_anomaly")
+    return fold_into_episodes(stage(alerts.select(*IDENTITY, "prev_reading_id", "temperature", "anomaly_score")))
 
 
 def alerts_with_device_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,18 +107,3 @@ def landed_history_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_rows(spark, data_dir).where("is_ml_anomaly")
-
-
-def _alert_counts(severities: tuple[str, ...]) -> list[Column]:
-    n_scored, n_anomalies = F.count("*"), F.count_if("is_ml_anomaly")
-    return [
-        n_scored.alias("n_scored"),
-        n_anomalies.alias("n_anomalies"),
-        *[F.count_if(F.col("severity") == grade).alias(f"n_{grade.lower()}") for grade in severities],
-        percentage(n_anomalies, n_scored).alias("anomaly_pct"),
-    ]
-
-
-def _worst_score() -> list[Column]:
-    lowest = F.min("anomaly_score")
-    return [lowest.alias("min_score"), severity(lowest).alias("worst_severity")]

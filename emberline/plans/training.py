@@ -17,8 +17,7 @@ from emberline.functions.numbers import finite_or_null
 from emberline.jobs import detection
 from emberline.jobs.failures import run_failure_prediction
 from emberline.operators.features import FEATURES
-from emberline.plans.features import export_features
-from emberline.plans.inputs import IDENTITY, matrix_rows, stored_readings
+from emberline.plans.inputs import IDENTITY, exported_features, matrix_rows, stored_readings
 from emberline.sources.scratch import scratch_path, stage
 from emberline.sources.tables import read_table
 
@@ -32,7 +31,7 @@ REFIT_COUNT = 3
 def anomaly_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole detection run on the stored features. Returns every usable reading with its verdict."""
     output = scratch_path(spark, "detection")
-    run = detection.run_detection_job(spark, export_features(spark, data_dir), f"{output}/model", f"{output}/alerts")
+    run = detection.run_detection_job(spark, exported_features(spark, data_dir), f"{output}/model", f"{output}/alerts")
     verdict = ["ml_prediction", "anomaly_score", "is_ml_anomaly", "severity", "detection_method", "alert_timestamp"]
     return run.scored.select(*IDENTITY, *FEATURES, *verdict)
 

@@ -30,6 +30,11 @@ def build_session(
     return spark
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """How many tasks a stage has when all of the cluster is to work on it."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def task_rows(spark: SparkSession) -> int:
     """The group size up to which splitting a group over several tasks is never worth it."""
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from emberline.functions.evaluation import evaluate_once
+from emberline.functions.reuse import evaluate_once
 from emberline.functions.numbers import parse_decimal_text
 from emberline.functions.times import MICROSECOND_FORMAT, parse_time_text
 from emberline.operators.features import DERIVED_SCHEMA

@@ -88,8 +88,7 @@ class ParquetTable:
         """Insert or update ``upserts`` and remove ``deletes`` by key, rewriting only their partitions.
 
         A row that moves to another partition also needs a delete that names the old one. Both inputs
-        are read several times. The new content is written aside before any partition is replaced, so
-        a merge that is stopped half-way loses nothing: the next merge completes it first.
+        are read several times.
         """
         self.complete_stopped_merges()
         address = [*self.key, *self.partition_by]
@@ -97,13 +96,21 @@ class ParquetTable:
         if deletes is not None:
             changed = changed.unionByName(deletes.select(address))
         touched = self.partitions_of(changed)
-        if not touched:
-            return
         kept = join_null_safe(self.read_partitions(touched), changed.select(*self.key), self.key, "anti")
+        self.rewrite(touched, kept.unionByName(upserts.select(self.columns)), may_empty=deletes is not None)
+
+    def rewrite(self, partitions: set[str], rows: DataFrame, may_empty: bool = False) -> None:
+        """Make ``rows``, which may be computed from the table, the content of some top-level folders.
+
+        They are written aside before any folder is replaced, so a stop half-way loses nothing.
+        Call :meth:`complete_stopped_merges` before reading the table for a rewrite.
+        """
+        if not partitions:
+            return
         aside = OwnFolder(self.spark, f"{self.path}/{_MERGE_PREFIX}{uuid.uuid4().hex}")
-        kept.unionByName(upserts.select(self.columns)).write.parquet(f"{aside.path}/rows")
-        if deletes is not None:
-            for partition in touched - self.partitions_of(self._rows_aside(aside.path)):
+        rows.to(StructType.fromDDL(self.schema)).write.parquet(f"{aside.path}/rows")
+        if may_empty:
+            for partition in partitions - self.partitions_of(self._rows_aside(aside.path)):
                 Location(self.spark, f"{aside.path}/emptied/{partition}").write_text("")
         Location(self.spark, f"{aside.path}/ready").write_text("")
         self._apply_merge(aside.path)

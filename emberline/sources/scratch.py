@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.sources.filesystem import OwnFolder
 
+_DICTIONARY = "parquet.enable.dictionary"
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unused path on shared storage that lasts until the application ends."""
@@ -45,7 +47,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _write_and_reopen(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
-    rows.write.parquet(path)
+    # Dictionaries pay off for text. For measurements and times they mostly overflow, after slowing the write.
+    texts = {f"{_DICTIONARY}#{name}": True for name, kind in rows.dtypes if kind == "string"}
+    rows.write.options(**{_DICTIONARY: False}, **texts).parquet(path)
     return reader.read.schema(rows.schema).parquet(path)
 
 

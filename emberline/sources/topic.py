@@ -12,7 +12,7 @@ from emberline.functions.numbers import round_hundredths
 from emberline.functions.times import iso_text, parse_time_text
 from emberline.sources.filesystem import Location
 from emberline.sources.parquet_table import ParquetTable
-from emberline.sources.tables import SCHEMAS, as_stream_path
+from emberline.sources.tables import SCHEMAS, as_stream_path, spread
 
 # The topic's name and the unit that every message states.
 DEFAULT_TOPIC = "temp-data"
@@ -23,7 +23,7 @@ MESSAGE_ID = ("msg_partition", "msg_offset")
 MESSAGE_ORDER = ("event_time", *MESSAGE_ID)
 
 _KAFKA = "kafka://"
-_MESSAGES_PER_FILE = 250_000
+_MESSAGES_PER_FILE = (10_000, 250_000)
 
 
 @dataclass(frozen=True)
@@ -67,12 +67,14 @@ def spool_in_arrival_order(deliveries: DataFrame, spool: str, min_batches: int =
     A file stream goes by modification time, so the files of a range-partitioned write are dated in turn.
     """
     spark = deliveries.sparkSession
-    n_files = max(math.ceil(deliveries.count() / _MESSAGES_PER_FILE), min_batches)
+    n_messages = max(deliveries.count(), 1)
+    fewest, most = _MESSAGES_PER_FILE
+    files_per_batch = min(math.ceil(n_messages / min_batches / fewest), spark.sparkContext.defaultParallelism)
+    n_files = files_per_batch * max(math.ceil(n_messages / files_per_batch / most), min_batches)
     deliveries.repartitionByRange(n_files, "received_at", *MESSAGE_ID).write.parquet(spool)
     start = int(time.time()) - n_files
     for number, path in enumerate(sorted(Location(spark, f"{spool}/part-*").matches(), key=lambda p: (len(p), p))):
         Location(spark, path).set_modified(1000 * (start + number))
-    files_per_batch = min(n_files // min_batches, spark.sparkContext.defaultParallelism)
     return TopicSource(spool, max_files_per_batch=files_per_batch)
 
 
@@ -122,7 +124,7 @@ def topic_folder(spark: SparkSession, sink: str, topic: str) -> ParquetTable:
 
 def publish(records: DataFrame, sink: str, topic: str = DEFAULT_TOPIC) -> None:
     """Send one message per device record to ``kafka://host:port`` or a folder; return once all are delivered."""
-    messages = encode(records)
+    messages = encode(spread(records))
     if sink.startswith(_KAFKA):
         options = {"kafka.bootstrap.servers": sink.removeprefix(_KAFKA), "kafka.acks": "all"}
         to_kafka_records(messages, topic).write.format("kafka").options(**options).save()

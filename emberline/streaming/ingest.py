@@ -40,24 +40,30 @@ def ingest_messages(
 ) -> None:
     """Append well-formed messages to the table at ``store`` and all others to the one at ``rejects``."""
 
+    def decode_once(deliveries: DataFrame) -> DataFrame:
+        decoded = decode(deliveries.distinct()).drop("timestamp_text")
+        return decoded.withColumn("payload", F.when(~F.col("well_formed"), F.col("payload")))
+
     def handle(batch: Batch) -> None:
         _append_unseen(reading_table(spark, store), batch.rows.where("well_formed"))
         _append_unseen(malformed_table(spark, rejects), batch.rows.where(~F.col("well_formed")))
 
-    decoded = decode(source.stream(spark)).withColumn("payload", F.when(~F.col("well_formed"), F.col("payload")))
-    run_stream(decoded.drop("timestamp_text"), progress, handle, trigger_seconds)
+    run_stream(source.stream(spark), progress, handle, trigger_seconds, prepare=decode_once)
 
 
 def divert_untimely(
     spark: SparkSession, source: TopicSource, rejects: str, progress: str, trigger_seconds: float | None = None
 ) -> None:
     """Append plausible readings that are late, early or without a time to the table at ``rejects``."""
-    judged = keep_valid(decode(source.stream(spark))).withColumns(
-        {"delay_seconds": seconds_between("event_time", "received_at"), "reason": untimeliness()}
-    )
-    table = untimely_table(spark, rejects)
-    untimely = judged.where(F.col("reason").isNotNull()).drop("payload")
-    run_stream(untimely, progress, lambda batch: _append_unseen(table, batch.rows), trigger_seconds)
+
+    def pick_untimely(deliveries: DataFrame) -> DataFrame:
+        verdict = {"delay_seconds": seconds_between("event_time", "received_at"), "reason": untimeliness()}
+        return keep_valid(decode(deliveries)).withColumns(verdict).dropna(subset="reason").drop("payload").distinct()
+
+    def handle(batch: Batch) -> None:
+        _append_unseen(untimely_table(spark, rejects), batch.rows)
+
+    run_stream(source.stream(spark), progress, handle, trigger_seconds, prepare=pick_untimely)
 
 
 def _message_table(spark: SparkSession, path: str, columns: str) -> ParquetTable:
@@ -72,4 +78,4 @@ def _append_unseen(table: ParquetTable, messages: DataFrame) -> None:
         first, last = dated.agg(F.unix_micros(F.min("received_at")), F.unix_micros(F.max("received_at"))).first()
         arrived_meanwhile = F.col("received_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
         stored = table.read_partitions(table.partitions_of(dated)).where(arrived_meanwhile)
-    table.append_new(dated.distinct(), among=stored)
+    table.append_new(dated, among=stored)

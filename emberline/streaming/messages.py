@@ -3,13 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.grading import is_plausible
+from emberline.functions.grading import ON_TIME_SECONDS, is_plausible
 from emberline.functions.times import SECOND, micros_between
 from emberline.sources.topic import MESSAGE_ID, TopicSource
 
-# A reading is on time if the broker received it within this many seconds of its own clock, either way.
-ON_TIME_SECONDS = 600
-
 
 def untimeliness() -> Column:
     """``no_time``, ``late`` or ``early`` for a decoded message; null if it is on time."""

@@ -57,12 +57,16 @@ def run_stream(
     handle: Callable[[Batch], None],
     trigger_seconds: float | None = None,
     output_mode: str = "append",
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
-    """Hand every micro-batch of the stream to ``handle``, resuming from ``progress``."""
+    """Hand every micro-batch of the stream to ``handle``, resuming from ``progress``.
+
+    ``prepare`` is applied first, for steps that need no state within a batch but would on a stream.
+    """
 
     def handle_stored(rows: DataFrame, number: int) -> None:
         # Reopened in the caller's session, because a stream's own has adaptive execution turned off.
-        with staged(rows, stream.sparkSession) as stored:
+        with staged(prepare(rows), stream.sparkSession) as stored:
             if number > 0 or not stored.isEmpty():
                 handle(Batch(stored, number, progress))
 
