@@ -14,7 +14,7 @@ from emberline.functions.times import seconds_between
 from emberline.operators.features import FEATURES
 from emberline.operators.quantiles import overall_quantiles
 from emberline.operators.series import Fold, Series
-from emberline.operators.timeline import summarise_faults, with_fault_flag
+from emberline.operators.timeline import keep_during_faults, summarise_faults
 from emberline.sources.scratch import stage
 
 SWEEP_PERCENTAGES = (1, 2, 3, 5, 10)
@@ -22,6 +22,8 @@ SWEEP_PERCENTAGES = (1, 2, 3, 5, 10)
 # Scores this close to each other count as equal.
 SCORE_TOLERANCE = 1e-9
 
+_FAULTY_COPY = "_faulty_copy"
+
 
 def clearly_below(threshold: float | None) -> Column:
     """Whether the row's ``raw_score`` is below the threshold and not tied with it."""
@@ -31,19 +33,19 @@ def clearly_below(threshold: float | None) -> Column:
 def sweep_contamination(scores: DataFrame, faults: DataFrame, levels: Sequence[int] = SWEEP_PERCENTAGES) -> DataFrame:
     """For each contamination percentage, the threshold on ``raw_score``, its alerts and how they match the faults."""
     thresholds = overall_quantiles(scores, "raw_score", [level / 100 for level in levels])
-    faulty, outcomes = F.col("faulty"), []
+    faulty, outcomes = F.col(_FAULTY_COPY), []
     for level, threshold in zip(levels, thresholds):
-        n_alerts, n_hits = F.count_if(clearly_below(threshold)), F.count_if(clearly_below(threshold) & faulty)
+        alert = clearly_below(threshold)
         setting = [F.lit(level).alias("contamination_pct"), F.lit(threshold).cast("double").alias("threshold")]
-        outcomes.append(F.struct(*setting, *_coverage(n_alerts, n_hits, F.count_if(faulty))))
-    flagged = with_fault_flag(scores, faults, "faulty")
-    return flagged.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+        coverage = _coverage(F.count_if(alert & ~faulty), F.count_if(alert & faulty), F.count_if(faulty))
+        outcomes.append(F.struct(*setting, *coverage))
+    return _with_faulty_copies(scores, faults).agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
 def compare_models(matrix: DataFrame, faults: DataFrame, store: ModelStore) -> DataFrame:
     """Every saved model's precision, recall and area under the ROC curve on a feature matrix."""
-    flagged = with_fault_flag(matrix, faults, "faulty")
-    levels = reduce(DataFrame.unionByName, [stage(_score_levels(flagged, models)) for models in store.in_passes()])
+    rows = _with_faulty_copies(matrix, faults)
+    levels = reduce(DataFrame.unionByName, [stage(_score_levels(rows, models)) for models in store.in_passes()])
     n_faulty, n_healthy, n_alerts, n_hits = (
         F.coalesce(F.sum(name), F.lit(0)) for name in ("n_positive", "n_negative", "n_alerts", "n_hits")
     )
@@ -92,14 +94,20 @@ def _coverage(n_alerts: Column, n_hits: Column, n_faulty: Column) -> list[Column
     ]
 
 
-def _score_levels(flagged: DataFrame, models: Sequence[Model]) -> DataFrame:
+def _with_faulty_copies(readings: DataFrame, faults: DataFrame) -> DataFrame:
+    """Every reading, and a marked copy of those taken during a fault, which spares joining a label back to all."""
+    copies = keep_during_faults(readings, faults).withColumn(_FAULTY_COPY, F.lit(True))
+    return readings.withColumn(_FAULTY_COPY, F.lit(False)).unionByName(copies)
+
+
+def _score_levels(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Per model and score, how many readings are faulty, healthy, alerts, and faulty alerts."""
-    faulty, alert = F.col("faulty"), F.col("is_ml_anomaly")
+    faulty, alert = F.col(_FAULTY_COPY), F.col("is_ml_anomaly")
     model_ids = F.array(*[F.lit(model.model_id).cast("long") for model in models])
-    scored = score_by_model(flagged.select(faulty, *FEATURES, F.explode(model_ids).alias("model_id")), models)
+    scored = score_by_model(rows.select(faulty, *FEATURES, F.explode(model_ids).alias("model_id")), models)
     return scored.groupBy("model_id", F.rint(F.col("anomaly_score") / SCORE_TOLERANCE).alias("level")).agg(
         F.count_if(faulty).alias("n_positive"),
-        F.count_if(~faulty).alias("n_negative"),
-        F.count_if(alert).alias("n_alerts"),
+        (F.count_if(~faulty) - F.count_if(faulty)).alias("n_negative"),
+        F.count_if(alert & ~faulty).alias("n_alerts"),
         F.count_if(alert & faulty).alias("n_hits"),
     )

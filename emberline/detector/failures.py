@@ -8,23 +8,31 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.times import MINUTE, micros_between
+from emberline.functions.times import MINUTE
 from emberline.operators.features import READING_ORDER, SENSOR
 from emberline.operators.series import Series
-from emberline.operators.timeline import with_next_fault
 
 WARNING_HORIZON = 30 * MINUTE
 
-# A rise is measured over this many readings, and on each of these scales in degrees.
+# A rise is measured over this many readings, between medians of three.
 _RISE_SPANS = (4, 8, 16)
-_RISE_SCALES = (0.3, 2.0, 10.0)
 _LEVEL_READINGS = 3
 
+TRENDS = (*(f"rise_{span}" for span in _RISE_SPANS), "jump")
+
+# Trends are rounded to steps that start at this many degrees and then grow by half each.
+_FINEST_STEP = 0.05
+_STEPS_PER_E_FOLD = 2.5
+
+# The classifier sees each trend on these scales, in degrees.
+_SCALES = (0.3, 2.0, 10.0)
+
 
 def with_trends(valid: DataFrame) -> DataFrame:
     """All but each sensor's first reading, with how the temperature moved up to it and nothing later.
 
-    Levels are medians of three readings, so that a lone spike is not taken for a rise.
+    Levels are medians, so that a lone spike is not taken for a rise. Trends are given as numbered steps,
+    of which there are few: however long the history, it reduces to a bounded table of counts.
     """
     steps = [start + step for start in (0, *_RISE_SPANS) for step in range(_LEVEL_READINGS)]
     lags = {f"_back_{step}": F.lag("temperature", step) for step in steps}
@@ -34,18 +42,12 @@ def with_trends(valid: DataFrame) -> DataFrame:
         first, second, third = (F.col(f"_back_{start + step}") for step in range(_LEVEL_READINGS))
         return F.greatest(F.least(first, second), F.least(F.greatest(first, second), third))
 
-    trends = {f"rise_{span}": F.coalesce(level(0) - level(span), F.lit(0.0)) for span in _RISE_SPANS}
-    trends["jump"] = F.abs(F.col("_back_0") - F.col("_back_1"))
+    rises = [F.coalesce(level(0) - level(span), F.lit(0.0)) for span in _RISE_SPANS]
+    jump = F.abs(F.col("_back_0") - F.col("_back_1"))
+    trends = dict(zip(TRENDS, map(_to_step, [*rises, jump])))
     return looked_back.where(F.col("_back_1").isNotNull()).withColumns(trends).drop(*lags)
 
 
-def with_failure_label(readings: DataFrame, faults: DataFrame) -> DataFrame:
-    """Add ``will_fail``: whether a fault of the sensor starts after the reading and within the horizon."""
-    soon = micros_between("event_time", "_next_fault") <= WARNING_HORIZON
-    labelled = with_next_fault(readings, faults, "_next_fault").withColumn("will_fail", F.coalesce(soon, F.lit(False)))
-    return labelled.drop("_next_fault")
-
-
 @dataclass(frozen=True)
 class FailureModel:
     """Logistic regression on the trends. Without training rows there is none, and every risk is 0."""
@@ -53,13 +55,14 @@ class FailureModel:
     classifier: LogisticRegressionModel | None
 
     @classmethod
-    def fit(cls, labelled: DataFrame) -> Self:
-        if labelled.isEmpty():
+    def fit(cls, counts: DataFrame) -> Self:
+        """From the ``count`` of readings per combination of trends and ``will_fail``."""
+        if counts.isEmpty():
             return cls(None)
-        examples = labelled.select(
-            array_to_vector(F.array(*_inputs())).alias("features"), F.col("will_fail").cast("double").alias("label")
+        examples = counts.withColumns(
+            {"features": array_to_vector(F.array(*_inputs())), "label": F.col("will_fail").cast("double")}
         )
-        return cls(LogisticRegression(maxIter=20, regParam=1e-3).fit(examples))
+        return cls(LogisticRegression(maxIter=20, regParam=1e-3, weightCol="count").fit(examples))
 
     @classmethod
     def load(cls, folder: str) -> Self:
@@ -77,7 +80,15 @@ class FailureModel:
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.classifier.intercept))))
 
 
+def _to_step(degrees: Column) -> Column:
+    return F.rint(_STEPS_PER_E_FOLD * F.asinh(degrees / (_FINEST_STEP * _STEPS_PER_E_FOLD))).cast("tinyint")
+
+
+def _to_degrees(step: Column) -> Column:
+    return _FINEST_STEP * _STEPS_PER_E_FOLD * F.sinh(step / _STEPS_PER_E_FOLD)
+
+
 def _inputs() -> list[Column]:
     """Trends squashed on several scales, so that a linear model can favour a moderate rise over a leap."""
-    trends = [*(f"rise_{span}" for span in _RISE_SPANS), "jump"]
-    return [F.col(trend) / (F.abs(trend) + scale) for trend in trends for scale in _RISE_SCALES]
+    trends = [_to_degrees(F.col(name)) for name in TRENDS]
+    return [trend / (F.abs(trend) + scale) for trend in trends for scale in _SCALES]

@@ -1,6 +1,9 @@
 """A fitted detector and the settings that it is fitted with."""
 
 from dataclasses import dataclass
+from typing import Self
+
+import numpy as np
 
 from emberline.detector.scaler import Scaler
 from emberline.detector.trees import Forest
@@ -53,3 +56,13 @@ class Model:
     forest: Forest
     sample_size: int
     score_offset: float = 0.0
+
+    def repeats(self, other: Self) -> bool:
+        """Whether both come from the same fit, but for the last digits of Spark's sums."""
+        if (self.description, self.scaler.features) != (other.description, other.scaler.features):
+            return False
+        own, others = self._numbers(), other._numbers()
+        return own.shape == others.shape and np.allclose(own, others, rtol=1e-9, atol=1e-9)
+
+    def _numbers(self) -> np.ndarray:
+        return np.concatenate([*self.forest, self.scaler.mean, self.scaler.scale, [self.score_offset]])

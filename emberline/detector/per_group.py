@@ -77,10 +77,11 @@ def _score_large_groups(
     sized = drawn.withColumn("_n_shards", F.ceil(F.col(GROUP_SIZE) / task_rows(drawn.sparkSession)))
     shards = sized.withColumn("_shard", F.pmod(DRAW, "_n_shards"))
     trees = stage(grow_trees(sized, [*group, "_n_shards"], features, settings))
-    copies = trees.repartition("split_value").withColumn("_shard", F.explode(F.sequence(F.lit(0), trees["_n_shards"] - 1)))
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("_n_shards") - 1))
+    copies = trees.repartition("split_value").withColumn("_shard", every_shard)
     pairs = shards.groupBy(*group, "_shard").cogroup(copies.groupBy(*group, "_shard"))
     raw_scored = stage(pairs.applyInArrow(score_shard, StructType([*shards.schema]).add("raw_score", "double")))
-    offsets = exact_quantiles(raw_scored, "raw_score", [settings.contamination], by=[*group, GROUP_SIZE])
+    offsets = exact_quantiles(raw_scored, "raw_score", [settings.contamination], by=group)
     graded = attach_group_values(raw_scored.drop(GROUP_SIZE), offsets, group)
     return graded.select(*drawn.columns, (F.col("raw_score") - F.col("quantile")).alias("anomaly_score"))
 

@@ -34,55 +34,32 @@ class ModelStore:
 
     def newest(self) -> Model:
         """The model that is in force now. Having none is an error."""
-        models = self.load(self.newest_first().limit(1))
+        models = self.latest(1)
         if not models:
             raise LookupError(f"No model is saved in {self.folder}")
         return models[0]
 
+    def latest(self, count: int) -> list[Model]:
+        """Up to ``count`` models, starting with the newest."""
+        return self._load(self._newest_first().limit(count)) if self.params.exists() else []
+
     def newest_scaler(self) -> Scaler:
         """The newest model's scaler, without loading its trees."""
-        params = self.newest_first().drop("trained_at").first()
+        params = self._newest_first().drop("trained_at").first()
         if params is None:
             raise LookupError(f"No model is saved in {self.folder}")
         return Scaler.from_row(params.features, params)
 
-    def newest_first(self) -> DataFrame:
-        """The ``model_params`` rows, from the newest model to the oldest."""
-        return self.params.read().orderBy(F.desc("trained_at"), F.desc("model_id"))
-
     def in_passes(self) -> Iterator[list[Model]]:
         """All models, a few at a time."""
         for skipped in range(0, self.params.read().count(), MODELS_PER_PASS):
-            yield self.load(self.newest_first().offset(skipped).limit(MODELS_PER_PASS))
+            yield self._load(self._newest_first().offset(skipped).limit(MODELS_PER_PASS))
 
     def in_force(self, first_micros: int, last_micros: int) -> list[Model]:
         """The models that were the newest at some time in the span, from the newest to the oldest."""
         trained = F.unix_micros("trained_at")
         (at_first,) = self.params.read().where(trained <= first_micros).agg(F.max(trained)).first()
-        return self.load(self.newest_first().where(trained.between(at_first or first_micros, last_micros)))
-
-    def load(self, chosen: DataFrame) -> list[Model]:
-        """The models of the ``chosen`` rows of ``model_params``, in their order."""
-        params = chosen.withColumn("trained_at", F.unix_micros("trained_at")).collect()
-        if not params:
-            return []
-        most_trees = MAX_TREES * len(params)
-        wanted = self.trees.read().where(F.col("model_id").isin([row.model_id for row in params]))
-        trees = wanted.orderBy("tree_id").limit(most_trees + 1).toArrow()
-        if len(trees) > most_trees:
-            raise ValueError(f"The models in {self.folder} have more than {MAX_TREES} trees each.")
-        return [
-            Model(
-                model_id=row.model_id,
-                trained_micros=row.trained_at,
-                description={name: row[name] for name in DEFAULT_SETTINGS.described()},
-                scaler=Scaler.from_row(row.features, row),
-                forest=Forest.from_arrow(trees.filter(pc.field("model_id") == row.model_id)),
-                sample_size=row.sample_size,
-                score_offset=row.score_offset,
-            )
-            for row in params
-        ]
+        return self._load(self._newest_first().where(trained.between(at_first or first_micros, last_micros)))
 
     def save(self, models: Sequence[Model]) -> None:
         """Save each model as its own version, and describe the last in the document.
@@ -105,6 +82,15 @@ class ModelStore:
         self.params.replace_partitions(params.withColumn("trained_at", F.timestamp_micros("trained_at")))
         self.write_document(models[-1].description, models[-1].scaler)
 
+    def put_in_force(self, model: Model) -> Model:
+        """Save the model unless it only repeats the newest, so that a rerun adds no version. Return the saved one."""
+        newest = self.latest(1)
+        if newest and model.repeats(newest[0]):
+            self.write_document(model.description, model.scaler)
+            return newest[0]
+        self.save([model])
+        return model
+
     def write_document(self, description: dict, scaler: Scaler) -> None:
         """Replace the readable summary of the current detector: its settings and its scaler."""
         document = json.dumps(description | scaler.described(), indent=2)
@@ -114,6 +100,32 @@ class ModelStore:
         """The summary as one row."""
         return self.spark.read.schema(DOCUMENT_SCHEMA).json(f"{self.folder}/{DOCUMENT_NAME}", multiLine=True)
 
+    def _newest_first(self) -> DataFrame:
+        return self.params.read().orderBy(F.desc("trained_at"), F.desc("model_id"))
+
+    def _load(self, chosen: DataFrame) -> list[Model]:
+        """The models of the ``chosen`` rows of ``model_params``, in their order."""
+        params = chosen.withColumn("trained_at", F.unix_micros("trained_at")).collect()
+        if not params:
+            return []
+        most_trees = MAX_TREES * len(params)
+        wanted = self.trees.read().where(F.col("model_id").isin([row.model_id for row in params]))
+        trees = wanted.orderBy("tree_id").limit(most_trees + 1).toArrow()
+        if len(trees) > most_trees:
+            raise ValueError(f"The models in {self.folder} have more than {MAX_TREES} trees each.")
+        return [
+            Model(
+                model_id=row.model_id,
+                trained_micros=row.trained_at,
+                description={name: row[name] for name in DEFAULT_SETTINGS.described()},
+                scaler=Scaler.from_row(row.features, row),
+                forest=Forest.from_arrow(trees.filter(pc.field("model_id") == row.model_id)),
+                sample_size=row.sample_size,
+                score_offset=row.score_offset,
+            )
+            for row in params
+        ]
+
 
 def tree_rows(spark: SparkSession, models: Sequence[Model]) -> DataFrame:
     """The models' ``model_trees`` rows, and ``tree_no``, which counts from 0 within a model."""

@@ -125,7 +125,7 @@ def forest_of_pool(pool: pa.Table, features: Sequence[str], settings: ForestSett
     here keeps the trees free of its last digits, which vary with the order in which Spark sums.
     """
     random = np.random.default_rng(settings.random_state)
-    return grow_forest(points_of(pool, features)[:, pick_samples(pool, settings, random)], random)
+    return grow_forest(points_of(pool, features), pick_samples(pool, settings, random), random)
 
 
 def points_of(rows: pa.Table, features: Sequence[str]) -> np.ndarray:

@@ -53,33 +53,60 @@ def expected_path_length(n_rows: np.ndarray | int) -> np.ndarray:
     return np.where(n_rows <= 2, n_rows - 1.0, 2 * (np.log(n - 1) + EULER_GAMMA) - 2 * (n - 1) / n)
 
 
-def grow_forest(samples: np.ndarray, random: np.random.Generator) -> Forest:
-    """Grow one tree per sample, all of them a level at a time. ``samples`` is features x trees x rows."""
-    n_features, n_trees, sample_size = samples.shape
+def grow_forest(points: np.ndarray, samples: np.ndarray, random: np.random.Generator) -> Forest:
+    """Grow one tree per sample, all of them a level at a time.
+
+    ``points`` is features x rows, and ``samples`` lists the row numbers of each tree. ``rows`` below holds
+    the rows of all nodes of one level, node after node, and ``size`` how many each node has.
+    """
+    n_trees, sample_size = samples.shape
     depth_limit = math.ceil(math.log2(sample_size))
-    values, tree, size = samples.reshape(n_features, -1), np.arange(n_trees), np.full(n_trees, sample_size)
+    rows, tree, size = samples.ravel(), np.arange(n_trees), np.full(n_trees, sample_size)
     levels, n_nodes = [], 0
     while len(size):
-        nodes, starts = np.arange(len(size)), np.cumsum(size) - size
-        low, high = np.minimum.reduceat(values, starts, axis=1), np.maximum.reduceat(values, starts, axis=1)
-        varies = high > low + ROUNDING_NOISE * np.maximum(np.abs(low), 1)
-        splits = varies.any(axis=0) & (len(levels) < depth_limit)
-        feature = np.where(varies, random.random(varies.shape), -1).argmax(axis=0)
-        low, high, share = low[feature, nodes], high[feature, nodes], random.random(len(size))
+        feature, values, low, high = _draw_features(points, rows, size, random)
+        splits, share = _varies(low, high) & (len(levels) < depth_limit), random.random(len(size))
         cut = np.clip(low * (1 - share) + high * share, low, np.nextafter(high, low))
         n_nodes += len(size)
         left = n_nodes + np.cumsum(splits) - 1
         levels.append((tree, splits, feature, cut, left, left + splits.sum(), size))
 
         # The next level lists all left children and then all right ones, which keeps a node's rows adjacent.
-        goes_on = np.repeat(splits, size)
-        goes_right = values[np.repeat(feature, size), np.arange(len(goes_on))] > np.repeat(cut, size)
-        values = values.take(np.concatenate([np.flatnonzero(goes_on & side) for side in (~goes_right, goes_right)]), 1)
-        n_right = np.add.reduceat(goes_right, starts)[splits]
+        goes_on, goes_right = np.repeat(splits, size), values > np.repeat(cut, size)
+        rows = np.concatenate([rows.compress(goes_on & ~goes_right), rows.compress(goes_on & goes_right)])
+        n_right = _per_node(np.add, goes_right, size)[splits]
         tree, size = np.tile(tree[splits], 2), np.concatenate([size[splits] - n_right, n_right])
     return _by_tree(*map(np.concatenate, zip(*levels)))
 
 
+def _draw_features(
+    points: np.ndarray, rows: np.ndarray, size: np.ndarray, random: np.random.Generator
+) -> tuple[np.ndarray, ...]:
+    """A random varying feature per node, if it has one; that feature's value per row; and its extremes per node.
+
+    The first draw nearly always varies, so all features are measured only for the nodes where it does not.
+    """
+    feature = random.integers(len(points), size=len(size))
+    values = points.take(np.repeat(feature * points.shape[1], size) + rows)
+    low, high = _per_node(np.minimum, values, size), _per_node(np.maximum, values, size)
+    if (again := (size > 1) & ~_varies(low, high)).any():
+        places, sizes = np.flatnonzero(np.repeat(again, size)), size[again]
+        measured = points.take(rows[places], axis=1)
+        lows, highs = _per_node(np.minimum, measured, sizes), _per_node(np.maximum, measured, sizes)
+        other = np.where(_varies(lows, highs), random.random(lows.shape), -1).argmax(axis=0)
+        feature[again], low[again], high[again] = other, np.choose(other, lows), np.choose(other, highs)
+        values[places] = np.choose(np.repeat(other, sizes), measured)
+    return feature, values, low, high
+
+
+def _per_node(reduction: np.ufunc, values: np.ndarray, size: np.ndarray) -> np.ndarray:
+    return reduction.reduceat(values, np.cumsum(size) - size, axis=-1)
+
+
+def _varies(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    return high > low + ROUNDING_NOISE * np.maximum(np.abs(low), 1)
+
+
 def _by_tree(tree, splits, feature, cut, left, right, size) -> Forest:
     """Regroup nodes that are numbered level by level across the forest."""
     order = np.argsort(tree, kind="stable")
@@ -128,7 +155,8 @@ class _LeafIndex:
         for feature, cuts in enumerate(self._cuts):
             toggles = np.zeros((len(cuts) + 2, len(self._lengths)), np.uint64)
             for gap in (first_gap, end_gap):
-                np.bitwise_xor.at(toggles, (gap[leaves, feature], word), 1 << bit.astype(np.uint64))
+                cells = np.ravel_multi_index((gap[leaves, feature], word), toggles.shape)
+                np.bitwise_xor.at(toggles.ravel(), cells, 1 << bit.astype(np.uint64))
             self._masks.append(np.bitwise_xor.accumulate(toggles, out=toggles))
 
     def _boxes(self, forest: Forest, tree: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

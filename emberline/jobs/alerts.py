@@ -25,7 +25,8 @@ ALERT_SCHEMA = (
     "anomaly_score double, is_ml_anomaly boolean, severity string, detection_method string, alert_timestamp timestamp"
 )
 
-_DAYS_PER_PASS = 16
+# When catching up, alerts are stored after this many load dates, so a stop does not lose all of the work.
+_DAYS_PER_PASS = 31
 
 
 def alert_table(spark: SparkSession, path: str) -> ParquetTable:
@@ -89,11 +90,15 @@ def rescore_alerts(matrix: DataFrame, model: Model, path: str) -> DataFrame:
     table.complete_stopped_merges()
     old, new = F.col("old_severity"), F.col("severity")
     outcome = (
-        F.when(old == NO_ALERT, "raised").when(new == NO_ALERT, "cleared").when(old != new, "regraded").otherwise("confirmed")
+        F.when(old == NO_ALERT, "raised")
+        .when(new == NO_ALERT, "cleared")
+        .when(old != new, "regraded")
+        .otherwise("confirmed")
     )
     before = table.read().select("reading_id", new.alias("old_severity"))
     both = stamp(score(matrix, model)).join(before, "reading_id", "full").fillna(NO_ALERT, ["old_severity", "severity"])
-    changes = stage(both.where((old != NO_ALERT) | (new != NO_ALERT)).select(*table.columns, old, outcome.alias("outcome")))
+    either = both.where((old != NO_ALERT) | (new != NO_ALERT))
+    changes = stage(either.select(*table.columns, old, outcome.alias("outcome")))
     displaced = changes.where((old != NO_ALERT) & (old != new)).select("reading_id", old.alias("severity"))
     table.merge(changes.where(new != NO_ALERT), deletes=displaced)
     return changes.withColumnsRenamed({"severity": "new_severity", "anomaly_score": "new_score"})

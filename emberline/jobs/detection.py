@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from itertools import batched
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from emberline.detector.daily import TRAINING_DAYS, daily_model_id, train_daily_models
 from emberline.detector.inspection import NODE_SCHEMA, node_rows
@@ -38,7 +37,11 @@ class DetectionRun:
 
 
 def run_detection_job(
-    spark: SparkSession, feature_folder: str, model_folder: str, alert_path: str, settings: ForestSettings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    feature_folder: str,
+    model_folder: str,
+    alert_path: str,
+    settings: ForestSettings = DEFAULT_SETTINGS,
 ) -> DetectionRun:
     """Fit a detector on a CSV folder of features, save it, grade every row and store the new alerts."""
     matrix = load_feature_matrix(spark, feature_folder)
@@ -68,9 +71,8 @@ def train_detector(
     fitted = fit_without_anomalies(matrix, row_id, FEATURES, n_fits, settings)
     if fitted.model is None:
         log.warning("No usable rows, so no model was saved in %s", model_folder)
-    else:
-        ModelStore(matrix.sparkSession, model_folder).save([fitted.model])
-    return fitted
+        return fitted
+    return Fit(ModelStore(matrix.sparkSession, model_folder).put_in_force(fitted.model), fitted.scored)
 
 
 def score_with_saved_model(matrix: DataFrame, model_folder: str) -> DataFrame:
@@ -79,7 +81,10 @@ def score_with_saved_model(matrix: DataFrame, model_folder: str) -> DataFrame:
 
 
 def retrain_daily(
-    matrix: DataFrame, model_folder: str, settings: ForestSettings = DEFAULT_SETTINGS, training_days: int = TRAINING_DAYS
+    matrix: DataFrame,
+    model_folder: str,
+    settings: ForestSettings = DEFAULT_SETTINGS,
+    training_days: int = TRAINING_DAYS,
 ) -> DataFrame:
     """Save a model for each load date of a stored matrix, fitted on the days before, and grade that date's rows.
 
@@ -91,8 +96,9 @@ def retrain_daily(
         fitted = train_daily_models(matrix, "load_date", days, ["reading_id"], store, settings, training_days)
         models += fitted.models
         n_train |= fitted.n_train
-    served = matrix.withColumn("model_id", daily_model_id("load_date")).withColumn("n_train", by_model(n_train).cast("long"))
-    return score_by_model(served.where(F.col("n_train").isNotNull()), models)
+    assigned = matrix.withColumn("model_id", daily_model_id("load_date"))
+    served = assigned.withColumn("n_train", by_model(n_train).cast("long")).dropna(subset="n_train")
+    return score_by_model(served, models)
 
 
 def store_forest_nodes(matrix: DataFrame, path: str, settings: ForestSettings = DEFAULT_SETTINGS) -> DataFrame:

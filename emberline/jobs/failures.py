@@ -1,23 +1,24 @@
-"""The job that trains the failure classifier on the past and tries it on what came after."""
+"""Training the failure classifier on the past, trying it on what came after, and applying it to new readings."""
 
 import datetime
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.detector.evaluation import area_under_roc
-from emberline.detector.failures import WARNING_HORIZON, FailureModel, with_failure_label, with_trends
+from emberline.detector.failures import TRENDS, WARNING_HORIZON, FailureModel, with_trends
 from emberline.functions.times import micros_between
 from emberline.operators.readings import keep_valid, with_event_time
-from emberline.sources.scratch import stage
+from emberline.operators.timeline import with_fault_ahead
+from emberline.session import run_together
+from emberline.sources.parquet_table import ParquetTable
+from emberline.sources.scratch import stage, staged
 
 log = logging.getLogger(__name__)
 
-# Risks that agree to this many steps of the unit interval count as tied when the quality is measured.
-_RISK_LEVELS = 10_000
-
 
 class Forecast(NamedTuple):
     """The held-out readings with ``will_fail`` and ``risk``, and the area under their ROC curve."""
@@ -30,16 +31,34 @@ def run_failure_prediction(
     stored: DataFrame, faults: DataFrame, cutoff: datetime.datetime, model_folder: str
 ) -> Forecast:
     """Train on readings whose outcome was known before ``cutoff``, save the model, and rate all from then on."""
-    valid = with_event_time(keep_valid(stored)).select("reading_id", "sensor_id", "event_time", "temperature")
-    trends = stage(with_trends(valid).dropna(subset=["sensor_id", "event_time"]).drop("temperature"))
-    labelled = stage(with_failure_label(trends, faults))
     before_cutoff = micros_between("event_time", F.lit(cutoff))
-    model = FailureModel.fit(labelled.where(before_cutoff > WARNING_HORIZON))
-    model.save(model_folder)
-    rated = labelled.where(before_cutoff <= 0).withColumn("risk", model.risk())
-    levels = rated.groupBy(F.rint(-_RISK_LEVELS * F.col("risk")).alias("level")).agg(
-        F.count_if("will_fail").alias("n_positive"), F.count_if(~F.col("will_fail")).alias("n_negative")
-    )
-    (auc,) = area_under_roc(levels, n_levels=_RISK_LEVELS + 1).first()
+    held_out = F.when(before_cutoff <= 0, True).when(before_cutoff > WARNING_HORIZON, False)
+    trends = _trends_of(stored).withColumn("held_out", held_out)
+    labelled = stage(with_fault_ahead(trends, faults, WARNING_HORIZON, "will_fail"))
+    with staged(labelled.groupBy("held_out", "will_fail", *TRENDS).count()) as counts:
+        model = FailureModel.fit(counts.where(~F.col("held_out")))
+        measure = partial(_measure_auc, model, counts.where("held_out"))
+        auc, _ = run_together(stored.sparkSession, measure, partial(model.save, model_folder))
     log.info("Area under the ROC curve from %s on: %s", cutoff, auc)
-    return Forecast(rated, auc)
+    return Forecast(labelled.where("held_out").withColumn("risk", model.risk()).drop("held_out", *TRENDS), auc)
+
+
+def store_failure_risk(stored: DataFrame, model_folder: str, path: str) -> DataFrame:
+    """Replace the table at ``path`` with each reading's risk under a saved classifier, and return it."""
+    schema = "reading_id bigint, sensor_id string, event_time timestamp, risk double"
+    table = ParquetTable(stored.sparkSession, path, schema)
+    table.replace(_trends_of(stored).withColumn("risk", FailureModel.load(model_folder).risk()))
+    return table.read()
+
+
+def _trends_of(stored: DataFrame) -> DataFrame:
+    valid = with_event_time(keep_valid(stored)).select("reading_id", "sensor_id", "event_time", "temperature")
+    return with_trends(valid).dropna(subset=["sensor_id", "event_time"]).drop("temperature")
+
+
+def _measure_auc(model: FailureModel, counts: DataFrame) -> float | None:
+    failing = F.when(F.col("will_fail"), F.col("count")).otherwise(0)
+    levels = counts.groupBy((-model.risk()).alias("level")).agg(
+        F.sum(failing).alias("n_positive"), F.sum(F.col("count") - failing).alias("n_negative")
+    )
+    return area_under_roc(levels, n_levels=counts.count()).first().auc

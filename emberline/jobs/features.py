@@ -7,10 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.times import utc_date
 from emberline.operators.features import DERIVED_SCHEMA, FEATURES, features_after_insert, keep_complete, with_features
-from emberline.operators.readings import keep_valid, with_content_id, with_event_time
-from emberline.sources.csv_files import SENSOR_HEADER, read_feature_folder, read_sensor_csv, write_feature_folder
+from emberline.operators.readings import keep_valid, with_content_id, with_event_date, with_event_time
+from emberline.session import run_together
+from emberline.sources.csv_files import read_feature_folder, read_sensor_csv, write_feature_folder
 from emberline.sources.parquet_table import ParquetTable
 from emberline.sources.scratch import stage, staged
 
@@ -25,12 +25,13 @@ class LoadedMatrix(NamedTuple):
     n_usable: int
 
 
-def run_csv_feature_job(spark: SparkSession, source: str, feature_folder: str, header: str = SENSOR_HEADER) -> None:
+def run_csv_feature_job(spark: SparkSession, source: str, feature_folder: str) -> None:
     """Turn the sensor CSV files at ``source`` into a CSV folder of features, replacing earlier output."""
-    readings = read_sensor_csv(spark, source, header).select("sensor_id", "temperature", "timestamp", "event_time")
+    readings = read_sensor_csv(spark, source).select("sensor_id", "temperature", "timestamp", "event_time")
     # The files carry no id. Any number will do to tell identical readings apart, once it is stored.
     with staged(keep_valid(readings).withColumn("_number", F.monotonically_increasing_id())) as valid:
-        write_feature_folder(with_features(valid, ["event_time", "temperature", "timestamp", "_number"]), feature_folder)
+        features = with_features(valid, order=["event_time", "temperature", "timestamp", "_number"])
+        write_feature_folder(features, feature_folder)
     log.info("Features written to %s", feature_folder)
 
 
@@ -40,7 +41,8 @@ def load_feature_matrix(spark: SparkSession, feature_folder: str) -> LoadedMatri
     wanted = loaded.select("sensor_id", "event_time", *FEATURES)
     has_ids = "reading_id" in loaded.columns
     rows = stage(loaded.select("reading_id", *wanted.columns) if has_ids else with_content_id(wanted, "reading_id"))
-    matrix = LoadedMatrix(keep_complete(rows), rows.count(), keep_complete(rows).count())
+    usable = keep_complete(rows)
+    matrix = LoadedMatrix(usable, *run_together(spark, rows.count, usable.count))
     log.info("Loaded %d rows from %s; %d have all features", matrix.n_loaded, feature_folder, matrix.n_usable)
     return matrix
 
@@ -56,9 +58,8 @@ def feature_table(spark: SparkSession, path: str) -> ParquetTable:
 
 def build_feature_table(stored: DataFrame, path: str) -> None:
     """Compute the feature table of the ``stored`` readings from scratch."""
-    features = with_features(with_event_time(keep_valid(stored)))
-    bookkeeping = {"merged_on": F.lit(None).cast("date"), "event_date": utc_date(F.col("event_time"))}
-    feature_table(stored.sparkSession, path).replace(features.withColumns(bookkeeping))
+    features = with_event_date(with_features(with_event_time(keep_valid(stored))))
+    feature_table(stored.sparkSession, path).replace(features.withColumn("merged_on", F.lit(None).cast("date")))
 
 
 def merge_day_into_features(stored: DataFrame, load_date: datetime.date, path: str) -> None:
@@ -66,8 +67,8 @@ def merge_day_into_features(stored: DataFrame, load_date: datetime.date, path: s
     table = feature_table(stored.sparkSession, path)
     table.complete_stopped_merges()
     columns = ["reading_id", "sensor_id", "event_time", "temperature", "load_date", "event_date"]
-    incoming = with_event_time(keep_valid(stored.where(F.col("load_date") == load_date)))
-    incoming = incoming.withColumn("event_date", utc_date(F.col("event_time"))).select(columns)
+    loaded = stored.where(F.col("load_date") == load_date)
+    incoming = with_event_date(with_event_time(keep_valid(loaded))).select(columns)
     others = table.read().where(F.col("load_date") != load_date).select(columns)
     with staged(features_after_insert(others, incoming).withColumn("merged_on", F.lit(load_date))) as changes:
         table.merge(changes)

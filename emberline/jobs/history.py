@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.times import HOUR, period_start, utc_date
+from emberline.functions.times import HOUR, period_start
 from emberline.operators.readings import (
     STATISTICS_SCHEMA,
     drop_resent,
@@ -12,11 +12,12 @@ from emberline.operators.readings import (
     keep_valid,
     latest_temperature,
     temperature_statistics,
+    with_event_date,
     with_event_time,
 )
 from emberline.sources.parquet_table import ParquetTable
 from emberline.sources.scratch import staged
-from emberline.sources.tables import SCHEMAS
+from emberline.sources.tables import SCHEMAS, spread
 from emberline.sources.topic import MESSAGE_ID, decode
 
 
@@ -37,7 +38,8 @@ def store_deduplicated(stored: DataFrame, path: str) -> DataFrame:
 def store_hourly_history(stored: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with one summary per sensor and UTC hour, and return it."""
     table = ParquetTable(stored.sparkSession, path, f"sensor_id string, hour_start timestamp, {STATISTICS_SCHEMA}")
-    hours = keep_timed(keep_valid(stored)).groupBy("sensor_id", period_start(F.col("event_time"), HOUR).alias("hour_start"))
+    hour_start = period_start(F.col("event_time"), HOUR).alias("hour_start")
+    hours = keep_timed(keep_valid(stored)).groupBy("sensor_id", hour_start)
     table.replace(hours.agg(*temperature_statistics()))
     return table.read()
 
@@ -53,16 +55,16 @@ def history_table(spark: SparkSession, path: str) -> ParquetTable:
 
 def build_history(stored: DataFrame, path: str) -> None:
     """Start the history from the stored readings. Of several at one instant, the greatest id counts."""
-    history = latest_temperature(keep_timed(keep_valid(stored)), ["reading_id"])
-    audit = {"old_temperature": F.col("temperature"), "outcome": F.lit("kept"), "event_date": utc_date(F.col("event_time"))}
-    history_table(stored.sparkSession, path).replace(history.withColumns(audit))
+    history = latest_temperature(keep_timed(keep_valid(stored)), F.col("reading_id"))
+    audit = {"old_temperature": F.col("temperature"), "outcome": F.lit("kept")}
+    history_table(stored.sparkSession, path).replace(with_event_date(history).withColumns(audit))
 
 
 def merge_topic_into_history(deliveries: DataFrame, path: str) -> None:
     """Upsert the topic's readings into the history. Of several at one instant, the last received counts."""
     table = history_table(deliveries.sparkSession, path)
     table.complete_stopped_merges()
-    latest = latest_temperature(keep_valid(decode(deliveries)), ["received_at", *MESSAGE_ID])
+    latest = latest_temperature(keep_valid(decode(spread(deliveries))), F.struct("received_at", *MESSAGE_ID))
     old, sent = F.col("old_temperature"), F.col("temperature")
     outcome = (
         F.when(old.isNull(), "inserted")
@@ -70,7 +72,7 @@ def merge_topic_into_history(deliveries: DataFrame, path: str) -> None:
         .when(old == sent, "confirmed")
         .otherwise("updated")
     )
-    with staged(latest.withColumn("event_date", utc_date(F.col("event_time")))) as replayed:
+    with staged(with_event_date(latest)) as replayed:
         days, address = table.partitions_of(replayed), ["event_time", "sensor_id", "event_date"]
         before = table.read_partitions(days).select(*address, F.col("temperature").alias("old_temperature"))
         merged = before.join(replayed, address, "full")

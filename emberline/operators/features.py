@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.reuse import evaluate_once
-from emberline.functions.times import utc_date
 from emberline.operators.joins import join_null_safe
+from emberline.operators.readings import with_event_date
 from emberline.operators.series import Series, last_rows
 from emberline.sources.scratch import stage
 
@@ -47,27 +47,25 @@ def keep_complete(features: DataFrame) -> DataFrame:
 def features_as_loaded(valid: DataFrame, load_dates: Sequence[datetime.date]) -> DataFrame:
     """The readings of the given ascending load dates, with the features that each had on its own date.
 
-    A reading sees only predecessors that were loaded no later than itself. One sort serves all the
-    dates: each has its own pair of lags, which skips what was loaded after it. Of the history before the
-    first date, only the sensor-days around the new readings are sorted.
+    A reading sees only predecessors that were loaded no later than itself. For most readings those are
+    simply the two before, so one sort serves all the dates, and only the readings that follow a late one
+    are looked at again. Of the history before the first date, just the days around new readings are sorted.
     """
     load_date = F.col("load_date")
-    known = valid.where(load_date <= load_dates[-1])
-    if not valid.where(load_date < load_dates[0]).isEmpty():
-        dated = known.withColumn("event_date", utc_date(F.col("event_time")))
-        known = _days_around(dated, load_date >= load_dates[0]).drop("event_date")
-    known = known.withColumn("_known_from", F.coalesce(*[F.when(load_date <= day, day) for day in load_dates]))
-    lags = {}
-    for steps, name in _PREVIOUS.items():
-        for number, day in enumerate(load_dates):
-            visible = f"CASE WHEN load_date <= DATE '{day}' THEN temperature END"
-            lags[f"{name}_{number}"] = F.expr(f"lag({visible}, {steps}) IGNORE NULLS")
-    looked_back = Series(known, SENSOR, READING_ORDER).look_back_per(["_known_from"], LOOK_BACK, lags)
-    own_lags = {
-        name: F.coalesce(*[F.when(load_date == day, F.col(f"{name}_{number}")) for number, day in enumerate(load_dates)])
-        for name in _PREVIOUS.values()
+    known = valid.select(*SENSOR, *READING_ORDER, "temperature", load_date).where(load_date <= load_dates[-1])
+    n_known, n_history = known.agg(F.count("*"), F.count_if(load_date < load_dates[0])).first()
+    if n_history:
+        known, n_known = _days_around(with_event_date(known), load_date >= load_dates[0]).drop("event_date"), None
+    before = {f"_before_{steps}": F.lag(load_date, steps) for steps in _PREVIOUS}
+    after = {f"_after_{steps}": F.lead(load_date, steps) for steps in _PREVIOUS}
+    ordered = Series(known, SENSOR, READING_ORDER, n_known).look_back(LOOK_BACK, _temperature_lags() | before | after)
+    findings = {
+        "_follows_late": F.greatest(load_date, *before) > load_date,
+        "_needed_until": F.greatest(load_date, *[F.coalesce(name, F.lit(load_dates[-1])) for name in after]),
     }
-    return _derive(looked_back.where(load_date.isin(*load_dates)).withColumns(own_lags).drop("_known_from", *lags))
+    ordered = stage(ordered.withColumns(findings).drop(*before, *after))
+    in_step = ordered.where(load_date.isin(*load_dates) & ~F.col("_follows_late"))
+    return _derive(in_step.unionByName(_look_past_late_readings(ordered, load_dates)).drop(*findings))
 
 
 def features_after_insert(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -100,6 +98,20 @@ def latest_features(valid: DataFrame, eligible: Column) -> DataFrame:
     return _derive(last_rows(looked_back, SENSOR, READING_ORDER, 1).drop("_eligible"))
 
 
+def _look_past_late_readings(ordered: DataFrame, load_dates: Sequence[datetime.date]) -> DataFrame:
+    """The readings that follow a late one, with the lags that they had before it was loaded.
+
+    What they looked back at was each other, or readings that a later load follows. Such a reading is
+    copied into the view of each date up to that load, after which its successors hide it.
+    """
+    load_date, follows_late, needed_until = F.col("load_date"), F.col("_follows_late"), F.col("_needed_until")
+    views = F.filter(F.lit(list(load_dates)), lambda day: day.between(load_date, needed_until))
+    copies = ordered.where(follows_late | (needed_until > load_date)).withColumn("_seen_on", F.explode(views))
+    series = Series(copies.drop(*_PREVIOUS.values()), [*SENSOR, "_seen_on"], READING_ORDER)
+    looked_back = series.look_back(LOOK_BACK, _temperature_lags())
+    return looked_back.where(follows_late & (F.col("_seen_on") == load_date)).drop("_seen_on")
+
+
 def _days_around(readings: DataFrame, is_new: Column) -> DataFrame:
     """The readings of each sensor's days with a new one, and of its two days with readings on either side."""
     sensor_day = [*SENSOR, "event_date"]

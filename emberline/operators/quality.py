@@ -52,5 +52,6 @@ def topic_health(deliveries: DataFrame) -> DataFrame:
         F.count_if(~F.col("well_formed")).alias("n_malformed"),
         F.count_if(F.col("delay") > ON_TIME_SECONDS).alias("n_late"),
     )
-    medians = exact_quantiles(messages, "delay", [0.5], by=["msg_partition"]).drop("fraction")
-    return counts.join(medians.withColumnRenamed("quantile", "median_delay_seconds"), "msg_partition", "left")
+    quantiles = exact_quantiles(messages, "delay", [0.5], by=["msg_partition"])
+    medians = quantiles.select("msg_partition", F.col("quantile").alias("median_delay_seconds"))
+    return counts.join(medians, "msg_partition", "left")

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from emberline.operators.joins import GROUP_SIZE, attach_group_values
 from emberline.operators.series import Fold, Series
+from emberline.session import task_rows
+from emberline.sources.scratch import stage
 
 _SKETCH_ACCURACY = 2_000
 _MARGIN = 2 / _SKETCH_ACCURACY
 
 
 def exact_quantiles(rows: DataFrame, value: str, fractions: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
-    """One row per group and ``fraction``, with the ``quantile`` of the group's non-null values.
+    """One row per group and ``fraction``, with the ``quantile`` and ``group_size`` of its non-null values.
 
     The quantile lies at position ``fraction * (n - 1)`` of the sorted values, interpolated linearly.
     Groups without a value give no row. ``rows`` is read several times and should be a stored table.
@@ -26,20 +28,21 @@ def exact_quantiles(rows: DataFrame, value: str, fractions: Sequence[float], by:
     key = list(by) or ["_all"]
     values = rows.withColumn("_all", F.lit(0)).select(*key, F.col(value).alias("_value")).dropna(subset="_value")
     target = [*key, GROUP_SIZE, "fraction"]
-    most_cells = math.ceil(values.count() * 3 * _MARGIN * len(fractions))
-    cells = Series(_cells(values, key, fractions), target, ["_least"], most_cells)
-    ranked = cells.running({"_through": Fold(F.sum, F.col("_count"))})
+    cells, most_cells = _cells(values, key, fractions), math.ceil(values.count() * 3 * _MARGIN * len(fractions))
+    if most_cells > task_rows(rows.sparkSession):
+        cells = stage(cells)
+    ranked = Series(cells, target, ["_least"], most_cells).running({"_through": Fold(F.sum, F.col("_count"))})
     position = F.col("fraction") * (F.col(GROUP_SIZE) - 1)
     neighbours = ranked.groupBy(target).agg(
         F.max(_value_at(F.floor(position))).alias("_lower"), F.max(_value_at(F.ceil(position))).alias("_upper")
     )
     quantile = F.col("_lower") + (F.col("_upper") - F.col("_lower")) * (position - F.floor(position))
-    return neighbours.select(*by, "fraction", quantile.alias("quantile"))
+    return neighbours.select(*by, "fraction", quantile.alias("quantile"), GROUP_SIZE)
 
 
 def overall_quantiles(rows: DataFrame, value: str, fractions: Sequence[float]) -> list[float | None]:
     """The exact quantiles of one column, in the order asked for; ``None`` if it has no value."""
-    found = dict(exact_quantiles(rows, value, fractions).collect())
+    found = dict(exact_quantiles(rows, value, fractions).select("fraction", "quantile").collect())
     return [found.get(fraction) for fraction in fractions]
 
 
@@ -50,7 +53,8 @@ def _cells(values: DataFrame, key: list[str], fractions: Sequence[float]) -> Dat
     sketches = values.groupBy(key).agg(
         F.count("*").alias(GROUP_SIZE), F.percentile_approx("_value", edges, _SKETCH_ACCURACY).alias("_edges")
     )
-    asked = attach_group_values(values, sketches, key).select("*", F.posexplode(F.lit(fractions)).alias("_no", "fraction"))
+    bracketed = attach_group_values(values, sketches, key)
+    asked = bracketed.select("*", F.posexplode(F.lit(fractions)).alias("_no", "fraction"))
     value, low, high = F.col("_value"), F.get("_edges", 2 * F.col("_no")), F.get("_edges", 2 * F.col("_no") + 1)
     cell = F.when(value < low, -math.inf).when(value > high, math.inf).otherwise(value)
     return asked.groupBy(*key, GROUP_SIZE, "fraction", cell.alias("_cell")).agg(

@@ -1,14 +1,14 @@
 """Cleaning and summarising readings."""
 
-from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.reuse import evaluate_once
 from emberline.functions.grading import is_plausible, temperature_defect
 from emberline.functions.numbers import hundredths_text
-from emberline.functions.times import parse_time_text
+from emberline.functions.reuse import evaluate_once
+from emberline.functions.times import parse_time_text, utc_date
 from emberline.session import task_rows
 
 STATISTICS_SCHEMA = "n_readings bigint, avg_temp double, max_temp double, min_temp double"
@@ -19,6 +19,11 @@ def with_event_time(stored: DataFrame) -> DataFrame:
     return stored.withColumn("event_time", parse_time_text(F.col("timestamp_text")))
 
 
+def with_event_date(readings: DataFrame) -> DataFrame:
+    """Add ``event_date``, the UTC day of ``event_time``, which the larger tables are partitioned by."""
+    return readings.withColumn("event_date", utc_date(F.col("event_time")))
+
+
 def keep_timed(stored: DataFrame) -> DataFrame:
     """Add ``event_time`` and keep the readings that have one."""
     event_time = evaluate_once(parse_time_text(F.col("timestamp_text")))
@@ -53,15 +58,21 @@ def with_statistics_text(summary: DataFrame) -> DataFrame:
 
 def drop_resent(stored: DataFrame) -> DataFrame:
     """Keep the first-loaded row of each set of identical readings, and count the set as ``n_copies``."""
-    copies = stored.groupBy("sensor_id", "temperature", "timestamp_text")
-    firsts = copies.agg(F.min(F.struct("load_date", "reading_id")).alias("first"), F.count("*").alias("n_copies"))
-    return firsts.select("first.reading_id", "sensor_id", "temperature", "timestamp_text", "first.load_date", "n_copies")
-
-
-def latest_temperature(readings: DataFrame, precedence: Sequence[str]) -> DataFrame:
+    content = ["sensor_id", "temperature", "timestamp_text"]
+    # One number rather than a struct, which would turn the hash aggregation into two sorts.
+    load_order = F.unix_date("load_date").cast("decimal(10, 0)") * Decimal(2**64) + F.col("reading_id")
+    firsts = stored.groupBy(content).agg(
+        F.min_by("reading_id", load_order).alias("reading_id"),
+        F.min("load_date").alias("load_date"),
+        F.count("*").alias("n_copies"),
+    )
+    return firsts.select("reading_id", *content, "load_date", "n_copies")
+
+
+def latest_temperature(readings: DataFrame, precedence: Column) -> DataFrame:
     """One temperature per sensor and instant: that of the row with the greatest ``precedence``."""
-    instants = readings.dropna(subset=["sensor_id", "event_time"]).groupBy("sensor_id", "event_time")
-    return instants.agg(F.max_by("temperature", F.struct(*precedence)).alias("temperature"))
+    instants = readings.dropna(subset=["sensor_id", "event_time"]).groupBy("event_time", "sensor_id")
+    return instants.agg(F.max_by("temperature", precedence).alias("temperature"))
 
 
 def with_content_id(rows: DataFrame, name: str) -> DataFrame:

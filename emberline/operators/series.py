@@ -63,31 +63,18 @@ class Series:
 
         A slice also gets a copy of the rows from the ``depth``-th sampled one before its cut. Sampled rows
         are real rows, so that lead-in is always long enough, and one scan and one shuffle do all the work.
+        Nothing is copied from the next slice, so a ``lead`` may be null although the key has more rows.
         """
         cuts = self._cuts(lead_in=depth)
-        if not cuts:
-            return self._lag_own_rows(self.rows.withColumns({_NUMBER: F.lit(0), _BORROWED: F.lit(0)}), lags)
-        marked = self._count_marks_passed(self.rows, cuts, [mark for cut in cuts for mark in (cut.lead_in, cut.at)])
-        # Between a lead-in and its cut the count is odd, and the row goes to two slices.
-        numbers = F.posexplode(F.sequence(F.shiftright(_NUMBER, 1), F.shiftright(F.col(_NUMBER) + 1, 1)))
-        return self._lag_own_rows(marked.select(*self.rows.columns, numbers.alias(_BORROWED, _NUMBER)), lags)
-
-    def look_back_per(self, kind: Sequence[str], depth: int, lags: Mapping[str, Column]) -> DataFrame:
-        """Like :meth:`look_back`, for lags that skip rows and reach back ``depth`` rows of each ``kind``.
-
-        Those may lie in any earlier slice, so a second scan of the oversized keys finds and hands them on.
-        """
-        cuts = self._cuts()
-        rows = self._numbered(self.rows, cuts).withColumn(_BORROWED, F.lit(0))
         if cuts:
-            sliced = self._numbered(self.rows.where(self._is_sliced(cuts)), cuts)
-            tails = last_rows(sliced, [_NUMBER, *self.key, *kind], self.order, depth)
-            displaced_in = F.lead(_NUMBER, depth).over(_window([*self.key, *kind], self.order))
-            reach = F.coalesce(displaced_in, F.max(_NUMBER).over(Window.partitionBy(*self.key)))
-            needed = tails.withColumn("_reach", reach).where(F.col("_reach") > F.col(_NUMBER))
-            copies = needed.withColumn(_NUMBER, F.explode(F.sequence(F.col(_NUMBER) + 1, "_reach"))).drop("_reach")
-            rows = rows.unionByName(copies.withColumn(_BORROWED, F.lit(1)))
-        return self._lag_own_rows(rows, lags)
+            marked = self._count_marks_passed(self.rows, cuts, [mark for cut in cuts for mark in (cut.lead_in, cut.at)])
+            # Between a lead-in and its cut the count is odd, and the row goes to two slices.
+            numbers = F.posexplode(F.sequence(F.shiftright(_NUMBER, 1), F.shiftright(F.col(_NUMBER) + 1, 1)))
+            numbered = marked.select(*self.rows.columns, numbers.alias(_BORROWED, _NUMBER))
+        else:
+            numbered = self.rows.withColumns({_NUMBER: F.lit(0), _BORROWED: F.lit(0)})
+        looked_back = self._per_slice(numbered, lambda partition: _over(lags, _window(partition, self.order)))
+        return looked_back.where(F.col(_BORROWED) == 0).drop(_NUMBER, _BORROWED)
 
     def running(self, folds: Mapping[str, Fold]) -> DataFrame:
         """Add running aggregates that include the row itself. Null values are skipped.
@@ -117,9 +104,8 @@ class Series:
         sample = self.rows.select(*self.key, *self.order).sample(min(stride / slice_rows, 1.0), seed=0)
         position = F.to_json(F.struct(*sample.columns), {"timestampFormat": MICROSECOND_FORMAT})
         in_order = _window(self.key, self.order)
-        placed = sample.repartition(*self.key).distinct().withColumns(
-            {"at": position, "lead_in": F.lag(position, lead_in).over(in_order), "_place": F.row_number().over(in_order)}
-        )
+        marks = {"at": position, "lead_in": F.lag(position, lead_in).over(in_order)}
+        placed = sample.repartition(*self.key).distinct().withColumns(marks | {"_place": F.row_number().over(in_order)})
         cuts = placed.where(F.col("_place") % stride == 0).orderBy(*sample.columns).limit(MAX_CUTS)
         return cuts.select(self._key_hash().alias("key_hash"), "at", "lead_in").collect()
 
@@ -141,10 +127,6 @@ class Series:
             rows = rows.withColumn(_NUMBER, 2 * passed + F.when(F.get(middles, passed) <= position, 1).otherwise(0))
         return rows.fillna(0, [_NUMBER])
 
-    def _lag_own_rows(self, numbered: DataFrame, lags: Mapping[str, Column]) -> DataFrame:
-        looked_back = self._per_slice(numbered, lambda partition: _over(lags, _window(partition, self.order)))
-        return looked_back.where(F.col(_BORROWED) == 0).drop(_NUMBER, _BORROWED)
-
     def _per_slice(self, numbered: DataFrame, windowed: Callable[[list[str]], dict[str, Column]]) -> DataFrame:
         """Spark sorts by the first eight bytes before it compares rows, and ids share those, so a hash leads."""
         sliced = numbered.withColumn(_SLICE, self._key_hash().bitwiseXOR(F.col(_NUMBER)))

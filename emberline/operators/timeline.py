@@ -11,9 +11,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.times import micros_between, period_number
+from emberline.functions.times import HOUR, micros_between, period_number
 from emberline.operators.features import SENSOR
 from emberline.operators.series import Fold, Series
+from emberline.sources.scratch import stage
+
+_CYCLE_HOURS = 1_000
 
 
 def with_latest_record(
@@ -30,18 +33,30 @@ def with_latest_record(
     return swept.select(*readings.columns, *[F.col("_found")[name].alias(name) for name in columns])
 
 
-def with_fault_flag(readings: DataFrame, faults: DataFrame, name: str) -> DataFrame:
-    """Add ``name``: whether the reading lies within some fault of its sensor, both ends included."""
-    marks = faults.select(*SENSOR, "started_at", "ended_at").dropna().distinct()
-    swept = _sweep_readings(readings, marks, F.col("started_at"), Fold(F.max, F.col("ended_at")))
-    return swept.select(*readings.columns, F.coalesce(F.col("event_time") <= F.col("_found"), F.lit(False)).alias(name))
+def keep_during_faults(readings: DataFrame, faults: DataFrame) -> DataFrame:
+    """The readings that lie within some fault of their sensor, both ends included. Each appears once."""
+    spans = _closed_spans(faults).select(*SENSOR, "started_at", "ended_at").distinct()
+    nearby = _keep_nearby(readings, spans)
+    swept = _sweep_readings(nearby, spans, F.col("started_at"), Fold(F.max, F.col("ended_at")))
+    return swept.where(F.col("event_time") <= F.col("_found")).select(readings.columns)
+
 
+def with_fault_ahead(readings: DataFrame, faults: DataFrame, within: int, name: str) -> DataFrame:
+    """Add ``name``: whether a fault of the sensor starts after the reading, by at most ``within`` microseconds.
 
-def with_next_fault(readings: DataFrame, faults: DataFrame, name: str) -> DataFrame:
-    """Add ``name``: the start of the sensor's first fault strictly after the reading, or null."""
-    marks = faults.select(*SENSOR, "started_at").dropna().distinct()
-    swept = _sweep_readings(readings, marks, F.col("started_at"), Fold(F.min, F.col("started_at"), backward=True))
-    return swept.select(*readings.columns, F.when(F.col("event_time").isNotNull(), F.col("_found")).alias(name))
+    With time cut into blocks of that length, only the last start in the reading's own block and the first
+    in the next one matter. That makes it an equality join with at most one partner per reading.
+    """
+    started_at, ahead = F.col("started_at"), F.col("_ahead")
+    starts = faults.withColumn("_ahead", F.explode(F.lit([0, 1])))
+    blocks = starts.groupBy(*SENSOR, (period_number(started_at, within) - ahead).alias("_block")).agg(
+        F.max(F.when(ahead == 0, started_at)).alias("_last_start"),
+        F.min(F.when(ahead == 1, started_at)).alias("_next_start"),
+    )
+    placed = readings.withColumn("_block", period_number(F.col("event_time"), within))
+    soon = (F.col("_last_start") > F.col("event_time")) | (micros_between("event_time", "_next_start") <= within)
+    joined = placed.join(blocks, ["_block", *SENSOR], "left")
+    return joined.select(*readings.columns, F.coalesce(soon, F.lit(False)).alias(name))
 
 
 def summarise_faults(
@@ -53,11 +68,10 @@ def summarise_faults(
     A count is the difference of two running counts, so overlapping faults cost nothing extra.
     """
     distinct = faults.select("fault_id", *SENSOR, "started_at", "ended_at").distinct()
-    spans = distinct.dropna().where(F.col("started_at") <= F.col("ended_at"))
-    timed = readings.dropna(subset=[*SENSOR, "event_time"])
+    spans = _closed_spans(distinct)
     timeline = _timeline(
         (spans, F.col("started_at"), F.col("fault_id")),
-        (timed, F.col("event_time"), F.col("reading_id")),
+        (_keep_nearby(readings, spans), F.col("event_time"), F.col("reading_id")),
         (spans, F.col("ended_at"), F.col("fault_id")),
     )
     folds = {name: Fold(F.sum, F.when(met, 1).otherwise(0)) for name, met in counts.items()}
@@ -70,43 +84,6 @@ def summarise_faults(
     return distinct.join(summaries, "fault_id", "left").fillna(0, subset=list(counts))
 
 
-def with_trailing_statistics(readings: DataFrame, span: int, n_rows: int | None = None) -> DataFrame:
-    """Add count, mean and extremes of the sensor's temperatures in the ``span`` microseconds up to each reading.
-
-    Both ends are included, and every reading needs a time. A sliding ``RANGE`` frame aggregates its
-    whole content again for each row. Here time is cut into blocks of one span, so that each window is
-    the end of one block plus the start of the next: two running aggregates, however dense the readings.
-    """
-    opens, asks, closes = range(3)
-    role, temperature = F.col("_role"), F.col("temperature")
-    # At one offset in a block, its own temperatures sort before the readings and the last block's after them.
-    entries = readings.select("*", F.explode(F.lit([opens, asks, closes])).alias("_role")).withColumns(
-        {
-            "_block": period_number(F.col("event_time"), span) + (role == closes).cast("int"),
-            "_offset": F.pmod(F.unix_micros("event_time"), F.lit(span)),
-        }
-    )
-    parts = {"n": (F.sum, F.lit(1)), "sum": (F.sum, temperature), "max": (F.max, temperature), "min": (F.min, temperature)}
-    folds = {
-        f"_{part}_{side}": Fold(aggregate, F.when(role == side, value), backward=side == closes)
-        for part, (aggregate, value) in parts.items()
-        for side in (opens, closes)
-    }
-    blocks = Series(entries, [*SENSOR, "_block"], ["_offset", "_role", "reading_id"], n_rows and 3 * n_rows)
-
-    def whole(part: str) -> Column:
-        return folds[f"_{part}_{opens}"].combine(F.col(f"_{part}_{closes}"), F.col(f"_{part}_{opens}"))
-
-    answered = blocks.running(folds).where(role == asks)
-    return answered.select(
-        *readings.columns,
-        whole("n").alias("n_recent"),
-        (whole("sum") / whole("n")).alias("moving_avg_temp"),
-        whole("max").alias("max_recent_temp"),
-        whole("min").alias("min_recent_temp"),
-    )
-
-
 def gaps_between(spells: DataFrame, longer_than: int) -> DataFrame:
     """``gap_start`` and ``gap_end`` wherever a sensor's neighbouring spells lie over ``longer_than`` apart.
 
@@ -118,6 +95,23 @@ def gaps_between(spells: DataFrame, longer_than: int) -> DataFrame:
     return neighbours.where(micros_between("gap_start", "gap_end") > longer_than)
 
 
+def _closed_spans(faults: DataFrame) -> DataFrame:
+    return faults.dropna(subset=list(SENSOR)).where(F.col("started_at") <= F.col("ended_at"))
+
+
+def _keep_nearby(readings: DataFrame, spans: DataFrame) -> DataFrame:
+    """The readings in an hour that some span of their sensor touches; the others need not be sorted.
+
+    Hours are numbered in a cycle, so a report that ends a century late adds a bounded number of rows.
+    That can let extra readings through, but never holds one back.
+    """
+    first, last = (period_number(F.col(end), HOUR) for end in ("started_at", "ended_at"))
+    hours = spans.select(*SENSOR, F.explode(F.sequence(first, F.least(last, first + _CYCLE_HOURS))).alias("_hour"))
+    touched = hours.withColumn("_hour", F.pmod("_hour", _CYCLE_HOURS)).distinct()
+    placed = readings.withColumn("_hour", F.pmod(period_number(F.col("event_time"), HOUR), _CYCLE_HOURS))
+    return stage(placed.join(touched, ["_hour", *SENSOR], "semi").select(readings.columns))
+
+
 def _sweep_readings(readings: DataFrame, marks: DataFrame, marked_at: Column, fold: Fold) -> DataFrame:
     """The readings with ``_found``, the fold over the marks. At one instant, marks sort before readings."""
     timeline = _timeline(

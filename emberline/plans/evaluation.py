@@ -8,7 +8,7 @@ from emberline.detector.model import DEFAULT_SETTINGS
 from emberline.detector.scoring import raw_score
 from emberline.detector.store import ModelStore
 from emberline.operators.quantiles import overall_quantiles
-from emberline.plans.inputs import IDENTITY, matrix_rows, scored_rows
+from emberline.plans.inputs import IDENTITY, matrix_and_model, matrix_rows, scored_rows
 from emberline.sources.scratch import stage
 from emberline.sources.tables import read_table
 
@@ -17,8 +17,8 @@ _THRESHOLD_ACCURACY = 25_000
 
 def contamination_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact raw score that cuts off the most anomalous 5% of readings, beside the saved threshold."""
-    model = ModelStore(spark, data_dir).newest()
-    scores = stage(matrix_rows(spark, data_dir).select(raw_score(model).alias("raw_score")))
+    matrix, model = matrix_and_model(spark, data_dir)
+    scores = stage(matrix.select(raw_score(model).alias("raw_score")))
     (threshold,) = overall_quantiles(scores, "raw_score", [DEFAULT_SETTINGS.contamination])
     return scores.agg(
         F.lit(model.model_id).cast("long").alias("model_id"),
@@ -31,8 +31,8 @@ def contamination_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_contamination_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same threshold from a sketch, in a single pass and within 0.004% of the rank."""
-    model = ModelStore(spark, data_dir).newest()
-    return matrix_rows(spark, data_dir).select(raw_score(model).alias("raw_score")).agg(
+    matrix, model = matrix_and_model(spark, data_dir)
+    return matrix.select(raw_score(model).alias("raw_score")).agg(
         F.lit(model.model_id).cast("long").alias("model_id"),
         F.count("*").alias("n_scored"),
         F.percentile_approx("raw_score", DEFAULT_SETTINGS.contamination, _THRESHOLD_ACCURACY).alias("threshold"),

@@ -5,19 +5,15 @@ from pyspark.sql import functions as F
 
 from emberline.detector.scaler import Scaler
 from emberline.detector.store import ModelStore
-from emberline.functions.times import MINUTE, micros_between
 from emberline.jobs import features as jobs
-from emberline.operators.features import DERIVED_COLUMNS, FEATURES, READING_ORDER, SENSOR
+from emberline.operators.elapsed import with_change_rate, with_trailing_statistics
+from emberline.operators.features import DERIVED_COLUMNS, FEATURES
 from emberline.operators.readings import keep_timed, keep_valid
-from emberline.operators.series import Series
-from emberline.operators.timeline import with_trailing_statistics
 from emberline.plans.inputs import IDENTITY, exported_features, feature_rows, matrix_rows, stored_readings
 from emberline.sources.csv_files import read_feature_folder
 from emberline.sources.scratch import scratch_path, stage
 from emberline.sources.tables import table_path
 
-RECENT_SPAN = 15 * MINUTE
-
 
 def sensor_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid reading with its previous temperature, change, moving mean and recent extremes."""
@@ -42,18 +38,16 @@ def incremental_features(spark: SparkSession, data_dir: str) -> DataFrame:
     (last_load,) = stored.agg(F.max(load_date)).first()
     jobs.build_feature_table(stored.where(load_date < last_load), path)
     jobs.merge_day_into_features(stored, last_load, path)
-    outcome = F.when(load_date == last_load, "inserted").when(F.col("merged_on") == last_load, "updated").otherwise("unchanged")
-    return jobs.feature_table(spark, path).read().select(*IDENTITY, "temperature", *DERIVED_COLUMNS, outcome.alias("outcome"))
+    is_new, was_repaired = load_date == last_load, F.col("merged_on") == last_load
+    outcome = F.when(is_new, "inserted").when(was_repaired, "updated").otherwise("unchanged").alias("outcome")
+    return jobs.feature_table(spark, path).read().select(*IDENTITY, "temperature", *DERIVED_COLUMNS, outcome)
 
 
 def time_based_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change per minute and the last 15 minutes' statistics, which compare across fast and slow sensors."""
-    timed = keep_timed(keep_valid(stored_readings(spark, data_dir))).select(*IDENTITY, "temperature")
-    lags = {"prev_temp": F.lag("temperature"), "prev_time": F.lag("event_time")}
-    minutes = micros_between("prev_time", "event_time") / MINUTE
-    rate = F.try_divide(F.col("temperature") - F.col("prev_temp"), minutes).alias("change_per_minute")
-    rated = Series(stage(timed), SENSOR, READING_ORDER).look_back(1, lags).select(*timed.columns, rate)
-    return with_trailing_statistics(rated, RECENT_SPAN)
+    stored = stored_readings(spark, data_dir)
+    timed, n_stored = keep_timed(keep_valid(stored)).select(*IDENTITY, "temperature"), stored.count()
+    return with_trailing_statistics(with_change_rate(stage(timed), n_stored), n_rows=n_stored)
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:

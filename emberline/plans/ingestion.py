@@ -28,9 +28,9 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_reading_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the device records to a folder that stands in for the broker, and decode what it received."""
     sink = scratch_path(spark, "broker")
-    topic.publish(read_table(spark, data_dir, "device_records"), sink)
-    received = topic.topic_folder(spark, sink, topic.DEFAULT_TOPIC).read().select("batch_id", "record_id", "topic", "payload")
-    return topic.decode(received).drop("well_formed", "event_time")
+    topic.publish_records(read_table(spark, data_dir, "device_records"), sink)
+    received = topic.topic_folder(spark, sink, topic.DEFAULT_TOPIC).read()
+    return topic.decode(received.select("batch_id", "record_id", "topic", "payload")).drop("well_formed", "event_time")
 
 
 def normalized_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,15 @@
 """The starting points that most queries share."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from emberline.detector.model import Model
 from emberline.detector.scoring import score
 from emberline.detector.store import ModelStore
 from emberline.operators.features import FEATURES, keep_complete, with_features
 from emberline.operators.readings import keep_valid, with_event_time
+from emberline.session import run_together
 from emberline.sources.csv_files import write_feature_folder
 from emberline.sources.scratch import scratch_path
 from emberline.sources.tables import read_table
@@ -42,6 +46,11 @@ def matrix_rows(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     return keep_complete(feature_rows(spark, data_dir)).select(*IDENTITY, *FEATURES, *extra)
 
 
-def scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def matrix_and_model(spark: SparkSession, data_dir: str, *extra: str) -> tuple[DataFrame, Model]:
+    """The feature matrix and the archive's newest model, which loads while the readings are sampled for skew."""
+    return tuple(run_together(spark, partial(matrix_rows, spark, data_dir, *extra), ModelStore(spark, data_dir).newest))
+
+
+def scored_rows(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     """The feature matrix as judged by the archive's newest model."""
-    return score(matrix_rows(spark, data_dir), ModelStore(spark, data_dir).newest())
+    return score(*matrix_and_model(spark, data_dir, *extra))

@@ -12,7 +12,7 @@ from emberline.jobs import alerts as jobs
 from emberline.operators.alerts import alert_counts, fold_into_episodes, worst_alerts, worst_score
 from emberline.operators.features import FEATURES, latest_features
 from emberline.operators.timeline import with_latest_record
-from emberline.plans.inputs import IDENTITY, matrix_rows, scored_rows, stored_readings, valid_rows
+from emberline.plans.inputs import IDENTITY, matrix_and_model, matrix_rows, scored_rows, stored_readings, valid_rows
 from emberline.sources.scratch import scratch_path, stage
 from emberline.sources.tables import read_table, table_path
 
@@ -34,22 +34,24 @@ def daily_alert_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert table after one run per load date, each of which saw only what was loaded by then."""
     path = scratch_path(spark, "alerts")
     jobs.run_daily_alerts(stored_readings(spark, data_dir), data_dir, path)
-    shown = ["reading_id", "run_date", "sensor_id", "event_time", "temperature", "temp_change", "anomaly_score", "severity"]
-    return jobs.daily_alert_table(spark, path).read().select(shown)
+    as_seen = ["sensor_id", "event_time", "temperature", "temp_change", "anomaly_score", "severity"]
+    return jobs.daily_alert_table(spark, path).read().select("reading_id", "run_date", *as_seen)
 
 
 def alerts_rescore_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changes when the alert table of the second-newest model is brought up to date with the newest."""
-    store, path, matrix = ModelStore(spark, data_dir), scratch_path(spark, "alerts"), stage(matrix_rows(spark, data_dir))
-    new_model, *old_models = store.load(store.newest_first().limit(2))
+    new_model, *old_models = ModelStore(spark, data_dir).latest(2)
+    matrix, path = stage(matrix_rows(spark, data_dir)), scratch_path(spark, "alerts")
     for old_model in old_models:
         jobs.store_alerts(jobs.stamp(score(matrix, old_model)), path)
-    return jobs.rescore_alerts(matrix, new_model, path).select(*IDENTITY, "old_severity", "new_severity", "new_score", "outcome")
+    changes = jobs.rescore_alerts(matrix, new_model, path)
+    return changes.select(*IDENTITY, "old_severity", "new_severity", "new_score", "outcome")
 
 
 def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most anomalous readings, for an operator to look at first."""
-    return worst_alerts(_alerts(spark, data_dir)).select("alert_rank", *IDENTITY, "temperature", "anomaly_score", "severity")
+    worst = worst_alerts(_alerts(spark, data_dir))
+    return worst.select("alert_rank", *IDENTITY, "temperature", "anomaly_score", "severity")
 
 
 def anomaly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +72,7 @@ def anomaly_rate_by_sensor_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unbroken run of a sensor's alerts as one incident, so that nobody is called once per reading."""
-    linked = matrix_rows(spark, data_dir, "prev_reading_id")
-    alerts = score(linked, ModelStore(spark, data_dir).newest()).where("is_ml_anomaly")
+    alerts = scored_rows(spark, data_dir, "prev_reading_id").where("is_ml_anomaly")
     return fold_into_episodes(stage(alerts.select(*IDENTITY, "prev_reading_id", "temperature", "anomaly_score")))
 
 
@@ -87,8 +88,8 @@ def alerts_with_device_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each alert and feature, how the score would change if that feature alone were ordinary."""
-    model = ModelStore(spark, data_dir).newest()
-    explained = explain(score(matrix_rows(spark, data_dir), model).where("is_ml_anomaly"), model)
+    matrix, model = matrix_and_model(spark, data_dir)
+    explained = explain(score(matrix, model).where("is_ml_anomaly"), model)
     return explained.select("reading_id", "feature", "feature_value", "z_value", "raw_score", "raw_score_without")
 
 
@@ -101,8 +102,8 @@ def latest_sensor_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_history_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts backfilled over the landed JSON files, stored by severity and read back."""
-    output = scratch_path(spark, "backfill")
-    return jobs.backfill_alerts(spark, table_path(data_dir, "landed_files"), data_dir, f"{output}/alerts", f"{output}/unreadable")
+    store, output = table_path(data_dir, "landed_files"), scratch_path(spark, "backfill")
+    return jobs.backfill_alerts(spark, store, data_dir, f"{output}/alerts", f"{output}/unreadable")
 
 
 def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:

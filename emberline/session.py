@@ -1,12 +1,17 @@
-"""The Spark session of the command line, and the one tuning setting that the library adds."""
+"""Starting a Spark session, and sizing and overlapping work on one."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 TASK_ROWS_SETTING = "spark.emberline.taskRows"
 DEFAULT_TASK_ROWS = 100_000
 
+# Recording the call site of every column expression costs about a millisecond each, on every micro-batch.
+STARTUP_DEFAULTS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 # Applied only where spark-submit or the cluster's defaults leave the setting open.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -22,7 +27,7 @@ def build_session(
     app_name: str = "emberline", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. The library itself works with any session, in any time zone."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_DEFAULTS | dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     for name, value in SQL_DEFAULTS.items():
         if spark.conf.get(name, None) is None:
@@ -38,3 +43,14 @@ def shuffle_width(spark: SparkSession) -> int:
 def task_rows(spark: SparkSession) -> int:
     """The group size up to which splitting a group over several tasks is never worth it."""
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions side by side and return their results.
+
+    All of them have ended when this returns or raises. They inherit the caller's job group, so
+    stopping a stream or cancelling a job reaches them too.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in started]

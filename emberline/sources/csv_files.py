@@ -1,21 +1,22 @@
 """Sensor CSV exports coming in, and the feature table as a CSV folder going out and back in."""
 
+import csv
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from emberline.functions.reuse import evaluate_once
 from emberline.functions.numbers import parse_decimal_text
+from emberline.functions.reuse import evaluate_once
 from emberline.functions.times import MICROSECOND_FORMAT, parse_time_text
-from emberline.operators.features import DERIVED_SCHEMA
-from emberline.sources.tables import SCHEMAS, is_packed, spread
+from emberline.sources.tables import is_packed, read_as, spread
 
 SENSOR_HEADER = "sensor_id,temperature,timestamp"
 
 FEATURE_FOLDER_SCHEMA = (
-    f"reading_id bigint, sensor_id string, temperature double, timestamp string, event_time timestamp, {DERIVED_SCHEMA}"
+    "reading_id bigint, sensor_id string, temperature double, timestamp string, event_time timestamp, "
+    "prev_temp double, temp_change double, moving_avg_temp double, max_recent_temp double, min_recent_temp double"
 )
 
 # Cells may hold line breaks, so a file is read by one task and must stay of moderate size.
@@ -23,13 +24,17 @@ _ROWS_PER_FILE = 1_000_000
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 
 
-def read_sensor_csv(spark: SparkSession, location: str, header: str = SENSOR_HEADER) -> DataFrame:
-    """Typed readings from CSV files that start with ``header``, or from an archive table of their lines."""
+def read_sensor_csv(spark: SparkSession, location: str) -> DataFrame:
+    """Typed readings from CSV files that share one header, or from an archive table of their lines.
+
+    The files may list the three sensor columns in any order and among others; the first line tells.
+    """
     if is_packed(location):
-        lines = spark.read.schema(SCHEMAS["csv_lines"]).parquet(location)
-    else:
-        lines = spark.read.text(location, recursiveFileLookup=True).withColumnRenamed("value", "line_text")
-    return parse_sensor_lines(spread(lines), header)
+        return parse_sensor_lines(spread(read_as(spark, location, "csv_lines")))
+    lines = spark.read.text(location, recursiveFileLookup=True).withColumnRenamed("value", "line_text")
+    (opening,) = lines.first() or [""]
+    is_header = set(_column_names(opening)) >= set(_column_names(SENSOR_HEADER))
+    return parse_sensor_lines(spread(lines), opening if is_header else SENSOR_HEADER)
 
 
 def parse_sensor_lines(lines: DataFrame, header: str = SENSOR_HEADER) -> DataFrame:
@@ -39,7 +44,9 @@ def parse_sensor_lines(lines: DataFrame, header: str = SENSOR_HEADER) -> DataFra
     ``well_formed`` tells whether the line has as many cells as the header.
     """
     line = F.col("line_text")
-    schema = ", ".join(f"`{name}` string" for name in [*header.split(","), "_misfit"])
+    wanted = _column_names(SENSOR_HEADER)
+    names = [name if name in wanted else f"_other_{place}" for place, name in enumerate(_column_names(header))]
+    schema = ", ".join(f"{name} string" for name in [*names, "_misfit"])
     cells = F.from_csv(line, schema, {"escape": '"', "columnNameOfCorruptRecord": "_misfit"})
     split = lines.where((F.trim(line) != "") & (line != header)).withColumn("cells", evaluate_once(cells))
     return split.select(
@@ -60,6 +67,7 @@ def write_feature_folder(features: DataFrame, folder: str) -> None:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         timestampFormat=MICROSECOND_FORMAT,
+        timeZone="UTC",
         maxRecordsPerFile=_ROWS_PER_FILE,
     ).csv(folder)
 
@@ -72,3 +80,7 @@ def read_feature_folder(spark: SparkSession, folder: str) -> DataFrame:
     names = spark.read.options(**options).csv(folder).columns
     schema = StructType([declared.get(name, StructField(name, StringType())) for name in names])
     return spark.read.schema(schema).options(**options).csv(folder)
+
+
+def _column_names(header: str) -> list[str]:
+    return [name.strip() for name in next(csv.reader([header]))]

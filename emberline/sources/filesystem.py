@@ -22,9 +22,17 @@ class Location:
         """The sorted paths that match this one, taken as a glob pattern."""
         return sorted(status.getPath().toString() for status in self._fs.globStatus(self._path) or [])
 
-    def uri_parts(self) -> tuple[str, str, str]:
-        """Scheme, authority and absolute path, with the cluster's default file system filled in."""
-        uri = self._fs.makeQualified(self._path).toUri()
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._path).isFile()
+
+    def file_status(self) -> tuple[str, int, int]:
+        """The file's name, its size in bytes and its last change in milliseconds since the epoch."""
+        status = self._fs.getFileStatus(self._path)
+        return self._path.getName(), status.getLen(), status.getModificationTime()
+
+    def folder_uri(self) -> tuple[str, str, str]:
+        """Scheme, authority and absolute path of this folder, or of the one that holds this file."""
+        uri = self._fs.makeQualified(self._path.getParent() if self.is_file() else self._path).toUri()
         return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
 
     def make_folder(self) -> None:

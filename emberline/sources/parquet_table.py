@@ -1,10 +1,11 @@
 """Writes to plain Parquet folders that can be repeated, or resumed after a stop, without harm."""
 
+import dataclasses
 import secrets
 import uuid
 from collections.abc import Iterable
-from dataclasses import dataclass
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).limit(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in fields])
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class ParquetTable:
     """A Parquet folder with a declared schema. It expects one writer at a time.
 
@@ -44,6 +45,10 @@ class ParquetTable:
     def exists(self) -> bool:
         return Location(self.spark, self.path).exists()
 
+    def part(self, folder: str) -> Self:
+        """A subfolder as a table of its own. Named like a partition, it is included in reads of the whole."""
+        return dataclasses.replace(self, path=f"{self.path}/{folder}")
+
     def read(self) -> DataFrame:
         """All rows; none if nothing was ever written."""
         return self._read([self.path])
@@ -72,13 +77,15 @@ class ParquetTable:
         attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
         self._writer(rows).options(**attempt).mode("append").parquet(self.path)
 
-    def append_new(self, rows: DataFrame, among: DataFrame | None = None) -> int:
-        """Append the rows whose key is not stored yet and count them. With none, nothing is written.
-
-        ``among`` narrows the search to the stored rows that could have such a key.
-        """
+    def unseen(self, rows: DataFrame, among: DataFrame | None = None) -> DataFrame:
+        """The rows whose key is not stored yet. ``among`` narrows the search to the stored rows that could match."""
         stored = self.read() if among is None else among
-        with cached(join_null_safe(rows.select(self.columns), stored.select(*self.key), self.key, "anti")) as fresh:
+        return join_null_safe(rows.select(self.columns), stored.select(*self.key), self.key, "anti")
+
+    def append_new(self, rows: DataFrame, among: DataFrame | None = None) -> int:
+        """Append the :meth:`unseen` rows and count them. With none, nothing is written."""
+        self.complete_stopped_merges()
+        with cached(self.unseen(rows, among)) as fresh:
             n_fresh = fresh.count()
             if n_fresh:
                 self.append(fresh)
@@ -143,5 +150,7 @@ class ParquetTable:
         rows = rows.to(StructType.fromDDL(self.schema))
         if not self.partition_by:
             return rows.write
-        # Rebalancing gives a small partition one file and splits a crowded one over many tasks.
-        return rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
+        # Rebalancing gives a quiet day one file and splits a crowded one over many tasks. The few
+        # values of a word column are not worth clustering by: each task just writes a file for each.
+        many_valued = [name for name, kind in rows.dtypes if name in self.partition_by and kind != "string"]
+        return rows.hint("rebalance", *many_valued).write.partitionBy(*self.partition_by)

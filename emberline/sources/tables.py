@@ -34,7 +34,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the archive in ``data_dir``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return read_as(spark, table_path(data_dir, name), name)
+
+
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet files at any path that have the layout of the archive's table ``name``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def is_packed(location: str) -> bool:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from emberline.functions.json_text import to_json_object, with_json_object
 from emberline.functions.numbers import round_hundredths
 from emberline.functions.times import iso_text, parse_time_text
+from emberline.session import shuffle_width
 from emberline.sources.filesystem import Location
 from emberline.sources.parquet_table import ParquetTable
 from emberline.sources.tables import SCHEMAS, as_stream_path, spread
@@ -43,7 +44,9 @@ class TopicSource:
     def stream(self, spark: SparkSession) -> DataFrame:
         """The deliveries as a stream of ``msg_partition``, ``msg_offset``, ``received_at`` and ``payload``."""
         if self.location.startswith(_KAFKA):
-            return from_kafka_records(spark.readStream.format("kafka").options(**self.kafka_options()).load())
+            # Asking for more splits than the topic has partitions shares a busy partition among tasks.
+            reader = spark.readStream.format("kafka").option("minPartitions", shuffle_width(spark))
+            return from_kafka_records(reader.options(**self.kafka_options()).load())
         reader = spark.readStream.schema(SCHEMAS["topic_messages"])
         return reader.option("maxFilesPerTrigger", self.max_files_per_batch).parquet(as_stream_path(self.location))
 
@@ -113,7 +116,7 @@ def to_kafka_records(messages: DataFrame, topic: str) -> DataFrame:
         F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
         for name in ("batch_id", "record_id")
     ]
-    return messages.select(F.lit(topic).alias("topic"), F.col("payload").alias("value"), F.array(*origin).alias("headers"))
+    return messages.select(F.lit(topic), "payload", F.array(*origin)).toDF("topic", "value", "headers")
 
 
 def topic_folder(spark: SparkSession, sink: str, topic: str) -> ParquetTable:
@@ -122,7 +125,7 @@ def topic_folder(spark: SparkSession, sink: str, topic: str) -> ParquetTable:
     return ParquetTable(spark, f"{sink}/{topic}", schema)
 
 
-def publish(records: DataFrame, sink: str, topic: str = DEFAULT_TOPIC) -> None:
+def publish_records(records: DataFrame, sink: str, topic: str = DEFAULT_TOPIC) -> None:
     """Send one message per device record to ``kafka://host:port`` or a folder; return once all are delivered."""
     messages = encode(spread(records))
     if sink.startswith(_KAFKA):

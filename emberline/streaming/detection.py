@@ -1,6 +1,7 @@
 """Scoring the live stream: with one saved model, with whichever is in force, or with models it fits itself."""
 
 import datetime
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,10 @@ from emberline.detector.daily import TRAINING_DAYS, train_daily_models
 from emberline.detector.model import DEFAULT_SETTINGS, MODELS_PER_PASS, ForestSettings
 from emberline.detector.scoring import score, score_by_model
 from emberline.detector.store import ModelStore
-from emberline.functions.times import utc_date
+from emberline.functions.times import utc_date, utc_midnight
 from emberline.jobs.alerts import stamp
 from emberline.operators.features import FEATURES, FEATURES_SCHEMA, keep_complete
+from emberline.session import run_together
 from emberline.sources.parquet_table import ParquetTable
 from emberline.sources.scratch import staged
 from emberline.sources.tables import SCHEMAS
@@ -56,8 +58,12 @@ def stream_alerts(
 
     def handle(batch: Batch, features: DataFrame) -> None:
         alerts = stamp(score(keep_complete(features), model)).where("is_ml_anomaly")
-        batch.write(live_alert_table(spark, alert_path), alerts)
-        batch.write(quarantine_table(spark, quarantine), batch.rows.where(F.col("reason").isNotNull()))
+        rejected = batch.rows.where(F.col("reason").isNotNull())
+        run_together(
+            spark,
+            partial(batch.write, live_alert_table(spark, alert_path), alerts),
+            partial(batch.write, quarantine_table(spark, quarantine), rejected),
+        )
 
     run_with_features(spark, source, progress, handle, trigger_seconds, keep_rejected=True)
 
@@ -102,7 +108,9 @@ def stream_scores_with_retraining(
     def handle(batch: Batch, features: DataFrame) -> None:
         with staged(keep_complete(features)) as matrix:
             for days in batched(_days_begun(batch), MODELS_PER_PASS):
-                history = batch.written_before(table).select(training_columns).union(matrix.select(training_columns))
+                earliest = utc_midnight(F.date_sub(F.lit(days[0]), training_days))
+                recent = batch.written_before(table).where(F.col("event_time") >= earliest)
+                history = recent.select(training_columns).union(matrix.select(training_columns))
                 train_daily_models(history, "day", days, MESSAGE_ID, store, settings, training_days)
             batch.write(table, _score_with_models_in_force(batch, matrix, store, "event_time"))
 

@@ -1,12 +1,14 @@
 """The per-sensor features on a stream, computed by the same operator as in batch."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.operators.features import DERIVED_SCHEMA, LOOK_BACK, SENSOR, with_features
 from emberline.operators.series import last_rows
+from emberline.session import run_together
 from emberline.sources.parquet_table import ParquetTable
 from emberline.sources.topic import MESSAGE_ORDER, TopicSource, decode
 from emberline.streaming.messages import in_event_order, keep_accepted
@@ -46,8 +48,9 @@ def run_with_features(
     def add_features(batch: Batch) -> None:
         accepted = batch.rows.where(F.col("reason").isNull())
         readings = recent_readings(batch).unionByName(accepted, allowMissingColumns=True)
-        handle(batch, with_features(readings, MESSAGE_ORDER).where(F.col("received_at").isNotNull()))
-        batch.carry_out(_RECENT, READING_SCHEMA, last_rows(readings, SENSOR, MESSAGE_ORDER, LOOK_BACK))
+        features = with_features(readings, MESSAGE_ORDER).where(F.col("received_at").isNotNull())
+        latest = last_rows(readings, SENSOR, MESSAGE_ORDER, LOOK_BACK)
+        run_together(spark, partial(handle, batch, features), partial(batch.carry_out, _RECENT, READING_SCHEMA, latest))
 
     decoded = decode(source.stream(spark))
     ordered = in_event_order(decoded if keep_rejected else keep_accepted(decoded), source)

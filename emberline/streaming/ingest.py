@@ -4,12 +4,16 @@ These streams keep no state. A redelivery has the arrival time of the original,
 checked against just the stored days that it touches. That also makes a repeated batch harmless.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.times import seconds_between, utc_date
 from emberline.operators.readings import keep_valid
+from emberline.session import run_together
 from emberline.sources.parquet_table import ParquetTable
+from emberline.sources.tables import spread
 from emberline.sources.topic import MESSAGE_ID, TopicSource, decode
 from emberline.streaming.messages import untimeliness
 from emberline.streaming.runner import Batch, run_stream
@@ -36,7 +40,12 @@ def untimely_table(spark: SparkSession, path: str) -> ParquetTable:
 
 
 def ingest_messages(
-    spark: SparkSession, source: TopicSource, store: str, rejects: str, progress: str, trigger_seconds: float | None = None
+    spark: SparkSession,
+    source: TopicSource,
+    store: str,
+    rejects: str,
+    progress: str,
+    trigger_seconds: float | None = None,
 ) -> None:
     """Append well-formed messages to the table at ``store`` and all others to the one at ``rejects``."""
 
@@ -45,8 +54,11 @@ def ingest_messages(
         return decoded.withColumn("payload", F.when(~F.col("well_formed"), F.col("payload")))
 
     def handle(batch: Batch) -> None:
-        _append_unseen(reading_table(spark, store), batch.rows.where("well_formed"))
-        _append_unseen(malformed_table(spark, rejects), batch.rows.where(~F.col("well_formed")))
+        run_together(
+            spark,
+            partial(_append_unseen, reading_table(spark, store), batch.rows.where("well_formed")),
+            partial(_append_unseen, malformed_table(spark, rejects), batch.rows.where(~F.col("well_formed"))),
+        )
 
     run_stream(source.stream(spark), progress, handle, trigger_seconds, prepare=decode_once)
 
@@ -58,7 +70,8 @@ def divert_untimely(
 
     def pick_untimely(deliveries: DataFrame) -> DataFrame:
         verdict = {"delay_seconds": seconds_between("event_time", "received_at"), "reason": untimeliness()}
-        return keep_valid(decode(deliveries)).withColumns(verdict).dropna(subset="reason").drop("payload").distinct()
+        plausible = keep_valid(decode(spread(deliveries))).drop("payload")
+        return plausible.withColumns(verdict).dropna(subset="reason").distinct()
 
     def handle(batch: Batch) -> None:
         _append_unseen(untimely_table(spark, rejects), batch.rows)
@@ -72,10 +85,12 @@ def _message_table(spark: SparkSession, path: str, columns: str) -> ParquetTable
 
 
 def _append_unseen(table: ParquetTable, messages: DataFrame) -> None:
-    dated = messages.withColumn("received_date", utc_date(F.col("received_at"))).select(table.columns)
-    stored = table.read_partitions(())
-    if table.exists():
-        first, last = dated.agg(F.unix_micros(F.min("received_at")), F.unix_micros(F.max("received_at"))).first()
-        arrived_meanwhile = F.col("received_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-        stored = table.read_partitions(table.partitions_of(dated)).where(arrived_meanwhile)
-    table.append_new(dated, among=stored)
+    dated = messages.withColumn("received_date", utc_date(F.col("received_at")))
+    table.append(table.unseen(dated, among=_stored_meanwhile(table, dated)) if table.exists() else dated)
+
+
+def _stored_meanwhile(table: ParquetTable, dated: DataFrame) -> DataFrame:
+    """The stored messages that arrived in the same span. Other days are not listed, other row groups not read."""
+    span = dated.agg(F.unix_micros(F.min("received_at")), F.unix_micros(F.max("received_at"))).first()
+    first, last = (F.timestamp_micros(F.lit(micros)) for micros in span)
+    return table.read_partitions(table.partitions_of(dated)).where(F.col("received_at").between(first, last))

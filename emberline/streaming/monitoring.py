@@ -1,6 +1,6 @@
 """Live views of the fleet: current status, five-minute summaries and sensors that fell silent."""
 
-from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from emberline.functions.times import MINUTE
 from emberline.operators.features import SENSOR
 from emberline.operators.readings import STATISTICS_SCHEMA, temperature_statistics
 from emberline.operators.timeline import gaps_between
+from emberline.session import run_together
 from emberline.sources.parquet_table import ParquetTable
 from emberline.sources.topic import MESSAGE_ID, MESSAGE_ORDER, TopicSource, decode
 from emberline.streaming.messages import event_time_lag, keep_accepted
@@ -54,11 +55,9 @@ def stream_status(
     accepted = keep_accepted(decode(source.stream(spark))).select(*SENSOR, *MESSAGE_ORDER, "received_at", "temperature")
     watermarked = accepted.withWatermark("received_at", f"{source.max_disorder_seconds} seconds")
     latest = F.max(F.struct(*MESSAGE_ORDER, "temperature"))
-    status = (
-        watermarked.dropDuplicates([*MESSAGE_ID, "received_at"])
-        .groupBy(*SENSOR)
-        .agg(*temperature_statistics(), latest["event_time"].alias("last_time"), latest["temperature"].alias("last_temp"))
-    )
+    current = [latest["event_time"].alias("last_time"), latest["temperature"].alias("last_temp")]
+    once_each = watermarked.dropDuplicates([*MESSAGE_ID, "received_at"])
+    status = once_each.groupBy(*SENSOR).agg(*temperature_statistics(), *current)
     table = status_table(spark, path)
     run_stream(status, progress, lambda batch: upsert_sensors(table, batch.rows), trigger_seconds, "update")
 
@@ -68,8 +67,8 @@ def stream_window_summaries(
 ) -> None:
     """Append each sensor's summary of a window once the window is complete. Resent readings count once."""
     accepted = keep_accepted(decode(source.stream(spark))).withWatermark("event_time", event_time_lag(source))
-    instant = F.unix_micros("event_time").alias("instant")
-    distinct_readings = accepted.groupBy(F.window("event_time", SUMMARY_WINDOW), *SENSOR, instant, "temperature").count()
+    window, instant = F.window("event_time", SUMMARY_WINDOW), F.unix_micros("event_time").alias("instant")
+    distinct_readings = accepted.groupBy(window, *SENSOR, instant, "temperature").count()
 
     def handle(batch: Batch) -> None:
         windows = batch.rows.groupBy(*SENSOR, F.col("window.start").alias("window_start"))
@@ -83,12 +82,13 @@ def stream_silence_notices(
 ) -> None:
     """Store a notice once the topic has moved on for over 30 minutes without a sensor, and close it on its return.
 
-    Messages are reduced to one spell per sensor and minute before they are shuffled. Closed notices are
-    appended and open ones share one folder that every batch replaces, so old notices are never rewritten.
+    Messages are reduced to one spell per sensor and minute before they are shuffled. Those without a
+    sensor only move the clock. Closed notices are appended and open ones share one folder that every batch
+    replaces, so old notices are never rewritten.
     """
-    heard = decode(source.stream(spark)).where(F.col("sensor_id").isNotNull())
     spells = (
-        heard.withWatermark("received_at", f"{source.max_disorder_seconds} seconds")
+        decode(source.stream(spark))
+        .withWatermark("received_at", f"{source.max_disorder_seconds} seconds")
         .groupBy(F.window("received_at", "1 minute"), *SENSOR)
         .agg(F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"))
     )
@@ -96,12 +96,16 @@ def stream_silence_notices(
 
     def handle(batch: Batch) -> None:
         known = batch.carried_in(*_LAST_HEARD).unionByName(batch.rows.drop("window"), allowMissingColumns=True)
-        batch.write(table, gaps_between(known, SILENCE).toDF(*table.columns))
         (now,) = known.agg(F.unix_micros(F.max("last_at"))).first()
         last_heard = known.groupBy(*SENSOR).agg(F.max("last_at").alias("last_at"))
-        silent = last_heard.where(F.unix_micros("last_at") + SILENCE < F.lit(now))
+        silent = last_heard.dropna().where(F.unix_micros("last_at") + SILENCE < F.lit(now))
         still_open = silent.withColumn("resumed_at", F.lit(None).cast("timestamp")).toDF(*table.columns)
-        replace(table, path=f"{path}/batch=open").replace(still_open)
-        batch.carry_out(*_LAST_HEARD, last_heard)
+        closed = gaps_between(known.dropna(subset=list(SENSOR)), SILENCE).toDF(*table.columns)
+        run_together(
+            spark,
+            partial(batch.write, table, closed),
+            partial(table.part("batch=open").replace, still_open),
+            partial(batch.carry_out, *_LAST_HEARD, last_heard),
+        )
 
     run_to_the_last_row(spells, progress, handle, trigger_seconds)

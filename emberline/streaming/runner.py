@@ -31,7 +31,7 @@ class Batch:
 
     def write(self, table: ParquetTable, rows: DataFrame) -> None:
         """Add rows to a table in a folder of this batch's own, which a repeat of the batch replaces."""
-        replace(table, path=f"{table.path}/batch={self.number}").replace(rows)
+        table.part(f"batch={self.number}").replace(rows)
 
     def written_before(self, table: ParquetTable) -> DataFrame:
         """What earlier batches added to the table."""
