@@ -50,6 +50,7 @@ ODD_PAYLOADS = [
     b'{"radio": {"temperature": 30}, "Temperature": 31, "sensor_id": "nested"}',
     b' {\n "unit": null,\n "temperature": 2.5e1,\n "sensor_id": "spaced"\n} ',
 ]
+ODD_CELLS = ["ERR", "NaN", "Infinity", "21 °C", "25f", " +2.5e1 ", ".5", "7.", "1e999"]
 ODD_LINES = [
     "",
     "   ",
@@ -61,7 +62,7 @@ ODD_LINES = [
     '"a,b","22.5","2025-04-01T10:00:00"',
     '"",23,2025-04-01',
     "#tag,24,2025-04-01",
-    *(f"busy,{cell},2025-04-01" for cell in ["ERR", "NaN", "Infinity", "21 °C", "25f", " +2.5e1 ", ".5", "7.", "1e999"]),
+    *(f"busy,{cell},2025-04-01" for cell in ODD_CELLS),
     "busy,20,2025-04-01," + "y" * 5000,
 ]
 ODD_FILES = {
@@ -108,8 +109,8 @@ def write_empty_archive(folder) -> str:
 
 
 def payload(sensor_id, temperature, event_time) -> bytes:
-    fields = {"sensor_id": sensor_id, "temperature": temperature, "timestamp": event_time.isoformat(), "unit": "Celsius"}
-    return json.dumps(fields).encode()
+    fields = {"sensor_id": sensor_id, "temperature": temperature, "timestamp": event_time.isoformat()}
+    return json.dumps(fields | {"unit": "Celsius"}).encode()
 
 
 def _sensor(dice, odd=ODD_SENSORS):
@@ -163,8 +164,11 @@ def _messages(dice) -> list[tuple]:
     for sensor_id, early in [("just-heard", 0), ("just-silent", 1)]:
         last_heard = end - datetime.timedelta(minutes=30, microseconds=early)
         sent.append((last_heard, payload(sensor_id, 20.0, last_heard)))
-    sent += [(end, payload(BUSY, 350.0, end)), (end, None)]
-    rows = [(dice.randrange(3), 2 * offset, *message) for offset, message in enumerate(sorted(sent, key=lambda m: m[0]))]
+    # The very last message names no sensor, yet it is what makes the second silence long enough.
+    last_reading = end - datetime.timedelta(minutes=5)
+    sent += [(last_reading, payload(BUSY, 350.0, last_reading)), (end, None)]
+    sent.sort(key=lambda message: message[0])
+    rows = [(dice.randrange(3), 2 * offset, *message) for offset, message in enumerate(sent)]
     return rows + dice.choices(rows, k=80) + [rows[5]] * 50 + [(9, 0, at(), b"\x00")]
 
 
@@ -212,7 +216,8 @@ def _faults(dice) -> list[tuple]:
         started_at, minutes = _time(dice), dice.choice([None, -5, 0, 1, 5, 10])
         ended_at = None if minutes is None else started_at + datetime.timedelta(minutes=minutes)
         rows.append((fault_id, _sensor(dice), started_at, ended_at, "overheat", None))
-    rows += [(60, "room-0", at(days=-30000), at(days=30000), "stuck_probe", ""), (61, "unknown", at(), at(days=1), None, "")]
+    rows.append((60, "room-0", at(days=-30000), at(days=30000), "stuck_probe", ""))
+    rows.append((61, "unknown", at(), at(days=1), None, ""))
     rows.append((62, BUSY, at(days=1, minutes=15), at(days=1, minutes=15), "oscillation", None))
     return rows + rows[:5]
 

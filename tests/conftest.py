@@ -1,3 +1,5 @@
+"""The Spark session and the archives that the tests share."""
+
 import os
 import time
 from pathlib import Path
@@ -18,7 +20,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.driver.memory": "4g",
         "spark.sql.ui.retainedExecutions": "10",
     }
     session = build_session("emberline-tests", "local[*]", settings)

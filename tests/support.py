@@ -3,11 +3,14 @@
 import datetime
 import math
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from emberline.sources.tables import SCHEMAS, table_path
@@ -33,15 +36,35 @@ def at(**elapsed) -> datetime.datetime:
 
 
 def arrow_table(rows, schema: str) -> pa.Table:
-    fields = [field.split() for field in schema.split(",")]
-    rows = list(rows)
-    return pa.table({name: pa.array([row[i] for row in rows], _ARROW_TYPES[kind]) for i, (name, kind) in enumerate(fields)})
+    fields = {name: _ARROW_TYPES[kind] for name, kind in map(str.split, schema.split(","))}
+    return pa.Table.from_pylist([dict(zip(fields, row, strict=True)) for row in rows], pa.schema(fields))
 
 
 def frame(spark, rows, schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, in ascending order."""
+    chosen = rows.select(*(columns or rows.columns))
+    return [tuple(row) for row in chosen.orderBy(*chosen.columns).collect()]
+
+
+def evaluate(spark, function, values, kind: str) -> list:
+    """What a column function makes of each value."""
+    rows = frame(spark, enumerate(values), f"place int, value {kind}")
+    return [result for _, result in sorted(rows.select("place", function(rows.value)).collect())]
+
+
+def stored_frame(spark, readings) -> DataFrame:
+    """Stored readings from ``(sensor_id, temperature, minute, load day)``, numbered from 1."""
+    rows = [
+        (reading_id, sensor_id, temperature, at(minutes=minute).isoformat(), at(days=day).date())
+        for reading_id, (sensor_id, temperature, minute, day) in enumerate(readings, start=1)
+    ]
+    return frame(spark, rows, SCHEMAS["sensor_readings"])
+
+
 def write_table(folder, name: str, rows) -> None:
     pq.write_table(arrow_table(rows, SCHEMAS[name]), table_path(str(folder), name))
 
@@ -68,6 +91,26 @@ def spark_setting(spark, name: str, value):
         spark.conf.unset(name) if before is None else spark.conf.set(name, before)
 
 
+class Stop(Exception):
+    """Stands for the application being killed."""
+
+
+@contextmanager
+def stopped_at(owner, name: str, call: int = 1, after: bool = False):
+    """Expect the block to be stopped just before, or just after, the given call of a function or method."""
+    original, calls = getattr(owner, name), count(1)
+
+    def interrupted(*args, **kwargs):
+        if next(calls) != call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stop("stopped on purpose")
+
+    with patch.object(owner, name, interrupted), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
