@@ -2,12 +2,18 @@
 
 from pyspark.sql import SparkSession
 
-from emberline.sources.topic import TopicSource
+from emberline.sources.tables import read_as
+from emberline.sources.topic import TopicSource, spool_in_arrival_order
 from emberline.streaming import detection, end_to_end, features, ingest, landed, monitoring
 
 Seconds = float | None
 
 
+def replay(spark: SparkSession, messages: str, output: str) -> None:
+    """Lay retained messages out in arrival order, as a source for the stream commands."""
+    spool_in_arrival_order(read_as(spark, messages, "topic_messages"), output)
+
+
 def topic_to_alerts(spark: SparkSession, source: TopicSource, root: str) -> None:
     """Consume the topic to its end, form features, fit a detector and store the alerts."""
     end_to_end.run_topic_to_alerts(spark, source, root)
@@ -84,6 +90,7 @@ def stream_files(
 
 
 COMMANDS = (
+    replay,
     topic_to_alerts,
     stream_ingest,
     stream_late,

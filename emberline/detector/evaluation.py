@@ -7,14 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.detector.model import Model
-from emberline.detector.scoring import score_by_model
+from emberline.detector.scoring import score, score_by_model
 from emberline.detector.store import ModelStore
 from emberline.functions.grading import ALERT_SEVERITIES, NO_ALERT
+from emberline.functions.numbers import percentage
 from emberline.functions.times import seconds_between
-from emberline.operators.features import FEATURES
+from emberline.operators.features import FEATURES, READING_ORDER, SENSOR
 from emberline.operators.quantiles import overall_quantiles
 from emberline.operators.series import Fold, Series
-from emberline.operators.timeline import keep_during_faults, summarise_faults
+from emberline.operators.timeline import keep_during_faults, keep_near_faults, summarise_faults
 from emberline.sources.scratch import stage
 
 SWEEP_PERCENTAGES = (1, 2, 3, 5, 10)
@@ -56,8 +57,12 @@ def compare_models(matrix: DataFrame, faults: DataFrame, store: ModelStore) -> D
     return counts.join(area_under_roc(levels, by=["model_id"]), "model_id", "left")
 
 
-def detection_delays(graded: DataFrame, faults: DataFrame) -> DataFrame:
-    """For each fault, how the readings during it were graded and how soon the first alert came."""
+def detection_delays(matrix: DataFrame, model: Model, faults: DataFrame) -> DataFrame:
+    """For each fault, how the model grades the readings during it and how soon the first alert comes.
+
+    The feature matrix is read once, and only the readings near a fault are scored.
+    """
+    graded = stage(score(keep_near_faults(matrix, faults), model).select(*SENSOR, *READING_ORDER, "severity"))
     grade, grades = F.col("severity"), (*ALERT_SEVERITIES, NO_ALERT)
     counts = {f"n_{name}": grade == name for name in grades}
     return summarise_faults(faults, graded, counts, first_times={"first_alert_at": grade != NO_ALERT}).select(
@@ -72,6 +77,20 @@ def detection_delays(graded: DataFrame, faults: DataFrame) -> DataFrame:
     )
 
 
+def coverage_by_fault_kind(matrix: DataFrame, model: Model, faults: DataFrame) -> DataFrame:
+    """Per kind of fault, whatever its case: how many had readings, how many of those were caught, and how soon."""
+    kinds = faults.select("fault_id", F.lower("fault_kind").alias("fault_kind")).distinct()
+    delays = detection_delays(matrix, model, faults).join(kinds, "fault_id")
+    n_observed, n_caught = F.count_if(F.col("n_scored") > 0), F.count("first_alert_at")
+    return delays.groupBy("fault_kind").agg(
+        F.count("*").alias("n_faults"),
+        n_observed.alias("n_observed"),
+        n_caught.alias("n_caught"),
+        percentage(n_caught, n_observed).alias("caught_pct"),
+        F.avg("delay_seconds").alias("avg_delay_seconds"),
+    )
+
+
 def area_under_roc(levels: DataFrame, by: Sequence[str] = (), n_levels: int | None = None) -> DataFrame:
     """Per group, the ``auc``: the share of (positive, negative) pairs with the positive on a lower level.
 

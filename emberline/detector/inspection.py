@@ -47,6 +47,7 @@ def explain(alerts: DataFrame, model: Model) -> DataFrame:
         for name, z_value in scaler.standardised().items()
     ]
     one_averaged = [
-        F.when(F.col("feature") == name, mean).otherwise(F.col(name)) for name, mean in zip(scaler.features, scaler.mean)
+        F.when(F.col("feature") == name, mean).otherwise(F.col(name))
+        for name, mean in zip(scaler.features, scaler.mean)
     ]
     return alerts.select("*", F.inline(F.array(*views))).withColumn("raw_score_without", raw_score(model, one_averaged))

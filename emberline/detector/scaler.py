@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -33,11 +34,29 @@ class Scaler:
             for name, mean, scale in zip(self.features, self.mean, self.scale)
         }
 
+    def standardise(self, points: np.ndarray) -> np.ndarray:
+        """The same for values that a task holds as features x rows."""
+        return (points - np.array(self.mean)[:, None]) / np.array(self.scale)[:, None]
+
     def described(self) -> dict[str, list]:
         """The scaler as a model and its document record it."""
         return {"features": list(self.features), "scaler_mean": list(self.mean), "scaler_scale": list(self.scale)}
 
 
+def measure_drift(rows: DataFrame, scaler: Scaler, by: str) -> DataFrame:
+    """Per value of ``by`` and feature, the mean and spread of the standardised values; without drift, 0 and 1."""
+    statistics = [
+        F.struct(
+            F.lit(name).alias("feature"),
+            F.count("*").alias("n_rows"),
+            F.avg(value).alias("mean_z"),
+            F.stddev_pop(value).alias("std_z"),
+        )
+        for name, value in scaler.standardised().items()
+    ]
+    return rows.groupBy(by).agg(F.array(*statistics).alias("features")).select(by, F.inline("features"))
+
+
 def scaler_aggregates(features: Sequence[str]) -> list[Column]:
     """``scaler_mean`` and ``scaler_scale`` for ``agg``. A constant feature gets scale 1, and so becomes 0."""
     means, scales = [], []

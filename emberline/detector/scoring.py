@@ -35,7 +35,9 @@ def score_by_model(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
         return score(rows, None)
     passes = list(batched(models, MODELS_PER_PASS))
     pass_no = F.coalesce(by_model({model.model_id: no for no, few in enumerate(passes) for model in few}), F.lit(0))
-    parts = [rows.where(pass_no == no).withColumn("raw_score", _raw_score(few, model_id)) for no, few in enumerate(passes)]
+    parts = [
+        rows.where(pass_no == no).withColumn("raw_score", _raw_score(few, model_id)) for no, few in enumerate(passes)
+    ]
     return grade_by_model(reduce(DataFrame.unionByName, parts), models)
 
 
@@ -56,21 +58,16 @@ def raw_score(model: Model, features: Sequence[Column] | None = None) -> Column:
 
 
 def _raw_score(models: Sequence[Model], model_id: Column, features: Sequence[Column] | None = None) -> Column:
-    shipped = {
-        model.model_id: (model.forest, model.sample_size, np.c_[list(model.scaler.mean)], np.c_[list(model.scaler.scale)])
-        for model in models
-    }
-
     @F.arrow_udf("double")
     def isolation_score(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        scorer_of = cache(lambda key: Scorer(*shipped[key][:2]))
+        scorer_of = cache(lambda model: Scorer(model.forest, model.sample_size))
         for ids, *values in batches:
             points = np.stack([column.to_numpy(zero_copy_only=False) for column in values])
             usable = ids.is_valid().to_numpy(zero_copy_only=False) & ~np.isnan(points).any(axis=0)
             named, scores = ids.fill_null(0).to_numpy(), np.full(len(ids), np.nan)
-            for key, (_, _, mean, scale) in shipped.items():
-                if len(own := np.flatnonzero(usable & (named == key))):
-                    scores[own] = scorer_of(key)((points.take(own, axis=1) - mean) / scale)
+            for model in models:
+                if len(own := np.flatnonzero(usable & (named == model.model_id))):
+                    scores[own] = scorer_of(model)(model.scaler.standardise(points.take(own, axis=1)))
             yield pa.array(scores, mask=np.isnan(scores))
 
     # Scores are repeatable. The marking only stops Catalyst from scoring again for each filter on them.

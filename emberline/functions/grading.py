@@ -18,7 +18,9 @@ ALERT_SEVERITIES = ("HIGH", "MEDIUM", "LOW")
 NO_ALERT = "OK"
 
 
-def is_plausible(temperature: Column, lowest: float = LOWEST_TEMPERATURE, highest: float = HIGHEST_TEMPERATURE) -> Column:
+def is_plausible(
+    temperature: Column, lowest: float = LOWEST_TEMPERATURE, highest: float = HIGHEST_TEMPERATURE
+) -> Column:
     """True inside the open range, false outside it and for NaN, null for null. Parquet scans can apply it."""
     return (temperature > lowest) & (temperature < highest)
 

@@ -1,14 +1,12 @@
-"""Condensing graded readings into what an operator reads: the worst alerts, counts and incidents."""
+"""Condensing graded readings into what an operator reads: the worst alerts and their counts."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.grading import ALERT_SEVERITIES, is_anomaly, severity
+from emberline.functions.grading import ALERT_SEVERITIES, severity
 from emberline.functions.numbers import percentage
-from emberline.operators.features import READING_ORDER, SENSOR
-from emberline.operators.series import Fold, Series
 
 TOP_ALERTS = 50
 
@@ -34,24 +32,3 @@ def worst_score() -> list[Column]:
     """The lowest score and its severity, for ``agg``."""
     lowest = F.min("anomaly_score")
     return [lowest.alias("min_score"), severity(lowest).alias("worst_severity")]
-
-
-def fold_into_episodes(alerts: DataFrame) -> DataFrame:
-    """One row per unbroken run of a sensor's alerts. ``alerts`` is a stored table with ``prev_reading_id``.
-
-    An alert continues a run if the reading before it is an alert too, so ordinary readings are not needed.
-    """
-    timed = alerts.where(is_anomaly(F.col("anomaly_score"))).dropna(subset="event_time")
-    predecessors = timed.select(F.col("reading_id").alias("prev_reading_id"), F.lit(True).alias("_continues"))
-    linked = timed.join(predecessors, "prev_reading_id", "left")
-    starts = Fold(F.sum, F.col("_continues").isNull().cast("int"))
-    numbered = Series(linked, SENSOR, READING_ORDER, alerts.count()).running({"_episode": starts})
-    episodes = numbered.groupBy(*SENSOR, "_episode").agg(
-        F.max(F.when(F.col("_continues").isNull(), F.col("reading_id"))).alias("first_reading_id"),
-        F.min("event_time").alias("started_at"),
-        F.max("event_time").alias("ended_at"),
-        F.count("*").alias("n_alerts"),
-        F.max("temperature").alias("max_temp"),
-        *worst_score(),
-    )
-    return episodes.select("first_reading_id", *episodes.drop("first_reading_id", "_episode").columns)

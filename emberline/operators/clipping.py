@@ -77,7 +77,8 @@ def _clip_across_tasks(histogram: DataFrame) -> DataFrame:
     while not settled or not unsettled.isEmpty():
         measured = stage(_measure(histogram, unsettled))
         n_rounds = F.lit(len(settled)).alias("n_rounds")
-        settled.append(measured.where(is_settled).select(*SENSOR, "n_readings", "n_kept", n_rounds, mean, "baseline_std"))
+        finished = measured.where(is_settled)
+        settled.append(finished.select(*SENSOR, "n_readings", "n_kept", n_rounds, mean, "baseline_std"))
         unsettled = measured.where(~is_settled).select(
             *SENSOR,
             GROUP_SIZE,

@@ -1,4 +1,4 @@
-"""Reports on a listing of files."""
+"""Reports on the files of the store and on what they hold."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,9 @@ def folder_totals(listing: DataFrame) -> DataFrame:
     Files are totalled in their own folder first, so only those totals are passed up the tree.
     """
     own = describe_files(listing).groupBy("folder").agg(
-        F.count("*").alias("n_files"), F.sum("size_bytes").alias("total_bytes"), F.max("modified_at").alias("last_modified")
+        F.count("*").alias("n_files"),
+        F.sum("size_bytes").alias("total_bytes"),
+        F.max("modified_at").alias("last_modified"),
     )
     empty_root = listing.sparkSession.range(1, numPartitions=1).select(F.lit(""), F.lit(0), F.lit(0), F.lit(None))
     names = F.split("folder", "/")
@@ -37,3 +39,18 @@ def folder_totals(listing: DataFrame) -> DataFrame:
         F.sum("total_bytes").alias("total_bytes"),
         F.max("last_modified").alias("last_modified"),
     )
+
+
+def daily_record_counts(records: DataFrame) -> DataFrame:
+    """Per ``event_date``: the records, how many files and sensors they come from, and their temperatures."""
+    # Two distinct counts in one aggregation would triple its input, so the records are condensed first.
+    sources = records.groupBy("event_date", "file_path", "sensor_id").agg(
+        F.count("*").alias("n_records"), F.count("temperature").alias("n_readings"), F.sum("temperature").alias("total")
+    )
+    return sources.groupBy("event_date").agg(
+        F.sum("n_records").alias("n_records"),
+        F.count_distinct("file_path").alias("n_source_files"),
+        F.count_distinct("sensor_id").alias("n_sensors"),
+        F.sum("n_readings").alias("n_readings"),
+        F.try_divide(F.sum("total"), F.sum("n_readings")).alias("avg_temp"),
+    )

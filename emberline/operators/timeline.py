@@ -33,10 +33,24 @@ def with_latest_record(
     return swept.select(*readings.columns, *[F.col("_found")[name].alias(name) for name in columns])
 
 
+def keep_near_faults(readings: DataFrame, faults: DataFrame) -> DataFrame:
+    """The readings in an hour that some fault of their sensor touches: a cheap first cut before an exact sweep.
+
+    Hours are numbered in a cycle, so a report that ends a century late adds a bounded number of rows.
+    That can let extra readings through, but never holds one back.
+    """
+    first, last = (period_number(F.col(end), HOUR) for end in ("started_at", "ended_at"))
+    hours = _closed_spans(faults).withColumn("_hour", F.explode(F.sequence(first, F.least(last, first + _CYCLE_HOURS))))
+    touched = hours.select(*SENSOR, F.pmod("_hour", _CYCLE_HOURS).alias("_hour")).distinct()
+    placed = readings.withColumn("_hour", F.pmod(period_number(F.col("event_time"), HOUR), _CYCLE_HOURS))
+    # Once stored, the hours have a known size, so Spark can see beforehand whether the readings need a shuffle.
+    return placed.join(stage(touched), ["_hour", *SENSOR], "semi").select(readings.columns)
+
+
 def keep_during_faults(readings: DataFrame, faults: DataFrame) -> DataFrame:
     """The readings that lie within some fault of their sensor, both ends included. Each appears once."""
     spans = _closed_spans(faults).select(*SENSOR, "started_at", "ended_at").distinct()
-    nearby = _keep_nearby(readings, spans)
+    nearby = stage(keep_near_faults(readings, faults))
     swept = _sweep_readings(nearby, spans, F.col("started_at"), Fold(F.max, F.col("ended_at")))
     return swept.where(F.col("event_time") <= F.col("_found")).select(readings.columns)
 
@@ -71,7 +85,7 @@ def summarise_faults(
     spans = _closed_spans(distinct)
     timeline = _timeline(
         (spans, F.col("started_at"), F.col("fault_id")),
-        (_keep_nearby(readings, spans), F.col("event_time"), F.col("reading_id")),
+        (readings.dropna(subset=[*SENSOR, "event_time"]), F.col("event_time"), F.col("reading_id")),
         (spans, F.col("ended_at"), F.col("fault_id")),
     )
     folds = {name: Fold(F.sum, F.when(met, 1).otherwise(0)) for name, met in counts.items()}
@@ -99,19 +113,6 @@ def _closed_spans(faults: DataFrame) -> DataFrame:
     return faults.dropna(subset=list(SENSOR)).where(F.col("started_at") <= F.col("ended_at"))
 
 
-def _keep_nearby(readings: DataFrame, spans: DataFrame) -> DataFrame:
-    """The readings in an hour that some span of their sensor touches; the others need not be sorted.
-
-    Hours are numbered in a cycle, so a report that ends a century late adds a bounded number of rows.
-    That can let extra readings through, but never holds one back.
-    """
-    first, last = (period_number(F.col(end), HOUR) for end in ("started_at", "ended_at"))
-    hours = spans.select(*SENSOR, F.explode(F.sequence(first, F.least(last, first + _CYCLE_HOURS))).alias("_hour"))
-    touched = hours.withColumn("_hour", F.pmod("_hour", _CYCLE_HOURS)).distinct()
-    placed = readings.withColumn("_hour", F.pmod(period_number(F.col("event_time"), HOUR), _CYCLE_HOURS))
-    return stage(placed.join(touched, ["_hour", *SENSOR], "semi").select(readings.columns))
-
-
 def _sweep_readings(readings: DataFrame, marks: DataFrame, marked_at: Column, fold: Fold) -> DataFrame:
     """The readings with ``_found``, the fold over the marks. At one instant, marks sort before readings."""
     timeline = _timeline(

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.detector.evaluation import clearly_below, compare_models, detection_delays, sweep_contamination
+from emberline.detector.evaluation import (
+    clearly_below,
+    compare_models,
+    coverage_by_fault_kind,
+    detection_delays,
+    sweep_contamination,
+)
 from emberline.detector.model import DEFAULT_SETTINGS
 from emberline.detector.scoring import raw_score
 from emberline.detector.store import ModelStore
@@ -53,5 +59,9 @@ def detector_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fault_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each logged fault, whether the newest model raised an alert during it, and how soon."""
-    graded = stage(scored_rows(spark, data_dir).select(*IDENTITY, "severity"))
-    return detection_delays(graded, read_table(spark, data_dir, "fault_reports"))
+    return detection_delays(*matrix_and_model(spark, data_dir), read_table(spark, data_dir, "fault_reports"))
+
+
+def detection_by_fault_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of logged fault the newest model catches, and which it is blind to."""
+    return coverage_by_fault_kind(*matrix_and_model(spark, data_dir), read_table(spark, data_dir, "fault_reports"))

@@ -55,3 +55,11 @@ SELECT fault_id, faults.sensor_id, started_at, count(reading_id) AS n_scored,
     {severity("min(anomaly_score)")} AS worst_severity
 FROM faults LEFT JOIN scored ON faults.sensor_id = scored.sensor_id AND event_time BETWEEN started_at AND ended_at
 GROUP BY fault_id, faults.sensor_id, started_at"""
+
+DETECTION_BY_FAULT_KIND = f"""
+SELECT fault_kind, count(*) AS n_faults, count(*) FILTER (n_scored > 0) AS n_observed,
+    count(*) FILTER (n_alerts > 0) AS n_caught, 100 * n_caught / nullif(n_observed, 0) AS caught_pct,
+    avg(delay_seconds) AS avg_delay_seconds
+FROM ({FAULT_DETECTION_DELAY})
+JOIN (SELECT DISTINCT fault_id, lower(fault_kind) AS fault_kind FROM fault_reports) USING (fault_id)
+GROUP BY fault_kind"""

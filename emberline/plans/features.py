@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.detector.scaler import Scaler
+from emberline.detector.scaler import Scaler, measure_drift
 from emberline.detector.store import ModelStore
 from emberline.jobs import features as jobs
 from emberline.operators.elapsed import with_change_rate, with_trailing_statistics
@@ -59,14 +59,5 @@ def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load date, each feature's mean and spread under the newest model's scaler; without drift, 0 and 1."""
-    statistics = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.count("*").alias("n_rows"),
-            F.avg(value).alias("mean_z"),
-            F.stddev_pop(value).alias("std_z"),
-        )
-        for name, value in ModelStore(spark, data_dir).newest_scaler().standardised().items()
-    ]
-    days = matrix_rows(spark, data_dir, "load_date").groupBy("load_date").agg(F.array(*statistics).alias("features"))
-    return days.select("load_date", F.inline("features"))
+    scaler = ModelStore(spark, data_dir).newest_scaler()
+    return measure_drift(matrix_rows(spark, data_dir, "load_date"), scaler, by="load_date")

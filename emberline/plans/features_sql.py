@@ -39,7 +39,8 @@ WINDOW series AS (PARTITION BY sensor_id ORDER BY micros, reading_id),
     recent AS (PARTITION BY sensor_id ORDER BY micros RANGE 900000000 PRECEDING)"""
 
 _STANDARDISED = ", ".join(
-    f"({name} - avg({name}) OVER ()) / if(stddev_pop({name}) OVER () < 1e-12, 1, stddev_pop({name}) OVER ()) AS z_{name}"
+    f"""({name} - avg({name}) OVER ())
+        / if(stddev_pop({name}) OVER () < 1e-12, 1, stddev_pop({name}) OVER ()) AS z_{name}"""
     for name in FEATURES.split(", ")
 )
 SCALED_FEATURES = f"WITH {READING_FEATURES} SELECT reading_id, sensor_id, event_time, {_STANDARDISED} FROM matrix"

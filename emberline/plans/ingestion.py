@@ -1,16 +1,12 @@
 """Queries on what the producers deliver: CSV exports, topic messages and device records."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from emberline.functions.numbers import finite_or_null
+from emberline.operators.normalize import combine_origins
 from emberline.operators.quality import topic_health
 from emberline.sources import topic
 from emberline.sources.csv_files import read_sensor_csv
-from emberline.sources.file_store import read_files
-from emberline.sources.landed_records import parse_files, unpack_records
+from emberline.sources.landed_records import read_records
 from emberline.sources.scratch import scratch_path
 from emberline.sources.tables import read_table, table_path
 
@@ -35,19 +31,13 @@ def publish_reading_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalized_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of all four producers under one schema, told apart by ``origin``."""
-    basic = ["sensor_id", "event_time", "temperature"]
-    full = [*basic, "humidity", "pressure_hpa", "location", "device_status"]
-    landed = unpack_records(parse_files(read_files(spark, table_path(data_dir, "landed_files"))))
-    measures = [finite_or_null(F.col(name)) for name in ("temperature_celsius", "humidity_percent", "pressure_hpa")]
-    devices = read_table(spark, data_dir, "device_records")
     origins = {
-        "csv": csv_readings_scan(spark, data_dir).select(basic),
-        "topic": decode_messages(spark, data_dir).where("well_formed").select(basic),
-        "file": landed.where(F.col("record_pos").isNotNull()).select(full),
-        "device": devices.select("sensor_id", "measured_at", *measures, "location_name", "device_status").toDF(*full),
+        "csv": csv_readings_scan(spark, data_dir),
+        "topic": decode_messages(spark, data_dir).where("well_formed"),
+        "file": read_records(spark, table_path(data_dir, "landed_files")),
+        "device": read_table(spark, data_dir, "device_records"),
     }
-    labelled = [rows.select(F.lit(origin).alias("origin"), "*") for origin, rows in origins.items()]
-    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), labelled)
+    return combine_origins(origins)
 
 
 def topic_health_report(spark: SparkSession, data_dir: str) -> DataFrame:

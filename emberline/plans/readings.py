@@ -13,6 +13,7 @@ from emberline.operators.readings import (
     temperature_statistics,
     with_statistics_text,
 )
+from emberline.operators.runs import find_stuck_probes
 from emberline.operators.sketches import active_sensors, temperature_bands
 from emberline.plans.inputs import IDENTITY, stored_readings, valid_rows
 from emberline.sources.scratch import scratch_path
@@ -61,6 +62,12 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return unwatched_periods(keep_timed(keep_valid(stored_readings(spark, data_dir))))
 
 
+def stuck_probes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a sensor kept reporting one and the same temperature, a fault that looks normal."""
+    stored = stored_readings(spark, data_dir)
+    return find_stuck_probes(keep_timed(keep_valid(stored)), n_rows=stored.count())
+
+
 def reading_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after replaying the topic into it, with what the merge did to each sensor and instant."""
     path = scratch_path(spark, "history")

@@ -48,6 +48,17 @@ neighbours AS (
 )
 SELECT *, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_seconds FROM neighbours WHERE gap_seconds > 1800"""
 
+STUCK_PROBES = f"""
+WITH {READINGS},
+islands AS (
+    SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY event_time, reading_id)
+        - row_number() OVER (PARTITION BY sensor_id, temperature ORDER BY event_time, reading_id) AS island
+    FROM readings WHERE {VALID} AND event_time IS NOT NULL
+)
+SELECT sensor_id, min(event_time) AS started_at, max(event_time) AS ended_at, temperature,
+    count(DISTINCT event_time) AS n_times
+FROM islands GROUP BY sensor_id, temperature, island HAVING n_times >= 10"""
+
 READING_HISTORY_MERGE = f"""
 WITH {READINGS}, {MESSAGES},
 history AS (

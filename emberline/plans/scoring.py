@@ -9,8 +9,9 @@ from emberline.detector.store import ModelStore
 from emberline.functions.grading import is_plausible
 from emberline.functions.times import utc_date
 from emberline.jobs import alerts as jobs
-from emberline.operators.alerts import alert_counts, fold_into_episodes, worst_alerts, worst_score
+from emberline.operators.alerts import alert_counts, worst_alerts, worst_score
 from emberline.operators.features import FEATURES, latest_features
+from emberline.operators.runs import fold_into_episodes
 from emberline.operators.timeline import with_latest_record
 from emberline.plans.inputs import IDENTITY, matrix_and_model, matrix_rows, scored_rows, stored_readings, valid_rows
 from emberline.sources.scratch import scratch_path, stage
@@ -72,8 +73,8 @@ def anomaly_rate_by_sensor_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unbroken run of a sensor's alerts as one incident, so that nobody is called once per reading."""
-    alerts = scored_rows(spark, data_dir, "prev_reading_id").where("is_ml_anomaly")
-    return fold_into_episodes(stage(alerts.select(*IDENTITY, "prev_reading_id", "temperature", "anomaly_score")))
+    episodes = fold_into_episodes(scored_rows(spark, data_dir, "prev_reading_id").where("is_ml_anomaly"))
+    return episodes.select("first_reading_id", *episodes.drop("first_reading_id").columns)
 
 
 def alerts_with_device_context(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ DAILY_ALERT_RUNS = f"""
 WITH {READINGS},
 runs AS (SELECT DISTINCT load_date AS run_date FROM sensor_readings),
 matrix AS (
-    SELECT *, temperature - lag(temperature) OVER series AS temp_change, avg(temperature) OVER recent AS moving_avg_temp,
+    SELECT *, temperature - lag(temperature) OVER series AS temp_change,
+        avg(temperature) OVER recent AS moving_avg_temp,
         max(temperature) OVER recent AS max_recent_temp, min(temperature) OVER recent AS min_recent_temp
     FROM readings JOIN runs ON load_date <= run_date WHERE {VALID}
     WINDOW series AS (PARTITION BY run_date, sensor_id ORDER BY event_time NULLS FIRST, reading_id),

@@ -3,11 +3,11 @@
 from emberline.plans.inputs_sql import FILES, RECORDS, STATISTICS, VALID, hundredths, iso_text, utc
 
 _WINNERS = f"""
-winners AS (
-    SELECT folder || '/temperature_data_' || strftime({utc("uploaded_at")}, '%Y%m%d_%H%M%S') || '.json' AS file_path,
-        last(batch_id ORDER BY uploaded_at, batch_id) AS batch_id
-    FROM upload_batches GROUP BY file_path
-)"""
+uploads AS (
+    SELECT *, folder || '/temperature_data_' || strftime({utc("uploaded_at")}, '%Y%m%d_%H%M%S') || '.json' AS file_path
+    FROM upload_batches
+),
+winners AS (SELECT file_path, last(batch_id ORDER BY uploaded_at, batch_id) AS batch_id FROM uploads GROUP BY ALL)"""
 
 FILE_INVENTORY = rf"""
 WITH {FILES}
@@ -31,7 +31,8 @@ LANDED_RECORDS_SCAN = f"WITH {RECORDS} FROM records"
 
 HISTORICAL_SUMMARY_JOB = f"""
 WITH {RECORDS}
-SELECT *, printf('%.2f', avg_temp) AS avg_text, printf('%.2f', max_temp) AS max_text, printf('%.2f', min_temp) AS min_text
+SELECT *,
+    printf('%.2f', avg_temp) AS avg_text, printf('%.2f', max_temp) AS max_text, printf('%.2f', min_temp) AS min_text
 FROM (
     SELECT count(*) AS n_files, coalesce(sum(size_bytes), 0)::BIGINT AS total_bytes,
         max(modified_at) AS last_modified, count(*) - count(elements) AS n_unreadable
@@ -50,6 +51,13 @@ SELECT location, event_time::DATE AS event_date, count(*) AS n_records, count(DI
     {STATISTICS}, avg(humidity) AS avg_humidity, avg(pressure_hpa) AS avg_pressure_hpa
 FROM (SELECT * REPLACE (CASE WHEN {VALID} THEN temperature END AS temperature) FROM records) GROUP BY ALL"""
 
+UNLANDED_BATCHES = f"""
+WITH {_WINNERS}
+SELECT device_records.batch_id, count(*) AS n_records, file_path, winners.batch_id AS displaced_by,
+    if(file_path IS NULL, 'not_uploaded', 'displaced') AS reason
+FROM device_records LEFT JOIN uploads USING (batch_id) LEFT JOIN winners USING (file_path)
+WHERE device_records.batch_id IS DISTINCT FROM winners.batch_id GROUP BY ALL"""
+
 LAND_RECORD_BATCHES = f"""
 WITH {_WINNERS}
 SELECT file_path, record_id, sensor_id, {hundredths("temperature_celsius")} AS temperature_celsius,

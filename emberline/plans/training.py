@@ -12,10 +12,10 @@ from emberline.detector.scaler import Scaler
 from emberline.detector.scoring import score
 from emberline.detector.store import ModelStore
 from emberline.detector.training import fit
-from emberline.functions.grading import is_anomaly, is_plausible
-from emberline.functions.numbers import finite_or_null
+from emberline.functions.grading import is_anomaly
 from emberline.jobs import detection
 from emberline.jobs.failures import run_failure_prediction
+from emberline.operators.climate import CLIMATE_MEASURES, keep_fully_measured
 from emberline.operators.features import FEATURES
 from emberline.plans.inputs import IDENTITY, exported_features, matrix_rows, stored_readings
 from emberline.sources.scratch import scratch_path, stage
@@ -24,7 +24,6 @@ from emberline.sources.tables import read_table
 # What comes before this instant trains the models that are then tried on the rest.
 HOLD_OUT_FROM = datetime.datetime(2025, 4, 3, tzinfo=datetime.UTC)
 
-CLIMATE_MEASURES = ("temperature_celsius", "humidity_percent", "pressure_hpa")
 REFIT_COUNT = 3
 
 
@@ -71,32 +70,30 @@ def model_reload_scoring(spark: SparkSession, data_dir: str, cutoff: datetime.da
 
 def forest_refit_without_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit three times, shedding the anomalies in between, so that frequent faults do not come to look normal."""
-    fitted = detection.train_detector(stage(matrix_rows(spark, data_dir)), scratch_path(spark, "model"), n_fits=REFIT_COUNT)
+    matrix = stage(matrix_rows(spark, data_dir))
+    fitted = detection.train_detector(matrix, scratch_path(spark, "model"), n_fits=REFIT_COUNT)
     return fitted.scored.select(*IDENTITY, "dropped_round", "raw_score")
 
 
 def per_sensor_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each sensor with a detector of its own, so that an oven is not compared with cool rooms."""
-    scored = score_per_sensor(stage(matrix_rows(spark, data_dir)))
-    return scored.select(*IDENTITY, "own_model", "anomaly_score", is_anomaly(F.col("anomaly_score")).alias("is_ml_anomaly"))
+    scored = score_per_sensor(stage(matrix_rows(spark, data_dir))).select(*IDENTITY, "own_model", "anomaly_score")
+    return scored.withColumn("is_ml_anomaly", is_anomaly(F.col("anomaly_score")))
 
 
 def rolling_daily_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each day's load with a detector fitted on the week before, so that it follows slow changes."""
-    scored = detection.retrain_daily(stage(matrix_rows(spark, data_dir, "load_date").drop("event_time")), scratch_path(spark, "models"))
+    matrix = stage(matrix_rows(spark, data_dir, "load_date").drop("event_time"))
+    scored = detection.retrain_daily(matrix, scratch_path(spark, "models"))
     return scored.select("reading_id", "sensor_id", "load_date", "n_train", "anomaly_score", "severity")
 
 
 def climate_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomalies in temperature, humidity and pressure taken together, over the distinct device records."""
-    record_id = ["batch_id", "record_id"]
-    temperature, humidity, pressure = map(F.col, CLIMATE_MEASURES)
-    usable = read_table(spark, data_dir, "device_records").where(
-        is_plausible(temperature) & finite_or_null(humidity).isNotNull() & finite_or_null(pressure).isNotNull()
-    )
-    records = stage(usable.select(*record_id, "sensor_id", "measured_at", *CLIMATE_MEASURES).distinct())
-    scored = fit(records, record_id, CLIMATE_MEASURES).scored
-    return scored.select(*record_id, "sensor_id", "measured_at", "anomaly_score", "severity")
+    record_id, context = ["batch_id", "record_id"], ["sensor_id", "measured_at"]
+    usable = keep_fully_measured(read_table(spark, data_dir, "device_records"))
+    records = stage(usable.select(*record_id, *context, *CLIMATE_MEASURES).distinct())
+    return fit(records, record_id, CLIMATE_MEASURES).scored.select(*record_id, *context, "anomaly_score", "severity")
 
 
 def failure_prediction(spark: SparkSession, data_dir: str, cutoff: datetime.datetime = HOLD_OUT_FROM) -> DataFrame:

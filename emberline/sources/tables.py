@@ -53,7 +53,10 @@ def as_stream_path(location: str) -> str:
     return f"{folder}{slash}{{{name}}}"
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core work when a scan has too few splits for the parsing that follows it."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Give every core work when a scan has too few splits for the parsing that follows it.
+
+    A stream cannot tell its splits beforehand, so it names a batch scan of the same files as ``like``.
+    """
+    cores, scan = rows.sparkSession.sparkContext.defaultParallelism, rows if like is None else like
+    return rows if scan.rdd.getNumPartitions() >= cores else rows.repartition(cores)

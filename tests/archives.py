@@ -138,6 +138,8 @@ def _readings(dice) -> list[tuple]:
     rows += [(*row[:3], at(days=dice.randrange(6)).date()) for row in rows[:40]] + [rows[-1]] * 120
     rows += [("once", 21.0, at().isoformat(), at().date()), ("broken", None, None, at().date())]
     rows += [("steady", 25.1, at(minutes=minute).isoformat(), at().date()) for minute in range(7)]
+    for temperature, minutes in [(22.5, [*range(9), 8]), (23.5, [*range(10, 20), 15]), (22.5, range(20, 70))]:
+        rows += [("stuck", temperature, at(minutes=minute).isoformat(), at().date()) for minute in minutes]
     return [(reading_id, *row) for reading_id, row in zip(dice.sample(range(-1000, 10**12), len(rows)), rows)]
 
 

@@ -6,9 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from emberline.session import TASK_ROWS_SETTING, build_session
+from emberline.session import TASK_ROWS_SETTING, build_session, spark_setting
 from tests.archives import write_empty_archive, write_odd_archive
-from tests.support import spark_setting
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +20,8 @@ def spark():
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # The inputs are tiny, so most of a test's time goes into creating files. Fewer tasks make fewer of them.
+        "spark.default.parallelism": "3",
         "spark.sql.ui.retainedExecutions": "10",
     }
     session = build_session("emberline-tests", "local[*]", settings)
@@ -59,3 +60,9 @@ def tiny_tasks(spark):
     """Make a few dozen rows count as too many for one task, so that small inputs take the large-scale paths."""
     with spark_setting(spark, TASK_ROWS_SETTING, 20):
         yield
+
+
+@pytest.fixture
+def few_state_partitions(spark):
+    with spark_setting(spark, "spark.sql.shuffle.partitions", 3):
+        yield

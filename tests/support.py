@@ -81,16 +81,6 @@ def run_sql(sql: str, folder) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-@contextmanager
-def spark_setting(spark, name: str, value):
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
-
-
 class Stop(Exception):
     """Stands for the application being killed."""
 

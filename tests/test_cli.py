@@ -25,6 +25,7 @@ SINGLE_COMMANDS = [
     "compact {landed_files} {output} {rejects}",
     "backfill {landed_files} {archive} {output} {rejects}",
     "query top_anomalies {archive} --output {output}",
+    "replay {topic_messages} {output}",
     "stream-ingest {topic_messages} {output} {rejects} {progress}",
     "stream-late {topic_messages} {output} {progress}",
     "stream-features {topic_messages} {output} {progress} --max-disorder 300",
@@ -39,7 +40,7 @@ SINGLE_COMMANDS = [
 
 
 @pytest.fixture
-def emberline(spark, odd_archive, tmp_path, capsys):
+def emberline(odd_archive, tmp_path, capsys, few_state_partitions):
     """Runs a command line and returns what it printed."""
     places = {name: table_path(odd_archive, name) for name in SCHEMAS}
     places |= {name: tmp_path / name for name in ("output", "rejects", "progress", "model", "features", "store")}

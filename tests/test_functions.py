@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from emberline.functions import grading, numbers, times
 from emberline.functions.json_text import with_json_array, with_json_object
-from tests.support import at, evaluate, frame, spark_setting
+from emberline.session import spark_setting
+from tests.support import at, evaluate, frame
 
 READABLE_TIMES = {
     "2025-04-01": at(),

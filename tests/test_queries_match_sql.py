@@ -5,7 +5,8 @@ from importlib import import_module
 import pyarrow as pa
 import pytest
 
-from tests.support import assert_same_rows, run_sql, spark_setting
+from emberline.session import spark_setting
+from tests.support import assert_same_rows, run_sql
 
 GROUPS = ["readings", "ingestion", "store", "features", "training", "scoring", "evaluation", "streams"]
 

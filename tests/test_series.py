@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from emberline.operators.joins import GROUP_SIZE, attach_group_values, join_null_safe
 from emberline.operators.series import Fold, Series, last_rows
-from emberline.session import TASK_ROWS_SETTING
-from tests.support import assert_same_rows, at, frame, plan_of, spark_setting
+from emberline.session import TASK_ROWS_SETTING, spark_setting
+from tests.support import assert_same_rows, at, frame, plan_of
 
 KEY, ORDER = ["key"], ["time", "id"]
 

@@ -6,10 +6,9 @@ from unittest.mock import Mock
 
 import pytest
 
-from emberline.session import run_together
+from emberline.session import run_together, spark_setting
 from emberline.sources.filesystem import OwnFolder
 from emberline.sources.scratch import scratch_path, stage, staged
-from tests.support import spark_setting
 
 
 @pytest.fixture

@@ -55,7 +55,7 @@ class Run:
 
 
 @pytest.fixture
-def run(tmp_path) -> Run:
+def run(tmp_path, few_state_partitions) -> Run:
     return Run(tmp_path)
 
 

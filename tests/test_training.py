@@ -17,12 +17,12 @@ from emberline.jobs.detection import retrain_daily, score_with_saved_model, trai
 from emberline.operators.features import FEATURES
 from emberline.plans import training
 from emberline.plans.inputs import matrix_rows
-from emberline.session import TASK_ROWS_SETTING
+from emberline.session import TASK_ROWS_SETTING, spark_setting
 from emberline.sources.scratch import stage
 from emberline.sources.tables import read_table
 from tests import brute_force
 from tests.archives import BUSY
-from tests.support import assert_same_rows, at, spark_setting, tuples, write_table
+from tests.support import assert_same_rows, at, tuples, write_table
 
 FEATURE_LIST = list(FEATURES)
 
