@@ -1,6 +1,8 @@
 """Features by elapsed time rather than by number of readings, so that fast and slow sensors compare.
 
-Every reading needs an ``event_time``. ``n_rows``, exact or an upper bound, saves counting them.
+A sliding ``RANGE`` frame aggregates its whole content again for each row. Here time is cut into blocks
+of one span, so that each window is the end of one block plus the start of the next: two running
+aggregates, however dense the readings.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,36 +11,23 @@ from pyspark.sql import functions as F
 from emberline.functions.times import MINUTE, micros_between, period_number
 from emberline.operators.features import READING_ORDER, SENSOR
 from emberline.operators.series import Fold, Series
+from emberline.sources.scratch import stage
 
 RECENT_SPAN = 15 * MINUTE
 
-# At one offset in a block, its own temperatures sort before the readings and the last block's after them.
-_OWN_BLOCK, _READING, _LAST_BLOCK = _ROLES = range(3)
+# The roles of a block's entries, in the order in which they sort at one offset into the block.
+_SAME_INSTANT, _READING, _BLOCK_BEFORE = _ROLES = range(3)
 
 
-def with_change_rate(readings: DataFrame, n_rows: int | None = None) -> DataFrame:
-    """Add ``change_per_minute`` since the sensor's previous reading; null without one, or if no time passed."""
-    lags = {"_prev_temp": F.lag("temperature"), "_prev_time": F.lag("event_time")}
-    minutes = micros_between("_prev_time", "event_time") / MINUTE
-    rate = F.try_divide(F.col("temperature") - F.col("_prev_temp"), minutes)
-    looked_back = Series(readings, SENSOR, READING_ORDER, n_rows).look_back(1, lags)
-    return looked_back.select(*readings.columns, rate.alias("change_per_minute"))
-
-
-def with_trailing_statistics(readings: DataFrame, span: int = RECENT_SPAN, n_rows: int | None = None) -> DataFrame:
-    """Add count, mean and extremes of the sensor's temperatures in the ``span`` microseconds up to each reading.
+def with_elapsed_features(valid: DataFrame, span: int = RECENT_SPAN, n_rows: int | None = None) -> DataFrame:
+    """The readings that have a time, with their change per minute and the statistics of the last ``span``.
 
-    Both ends are included. A sliding ``RANGE`` frame aggregates its whole content again for each row.
-    Here time is cut into blocks of one span, so that each window is the end of one block plus the start
-    of the next: two running aggregates, however dense the readings.
+    The span, in microseconds, includes both its ends. The change is null without a previous reading and
+    if no time has passed. ``n_rows``, exact or an upper bound, saves counting the readings.
     """
+    rated = stage(_with_change_rate(valid, n_rows))
     role, temperature = F.col("_role"), F.col("temperature")
-    entries = readings.withColumn("_role", F.explode(F.lit(list(_ROLES)))).withColumns(
-        {
-            "_block": period_number(F.col("event_time"), span) + (role == _LAST_BLOCK).cast("int"),
-            "_turn": F.pmod(F.unix_micros("event_time"), F.lit(span)) * len(_ROLES) + role,
-        }
-    )
+    sides = {"own": role == F.when(F.col("_tied"), _SAME_INSTANT).otherwise(_READING), "before": role == _BLOCK_BEFORE}
     parts = {
         "count": (F.sum, F.lit(1)),
         "sum": (F.sum, temperature),
@@ -46,21 +35,40 @@ def with_trailing_statistics(readings: DataFrame, span: int = RECENT_SPAN, n_row
         "min": (F.min, temperature),
     }
     folds = {
-        f"_{part}_{side}": Fold(aggregate, F.when(role == side, value), backward=side == _LAST_BLOCK)
+        f"_{side}_{part}": Fold(aggregate, F.when(counts, value), backward=side == "before")
         for part, (aggregate, value) in parts.items()
-        for side in (_OWN_BLOCK, _LAST_BLOCK)
+        for side, counts in sides.items()
     }
 
     def whole(part: str) -> Column:
-        earlier, later = f"_{part}_{_LAST_BLOCK}", f"_{part}_{_OWN_BLOCK}"
-        return folds[later].combine(F.col(earlier), F.col(later))
+        return folds[f"_own_{part}"].combine(F.col(f"_before_{part}"), F.col(f"_own_{part}"))
 
-    blocks = Series(entries, [*SENSOR, "_block"], ["_turn", "reading_id"], n_rows and len(_ROLES) * n_rows)
+    blocks = Series(_block_entries(rated, span), [*SENSOR, "_block"], ["_turn", "reading_id"], n_rows and 3 * n_rows)
     answered = blocks.running(folds).where(role == _READING)
     return answered.select(
-        *readings.columns,
+        *rated.drop("_tied").columns,
         whole("count").alias("n_recent"),
         (whole("sum") / whole("count")).alias("moving_avg_temp"),
         whole("max").alias("max_recent_temp"),
         whole("min").alias("min_recent_temp"),
     )
+
+
+def _with_change_rate(valid: DataFrame, n_rows: int | None) -> DataFrame:
+    lags = {"_prev_temp": F.lag("temperature"), "_prev_time": F.lag("event_time")}
+    looked_back = Series(valid, SENSOR, READING_ORDER, n_rows).look_back(1, lags).dropna(subset="event_time")
+    minutes = micros_between("_prev_time", "event_time") / MINUTE
+    rate = F.try_divide(F.col("temperature") - F.col("_prev_temp"), minutes)
+    return looked_back.select(*valid.columns, rate.alias("change_per_minute"), minutes.eqNullSafe(0).alias("_tied"))
+
+
+def _block_entries(rated: DataFrame, span: int) -> DataFrame:
+    """Each reading in its own block and in the next. One tied with its predecessor also goes ahead of that."""
+    roles = F.sequence(F.when(F.col("_tied"), _SAME_INSTANT).otherwise(_READING), F.lit(_BLOCK_BEFORE))
+    role = F.col("_role")
+    return rated.withColumn("_role", F.explode(roles)).withColumns(
+        {
+            "_block": period_number(F.col("event_time"), span) + (role == _BLOCK_BEFORE).cast("int"),
+            "_turn": F.pmod(F.unix_micros("event_time"), F.lit(span)) * len(_ROLES) + role,
+        }
+    )

@@ -29,14 +29,14 @@ def fold_into_episodes(alerts: DataFrame) -> DataFrame:
     )
 
 
-def find_stuck_probes(timed: DataFrame, at_least: int = STUCK_READINGS, n_rows: int | None = None) -> DataFrame:
+def find_stuck_probes(valid: DataFrame, at_least: int = STUCK_READINGS, n_rows: int | None = None) -> DataFrame:
     """One row per run in which a sensor reported the very same temperature at ``at_least`` different times.
 
     Such readings lie in the densest part of the feature space, so an isolation forest does not see them.
     Resent readings neither lengthen nor break a run. ``n_rows``, exact or an upper bound, saves a count.
     """
     lags = {f"prev_{name}": F.lag(name) for name in ("reading_id", "event_time", "temperature")}
-    linked = Series(timed, SENSOR, READING_ORDER, n_rows).look_back(1, lags)
+    linked = Series(valid, SENSOR, READING_ORDER, n_rows).look_back(1, lags).dropna(subset="prev_event_time")
     runs = _summarise_runs(
         linked.where(F.col("temperature") == F.col("prev_temperature")),
         ["temperature", "prev_event_time"],

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from emberline.detector.scaler import Scaler, measure_drift
 from emberline.detector.store import ModelStore
 from emberline.jobs import features as jobs
-from emberline.operators.elapsed import with_change_rate, with_trailing_statistics
+from emberline.operators.elapsed import with_elapsed_features
 from emberline.operators.features import DERIVED_COLUMNS, FEATURES
-from emberline.operators.readings import keep_timed, keep_valid
-from emberline.plans.inputs import IDENTITY, exported_features, feature_rows, matrix_rows, stored_readings
+from emberline.plans.inputs import IDENTITY, exported_features, feature_rows, matrix_rows, stored_readings, valid_rows
 from emberline.sources.csv_files import read_feature_folder
 from emberline.sources.scratch import scratch_path, stage
 from emberline.sources.tables import table_path
@@ -45,9 +44,8 @@ def incremental_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_based_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change per minute and the last 15 minutes' statistics, which compare across fast and slow sensors."""
-    stored = stored_readings(spark, data_dir)
-    timed, n_stored = keep_timed(keep_valid(stored)).select(*IDENTITY, "temperature"), stored.count()
-    return with_trailing_statistics(with_change_rate(stage(timed), n_stored), n_rows=n_stored)
+    valid = valid_rows(spark, data_dir).drop("load_date")
+    return with_elapsed_features(valid, n_rows=stored_readings(spark, data_dir).count())
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:

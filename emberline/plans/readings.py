@@ -64,8 +64,7 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stuck_probes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods in which a sensor kept reporting one and the same temperature, a fault that looks normal."""
-    stored = stored_readings(spark, data_dir)
-    return find_stuck_probes(keep_timed(keep_valid(stored)), n_rows=stored.count())
+    return find_stuck_probes(valid_rows(spark, data_dir), n_rows=stored_readings(spark, data_dir).count())
 
 
 def reading_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:

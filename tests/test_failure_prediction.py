@@ -55,5 +55,5 @@ def test_every_usable_awkward_reading_from_the_cutoff_on_is_rated(spark, odd_arc
 
 def test_without_any_fault_there_is_no_risk(spark, odd_archive, tmp_path):
     no_faults = read_table(spark, odd_archive, "fault_reports").limit(0)
-    forecast = run_failure_prediction(stored_readings(spark, odd_archive), no_faults, HOLD_OUT_FROM, f"{tmp_path}/model")
+    forecast = run_failure_prediction(stored_readings(spark, odd_archive), no_faults, HOLD_OUT_FROM, str(tmp_path))
     assert (tuples(forecast.rows[["risk"]].distinct()), forecast.auc) == ([(0.0,)], None)

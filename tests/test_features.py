@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberline.jobs.features import build_feature_table, feature_table, merge_day_into_features
-from emberline.operators.elapsed import with_change_rate, with_trailing_statistics
+from emberline.operators.elapsed import with_elapsed_features
 from emberline.operators.features import (
     DERIVED_COLUMNS,
     features_as_loaded,
@@ -89,7 +89,7 @@ def test_a_passed_over_reading_still_counts_as_a_predecessor(spark):
 
 def test_trailing_statistics_include_both_ends_and_all_of_an_instant(spark):
     valid = valid_frame(spark, [("a", 10.0, 1, 0), ("a", 40.0, 16, 0), ("a", 25.0, 16, 0), ("a", 31.0, 18, 0)])
-    features = with_trailing_statistics(with_change_rate(valid))
+    features = with_elapsed_features(valid)
     assert tuples(features, "reading_id", "change_per_minute", "n_recent", *DERIVED_COLUMNS[2:]) == [
         (1, None, 1, 10.0, 10.0, 10.0),
         (2, 2.0, 3, 25.0, 40.0, 10.0),

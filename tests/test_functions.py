@@ -98,8 +98,8 @@ def test_a_score_on_a_limit_gets_the_milder_grade(spark):
 
 
 def parse_json(spark, parser, texts) -> list:
-    rows = parser(frame(spark, enumerate(texts), "place int, text string"), "found", F.col("text"), "a double, b string")
-    return [row.found for row in rows.orderBy("place").collect()]
+    rows = frame(spark, enumerate(texts), "place int, text string")
+    return [row.found for row in parser(rows, "found", F.col("text"), "a double, b string").orderBy("place").collect()]
 
 
 def test_a_mistyped_json_field_spoils_only_itself(spark):

@@ -58,7 +58,8 @@ def test_detection_from_csv_reports_its_counts_and_alerts_only_once(spark, odd_a
     first, second = runs
     assert (first.n_new_alerts, second.n_new_alerts) == (first.n_anomalies, 0)
     assert first.n_loaded > first.n_usable == first.scored.count()
-    assert f"{first.n_anomalies} of {first.n_usable} usable rows are anomalous ({first.anomaly_pct:.1f}%)" in caplog.text
+    assert first.anomaly_pct == pytest.approx(5, abs=0.5)
+    assert f"{first.n_anomalies} of {first.n_usable} usable rows are anomalous" in caplog.text
     anomalies = first.scored.where("is_ml_anomaly")
     assert_same_rows(alerts.alert_table(spark, output).read()[VERDICT], anomalies[VERDICT])
     assert [alert.anomaly_score for alert in first.worst] == sorted(row.anomaly_score for row in anomalies.collect())

@@ -30,7 +30,7 @@ def test_exact_quantiles_equal_a_full_sort(spark, tiny_tasks):
     groups = {"wide": random.standard_cauchy(30_000), "tied": random.integers(3, size=5000), None: [4, 1], "one": [7]}
     values = [(key, float(value)) for key, own in groups.items() for value in own]
     rows = frame(spark, [*values, ("wide", None), ("empty", None)], "key string, value double")
-    found = {(row.key, row.fraction): row.quantile for row in exact_quantiles(rows, "value", FRACTIONS, ["key"]).collect()}
+    found = {row[:2]: row.quantile for row in exact_quantiles(rows, "value", FRACTIONS, by=["key"]).collect()}
     expected = {(key, fraction): np.quantile(own, fraction) for key, own in groups.items() for fraction in FRACTIONS}
     assert found == pytest.approx(expected, rel=1e-12)
 

@@ -1,41 +1,45 @@
-"""Every query that SQL can state gives the rows of that SQL: on real, on awkward and on empty tables."""
+"""Every query that SQL can state gives the rows of that SQL: on sample, on awkward and on empty tables."""
 
 from importlib import import_module
 
 import pyarrow as pa
 import pytest
 
+from emberline.plans.catalog import all_queries
 from emberline.session import spark_setting
 from tests.support import assert_same_rows, run_sql
 
-GROUPS = ["readings", "ingestion", "store", "features", "training", "scoring", "evaluation", "streams"]
+QUERIES = all_queries()
+SQL = {
+    name: sql
+    for name, query in QUERIES.items()
+    if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
+}
 
 
-def stated_queries():
-    for group in GROUPS:
-        queries, statements = import_module(f"emberline.plans.{group}"), import_module(f"emberline.plans.{group}_sql")
-        for name, sql in vars(statements).items():
-            if name.isupper() and callable(query := getattr(queries, name.lower(), None)):
-                yield pytest.param(query, sql, id=name.lower())
-
-
-pytestmark = pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-
-
-def check(spark, query, sql: str, archive: str) -> pa.Table:
-    actual = query(spark, archive).drop("alert_timestamp").toArrow()
-    assert_same_rows(actual, run_sql(sql, archive))
+def check(spark, name: str, archive: str) -> pa.Table:
+    actual = QUERIES[name](spark, archive).drop("alert_timestamp").toArrow()
+    assert_same_rows(actual, run_sql(SQL[name], archive))
     return actual
 
 
-def test_on_sample_tables(spark, query, sql, small_archive):
-    check(spark, query, sql, small_archive)
+@pytest.mark.parametrize("name", SQL)
+def test_on_sample_tables(spark, name, small_archive):
+    check(spark, name, small_archive)
 
 
-def test_on_awkward_rows_with_split_keys_outside_utc(spark, query, sql, odd_archive, tiny_tasks):
+@pytest.mark.parametrize("name", SQL)
+def test_on_awkward_rows_with_split_keys_outside_utc(spark, name, odd_archive, tiny_tasks):
     with spark_setting(spark, "spark.sql.session.timeZone", "America/St_Johns"):
-        assert check(spark, query, sql, odd_archive).num_rows > 0
+        assert check(spark, name, odd_archive).num_rows > 0
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_on_empty_tables(spark, name, empty_archive):
+    check(spark, name, empty_archive)
 
 
-def test_on_empty_tables(spark, query, sql, empty_archive):
-    check(spark, query, sql, empty_archive)
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - SQL.keys()))
+def test_the_other_queries_find_nothing_in_empty_tables(spark, name, empty_archive):
+    expected = [(3, 0, None)] if name == "approx_contamination_threshold" else []
+    assert QUERIES[name](spark, empty_archive).collect() == expected

@@ -40,7 +40,8 @@ class Run:
 
     def send(self, *readings) -> None:
         """Deliver one message per ``(sensor_id, minute)``."""
-        rows = [(0, minute, at(minutes=minute), payload(sensor, 20.0, at(minutes=minute))) for sensor, minute in readings]
+        timed = [(sensor_id, minute, at(minutes=minute)) for sensor_id, minute in readings]
+        rows = [(0, offset, time, payload(sensor_id, 20.0, time)) for sensor_id, offset, time in timed]
         self.deliver(arrow_table(rows, SCHEMAS["topic_messages"]))
 
     def with_stops(self, archive: str, start, last_write: tuple) -> None:

@@ -1,7 +1,6 @@
 """Matching readings with faults by time equals comparing every pair."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from emberline.functions.times import MINUTE
 from emberline.operators.timeline import keep_during_faults, with_fault_ahead
@@ -47,6 +46,7 @@ def test_every_reading_is_told_once_whether_a_fault_is_ahead(readings, faults):
 
 def test_the_horizon_includes_its_end_but_not_its_start(spark):
     times = [at(minutes=10, microseconds=-1), at(minutes=10), at(minutes=40, microseconds=-1), at(minutes=40)]
-    readings = frame(spark, enumerate(times), "reading_id int, event_time timestamp").withColumn("sensor_id", F.lit("a"))
+    rows = [(reading_id, "a", time) for reading_id, time in enumerate(times)]
+    readings = frame(spark, rows, "reading_id int, sensor_id string, event_time timestamp")
     faults = frame(spark, [("a", at(minutes=40))], "sensor_id string, started_at timestamp")
     assert tuples(with_fault_ahead(readings, faults, 30 * MINUTE, "ahead").where("ahead"), "reading_id") == [(1,), (2,)]

@@ -60,17 +60,16 @@ def test_detection_agrees_with_an_independent_forest(spark, medium_archive, matr
 
 
 def test_a_fit_ignores_order_and_partitioning(odd_matrix):
-    first, second = (
-        fit(rows, ["reading_id"], FEATURES)
-        for rows in (odd_matrix.coalesce(1), odd_matrix.repartition(16, "temperature").sortWithinPartitions("temp_change"))
-    )
+    shuffled = odd_matrix.repartition(16, "temperature").sortWithinPartitions("temp_change")
+    first, second = (fit(rows, ["reading_id"], FEATURES) for rows in (odd_matrix.coalesce(1), shuffled))
     assert first.model.forest.node_size.tolist() == second.model.forest.node_size.tolist()
     assert_same_rows(first.scored, second.scored, tolerance=0)
 
 
 def test_a_reloaded_model_scores_as_before_and_as_its_trees_say(spark, odd_matrix, tmp_path):
     fitted = train_detector(odd_matrix, str(tmp_path))
-    assert_same_rows(score_with_saved_model(odd_matrix, str(tmp_path)), fitted.scored.drop("dropped_round"), tolerance=0)
+    reloaded = score_with_saved_model(odd_matrix, str(tmp_path))
+    assert_same_rows(reloaded, fitted.scored.drop("dropped_round"), tolerance=0)
     scored, model = by_reading(fitted.scored), ModelStore(spark, str(tmp_path)).newest()
     points = scored[FEATURE_LIST]
     standardised = (points - points.mean()) / points.std(ddof=0)
