@@ -17,7 +17,7 @@ from emberline.jobs.features import (
 from emberline.operators.listing import describe_files, folder_totals
 from emberline.sources.csv_files import read_feature_folder
 from emberline.sources.file_store import list_files
-from emberline.sources.scratch import staged
+from emberline.sources.scratch import stage
 from emberline.sources.tables import read_as
 from emberline.sources.topic import DEFAULT_TOPIC, publish_records
 
@@ -135,14 +135,14 @@ def land(spark: SparkSession, uploads: str, records: str, store: str) -> None:
 
 def inventory(spark: SparkSession, store: str, rows: int = PREVIEW_ROWS) -> None:
     """Show the size of the store and its folders, and its newest files."""
-    with staged(list_files(spark, store)) as listing:
-        folder_totals(listing).orderBy("depth", "folder").show(rows, truncate=False)
-        describe_files(listing).orderBy("modified_at", ascending=False).show(rows, truncate=False)
+    listing = stage(list_files(spark, store))
+    folder_totals(listing).orderBy("depth", "folder").show(rows, truncate=False)
+    describe_files(listing).orderBy("modified_at", ascending=False).show(rows, truncate=False)
 
 
-def summary(spark: SparkSession, store: str, rejects: str) -> None:
-    """Show the count, mean, maximum and minimum of all temperatures in the store."""
-    landing.summarise_store(spark, store, rejects).show(truncate=False, vertical=True)
+def summary(spark: SparkSession, store: str, output: str, rejects: str) -> None:
+    """Store a list of the files with their totals, and show count, mean, maximum and minimum of all temperatures."""
+    landing.summarise_store(spark, store, output, rejects).show(truncate=False, vertical=True)
 
 
 def compact(spark: SparkSession, store: str, output: str, rejects: str) -> None:

@@ -14,7 +14,7 @@ from emberline.detector.store import ModelStore
 from emberline.detector.training import calibrate, grow_models
 from emberline.functions.times import DAY
 from emberline.operators.features import FEATURES
-from emberline.sources.scratch import staged
+from emberline.sources.scratch import scratch_scope, stage
 
 TRAINING_DAYS = 7
 
@@ -49,13 +49,13 @@ def train_daily_models(
     served = recent.withColumn("_lead", F.explode(F.sequence(F.lit(1), F.lit(training_days))))
     served = served.withColumn("_served", F.date_add(day, "_lead")).where(F.col("_served").isin(*days))
     training = served.select(daily_model_id("_served").alias("model_id"), *row_id, *FEATURES)
-    n_train = dict(training.groupBy("model_id").count().where(F.col("count") >= settings.max_samples).collect())
-    if not n_train:
+    grown = grow_models(training, row_id, FEATURES, settings)
+    models = [model for model, n_rows in grown.items() if n_rows >= settings.max_samples]
+    n_train = {model.model_id: grown[model] for model in models}
+    if not models:
         return DailyModels([], {})
-    training = training.where(F.col("model_id").isin(*n_train))
-    models = grow_models(training, row_id, FEATURES, settings)
-    with staged(score_by_model(training, models).select("model_id", "raw_score")) as raw_scored:
-        models = calibrate(models, raw_scored, settings)
+    with scratch_scope():
+        models = calibrate(models, stage(score_by_model(training, models).select("model_id", "raw_score")), settings)
     models = [replace(model, trained_micros=model.model_id * DAY) for model in models]
     store.save(models)
     return DailyModels(models, n_train)

@@ -79,21 +79,22 @@ def grow_model(
 
 def grow_models(
     rows: DataFrame, row_id: Sequence[str], features: Sequence[str], settings: ForestSettings
-) -> list[Model]:
-    """Like :func:`grow_model`, for each of the few values of the rows' ``model_id``, in the same two scans."""
+) -> dict[Model, int]:
+    """Like :func:`grow_model`, in the same two scans for each of a few ``model_id``; with the rows that each had."""
     moments = rows.groupBy("model_id").agg(F.count("*").alias(GROUP_SIZE), *scaler_aggregates(features))
     groups = moments.orderBy("model_id").take(MODELS_PER_PASS + 1)
     if len(groups) > MODELS_PER_PASS:
         raise ValueError(f"Fit at most {MODELS_PER_PASS} models in one pass.")
     if not groups:
-        return []
+        return {}
     sized = rows.withColumn(GROUP_SIZE, by_model({group.model_id: group[GROUP_SIZE] for group in groups}))
     trees = grow_trees(with_draw(sized, row_id, settings), ["model_id"], features, settings).toArrow()
-    models, now = [], time.time_ns() // 1000
+    models, now = {}, time.time_ns() // 1000
     for group in groups:
         scaler = Scaler.from_row(features, group)
         forest = _standardise_cuts(Forest.from_arrow(trees.filter(pc.field("model_id") == group.model_id)), scaler)
-        models.append(Model(group.model_id, now, settings.described(), scaler, forest, int(forest.node_size[0])))
+        model = Model(group.model_id, now, settings.described(), scaler, forest, int(forest.node_size[0]))
+        models[model] = group[GROUP_SIZE]
     return models
 
 

@@ -16,7 +16,7 @@ from emberline.jobs.landing import load_records
 from emberline.operators.features import FEATURES_SCHEMA, features_as_loaded, keep_complete, with_features
 from emberline.operators.readings import keep_valid, with_event_time
 from emberline.sources.parquet_table import ParquetTable
-from emberline.sources.scratch import stage
+from emberline.sources.scratch import scratch_scope, stage
 
 log = logging.getLogger(__name__)
 
@@ -75,9 +75,10 @@ def run_daily_alerts(
     due = stored.where(load_date.between(first_date or load_date, last_date or load_date))
     run_dates = sorted(day for (day,) in due.select(load_date).distinct().collect())
     for days in batched(run_dates, _DAYS_PER_PASS):
-        matrix = keep_complete(features_as_loaded(with_event_time(keep_valid(stored)), days))
-        alerts = stamp(score(matrix, model)).where("is_ml_anomaly").withColumn("run_date", load_date)
-        n_new = table.append_new(alerts, among=table.read().where(F.col("run_date").isin(*days)))
+        with scratch_scope():
+            matrix = keep_complete(features_as_loaded(with_event_time(keep_valid(stored)), days))
+            alerts = stamp(score(matrix, model)).where("is_ml_anomaly").withColumn("run_date", load_date)
+            n_new = table.append_new(alerts, among=table.read().where(F.col("run_date").isin(*days)))
         log.info("%d new alerts for %s to %s", n_new, days[0], days[-1])
 
 
@@ -104,6 +105,7 @@ def rescore_alerts(matrix: DataFrame, model: Model, path: str) -> DataFrame:
     return changes.withColumnsRenamed({"severity": "new_severity", "anomaly_score": "new_score"})
 
 
+@scratch_scope()
 def backfill_alerts(spark: SparkSession, store: str, model_folder: str, path: str, report: str) -> DataFrame:
     """Replace the table at ``path`` with the alerts in the store's JSON files, and return it."""
     valid = keep_valid(load_records(spark, store, report))

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -17,8 +18,9 @@ from emberline.jobs.alerts import stamp, store_alerts
 from emberline.jobs.features import load_feature_matrix
 from emberline.operators.alerts import worst_alerts
 from emberline.operators.features import FEATURES
+from emberline.session import run_together
 from emberline.sources.parquet_table import ParquetTable
-from emberline.sources.scratch import staged
+from emberline.sources.scratch import scratch_scope, stage
 
 log = logging.getLogger(__name__)
 
@@ -47,9 +49,11 @@ def run_detection_job(
     matrix = load_feature_matrix(spark, feature_folder)
     scored = stamp(train_detector(matrix.rows, model_folder, settings=settings).scored)
     shown = ["alert_rank", "sensor_id", "temperature", "anomaly_score", "severity", "alert_timestamp"]
-    with staged(scored.where("is_ml_anomaly")) as alerts:
-        n_new_alerts = store_alerts(alerts, alert_path)
-        n_anomalies, worst = alerts.count(), worst_alerts(alerts).select(shown).collect()
+    with scratch_scope():
+        alerts = stage(scored.where("is_ml_anomaly"))
+        n_new_alerts, n_anomalies, worst = run_together(
+            spark, partial(store_alerts, alerts, alert_path), alerts.count, worst_alerts(alerts).select(shown).collect
+        )
     anomaly_pct = 100 * n_anomalies / matrix.n_usable if matrix.n_usable else None
     log.info("%d of %d usable rows are anomalous (%.1f%%)", n_anomalies, matrix.n_usable, anomaly_pct or 0)
     for alert in worst:

@@ -15,7 +15,7 @@ from emberline.operators.readings import keep_valid, with_event_time
 from emberline.operators.timeline import with_fault_ahead
 from emberline.session import run_together
 from emberline.sources.parquet_table import ParquetTable
-from emberline.sources.scratch import stage, staged
+from emberline.sources.scratch import scratch_scope, stage
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +35,8 @@ def run_failure_prediction(
     held_out = F.when(before_cutoff <= 0, True).when(before_cutoff > WARNING_HORIZON, False)
     trends = _trends_of(stored).withColumn("held_out", held_out)
     labelled = stage(with_fault_ahead(trends, faults, WARNING_HORIZON, "will_fail"))
-    with staged(labelled.groupBy("held_out", "will_fail", *TRENDS).count()) as counts:
+    with scratch_scope():
+        counts = stage(labelled.groupBy("held_out", "will_fail", *TRENDS).count())
         model = FailureModel.fit(counts.where(~F.col("held_out")))
         measure = partial(_measure_auc, model, counts.where("held_out"))
         auc, _ = run_together(stored.sparkSession, measure, partial(model.save, model_folder))

@@ -12,7 +12,7 @@ from emberline.operators.readings import keep_valid, with_content_id, with_event
 from emberline.session import run_together
 from emberline.sources.csv_files import read_feature_folder, read_sensor_csv, write_feature_folder
 from emberline.sources.parquet_table import ParquetTable
-from emberline.sources.scratch import stage, staged
+from emberline.sources.scratch import scratch_scope, stage
 
 log = logging.getLogger(__name__)
 
@@ -25,13 +25,14 @@ class LoadedMatrix(NamedTuple):
     n_usable: int
 
 
+@scratch_scope()
 def run_csv_feature_job(spark: SparkSession, source: str, feature_folder: str) -> None:
     """Turn the sensor CSV files at ``source`` into a CSV folder of features, replacing earlier output."""
     readings = read_sensor_csv(spark, source).select("sensor_id", "temperature", "timestamp", "event_time")
     # The files carry no id. Any number will do to tell identical readings apart, once it is stored.
-    with staged(keep_valid(readings).withColumn("_number", F.monotonically_increasing_id())) as valid:
-        features = with_features(valid, order=["event_time", "temperature", "timestamp", "_number"])
-        write_feature_folder(features, feature_folder)
+    valid = stage(keep_valid(readings).withColumn("_number", F.monotonically_increasing_id()))
+    features = with_features(valid, order=["event_time", "temperature", "timestamp", "_number"])
+    write_feature_folder(features, feature_folder)
     log.info("Features written to %s", feature_folder)
 
 
@@ -62,6 +63,7 @@ def build_feature_table(stored: DataFrame, path: str) -> None:
     feature_table(stored.sparkSession, path).replace(features.withColumn("merged_on", F.lit(None).cast("date")))
 
 
+@scratch_scope()
 def merge_day_into_features(stored: DataFrame, load_date: datetime.date, path: str) -> None:
     """Add the readings loaded on one day to the feature table, repairing the older rows that follow them."""
     table = feature_table(stored.sparkSession, path)
@@ -70,5 +72,4 @@ def merge_day_into_features(stored: DataFrame, load_date: datetime.date, path: s
     loaded = stored.where(F.col("load_date") == load_date)
     incoming = with_event_date(with_event_time(keep_valid(loaded))).select(columns)
     others = table.read().where(F.col("load_date") != load_date).select(columns)
-    with staged(features_after_insert(others, incoming).withColumn("merged_on", F.lit(load_date))) as changes:
-        table.merge(changes)
+    table.merge(stage(features_after_insert(others, incoming).withColumn("merged_on", F.lit(load_date))))

@@ -16,7 +16,7 @@ from emberline.operators.readings import (
     with_event_time,
 )
 from emberline.sources.parquet_table import ParquetTable
-from emberline.sources.scratch import staged
+from emberline.sources.scratch import scratch_scope, stage
 from emberline.sources.tables import SCHEMAS, spread
 from emberline.sources.topic import MESSAGE_ID, decode
 
@@ -60,6 +60,7 @@ def build_history(stored: DataFrame, path: str) -> None:
     history_table(stored.sparkSession, path).replace(with_event_date(history).withColumns(audit))
 
 
+@scratch_scope()
 def merge_topic_into_history(deliveries: DataFrame, path: str) -> None:
     """Upsert the topic's readings into the history. Of several at one instant, the last received counts."""
     table = history_table(deliveries.sparkSession, path)
@@ -72,8 +73,8 @@ def merge_topic_into_history(deliveries: DataFrame, path: str) -> None:
         .when(old == sent, "confirmed")
         .otherwise("updated")
     )
-    with staged(with_event_date(latest)) as replayed:
-        days, address = table.partitions_of(replayed), ["event_time", "sensor_id", "event_date"]
-        before = table.read_partitions(days).select(*address, F.col("temperature").alias("old_temperature"))
-        merged = before.join(replayed, address, "full")
-        table.rewrite(days, merged.withColumns({"outcome": outcome, "temperature": F.coalesce(sent, old)}))
+    replayed = stage(with_event_date(latest))
+    days, address = table.partitions_of(replayed), ["event_time", "sensor_id", "event_date"]
+    before = table.read_partitions(days).select(*address, F.col("temperature").alias("old_temperature"))
+    merged = before.join(replayed, address, "full")
+    table.rewrite(days, merged.withColumns({"outcome": outcome, "temperature": F.coalesce(sent, old)}))

@@ -6,11 +6,13 @@ windows run per slice. Cuts use the whole sort order, so even a stalled clock is
 only where work is done, never what comes out.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -21,7 +23,7 @@ from emberline.session import shuffle_width, task_rows
 # Bounds the sample, the cuts that are collected and the totals that are broadcast, at any input size.
 MAX_CUTS = 16_384
 
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_TASK = 8
 _SAMPLED_PER_SLICE = 32
 _NUMBER, _SLICE, _BORROWED = "_slice_number", "_slice", "_borrowed"
 
@@ -34,11 +36,20 @@ class Fold(NamedTuple):
     backward: bool = False
 
     def combine(self, first: Column, second: Column) -> Column:
+        """The aggregate of two stretches of rows, from that of each. Either may be null."""
         if self.aggregate is F.sum:
             return F.coalesce(first + second, first, second)
         return {F.max: F.greatest, F.min: F.least}[self.aggregate](first, second)
 
 
+class _Cut(NamedTuple):
+    """Where a slice starts, and a position shortly before that. Both are JSON objects of key and order."""
+
+    key_hash: int
+    at: str
+    lead_in: str
+
+
 def last_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
     """The last ``count`` rows of each key. Spark applies the limit before the shuffle, so no key is crowded."""
     place = F.row_number().over(_window(key, order, backward=True))
@@ -47,7 +58,7 @@ def last_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str], count:
 
 @dataclass(frozen=True, eq=False)
 class Series:
-    """Rows grouped by ``key`` and sorted by ``order``, nulls first.
+    """Rows grouped by ``key`` and sorted by ``order``, nulls first. The order must tell a key's rows apart.
 
     The rows are counted and sampled before they are sorted, so they must be repeatable and should be
     cheap to produce. ``n_rows``, exact or an upper bound, saves the count.
@@ -65,7 +76,7 @@ class Series:
         are real rows, so that lead-in is always long enough, and one scan and one shuffle do all the work.
         Nothing is copied from the next slice, so a ``lead`` may be null although the key has more rows.
         """
-        cuts = self._cuts(lead_in=depth)
+        cuts = self._find_cuts(lead_in=depth)
         if cuts:
             marked = self._count_marks_passed(self.rows, cuts, [mark for cut in cuts for mark in (cut.lead_in, cut.at)])
             # Between a lead-in and its cut the count is odd, and the row goes to two slices.
@@ -73,52 +84,58 @@ class Series:
             numbered = marked.select(*self.rows.columns, numbers.alias(_BORROWED, _NUMBER))
         else:
             numbered = self.rows.withColumns({_NUMBER: F.lit(0), _BORROWED: F.lit(0)})
-        looked_back = self._per_slice(numbered, lambda partition: _over(lags, _window(partition, self.order)))
-        return looked_back.where(F.col(_BORROWED) == 0).drop(_NUMBER, _BORROWED)
+        in_slice = _window([_SLICE, *self.key], self.order)
+        windowed = {name: lag.over(in_slice) for name, lag in lags.items()}
+        looked_back = self._deal_slices(numbered, cuts).withColumns(windowed)
+        return looked_back.where(F.col(_BORROWED) == 0).drop(_SLICE, _NUMBER, _BORROWED)
 
     def running(self, folds: Mapping[str, Fold]) -> DataFrame:
         """Add running aggregates that include the row itself. Null values are skipped.
 
         Each slice starts from the totals of those before it, which are at most two rows per cut.
         """
-        cuts = self._cuts()
-        within = self._per_slice(self._numbered(self.rows, cuts), lambda part: _folded(folds, part, self.order, 0))
+        cuts = self._find_cuts()
+        in_slice = _folded(folds, [_SLICE, *self.key], self.order, last=Window.currentRow)
+        within = self._deal_slices(self._numbered(self.rows, cuts), cuts).withColumns(in_slice).drop(_SLICE)
         if not cuts:
             return within.drop(_NUMBER)
-        carried = {f"_carried_{name}": fold._replace(value=F.col(name)) for name, fold in folds.items()}
         slices = self._numbered(self.rows.where(self._is_sliced(cuts)), cuts).groupBy(*self.key, _NUMBER)
         totals = slices.agg(*[fold.aggregate(fold.value).alias(name) for name, fold in folds.items()])
-        before = totals.withColumns(_folded(carried, self.key, [_NUMBER], -1)).drop(*folds)
+        carried = {f"_carried_{name}": fold._replace(value=F.col(name)) for name, fold in folds.items()}
+        before = totals.withColumns(_folded(carried, self.key, [_NUMBER], last=-1)).drop(*folds)
         combined = {name: fold.combine(F.col(f"_carried_{name}"), F.col(name)) for name, fold in folds.items()}
         joined = join_null_safe(within, F.broadcast(before), [*self.key, _NUMBER], "left")
         return joined.withColumns(combined).drop(_NUMBER, *carried)
 
-    def _cuts(self, lead_in: int = 1) -> list[Row]:
-        """Where slices start, in sort order, and the sampled position ``lead_in`` places before each, as JSON."""
+    @cached_property
+    def _size(self) -> int:
+        return self.rows.count() if self.n_rows is None else self.n_rows
+
+    def _find_cuts(self, lead_in: int = 1) -> list[_Cut]:
+        """Evenly spaced sampled rows of each key, in sort order, each with the one ``lead_in`` places before it."""
         spark = self.rows.sparkSession
-        n_rows = self.rows.count() if self.n_rows is None else self.n_rows
-        slice_rows = max(task_rows(spark), n_rows // min(_SLICES_PER_PARTITION * shuffle_width(spark), MAX_CUTS))
-        if n_rows <= slice_rows:
+        slice_rows = max(task_rows(spark), self._size // min(_SLICES_PER_TASK * shuffle_width(spark), MAX_CUTS))
+        if self._size <= slice_rows:
             return []
         stride = max(min(_SAMPLED_PER_SLICE * lead_in, slice_rows), lead_in + 1)
         sample = self.rows.select(*self.key, *self.order).sample(min(stride / slice_rows, 1.0), seed=0)
-        position = F.to_json(F.struct(*sample.columns), {"timestampFormat": MICROSECOND_FORMAT})
+        position = F.to_json(F.struct(*sample.columns), {"timestampFormat": MICROSECOND_FORMAT, "timeZone": "UTC"})
         in_order = _window(self.key, self.order)
         marks = {"at": position, "lead_in": F.lag(position, lead_in).over(in_order)}
         placed = sample.repartition(*self.key).distinct().withColumns(marks | {"_place": F.row_number().over(in_order)})
         cuts = placed.where(F.col("_place") % stride == 0).orderBy(*sample.columns).limit(MAX_CUTS)
-        return cuts.select(self._key_hash().alias("key_hash"), "at", "lead_in").collect()
+        return [_Cut(*cut) for cut in cuts.select(self._key_hash(), *marks).collect()]
 
-    def _numbered(self, rows: DataFrame, cuts: Sequence[Row]) -> DataFrame:
+    def _numbered(self, rows: DataFrame, cuts: Sequence[_Cut]) -> DataFrame:
+        if not cuts:
+            return rows.withColumn(_NUMBER, F.lit(0))
         return self._count_marks_passed(rows, cuts, [cut.at for cut in cuts])
 
-    def _count_marks_passed(self, rows: DataFrame, cuts: Sequence[Row], marks: Sequence[str]) -> DataFrame:
+    def _count_marks_passed(self, rows: DataFrame, cuts: Sequence[_Cut], marks: Sequence[str]) -> DataFrame:
         """Number each row of a sliced key by how many of the sorted ``marks`` it has reached; others get 0.
 
         This is a binary search with one projection per step. A lambda would fall out of generated code.
         """
-        if not cuts:
-            return rows.withColumn(_NUMBER, F.lit(0))
         mark_type = ArrayType(rows.select(*self.key, *self.order).schema)
         passed, position = F.col(_NUMBER), F.struct(*self.key, *self.order)
         rows = rows.withColumn(_NUMBER, F.when(self._is_sliced(cuts), 0))
@@ -127,12 +144,20 @@ class Series:
             rows = rows.withColumn(_NUMBER, 2 * passed + F.when(F.get(middles, passed) <= position, 1).otherwise(0))
         return rows.fillna(0, [_NUMBER])
 
-    def _per_slice(self, numbered: DataFrame, windowed: Callable[[list[str]], dict[str, Column]]) -> DataFrame:
-        """Spark sorts by the first eight bytes before it compares rows, and ids share those, so a hash leads."""
-        sliced = numbered.withColumn(_SLICE, self._key_hash().bitwiseXOR(F.col(_NUMBER)))
-        return sliced.withColumns(windowed([_SLICE, *self.key])).drop(_SLICE)
+    def _deal_slices(self, numbered: DataFrame, cuts: Sequence[_Cut]) -> DataFrame:
+        """Give a key's slices consecutive ids and deal them to the tasks in turn; hashing would heap some up.
+
+        The id also leads the sort, because Spark compares the first eight bytes first and sensor ids share those.
+        """
+        sliced = numbered.withColumn(_SLICE, F.shiftrightunsigned(self._key_hash(), 34).cast("int") + F.col(_NUMBER))
+        if not cuts:
+            return sliced
+        spark = self.rows.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        waves = math.ceil(self._size / (cores * _SLICES_PER_TASK * task_rows(spark)))
+        return sliced.repartitionById(min(waves * cores, shuffle_width(spark)), _SLICE)
 
-    def _is_sliced(self, cuts: Sequence[Row]) -> Column:
+    def _is_sliced(self, cuts: Sequence[_Cut]) -> Column:
         return self._key_hash().isin(sorted({cut.key_hash for cut in cuts}))
 
     def _key_hash(self) -> Column:
@@ -143,10 +168,6 @@ def _window(partition: Sequence[str], order: Sequence[str], backward: bool = Fal
     return Window.partitionBy(*partition).orderBy(*map(F.desc if backward else F.asc, order))
 
 
-def _over(functions: Mapping[str, Column], window: WindowSpec) -> dict[str, Column]:
-    return {name: function.over(window) for name, function in functions.items()}
-
-
 def _folded(folds: Mapping[str, Fold], partition: Sequence[str], order: Sequence[str], last: int) -> dict[str, Column]:
     so_far = {
         backward: _window(partition, order, backward).rowsBetween(Window.unboundedPreceding, last)

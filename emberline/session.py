@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -63,9 +64,9 @@ def task_rows(spark: SparkSession) -> int:
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results.
 
-    All of them have ended when this returns or raises. They inherit the caller's job group, so
-    stopping a stream or cancelling a job reaches them too.
+    All of them have ended when this returns or raises. They inherit the caller's scratch scope and job
+    group, so stopping a stream or cancelling a job reaches them too.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in started]

@@ -6,57 +6,54 @@ A written table cuts the lineage, outlives any executor and lets each later pass
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.sources.filesystem import OwnFolder
 
 _DICTIONARY = "parquet.enable.dictionary"
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh, unused path on shared storage that lasts until the application ends."""
-    folder = _new_folder(spark)
-    folder.remove_at_exit()
+    """A fresh path on shared storage. It lasts as long as the enclosing :func:`scratch_scope`, or the application."""
+    folder = OwnFolder(spark, f"{_shared_root(spark).rstrip('/')}/emberline-{uuid.uuid4().hex}")
+    if scope := _SCOPE.get():
+        scope.callback(folder.remove)
+    else:
+        folder.remove_at_exit()
     return f"{folder.path}/{label}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a table that lasts until the application ends."""
-    return _write_and_reopen(rows, scratch_path(rows.sparkSession, "stage"), rows.sparkSession)
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """At the end of the block, remove the scratch folders made in it. DataFrames that read them stop working."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
 
 
-@contextmanager
-def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
-    """Like :func:`stage`, but the table is removed when the block ends, so streams leave nothing behind."""
-    folder = _new_folder(rows.sparkSession)
-    try:
-        yield _write_and_reopen(rows, f"{folder.path}/stage", reader or rows.sparkSession)
-    finally:
-        folder.remove()
+def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and return them as a scratch table, opened in their own session or in ``reader``."""
+    spark = reader or rows.sparkSession
+    path = scratch_path(spark, "stage")
+    # Dictionaries pay off for text. For measurements and times they mostly overflow, after slowing the write.
+    texts = {f"{_DICTIONARY}#{name}": True for name, kind in rows.dtypes if kind == "string"}
+    rows.write.options(**{_DICTIONARY: False}, **texts).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch on the executors for one block. Lost partitions are recomputed from lineage."""
+    """Keep rows on the executors for one block. Lost partitions are recomputed from lineage."""
     try:
         yield rows.persist()
     finally:
         rows.unpersist()
 
 
-def _write_and_reopen(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
-    # Dictionaries pay off for text. For measurements and times they mostly overflow, after slowing the write.
-    texts = {f"{_DICTIONARY}#{name}": True for name, kind in rows.dtypes if kind == "string"}
-    rows.write.options(**{_DICTIONARY: False}, **texts).parquet(path)
-    return reader.read.schema(rows.schema).parquet(path)
-
-
-def _new_folder(spark: SparkSession) -> OwnFolder:
-    return OwnFolder(spark, f"{_shared_root(spark).rstrip('/')}/emberline-{uuid.uuid4().hex}")
-
-
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -68,13 +68,16 @@ def spool_in_arrival_order(deliveries: DataFrame, spool: str, min_batches: int =
     """Lay an archived topic out so that a stream receives it, unchanged, in ``received_at`` order.
 
     A file stream goes by modification time, so the files of a range-partitioned write are dated in turn.
+    ``deliveries`` must be a plain scan, which a retried task reads in the same order.
     """
     spark = deliveries.sparkSession
     n_messages = max(deliveries.count(), 1)
     fewest, most = _MESSAGES_PER_FILE
     files_per_batch = min(math.ceil(n_messages / min_batches / fewest), spark.sparkContext.defaultParallelism)
     n_files = files_per_batch * max(math.ceil(n_messages / files_per_batch / most), min_batches)
-    deliveries.repartitionByRange(n_files, "received_at", *MESSAGE_ID).write.parquet(spool)
+    # The number lets a flood of deliveries at one instant, even of one message, span several files.
+    numbered = deliveries.withColumn("_number", F.monotonically_increasing_id())
+    numbered.repartitionByRange(n_files, "received_at", "_number").drop("_number").write.parquet(spool)
     start = int(time.time()) - n_files
     for number, path in enumerate(sorted(Location(spark, f"{spool}/part-*").matches(), key=lambda p: (len(p), p))):
         Location(spark, path).set_modified(1000 * (start + number))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from emberline.sources.filesystem import Location
 from emberline.sources.parquet_table import ParquetTable
-from emberline.sources.scratch import staged
+from emberline.sources.scratch import scratch_scope, stage
 
 log = logging.getLogger(__name__)
 
@@ -64,11 +64,12 @@ def run_stream(
     ``prepare`` is applied first, for steps that need no state within a batch but would on a stream.
     """
 
+    @scratch_scope()
     def handle_stored(rows: DataFrame, number: int) -> None:
         # Reopened in the caller's session, because a stream's own has adaptive execution turned off.
-        with staged(prepare(rows), stream.sparkSession) as stored:
-            if number > 0 or not stored.isEmpty():
-                handle(Batch(stored, number, progress))
+        stored = stage(prepare(rows), reader=stream.sparkSession)
+        if number > 0 or not stored.isEmpty():
+            handle(Batch(stored, number, progress))
 
     trigger = {"availableNow": True} if trigger_seconds is None else {"processingTime": f"{trigger_seconds} seconds"}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", _checkpoint(progress))
@@ -92,7 +93,8 @@ def run_to_the_last_row(
     committed = [int(name) for name in Location(spark, f"{checkpoint}/commits").child_names() if name.isdigit()]
     if committed:
         state = spark.read.format("statestore").load(checkpoint)
-        with staged(state.select("key.*", "value.*").toDF(*aggregation.columns)) as waiting:
+        with scratch_scope():
+            waiting = stage(state.select("key.*", "value.*").toDF(*aggregation.columns))
             handle(Batch(waiting, max(committed) + 1, progress, provisional=True))
 
 

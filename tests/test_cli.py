@@ -76,7 +76,7 @@ def test_from_csv_to_alerts_and_on_to_a_new_model(spark, emberline, tmp_path):
 def test_from_batches_to_a_summary(emberline):
     emberline("land {upload_batches} {device_records} {store}")
     assert "s1/g0/temperature_data_20250401_000000.json" in emberline("inventory {store}")
-    assert re.search(r"n_unreadable +\| 0", emberline("summary {store} {rejects}"))
+    assert re.search(r"n_unreadable +\| 0", emberline("summary {store} {output} {rejects}"))
 
 
 def test_from_faults_to_risks(spark, emberline, tmp_path):

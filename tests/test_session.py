@@ -8,7 +8,8 @@ import pytest
 
 from emberline.session import run_together, spark_setting
 from emberline.sources.filesystem import OwnFolder
-from emberline.sources.scratch import scratch_path, stage, staged
+from emberline.sources.scratch import scratch_path, scratch_scope, stage
+from tests.support import Stop
 
 
 @pytest.fixture
@@ -23,11 +24,14 @@ def test_stages_are_written_to_the_folder_that_the_cluster_names(spark, shared_f
     assert files and all(path.startswith(shared_folder.as_uri()) for path in files)
 
 
-def test_a_block_removes_its_own_stage_and_nothing_else(spark, shared_folder):
-    (shared_folder / "other").write_text("")
-    with pytest.raises(ZeroDivisionError), staged(spark.range(0)) as rows:
-        print(1 / rows.count())
-    assert [path.name for path in shared_folder.iterdir()] == ["other"]
+def test_a_scope_removes_what_was_staged_in_it_and_nothing_else(spark, shared_folder):
+    earlier = stage(spark.range(3))
+    before = set(shared_folder.iterdir())
+    with pytest.raises(Stop), scratch_scope():
+        run_together(spark, partial(stage, earlier))
+        assert set(shared_folder.iterdir()) > before
+        raise Stop
+    assert set(shared_folder.iterdir()) == before
 
 
 def test_an_existing_folder_can_never_be_claimed_for_removal(spark, tmp_path):
