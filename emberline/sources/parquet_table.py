@@ -97,6 +97,9 @@ class ParquetTable:
         A row that moves to another partition also needs a delete that names the old one. Both inputs
         are read several times.
         """
+        if not self.exists():
+            self.replace_partitions(upserts)
+            return
         self.complete_stopped_merges()
         address = [*self.key, *self.partition_by]
         changed = upserts.select(address)

@@ -1,20 +1,17 @@
-"""Storing the topic's messages once each, however late or often they are delivered.
-
-These streams keep no state. A redelivery has the arrival time of the original, so each batch is
-checked against just the stored days that it touches. That also makes a repeated batch harmless.
-"""
+"""Storing the topic's messages once each, in whatever order and however often they are delivered."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.times import seconds_between, utc_date
+from emberline.functions.times import seconds_between
 from emberline.operators.readings import keep_valid
 from emberline.session import run_together
 from emberline.sources.parquet_table import ParquetTable
 from emberline.sources.tables import spread
-from emberline.sources.topic import MESSAGE_ID, TopicSource, decode
+from emberline.sources.topic import TopicSource, decode
+from emberline.streaming.ledger import append_unseen, message_table
 from emberline.streaming.messages import untimeliness
 from emberline.streaming.runner import Batch, run_stream
 
@@ -22,12 +19,12 @@ from emberline.streaming.runner import Batch, run_stream
 def reading_table(spark: SparkSession, path: str) -> ParquetTable:
     """The decoded, well-formed messages."""
     columns = "received_at timestamp, sensor_id string, temperature double, event_time timestamp, unit string"
-    return _message_table(spark, path, columns)
+    return message_table(spark, path, columns)
 
 
 def malformed_table(spark: SparkSession, path: str) -> ParquetTable:
     """The messages that are not one JSON object, with their bytes unchanged."""
-    return _message_table(spark, path, "received_at timestamp, payload binary")
+    return message_table(spark, path, "received_at timestamp, payload binary")
 
 
 def untimely_table(spark: SparkSession, path: str) -> ParquetTable:
@@ -36,7 +33,7 @@ def untimely_table(spark: SparkSession, path: str) -> ParquetTable:
         "sensor_id string, event_time timestamp, received_at timestamp, temperature double, "
         "delay_seconds double, reason string"
     )
-    return _message_table(spark, path, columns)
+    return message_table(spark, path, columns)
 
 
 def ingest_messages(
@@ -56,8 +53,8 @@ def ingest_messages(
     def handle(batch: Batch) -> None:
         run_together(
             spark,
-            partial(_append_unseen, reading_table(spark, store), batch.rows.where("well_formed")),
-            partial(_append_unseen, malformed_table(spark, rejects), batch.rows.where(~F.col("well_formed"))),
+            partial(append_unseen, reading_table(spark, store), batch.rows.where("well_formed")),
+            partial(append_unseen, malformed_table(spark, rejects), batch.rows.where(~F.col("well_formed"))),
         )
 
     run_stream(source.stream(spark), progress, handle, trigger_seconds, prepare=decode_once)
@@ -74,23 +71,6 @@ def divert_untimely(
         return plausible.withColumns(verdict).dropna(subset="reason").distinct()
 
     def handle(batch: Batch) -> None:
-        _append_unseen(untimely_table(spark, rejects), batch.rows)
+        append_unseen(untimely_table(spark, rejects), batch.rows)
 
     run_stream(source.stream(spark), progress, handle, trigger_seconds, prepare=pick_untimely)
-
-
-def _message_table(spark: SparkSession, path: str, columns: str) -> ParquetTable:
-    schema = f"msg_partition int, msg_offset bigint, {columns}, received_date date"
-    return ParquetTable(spark, path, schema, key=MESSAGE_ID, partition_by=("received_date",))
-
-
-def _append_unseen(table: ParquetTable, messages: DataFrame) -> None:
-    dated = messages.withColumn("received_date", utc_date(F.col("received_at")))
-    table.append(table.unseen(dated, among=_stored_meanwhile(table, dated)) if table.exists() else dated)
-
-
-def _stored_meanwhile(table: ParquetTable, dated: DataFrame) -> DataFrame:
-    """The stored messages that arrived in the same span. Other days are not listed, other row groups not read."""
-    span = dated.agg(F.unix_micros(F.min("received_at")), F.unix_micros(F.max("received_at"))).first()
-    first, last = (F.timestamp_micros(F.lit(micros)) for micros in span)
-    return table.read_partitions(table.partitions_of(dated)).where(F.col("received_at").between(first, last))

@@ -11,7 +11,9 @@ from emberline.operators.readings import STATISTICS_SCHEMA, temperature_statisti
 from emberline.operators.timeline import gaps_between
 from emberline.session import run_together
 from emberline.sources.parquet_table import ParquetTable
-from emberline.sources.topic import MESSAGE_ID, MESSAGE_ORDER, TopicSource, decode
+from emberline.sources.scratch import stage
+from emberline.sources.topic import MESSAGE_ORDER, TopicSource, decode
+from emberline.streaming.ledger import first_deliveries, record_deliveries
 from emberline.streaming.messages import event_time_lag, keep_accepted
 from emberline.streaming.runner import Batch, run_stream, run_to_the_last_row
 
@@ -20,7 +22,14 @@ SILENCE = 30 * MINUTE
 
 # An upsert rewrites only the buckets of the sensors that changed. Existing tables depend on this number.
 _SENSOR_BUCKETS = 8
+
+# Name and schema of what one batch carries to the next.
 _LAST_HEARD = ("last_heard", "sensor_id string, last_at timestamp")
+_TOTALS = (
+    "totals",
+    "sensor_id string, n_readings bigint, sum_temp double, max_temp double, min_temp double, "
+    "latest struct<event_time: timestamp, msg_partition: int, msg_offset: bigint, temperature: double>",
+)
 
 
 def per_sensor_table(spark: SparkSession, path: str, columns: str) -> ParquetTable:
@@ -51,15 +60,31 @@ def notice_table(spark: SparkSession, path: str) -> ParquetTable:
 def stream_status(
     spark: SparkSession, source: TopicSource, path: str, progress: str, trigger_seconds: float | None = None
 ) -> None:
-    """Keep the status table at ``path`` current. The latest reading goes by event time, not by arrival."""
-    accepted = keep_accepted(decode(source.stream(spark))).select(*SENSOR, *MESSAGE_ORDER, "received_at", "temperature")
-    watermarked = accepted.withWatermark("received_at", f"{source.max_disorder_seconds} seconds")
-    latest = F.max(F.struct(*MESSAGE_ORDER, "temperature"))
-    current = [latest["event_time"].alias("last_time"), latest["temperature"].alias("last_temp")]
-    once_each = watermarked.dropDuplicates([*MESSAGE_ID, "received_at"])
-    status = once_each.groupBy(*SENSOR).agg(*temperature_statistics(), *current)
-    table = status_table(spark, path)
-    run_stream(status, progress, lambda batch: upsert_sensors(table, batch.rows), trigger_seconds, "update")
+    """Keep the status table at ``path`` current. The latest reading goes by event time, not by arrival.
+
+    Messages may come in any order. The running totals pass from batch to batch, so that a repeated
+    batch starts from the same ones again.
+    """
+
+    def pick_accepted(deliveries: DataFrame) -> DataFrame:
+        accepted = keep_accepted(decode(deliveries.distinct()))
+        return accepted.select(*SENSOR, *MESSAGE_ORDER, "received_at", "temperature")
+
+    def handle(batch: Batch) -> None:
+        totals = stage(_add_to_totals(batch.carried_in(*_TOTALS), first_deliveries(batch)))
+        shown = {
+            "avg_temp": F.col("sum_temp") / F.col("n_readings"),
+            "last_time": F.col("latest.event_time"),
+            "last_temp": F.col("latest.temperature"),
+        }
+        run_together(
+            spark,
+            partial(upsert_sensors, status_table(spark, path), totals.where("changed").withColumns(shown)),
+            partial(batch.carry_out, *_TOTALS, totals),
+            partial(record_deliveries, batch),
+        )
+
+    run_stream(source.stream(spark), progress, handle, trigger_seconds, prepare=pick_accepted)
 
 
 def stream_window_summaries(
@@ -109,3 +134,20 @@ def stream_silence_notices(
         )
 
     run_to_the_last_row(spells, progress, handle, trigger_seconds)
+
+
+def _add_to_totals(totals: DataFrame, readings: DataFrame) -> DataFrame:
+    """The totals with the readings counted in; ``changed`` marks the sensors that had any."""
+    increments = readings.select(
+        *SENSOR,
+        F.lit(1).alias("n_readings"),
+        *[F.col("temperature").alias(name) for name in ("sum_temp", "max_temp", "min_temp")],
+        F.struct(*MESSAGE_ORDER, "temperature").alias("latest"),
+        F.lit(True).alias("changed"),
+    )
+    both = totals.withColumn("changed", F.lit(False)).unionByName(increments)
+    return both.groupBy(*SENSOR).agg(
+        *[F.sum(name).alias(name) for name in ("n_readings", "sum_temp")],
+        *[F.max(name).alias(name) for name in ("max_temp", "latest", "changed")],
+        F.min("min_temp").alias("min_temp"),
+    )

@@ -95,6 +95,20 @@ def test_every_message_is_stored_or_rejected_once_even_if_all_come_again(spark,
     assert_same_rows(ingest.malformed_table(spark, run.rejects).read()[others.columns], others)
 
 
+def test_the_status_does_not_depend_on_the_order_of_delivery(spark, odd_archive, run):
+    messages = pq.read_table(table_path(odd_archive, "topic_messages")).sort_by("received_at")
+    run.deliver(messages[800:], messages[:500], messages[300:])
+    monitoring.stream_status(spark, run.source, run.output, run.progress)
+    assert_holds(monitoring.status_table(spark, run.output), streams_sql.STREAM_SENSOR_STATUS, odd_archive)
+
+
+def test_a_message_behind_the_watermark_is_reported(spark, run, caplog):
+    for minute in (100, 200, 0):
+        run.send(("a", minute))
+    monitoring.stream_window_summaries(spark, run.source, run.output, run.progress)
+    assert "skipped 1 rows behind the watermark" in caplog.text
+
+
 def test_alerts_and_quarantine_survive_stops(spark, odd_archive, run):
     def start() -> None:
         detection.stream_alerts(spark, run.source, odd_archive, run.output, run.rejects, run.progress)
