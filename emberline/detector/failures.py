@@ -27,6 +27,8 @@ _STEPS_PER_E_FOLD = 2.5
 # The classifier sees each trend on these scales, in degrees.
 _SCALES = (0.3, 2.0, 10.0)
 
+_SUBFOLDER = "failure_classifier"
+
 
 def with_trends(valid: DataFrame) -> DataFrame:
     """All but each sensor's first reading, with how the temperature moved up to it and nothing later.
@@ -65,12 +67,14 @@ class FailureModel:
         return cls(LogisticRegression(maxIter=20, regParam=1e-3, weightCol="count").fit(examples))
 
     @classmethod
-    def load(cls, folder: str) -> Self:
-        return cls(LogisticRegressionModel.load(folder))
+    def load(cls, model_folder: str) -> Self:
+        """The classifier that :meth:`save` left in the folder."""
+        return cls(LogisticRegressionModel.load(f"{model_folder}/{_SUBFOLDER}"))
 
-    def save(self, folder: str) -> None:
+    def save(self, model_folder: str) -> None:
+        """Replace the folder's classifier. It has a subfolder of its own, so saved forests are left alone."""
         if self.classifier is not None:
-            self.classifier.write().overwrite().save(folder)
+            self.classifier.write().overwrite().save(f"{model_folder}/{_SUBFOLDER}")
 
     def risk(self) -> Column:
         """The estimated probability of a failure within the horizon, as a plain column expression."""

@@ -59,7 +59,8 @@ class ModelStore:
         """The models that were the newest at some time in the span, from the newest to the oldest."""
         trained = F.unix_micros("trained_at")
         (at_first,) = self.params.read().where(trained <= first_micros).agg(F.max(trained)).first()
-        return self._load(self._newest_first().where(trained.between(at_first or first_micros, last_micros)))
+        since = first_micros if at_first is None else at_first
+        return self._load(self._newest_first().where(trained.between(since, last_micros)))
 
     def save(self, models: Sequence[Model]) -> None:
         """Save each model as its own version, and describe the last in the document.

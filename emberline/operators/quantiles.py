@@ -6,13 +6,14 @@ sketch first brackets each quantile, and only the values inside the bracket are
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.operators.joins import GROUP_SIZE, attach_group_values
 from emberline.operators.series import Fold, Series
-from emberline.session import task_rows
+from emberline.session import run_together, shuffle_width, task_rows
 from emberline.sources.scratch import stage
 
 _SKETCH_ACCURACY = 2_000
@@ -28,7 +29,8 @@ def exact_quantiles(rows: DataFrame, value: str, fractions: Sequence[float], by:
     key = list(by) or ["_all"]
     values = rows.withColumn("_all", F.lit(0)).select(*key, F.col(value).alias("_value")).dropna(subset="_value")
     target = [*key, GROUP_SIZE, "fraction"]
-    cells, most_cells = _cells(values, key, fractions), math.ceil(values.count() * 3 * _MARGIN * len(fractions))
+    cells, n_values = run_together(rows.sparkSession, partial(_cells, values, key, fractions), values.count)
+    most_cells = math.ceil(n_values * 3 * _MARGIN * len(fractions))
     if most_cells > task_rows(rows.sparkSession):
         cells = stage(cells)
     ranked = Series(cells, target, ["_least"], most_cells).running({"_through": Fold(F.sum, F.col("_count"))})
@@ -50,7 +52,8 @@ def _cells(values: DataFrame, key: list[str], fractions: Sequence[float]) -> Dat
     """For each quantile, one cell per value in its bracket, one for all below it and one for all above."""
     fractions = sorted(set(map(float, fractions)))
     edges = [edge for fraction in fractions for edge in (max(fraction - _MARGIN, 0.0), min(fraction + _MARGIN, 1.0))]
-    sketches = values.groupBy(key).agg(
+    # One task merges a group's sketches, so their number follows the cluster's width and not the input's size.
+    sketches = values.coalesce(shuffle_width(values.sparkSession)).groupBy(key).agg(
         F.count("*").alias(GROUP_SIZE), F.percentile_approx("_value", edges, _SKETCH_ACCURACY).alias("_edges")
     )
     bracketed = attach_group_values(values, sketches, key)

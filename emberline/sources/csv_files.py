@@ -3,7 +3,7 @@
 import csv
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -22,6 +22,7 @@ FEATURE_FOLDER_SCHEMA = (
 # Cells may hold line breaks, so a file is read by one task and must stay of moderate size.
 _ROWS_PER_FILE = 1_000_000
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+_MAX_CELLS = 4_096
 
 
 def read_sensor_csv(spark: SparkSession, location: str) -> DataFrame:
@@ -47,7 +48,8 @@ def parse_sensor_lines(lines: DataFrame, header: str = SENSOR_HEADER) -> DataFra
     wanted = _column_names(SENSOR_HEADER)
     names = [name if name in wanted else f"_other_{place}" for place, name in enumerate(_column_names(header))]
     schema = ", ".join(f"{name} string" for name in [*names, "_misfit"])
-    cells = F.from_csv(line, schema, {"escape": '"', "columnNameOfCorruptRecord": "_misfit"})
+    options = {"escape": '"', "columnNameOfCorruptRecord": "_misfit", "maxColumns": _MAX_CELLS}
+    cells = F.from_csv(_fold_surplus_cells(line, len(names)), schema, options)
     split = lines.where((F.trim(line) != "") & (line != header)).withColumn("cells", evaluate_once(cells))
     return split.select(
         *lines.drop("line_text").columns,
@@ -82,5 +84,11 @@ def read_feature_folder(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).options(**options).csv(folder)
 
 
+def _fold_surplus_cells(line: Column, n_cells: int) -> Column:
+    """In a very long line, put one empty cell in place of all extra ones. Too many would fail the whole job."""
+    leading_cells = F.regexp_substr(line, F.lit(rf'\A(?:(?:"[^"]*+")*+[^,]*+,){{{n_cells}}}'))
+    return F.coalesce(F.when(F.octet_length(line) >= _MAX_CELLS, leading_cells), line)
+
+
 def _column_names(header: str) -> list[str]:
     return [name.strip() for name in next(csv.reader([header]))]

@@ -47,7 +47,10 @@ class Location:
             stream.close()
 
     def set_modified(self, epoch_millis: int) -> None:
+        """Change the file's modification time. Object stores ignore that silently, which is made an error here."""
         self._fs.setTimes(self._path, epoch_millis, -1)
+        if self._fs.getFileStatus(self._path).getModificationTime() != epoch_millis:
+            raise OSError(f"The file system of {self._path.toString()} does not let modification times be set.")
 
 
 class OwnFolder(Location):

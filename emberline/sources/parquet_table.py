@@ -17,6 +17,7 @@ from emberline.sources.scratch import cached
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _MERGE_PREFIX = "_merge-"
+_WRITERS_PER_PARTITION = 4
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
@@ -153,7 +154,10 @@ class ParquetTable:
         rows = rows.to(StructType.fromDDL(self.schema))
         if not self.partition_by:
             return rows.write
-        # Rebalancing gives a quiet day one file and splits a crowded one over many tasks. The few
+        # Rebalancing gives a quiet day a few files and splits a crowded one over many tasks. The few
         # values of a word column are not worth clustering by: each task just writes a file for each.
-        many_valued = [name for name, kind in rows.dtypes if name in self.partition_by and kind != "string"]
-        return rows.hint("rebalance", *many_valued).write.partitionBy(*self.partition_by)
+        clustering = [name for name, kind in rows.dtypes if name in self.partition_by and kind != "string"]
+        if clustering and self.key:
+            rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*self.key), _WRITERS_PER_PARTITION))
+            clustering.append("_salt")
+        return rows.hint("rebalance", *clustering).drop("_salt").write.partitionBy(*self.partition_by)

@@ -64,6 +64,9 @@ ODD_LINES = [
     "#tag,24,2025-04-01",
     *(f"busy,{cell},2025-04-01" for cell in ODD_CELLS),
     "busy,20,2025-04-01," + "y" * 5000,
+    "y" * 5000 + ",20,2025-04-01",
+    '"a,b",20,2025-04-01' + "," * 30_000,
+    *("," * n_commas for n_commas in (4094, 4095, 4096)),
 ]
 ODD_FILES = {
     "s0/g0/empty.json": "",

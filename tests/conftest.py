@@ -24,7 +24,8 @@ def spark():
         "spark.default.parallelism": "3",
         "spark.sql.ui.retainedExecutions": "10",
     }
-    session = build_session("emberline-tests", "local[*]", settings)
+    # A task gets a second attempt, as it would on a cluster.
+    session = build_session("emberline-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
