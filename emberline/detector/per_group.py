@@ -24,7 +24,7 @@ _UTC = pa.timestamp("us", "UTC")
 def score_per_sensor(matrix: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Add ``own_model`` and ``anomaly_score`` to a stored feature matrix.
 
-    A sensor with enough rows for a full sample is judged against itself; all others share one detector.
+    A sensor with enough rows for a full sample is graded against itself; all others share one detector.
     """
     size, own_model = F.col(GROUP_SIZE), F.col(GROUP_SIZE) >= settings.max_samples
     sensors = matrix.groupBy(*SENSOR).agg(F.count("*").alias(GROUP_SIZE))

@@ -21,10 +21,12 @@ class Scaler:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> Self:
+        """Measure the features of all rows in one aggregation."""
         return cls.from_row(features, rows.agg(*scaler_aggregates(features)).first())
 
     @classmethod
     def from_row(cls, features: Sequence[str], row: Row) -> Self:
+        """From a row with ``scaler_mean`` and ``scaler_scale``."""
         return cls(tuple(features), tuple(row.scaler_mean), tuple(row.scaler_scale))
 
     def standardised(self) -> dict[str, Column]:

@@ -29,7 +29,7 @@ def grade(raw_scored: DataFrame, model: Model | None) -> DataFrame:
 
 
 def score_by_model(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """Like :func:`score`, but each row is judged by the model that its ``model_id`` names, if any."""
+    """Like :func:`score`, but each row is graded by the model that its ``model_id`` names, if any."""
     model_id = F.col("model_id")
     if not models:
         return score(rows, None)

@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.detector.model import DEFAULT_SETTINGS, MAX_TREES, MODELS_PER_PASS, Model
@@ -31,6 +31,7 @@ class ModelStore:
             ParquetTable(spark, table_path(folder, name), SCHEMAS[name], partition_by=("model_id",))
             for name in ("model_params", "model_trees")
         )
+        self._loaded: list[tuple[Row, Model]] = []
 
     def newest(self) -> Model:
         """The model that is in force now. Having none is an error."""
@@ -41,11 +42,11 @@ class ModelStore:
 
     def latest(self, count: int) -> list[Model]:
         """Up to ``count`` models, starting with the newest."""
-        return self._load(self._newest_first().limit(count)) if self.params.exists() else []
+        return self._load(self.params.read().orderBy(_newest_first()).limit(count)) if self.params.exists() else []
 
     def newest_scaler(self) -> Scaler:
         """The newest model's scaler, without loading its trees."""
-        params = self._newest_first().drop("trained_at").first()
+        params = self.params.read().orderBy(_newest_first()).drop("trained_at").first()
         if params is None:
             raise LookupError(f"No model is saved in {self.folder}")
         return Scaler.from_row(params.features, params)
@@ -53,14 +54,14 @@ class ModelStore:
     def in_passes(self) -> Iterator[list[Model]]:
         """All models, a few at a time."""
         for skipped in range(0, self.params.read().count(), MODELS_PER_PASS):
-            yield self._load(self._newest_first().offset(skipped).limit(MODELS_PER_PASS))
+            yield self._load(self.params.read().orderBy(_newest_first()).offset(skipped).limit(MODELS_PER_PASS))
 
     def in_force(self, first_micros: int, last_micros: int) -> list[Model]:
         """The models that were the newest at some time in the span, from the newest to the oldest."""
-        trained = F.unix_micros("trained_at")
-        (at_first,) = self.params.read().where(trained <= first_micros).agg(F.max(trained)).first()
-        since = first_micros if at_first is None else at_first
-        return self._load(self._newest_first().where(trained.between(since, last_micros)))
+        trained, params = F.unix_micros("trained_at"), self.params.read()
+        at_first = params.where(trained <= first_micros).orderBy(_newest_first()).limit(1)
+        since = params.where((trained > first_micros) & (trained <= last_micros))
+        return self._load(since.union(at_first))
 
     def save(self, models: Sequence[Model]) -> None:
         """Save each model as its own version, and describe the last in the document.
@@ -101,21 +102,28 @@ class ModelStore:
         """The summary as one row."""
         return self.spark.read.schema(DOCUMENT_SCHEMA).json(f"{self.folder}/{DOCUMENT_NAME}", multiLine=True)
 
-    def _newest_first(self) -> DataFrame:
-        return self.params.read().orderBy(F.desc("trained_at"), F.desc("model_id"))
-
     def _load(self, chosen: DataFrame) -> list[Model]:
-        """The models of the ``chosen`` rows of ``model_params``, in their order."""
-        params = chosen.withColumn("trained_at", F.unix_micros("trained_at")).collect()
+        """The models of the ``chosen`` rows of ``model_params``, newest first.
+
+        A stream asks for the same models batch after batch, so those of the last call are kept.
+        """
+        rows = chosen.withColumn("trained_at", F.unix_micros("trained_at")).collect()
+        rows.sort(key=lambda row: (row.trained_at, row.model_id), reverse=True)
+        kept = {row.model_id: model for row, model in self._loaded if row in rows}
+        models = kept | self._read_models([row for row in rows if row.model_id not in kept])
+        self._loaded = [(row, models[row.model_id]) for row in rows]
+        return [model for _, model in self._loaded]
+
+    def _read_models(self, params: Sequence[Row]) -> dict[int, Model]:
         if not params:
-            return []
+            return {}
         most_trees = MAX_TREES * len(params)
         wanted = self.trees.read().where(F.col("model_id").isin([row.model_id for row in params]))
         trees = wanted.orderBy("tree_id").limit(most_trees + 1).toArrow()
         if len(trees) > most_trees:
             raise ValueError(f"The models in {self.folder} have more than {MAX_TREES} trees each.")
-        return [
-            Model(
+        return {
+            row.model_id: Model(
                 model_id=row.model_id,
                 trained_micros=row.trained_at,
                 description={name: row[name] for name in DEFAULT_SETTINGS.described()},
@@ -125,7 +133,7 @@ class ModelStore:
                 score_offset=row.score_offset,
             )
             for row in params
-        ]
+        }
 
 
 def tree_rows(spark: SparkSession, models: Sequence[Model]) -> DataFrame:
@@ -138,3 +146,7 @@ def tree_rows(spark: SparkSession, models: Sequence[Model]) -> DataFrame:
     ]
     trees = spark.createDataFrame(pa.concat_tables(tables))
     return trees.withColumn("tree_id", F.col("model_id") * MAX_TREES + F.col("tree_no"))
+
+
+def _newest_first() -> list[Column]:
+    return [F.desc("trained_at"), F.desc("model_id")]

@@ -35,6 +35,7 @@ class Forest(NamedTuple):
         return cls(offsets, *[column.flatten().to_numpy() for column in lists])
 
     def to_arrow(self) -> pa.Table:
+        """The inverse of :meth:`from_arrow`."""
         offsets = pa.array(self.offsets, pa.int32())
         return pa.table({name: pa.ListArray.from_arrays(offsets, getattr(self, name)) for name in self._fields[1:]})
 
@@ -43,6 +44,7 @@ class Forest(NamedTuple):
         return len(self.offsets) - 1
 
     def part(self, first_tree: int, n_trees: int) -> Self:
+        """Up to ``n_trees`` consecutive trees as a forest of their own."""
         offsets = self.offsets[first_tree : first_tree + n_trees + 1]
         return Forest(offsets - offsets[0], *[column[offsets[0] : offsets[-1]] for column in self[1:]])
 

@@ -1,4 +1,4 @@
-"""The rules that judge a reading: is its temperature plausible, and how severe is its score?"""
+"""The rules that grade a reading: is its temperature plausible, and how severe is its score?"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""Jobs that judge readings with a saved detector and keep alert tables, all partitioned by severity."""
+"""Jobs that grade readings with a saved detector and keep alert tables, all partitioned by severity."""
 
 import datetime
 import logging
@@ -41,7 +41,7 @@ def daily_alert_table(spark: SparkSession, path: str) -> ParquetTable:
 
 
 def stamp(scored: DataFrame) -> DataFrame:
-    """Record how and when rows were judged. The time is fixed here, so every use of the rows shows the same."""
+    """Record how and when rows were graded. The time is fixed here, so every use of the rows shows the same."""
     now = F.timestamp_micros(F.lit(time.time_ns() // 1000))
     return scored.withColumns({"detection_method": F.lit(MODEL_TYPE), "alert_timestamp": now})
 

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from emberline.operators.features import SENSOR
 from emberline.operators.joins import GROUP_SIZE, attach_group_values
-from emberline.session import task_rows
+from emberline.session import shuffle_width, task_rows
 from emberline.sources.scratch import stage
 
 DEVIATIONS = 3
 SLACK = 1e-9
 
+_BUCKETS_PER_TASK = 8
 _SCHEMA = "sensor_id string, n_readings bigint, n_kept bigint, n_rounds int, baseline_mean double, baseline_std double"
 
 
@@ -23,47 +24,57 @@ def clipped_baselines(valid: DataFrame) -> DataFrame:
     """Per sensor, remove temperatures over three deviations from the mean of the rest until none is left.
 
     Readings are first counted per distinct temperature. A sensor with few distinct values then runs
-    all its rounds in one task; the others run theirs together, as one Spark aggregation per round.
+    all its passes in one task; the others run theirs together, as one Spark aggregation per pass.
     """
     histogram = stage(valid.groupBy(*SENSOR, "temperature").agg(F.count("*").alias("weight")))
     sizes = histogram.groupBy(*SENSOR).agg(F.count("*").alias(GROUP_SIZE))
-    oversized = F.col(GROUP_SIZE) > task_rows(valid.sparkSession)
-    if sizes.where(oversized).isEmpty():
-        return _clip_in_tasks(histogram)
-    sized = attach_group_values(histogram, sizes, SENSOR)
-    large = stage(sized.where(oversized).drop(GROUP_SIZE))
-    return _clip_in_tasks(sized.where(~oversized).drop(GROUP_SIZE)).unionByName(_clip_across_tasks(large))
+    n_values, n_largest = sizes.agg(F.sum(GROUP_SIZE), F.max(GROUP_SIZE)).fillna(0).first()
+    limit = task_rows(valid.sparkSession)
+    n_buckets = max(n_values // limit, _BUCKETS_PER_TASK * shuffle_width(valid.sparkSession))
+    if n_largest <= limit:
+        return _clip_in_tasks(histogram, n_buckets)
+    sized, oversized = attach_group_values(histogram, sizes, SENSOR), F.col(GROUP_SIZE) > limit
+    small, large = sized.where(~oversized).drop(GROUP_SIZE), stage(sized.where(oversized).drop(GROUP_SIZE))
+    return _clip_in_tasks(small, n_buckets).unionByName(_clip_across_tasks(large))
 
 
-def _clip_in_tasks(histogram: DataFrame) -> DataFrame:
-    return histogram.groupBy(*SENSOR).applyInArrow(_clip_sensor, _SCHEMA)
+def _clip_in_tasks(histogram: DataFrame, n_buckets: int) -> DataFrame:
+    """Sensors cross to Python a bucket at a time, since a call for each would cost more than its clipping."""
+    buckets = histogram.withColumn("_bucket", F.pmod(F.xxhash64(*SENSOR), n_buckets)).groupBy("_bucket")
+    return buckets.applyInArrow(_clip_bucket, _SCHEMA)
 
 
-def _clip_sensor(histogram: pa.Table) -> pa.Table:
+def _clip_bucket(histogram: pa.Table) -> pa.Table:
+    ids = histogram["sensor_id"].combine_chunks().dictionary_encode(null_encoding="encode")
+    sensor = ids.indices.to_numpy()
     values, weights = histogram["temperature"].to_numpy(), histogram["weight"].to_numpy()
-    n_readings, n_rounds = weights.sum(), 0
+    n_readings, n_rounds = np.bincount(sensor, weights), np.zeros(len(ids.dictionary), np.int32)
     while True:
-        n_kept = weights.sum()
-        mean = values[0] + ((values - values[0]) * weights).sum() / n_kept
-        deviation = np.sqrt(((values - mean) ** 2 * weights).sum() / n_kept)
-        near = np.abs(values - mean) <= DEVIATIONS * deviation + SLACK
+        n_kept = np.bincount(sensor, weights)
+        mean = np.bincount(sensor, weights * values) / n_kept
+        # Summing again around the first result removes its rounding error, so equal values get deviation 0.
+        mean += np.bincount(sensor, weights * (values - mean[sensor])) / n_kept
+        distance = np.abs(values - mean[sensor])
+        deviation = np.sqrt(np.bincount(sensor, weights * distance**2) / n_kept)
+        near = distance <= DEVIATIONS * deviation[sensor] + SLACK
         if near.all():
             break
-        values, weights, n_rounds = values[near], weights[near], n_rounds + 1
+        n_rounds[np.unique(sensor[~near])] += 1
+        sensor, values, weights = sensor[near], values[near], weights[near]
     return pa.table(
         {
-            "sensor_id": histogram["sensor_id"][:1],
-            "n_readings": [n_readings],
-            "n_kept": [n_kept],
-            "n_rounds": pa.array([n_rounds], pa.int32()),
-            "baseline_mean": [mean],
-            "baseline_std": [deviation],
+            "sensor_id": ids.dictionary,
+            "n_readings": n_readings.astype(np.int64),
+            "n_kept": n_kept.astype(np.int64),
+            "n_rounds": n_rounds,
+            "baseline_mean": mean,
+            "baseline_std": deviation,
         }
     )
 
 
 def _clip_across_tasks(histogram: DataFrame) -> DataFrame:
-    """What a sensor has left is always a range of temperatures, so only that range is passed between rounds."""
+    """What a sensor has left is always a range of temperatures, so only that range is kept between passes."""
     unsettled = histogram.groupBy(*SENSOR).agg(
         F.count("*").alias(GROUP_SIZE),
         F.sum("weight").alias("n_readings"),

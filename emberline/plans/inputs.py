@@ -52,5 +52,5 @@ def matrix_and_model(spark: SparkSession, data_dir: str, *extra: str) -> tuple[D
 
 
 def scored_rows(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
-    """The feature matrix as judged by the archive's newest model."""
+    """The feature matrix as graded by the archive's newest model."""
     return score(*matrix_and_model(spark, data_dir, *extra))

@@ -1,4 +1,4 @@
-"""Queries that judge the stored readings with the archive's newest saved model."""
+"""Queries that grade the stored readings with the archive's newest saved model."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,8 +60,8 @@ def anomaly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = stored_readings(spark, data_dir).agg(
         F.count("*").alias("n_loaded"), F.count_if(is_plausible(F.col("temperature"))).alias("n_valid")
     )
-    judged = scored_rows(spark, data_dir).agg(*alert_counts())
-    both = loaded.unionByName(judged, allowMissingColumns=True)
+    graded = scored_rows(spark, data_dir).agg(*alert_counts())
+    both = loaded.unionByName(graded, allowMissingColumns=True)
     return both.agg(*[F.max(name).alias(name) for name in both.columns])
 
 

@@ -76,7 +76,7 @@ def forest_refit_without_anomalies(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def per_sensor_forests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each sensor with a detector of its own, so that an oven is not compared with cool rooms."""
+    """Grade each sensor with a detector of its own, so that an oven is not compared with cool rooms."""
     scored = score_per_sensor(stage(matrix_rows(spark, data_dir))).select(*IDENTITY, "own_model", "anomaly_score")
     return scored.withColumn("is_ml_anomaly", is_anomaly(F.col("anomaly_score")))
 

@@ -51,6 +51,7 @@ class TopicSource:
         return reader.option("maxFilesPerTrigger", self.max_files_per_batch).parquet(as_stream_path(self.location))
 
     def kafka_options(self) -> dict[str, str | int]:
+        """The connector's options. A new stream starts with the oldest retained message."""
         return {
             "kafka.bootstrap.servers": self.location.removeprefix(_KAFKA),
             "subscribe": self.topic,

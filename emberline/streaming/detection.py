@@ -40,7 +40,7 @@ def quarantine_table(spark: SparkSession, path: str) -> ParquetTable:
 
 
 def live_score_table(spark: SparkSession, path: str) -> ParquetTable:
-    """Every graded reading of the topic, with the model that judged it."""
+    """Every graded reading of the topic, with the model that graded it."""
     return ParquetTable(spark, path, f"{GRADED_SCHEMA}, received_at timestamp, model_id bigint")
 
 
@@ -53,7 +53,7 @@ def stream_alerts(
     progress: str,
     trigger_seconds: float | None = None,
 ) -> None:
-    """Raise alerts with the model that is newest at the start, and quarantine the messages it cannot judge."""
+    """Raise alerts with the model that is newest at the start, and quarantine the messages it cannot grade."""
     model = ModelStore(spark, model_folder).newest()
 
     def handle(batch: Batch, features: DataFrame) -> None:

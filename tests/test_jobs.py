@@ -82,6 +82,15 @@ def test_a_half_saved_model_is_not_in_force(model, models):
     assert models.newest().model_id == model.model_id
 
 
+def test_a_store_finds_the_models_of_a_span_and_notices_a_replaced_one(model, models):
+    models.save([replace(model, model_id=number, trained_micros=10 * number) for number in range(4)])
+    assert models.in_force(-9, -1) == []
+    assert [found.model_id for found in models.in_force(5, 20)] == [2, 1, 0]
+    assert models.in_force(20, 29)[0] is models.in_force(25, 25)[0]
+    models.save([replace(model, model_id=2, trained_micros=20, score_offset=-0.9)])
+    assert [found.score_offset for found in models.in_force(20, 29)] == [-0.9]
+
+
 def test_daily_runs_in_any_grouping_give_the_same_table(spark, odd_archive, stored, output):
     day = at(days=1).date()
     for first, last in [(None, at().date()), (day, day), (day, day), (day, None)]:

@@ -2,15 +2,17 @@
 
 import datetime
 import json
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from emberline.detector.model import ForestSettings
+from emberline.detector.model import MODELS_PER_PASS, ForestSettings
 from emberline.detector.per_group import score_per_sensor
 from emberline.detector.sampling import tree_samples
+from emberline.detector.scoring import score, score_by_model
 from emberline.detector.store import DOCUMENT_NAME, ModelStore
 from emberline.detector.training import fit
 from emberline.jobs.detection import retrain_daily, score_with_saved_model, train_detector
@@ -86,6 +88,15 @@ def test_a_reloaded_model_scores_as_before_and_as_its_trees_say(spark, odd_matri
     }
 
 
+def test_more_models_than_fit_in_one_pass_each_grade_their_own_rows(spark, odd_archive, odd_matrix):
+    model = ModelStore(spark, odd_archive).newest()
+    models = [replace(model, model_id=number, score_offset=-number / 40) for number in range(MODELS_PER_PASS + 2)]
+    assigned = odd_matrix.withColumn("model_id", F.pmod("reading_id", len(models) + 1))
+    own_score = F.when(F.col("model_id") < len(models), F.col("raw_score") + F.col("model_id") / 40)
+    expected = score(assigned, model).select("reading_id", own_score.alias("anomaly_score"))
+    assert_same_rows(score_by_model(assigned, models)[expected.columns], expected)
+
+
 def test_samples_mirror_the_matrix(spark, medium_archive, matrix):
     samples = training.forest_samples(spark, medium_archive).toPandas()
     slots = samples.pivot(index="tree_no", columns="slot", values="reading_id")
@@ -133,7 +144,7 @@ def test_each_refit_sheds_a_twentieth_of_what_is_left(spark, medium_archive, mat
     assert -1 < scored.raw_score[dropped].mean() < scored.raw_score[~dropped].mean() < 0
 
 
-def test_each_sensor_is_judged_against_itself(spark, medium_archive, matrix):
+def test_each_sensor_is_graded_against_itself(spark, medium_archive, matrix):
     scored = by_reading(training.per_sensor_forests(spark, medium_archive)).join(matrix.temperature)
     sizes = matrix.groupby("sensor_id", dropna=False).temperature.transform("size")
     assert scored.own_model.equals(sizes >= 256)
