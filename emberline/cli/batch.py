@@ -14,7 +14,9 @@ from emberline.jobs.features import (
     merge_day_into_features,
     run_csv_feature_job,
 )
+from emberline.operators.features import keep_complete, with_features
 from emberline.operators.listing import describe_files, folder_totals
+from emberline.operators.readings import keep_valid, with_event_time
 from emberline.sources.csv_files import read_feature_folder
 from emberline.sources.file_store import list_files
 from emberline.sources.scratch import stage
@@ -66,6 +68,13 @@ def train(
     detection.train_detector(matrix, model, settings=ForestSettings(trees, contamination, seed), n_fits=fits)
 
 
+def train_daily(spark: SparkSession, readings: str, model: str, output: str) -> None:
+    """Save a model for each load date, fitted on the week before, and store that date's graded readings."""
+    valid = with_event_time(keep_valid(read_as(spark, readings, "sensor_readings"))).drop("timestamp_text")
+    graded = detection.retrain_daily(stage(keep_complete(with_features(valid))), model)
+    graded.write.mode("overwrite").parquet(output)
+
+
 def score(spark: SparkSession, feature_folder: str, model: str, alerts: str) -> None:
     """Grade features with the newest saved model and store the new alerts."""
     raise_alerts(load_feature_matrix(spark, feature_folder).rows, model, alerts)
@@ -160,6 +169,7 @@ COMMANDS = (
     feature_table,
     detect,
     train,
+    train_daily,
     score,
     rescore,
     daily_alerts,

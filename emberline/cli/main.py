@@ -5,7 +5,6 @@ import datetime
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from typing import get_args
 
 from emberline.cli import batch, queries, streams
@@ -14,50 +13,56 @@ from emberline.sources.topic import TopicSource
 
 COMMANDS = (*batch.COMMANDS, *streams.COMMANDS, *queries.COMMANDS)
 
-# A name means the same in every command.
-ARGUMENT_HELP = {
+# An argument's name means the same in every command.
+_LOCATIONS = {
     "alerts": "alert table, partitioned by severity",
     "archive": "folder that holds the archive's Parquet tables",
-    "contamination": "share of readings expected to be anomalous",
     "csv": "folder or glob of sensor CSV files",
-    "cutoff": "ISO time that separates training from trial; UTC unless it has an offset",
-    "every": "seconds between micro-batches; without it, the stream works off what is there and ends",
     "faults": "Parquet table of fault reports",
     "feature_folder": "CSV folder of features",
-    "first": "first load date to run",
-    "fits": "number of fits; each leaves out the anomalies of the one before",
-    "last": "last load date to run",
-    "load_date": "merge this day's load instead of rebuilding the table",
-    "max_disorder": "seconds by which topic partitions may run out of step",
     "messages": "Parquet table of retained topic messages",
     "model": "folder of saved models",
-    "name": "a name shown by list-queries",
     "output": "Parquet table to write",
     "progress": "folder in which the stream records how far it has come",
     "readings": "Parquet table of stored readings",
     "records": "Parquet table of device records",
     "rejects": "table that receives what cannot be used",
     "root": "folder that receives the output of every stage",
-    "rows": "number of rows to show",
-    "seed": "seed of the random samples and cuts",
     "sink": "kafka://host:port, or a folder that stands in for the broker",
     "source": "kafka://host:port, or a folder of messages in Parquet files",
     "store": "root of the JSON file store",
+    "uploads": "Parquet table of upload batches",
+}
+_ARGUMENTS = _LOCATIONS | {
+    "contamination": "share of readings expected to be anomalous",
+    "cutoff": "ISO time that separates training from trial; UTC unless it has an offset",
+    "every": "seconds between micro-batches; without it, the stream works off what is there and ends",
+    "first": "first load date to run",
+    "fits": "number of fits; each leaves out the anomalies of the one before",
+    "last": "last load date to run",
+    "load_date": "merge this day's load instead of rebuilding the table",
+    "max_disorder": "seconds by which topic partitions may run out of step",
+    "name": "a name shown by list-queries",
+    "rows": "number of rows to show",
+    "seed": "seed of the random samples and cuts",
     "topic": "name of the topic",
     "trees": "number of trees",
-    "uploads": "Parquet table of upload batches",
 }
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A failure ends the process with its traceback and a non-zero status."""
-    arguments = vars(build_parser().parse_args(argv))
+    parser = build_parser()
+    arguments = vars(parser.parse_args(argv))
     command, master, settings = (arguments.pop(name) for name in ("command", "master", "conf"))
+    locations = [value.rstrip("/") for name, value in arguments.items() if name in _LOCATIONS and value]
+    if len(set(locations)) < len(locations):
+        parser.error("give each location its own path; an output would replace what else lies there")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("emberline").setLevel(logging.INFO)
     if "source" in arguments:
         topic, max_disorder = arguments.pop("topic"), arguments.pop("max_disorder")
-        arguments["source"] = replace(arguments["source"], topic=topic, max_disorder_seconds=max_disorder)
+        arguments["source"] = TopicSource(arguments["source"], topic, max_disorder_seconds=max_disorder)
     if "spark" in inspect.signature(command).parameters:
         arguments["spark"] = build_session(f"emberline {_dashed(command.__name__)}", master, dict(settings))
     command(**arguments)
@@ -83,15 +88,15 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_argument(parser: argparse.ArgumentParser, name: str, annotation: type, default: object) -> None:
     if default is inspect.Parameter.empty:
-        parser.add_argument(name, type=_converter(annotation), help=ARGUMENT_HELP[name])
+        parser.add_argument(name, type=_converter(annotation), help=_ARGUMENTS[name])
     else:
-        text = ARGUMENT_HELP[name] + ("" if default is None else f" (default: {default})")
+        text = _ARGUMENTS[name] + ("" if default is None else f" (default: {default})")
         parser.add_argument(f"--{_dashed(name)}", type=_converter(annotation), default=default, help=text)
 
 
 def _converter(annotation: type) -> Callable[[str], object]:
     kind, *_ = get_args(annotation) or [annotation]
-    return {datetime.date: datetime.date.fromisoformat, datetime.datetime: _instant}.get(kind, kind)
+    return {datetime.date: datetime.date.fromisoformat, datetime.datetime: _instant, TopicSource: str}.get(kind, kind)
 
 
 def _instant(text: str) -> datetime.datetime:

@@ -117,8 +117,11 @@ def _days_around(readings: DataFrame, is_new: Column) -> DataFrame:
     sensor_day = [*SENSOR, "event_date"]
     nearby = Window.partitionBy(*SENSOR).orderBy("event_date").rowsBetween(-LOOK_BACK, LOOK_BACK)
     days = readings.groupBy(sensor_day).agg(F.max(is_new).alias("_has_new"))
-    affected = days.withColumn("_affected", F.max("_has_new").over(nearby)).where("_affected").select(sensor_day)
-    return stage(join_null_safe(readings, stage(affected), sensor_day, "semi"))
+    affected = stage(days.withColumn("_affected", F.max("_has_new").over(nearby)).where("_affected").select(sensor_day))
+    # Naming the dates lets a table that is partitioned by them skip all others.
+    dates = [day for (day,) in affected.select("event_date").distinct().dropna().collect()]
+    on_those_dates = readings.where(F.col("event_date").isin(dates) | F.col("event_date").isNull())
+    return stage(join_null_safe(on_those_dates, affected, sensor_day, "semi"))
 
 
 def _temperature_lags() -> dict[str, Column]:

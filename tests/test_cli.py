@@ -15,6 +15,7 @@ from emberline.sources.tables import SCHEMAS, table_path
 # Each of these leaves a table at {output}.
 SINGLE_COMMANDS = [
     "daily-alerts {sensor_readings} {archive} {output} --first 2025-04-02 --last 2025-04-03",
+    "train-daily {sensor_readings} {model} {output}",
     "validate {sensor_readings} {output} {rejects}",
     "deduplicate {sensor_readings} {output}",
     "hourly {sensor_readings} {output}",
@@ -90,6 +91,11 @@ def test_from_the_topic_to_alerts(spark, emberline, tmp_path):
     assert all(has_rows(spark, tmp_path / name) for name in ("readings", "rejects", "features", "alerts"))
 
 
+def test_an_output_may_not_replace_the_input(emberline):
+    with pytest.raises(SystemExit):
+        emberline("deduplicate {output} {output}/")
+
+
 def test_queries_are_listed_and_shown(emberline):
     assert [line.split()[0] for line in emberline("list-queries").splitlines()] == list(all_queries())
     assert "avg_temp: double" in emberline("query temperature_summary {archive}")
