@@ -86,22 +86,18 @@ def rescore_alerts(matrix: DataFrame, model: Model, path: str) -> DataFrame:
     """Make the alert table hold exactly the alerts of ``model``, and return what that changed.
 
     Each reading that is an alert before or after is ``raised``, ``cleared``, ``regraded`` or ``confirmed``.
+    Only alerts are joined, not all readings: a cleared one gets its new score from the features stored with it.
     """
     table = alert_table(matrix.sparkSession, path)
     table.complete_stopped_merges()
-    old, new = F.col("old_severity"), F.col("severity")
-    outcome = (
-        F.when(old == NO_ALERT, "raised")
-        .when(new == NO_ALERT, "cleared")
-        .when(old != new, "regraded")
-        .otherwise("confirmed")
+    new_alerts = stamp(score(matrix, model)).where("is_ml_anomaly").select(table.columns)
+    old_alerts = score(table.read().withColumnRenamed("severity", "old_severity"), model)
+    changes = stage(_compare_alerts(old_alerts, new_alerts))
+    displaced = changes.where(F.col("outcome").isin("cleared", "regraded"))
+    table.merge(
+        upserts=changes.where(F.col("outcome") != "cleared"),
+        deletes=displaced.select("reading_id", F.col("old_severity").alias("severity")),
     )
-    before = table.read().select("reading_id", new.alias("old_severity"))
-    both = stamp(score(matrix, model)).join(before, "reading_id", "full").fillna(NO_ALERT, ["old_severity", "severity"])
-    either = both.where((old != NO_ALERT) | (new != NO_ALERT))
-    changes = stage(either.select(*table.columns, old, outcome.alias("outcome")))
-    displaced = changes.where((old != NO_ALERT) & (old != new)).select("reading_id", old.alias("severity"))
-    table.merge(changes.where(new != NO_ALERT), deletes=displaced)
     return changes.withColumnsRenamed({"severity": "new_severity", "anomaly_score": "new_score"})
 
 
@@ -117,3 +113,19 @@ def backfill_alerts(spark: SparkSession, store: str, model_folder: str, path: st
     table = ParquetTable(spark, path, schema, partition_by=("severity",))
     table.replace(score(matrix, ModelStore(spark, model_folder).newest()).where("is_ml_anomaly"))
     return table.read()
+
+
+def _compare_alerts(old_alerts: DataFrame, new_alerts: DataFrame) -> DataFrame:
+    """One row per reading on either side, with ``old_severity``, ``severity`` and the ``outcome``."""
+    described = ["sensor_id", "event_time", "anomaly_score"]
+    before = old_alerts.select("reading_id", "old_severity", F.struct(*described).alias("_before"))
+    both = new_alerts.join(before, "reading_id", "full").fillna(NO_ALERT, ["old_severity", "severity"])
+    old, new = F.col("old_severity"), F.col("severity")
+    outcome = (
+        F.when(old == NO_ALERT, "raised")
+        .when(new == NO_ALERT, "cleared")
+        .when(old != new, "regraded")
+        .otherwise("confirmed")
+    )
+    filled = {name: F.when(new == NO_ALERT, F.col("_before")[name]).otherwise(F.col(name)) for name in described}
+    return both.withColumns(filled | {"outcome": outcome}).drop("_before")

@@ -27,7 +27,7 @@ def with_latest_record(
     ``precedence`` is the record's time followed by tie-breakers. Null sensors and times match nothing.
     """
     fields = list(dict.fromkeys([*precedence, *columns]))
-    distinct = records.dropna(subset=[*SENSOR, precedence[0]]).select(*SENSOR, *fields).distinct()
+    distinct = stage(records.dropna(subset=[*SENSOR, precedence[0]]).select(*SENSOR, *fields).distinct())
     marks = distinct.select(*SENSOR, F.struct(*fields).alias("_record"))
     swept = _sweep_readings(readings, marks, F.col("_record")[precedence[0]], Fold(F.max, F.col("_record")))
     return swept.select(*readings.columns, *[F.col("_found")[name].alias(name) for name in columns])

@@ -64,8 +64,8 @@ def stream_online_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sensor_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's current temperature and its running statistics."""
-    with _replay(spark, data_dir) as (source, root):
-        monitoring.stream_status(spark, source, f"{root}/status", f"{root}/progress")
+    root = scratch_path(spark, "status")
+    monitoring.stream_status(spark, _in_any_order(data_dir), f"{root}/status", f"{root}/progress")
     return monitoring.status_table(spark, f"{root}/status").read().drop("bucket")
 
 
