@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from emberline.detector.model import MODELS_PER_PASS
 from emberline.detector.scoring import score
 from emberline.detector.store import ModelStore
 from emberline.jobs import alerts, history
@@ -91,6 +92,13 @@ def test_a_store_finds_the_models_of_a_span_and_notices_a_replaced_one(model, mo
     assert [found.score_offset for found in models.in_force(20, 29)] == [-0.9]
 
 
+def test_many_models_are_loaded_a_few_at_a_time_and_each_once(model, models):
+    model_ids = list(reversed(range(MODELS_PER_PASS + 2)))
+    models.save([replace(model, model_id=model_id) for model_id in model_ids])
+    passes = [[found.model_id for found in few] for few in models.in_passes()]
+    assert passes == [model_ids[:MODELS_PER_PASS], model_ids[MODELS_PER_PASS:]]
+
+
 def test_daily_runs_in_any_grouping_give_the_same_table(spark, odd_archive, stored, output):
     day = at(days=1).date()
     for first, last in [(None, at().date()), (day, day), (day, day), (day, None)]:
