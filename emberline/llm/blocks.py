@@ -47,7 +47,7 @@ def number_blocks(docs: DataFrame) -> DataFrame:
     """Store the documents as ``row`` with the ``block`` and ``start`` of their text. Once stored, addresses hold."""
     sized = docs.select(whole_row(), (F.octet_length(whole_text()).cast("long") + _GAP).alias("size"))
     schema = sized.select("row", F.col("size").alias("block"), F.col("size").alias("start")).schema
-    return save(sized.mapInArrow(partial(_address, block_bytes=BLOCK_BYTES), schema), "zstd")
+    return save(sized.mapInArrow(partial(_address, block_bytes=BLOCK_BYTES), schema), bulky=True, compression="zstd")
 
 
 def whole_pieces(blocks: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def keep_repeats(
         answers = save(answers if with_homes else answers.drop("homes"))
         by_block = pieces.groupBy("block").cogroup(answers.groupBy("block"))
         schema = f"{PIECE_SCHEMA}, home long" if with_homes else PIECE_SCHEMA
-        return keep(by_block.applyInArrow(lambda own, answered: _cut(own, answered, read), schema))
+        return keep(by_block.applyInArrow(lambda own, answered: _cut(own, answered, read), schema), bulky=True)
 
 
 def remove_spans(blocks: DataFrame, spans: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def remove_similar_lines(
     """
     measure = Measure(partial(character_shingles, length=shingle_characters), threshold)
     with workspace(docs.sparkSession) as keep:
-        lines = save(_distinct_lines(docs))
+        lines = save(_distinct_lines(docs), bulky=True)
         signed = save(_band_buckets(lines, shingle_characters, bands, band_rows))
         classes = similar_classes(signed, partial(possibly_among, lines.select("node", "text"), key="node"), measure)
         firsts = with_root(lines.select("node", "place"), classes).groupBy("root").agg(F.min("place").alias("place"))

@@ -51,7 +51,7 @@ def near_duplicates(
     with workspace(docs.sparkSession) as keep:
         place = F.struct("key", F.monotonically_increasing_id().alias("serial"))
         buckets = _on_shingle_bags(sign, shingle_words)(F.col("text"))
-        rows = save(texts.select("row", place.alias("place"), "digest", buckets.alias("buckets")))
+        rows = save(texts.select("row", place.alias("place"), "digest", buckets.alias("buckets")), bulky=True)
         distinct = rows.groupBy("digest").agg(F.first("buckets").alias("buckets"), F.count("*").alias("copies"))
         signed = save(distinct.select(new_node(F.col("copies")).alias("node"), "digest", "buckets"))
         nodes = signed.select("digest", "node")

@@ -91,7 +91,7 @@ def run_stages(spark: SparkSession, stages: Iterable[tuple[str, Stage]], data_di
     docs = read_corpus(spark, data_dir)
     for _, stage in stages:
         with workspace(spark) as keep:
-            docs = keep(stage(spark, docs, data_dir))
+            docs = keep(stage(spark, docs, data_dir), bulky=True)
     return docs
 
 

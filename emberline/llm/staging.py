@@ -12,18 +12,23 @@ from emberline.sources.scratch import scratch_path, scratch_scope
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def save(rows: DataFrame, compression: str = "snappy", path: str | None = None) -> DataFrame:
-    """Compute ``rows`` once and return them as a scratch table. The shuffle files that led to it are freed."""
+def save(rows: DataFrame, bulky: bool = False, compression: str = "snappy", path: str | None = None) -> DataFrame:
+    """Compute ``rows`` once and return them as a scratch table. The shuffle files that led to it are freed.
+
+    Partitions are sized for the corpus, so a table of ids and counts would be scattered over tiny files. Unless
+    it is ``bulky``, it gets one file per core instead, whose task works through its partitions one at a time.
+    """
     spark = rows.sparkSession
     path = path or scratch_path(spark, "table")
+    gathered = rows if bulky else rows.coalesce(spark.sparkContext.defaultParallelism)
     with spark_setting(spark, _FREE_SHUFFLE_FILES, "true"):
-        rows.write.option("parquet.enable.dictionary", False).parquet(path, compression=compression)
+        gathered.write.option("parquet.enable.dictionary", False).parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Tables saved in the block are removed at its end, except the one passed to the function that it yields."""
+def workspace(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """Tables saved in the block are removed at its end, except the one saved by the function that it yields."""
     result = scratch_path(spark, "result")
     with scratch_scope():
         yield partial(save, path=result)
