@@ -5,7 +5,8 @@ bands, are verified by their exact Jaccard similarity and joined by union-find.
 """
 
 import random
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -109,7 +110,9 @@ def _band_buckets(lines: DataFrame, length: int, bands: int, band_rows: int) ->
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(WHITESPACE))
+    """Trimming a set of characters indexes the whole line, so only lines that need it are trimmed."""
+    padded = reduce(or_, (line.startswith(blank) | line.endswith(blank) for blank in WHITESPACE))
+    return F.when(padded, F.btrim(line, F.lit(WHITESPACE))).otherwise(line)
 
 
 def _fixed_width(text: Column) -> Column:
