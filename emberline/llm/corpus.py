@@ -45,5 +45,7 @@ def unfold_row(rows: DataFrame, **results: Column) -> DataFrame:
 def one_row_per_key(docs: DataFrame, key: Column) -> DataFrame:
     """``key`` and ``row``. Of rows that share a key, the same one is taken in every run."""
     others = F.struct("*").dropFields("text").cast("string")
-    keyed = docs.select(key.alias("key"), whole_row(), others.alias("others"))
+    # Stored keys have nullable fields. Unless this one has too, a join with them shuffles the rows a second time.
+    as_stored = key.cast(docs.select(key).schema[0].dataType.toNullable())
+    keyed = docs.select(as_stored.alias("key"), whole_row(), others.alias("others"))
     return keyed.groupBy("key").agg(F.min_by("row", "others").alias("row"))
