@@ -87,26 +87,30 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 
 
 def _band_buckets(lines: DataFrame, length: int, bands: int, band_rows: int) -> DataFrame:
-    """Each line's ``buckets``, one per band.
+    """Each line's ``buckets``, one per band; null where a very short line has no shingle in a band.
 
-    Shingles are hashed into ``band_rows`` bins, and a band is the minimum of every bin under one permutation.
-    A shingle thus updates ``bands`` minima instead of ``bands * band_rows``, all in generated code.
+    Shingles are hashed into two halves of ``band_rows`` bins each, and a band is the minimum of every bin of one
+    half under one permutation. A shingle thus updates ``bands / 2`` minima instead of ``bands * band_rows``.
     """
-    width = max(shuffle_width(lines.sparkSession), lines.count() * band_rows // _GROUPS_PER_TASK)
-    wide, hashed = F.col("wide"), F.col("hashed")
+    n_bins = 2 * band_rows
+    width = max(shuffle_width(lines.sparkSession), lines.count() * n_bins // _GROUPS_PER_TASK)
+    wide, hashed, bin_number = F.col("wide"), F.col("hashed"), F.col("bin")
     encoded = lines.select("node", "text").repartition(width, "node").withColumn("wide", _fixed_width(F.col("text")))
     starts = encoded.select("node", "wide", F.explode(_shingle_starts(wide, length)).alias("start"))
-    shingles = starts.select("node", _shingle_hash(wide, F.col("start"), length).alias("hashed")).select(
-        "node",
-        F.shiftright(hashed.bitwiseAND(0xFFFF) * band_rows, 16).alias("bin"),
-        F.shiftrightunsigned(hashed, 33).alias("value"),
+    shingles = starts.select("node", _shingle_hash(wide, F.col("start"), length).alias("hashed"))
+    minima = shingles.groupBy("node", (hashed.bitwiseAND(0xFFF).cast("int") % n_bins).alias("bin")).agg(
+        *(F.min(_permuted(hashed, number)).alias(f"least_{number}") for number in range((bands + 1) // 2))
     )
-    factors = {f"band_{band}": random.Random(band).getrandbits(32) | 1 for band in range(bands)}
-    minima = shingles.groupBy("node", "bin").agg(
-        *(F.min((F.col("value") * factor).bitwiseAND(0xFFFFFFFF)).alias(name) for name, factor in factors.items())
-    )
-    buckets = [F.bit_xor(F.xxhash64(F.lit(band), "bin", name)) for band, name in enumerate(factors)]
-    return minima.groupBy("node").agg(F.array(*buckets).alias("buckets"))
+
+    def bucket(band: int) -> Column:
+        return F.bit_xor(F.when(bin_number % 2 == band % 2, F.xxhash64(F.lit(band), bin_number, f"least_{band // 2}")))
+
+    return minima.groupBy("node").agg(F.array(*map(bucket, range(bands))).alias("buckets"))
+
+
+def _permuted(hashed: Column, number: int) -> Column:
+    """Order hashes by another stretch of their bits. Multiplying would cost an overflow check."""
+    return F.shiftleft(hashed, 9 * number % 41).bitwiseXOR(random.Random(number).getrandbits(63))
 
 
 def _trimmed(line: Column) -> Column:
