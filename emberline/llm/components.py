@@ -33,6 +33,11 @@ def with_root(rows: DataFrame, components: DataFrame) -> DataFrame:
     return found.withColumn("root", F.coalesce("root", "node"))
 
 
+def linked_nodes(links: DataFrame) -> DataFrame:
+    """Both ends of each link, as ``node``."""
+    return links.select(F.explode(F.array("node", "other")).alias("node"))
+
+
 def _downhill(rows: DataFrame, one_end: Column, other_end: Column) -> DataFrame:
     """Each link once, from its larger node to its smaller."""
     ordered = rows.select(F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("other"))

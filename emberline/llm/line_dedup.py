@@ -11,9 +11,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.llm.components import with_root
+from emberline.llm.components import linked_nodes, with_root
 from emberline.llm.corpus import WHITESPACE, document_key, one_row_per_key, unfold_row, whole_text
-from emberline.llm.joins import possibly_among
+from emberline.llm.joins import flag_possibly_among, possibly_among
 from emberline.llm.similarity import Measure, new_node, similar_classes
 from emberline.llm.staging import save, workspace
 from emberline.session import shuffle_width
@@ -48,7 +48,7 @@ def remove_similar_lines(
         lines = save(_distinct_lines(docs), bulky=True)
         signed = save(_band_buckets(lines, shingle_characters, bands, band_rows))
         classes = similar_classes(signed, partial(possibly_among, lines.select("node", "text"), key="node"), measure)
-        firsts = with_root(lines.select("node", "place"), classes).groupBy("root").agg(F.min("place").alias("place"))
+        firsts = _first_places(lines.select("node", "place"), classes)
         staying = keep(firsts.groupBy(F.col("place.key").alias("key")).agg(F.collect_list("place.line").alias("stay")))
 
     text, lines, stay = F.col("row.text"), F.col("lines"), F.coalesce("stay", F.array().cast("array<int>"))
@@ -86,6 +86,13 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     return counted.select(new_node(F.col("copies")).alias("node"), "text", "place")
 
 
+def _first_places(places: DataFrame, classes: DataFrame) -> DataFrame:
+    """The first ``place`` of each class. Most lines are a class of their own and need no grouping."""
+    flagged = flag_possibly_among(places, linked_nodes(classes), "node", "linked")
+    firsts = with_root(save(flagged.where("linked")), classes).groupBy("root").agg(F.min("place").alias("place"))
+    return firsts.select("place").unionByName(flagged.where(~F.col("linked")).select("place"))
+
+
 def _band_buckets(lines: DataFrame, length: int, bands: int, band_rows: int) -> DataFrame:
     """Each line's ``buckets``, one per band; null where a very short line has no shingle in a band.
 

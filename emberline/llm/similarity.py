@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.reuse import evaluate_once
-from emberline.llm.components import connected_components, with_root
+from emberline.llm.components import connected_components, linked_nodes, with_root
 from emberline.llm.joins import lookup, possibly_among, salted_join
 from emberline.llm.staging import save
 
@@ -62,7 +62,7 @@ def similar_classes(signed: DataFrame, texts_of: Callable[[DataFrame], DataFrame
     leaders = members.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("members"))
     leaders = save(leaders.where(F.col("members") > 1))
     followers = _followers(lookup(save(possibly_among(members, leaders, "bucket")), leaders, "bucket"))
-    texts = save(texts_of(save(followers.select(F.explode(F.array("node", "other")).alias("node")).distinct())))
+    texts = save(texts_of(save(linked_nodes(followers).distinct())))
     classes = connected_components(_verified(followers, texts, measure))
 
     contested = _contested(followers.where(F.col("members") > 2).select("bucket", "node"), classes)
