@@ -25,7 +25,10 @@ def salted_join(
     ``1 / MAX_HOT_KEYS`` of all rows, so the broadcast list of hot keys never has more entries than that.
     """
     uses = rows if uses is None else uses
-    share = max(task_rows(rows.sparkSession), uses.count() / MAX_HOT_KEYS)
+    n_rows = uses.count()
+    share = max(task_rows(rows.sparkSession), n_rows / MAX_HOT_KEYS)
+    if n_rows <= share:
+        return rows.join(table, key, how)
     hot = uses.groupBy(key).agg(F.ceil(F.count("*") / share).alias("_parts")).where(F.col("_parts") > 1)
     parts = F.coalesce("_parts", F.lit(1))
     dealt = rows.join(F.broadcast(hot), key, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), parts))

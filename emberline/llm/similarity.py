@@ -84,9 +84,9 @@ def _followers(members: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
     """The pairs ``node, other`` whose texts are similar."""
-    pairs = save(pairs.select("node", "other").distinct())
-    others = texts.select(F.col("node").alias("other"), F.col("text").alias("other_text"))
-    both = salted_join(salted_join(pairs, texts, "node"), others, "other", uses=pairs)
+    pairs = both = save(pairs.select("node", "other").distinct())
+    for end, text in (("node", "text"), ("other", "other_text")):
+        both = salted_join(both, possibly_among(texts.toDF(end, text), pairs, end), end, uses=pairs)
     own, other = F.col("own"), F.col("others")
     sets = both.withColumns({"own": measure.shingles(F.col("text")), "others": measure.shingles(F.col("other_text"))})
     similar = F.size(F.array_intersect(own, other)) >= measure.needed_overlap(F.size(own), F.size(other))
@@ -112,7 +112,7 @@ def _contested(members: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _shingles_of(members: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
     """One row per ``node`` and ``shingle``, with the ``size`` of the node's set."""
-    chosen = texts.join(members.select("node").distinct(), "node", "semi")
+    chosen = possibly_among(texts, members, "node").join(members.select("node").distinct(), "node", "semi")
     sets = chosen.select("node", evaluate_once(measure.shingles(F.col("text"))).alias("shingles"))
     return sets.select("node", F.size("shingles").alias("size"), "shingles").select(
         "node", "size", F.explode_outer("shingles").alias("shingle")
