@@ -124,13 +124,18 @@ def _rare_shingle_buckets(shingles: DataFrame, measure: Measure) -> DataFrame:
 
     ``reach`` counts a set's shingles from this one on, which bounds the overlap of sets that first meet here.
     The smaller set of a pair must reach far enough for a partner of its own size; the smallest such set leads.
+    Shingles of very many sets are all ranked last, which a bitmap can tell, so hot keys are never joined.
     """
-    shingles = save(shingles.withColumnRenamed("shingle", "bucket"))
-    shared = save(shingles.groupBy("bucket").count().where(F.col("count") > 1))
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
+    shingles = save(shingles)
+    shared = save(shingles.groupBy("shingle").count().where(F.col("count") > 1))
+    flagged = flag_possibly_among(shingles, shared.where(F.col("count") > CROWDED_STRANGERS), "shingle", "common")
+    rare = flagged.where(~F.col("common")).join(shared, "shingle")
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("common"), F.desc("count"), "shingle")
     size, reach = F.col("size"), F.col("reach")
-    ranked = lookup(shingles, shared, "bucket").withColumn("reach", F.row_number().over(commonest_first))
-    members = save(ranked.where(reach >= size * measure.threshold - _SLACK).drop("count"))
+    ranked = rare.unionByName(flagged.where("common"), allowMissingColumns=True).select(
+        "node", "size", F.col("shingle").alias("bucket"), F.row_number().over(commonest_first).alias("reach")
+    )
+    members = save(ranked.where(reach >= size * measure.threshold - _SLACK))
 
     able = members.where(reach >= measure.needed_overlap(size, size))
     leaders = save(able.groupBy("bucket").agg(F.min(F.struct("size", -reach, "node")).alias("leader")))
