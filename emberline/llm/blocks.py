@@ -74,7 +74,7 @@ def keep_repeats(
         deal = partial(_deal, read=read, n_buckets=n_buckets)
         cells = pieces.mapInArrow(deal, "bucket long, block long, places binary, prints binary")
         answers = cells.groupBy("bucket").applyInArrow(_answer, "block long, places binary, homes binary")
-        answers = save(answers if with_homes else answers.drop("homes"))
+        answers = save(answers if with_homes else answers.drop("homes"), bulky=True)
         by_block = pieces.groupBy("block").cogroup(answers.groupBy("block"))
         schema = f"{PIECE_SCHEMA}, home long" if with_homes else PIECE_SCHEMA
         return keep(by_block.applyInArrow(lambda own, answered: _cut(own, answered, read), schema), bulky=True)

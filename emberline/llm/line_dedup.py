@@ -46,7 +46,7 @@ def remove_similar_lines(
     measure = Measure(partial(character_shingles, length=shingle_characters), threshold)
     with workspace(docs.sparkSession) as keep:
         lines = save(_distinct_lines(docs), bulky=True)
-        signed = save(_band_buckets(lines, shingle_characters, bands, band_rows))
+        signed = save(_band_buckets(lines, shingle_characters, bands, band_rows), bulky=True)
         classes = similar_classes(signed, partial(possibly_among, lines.select("node", "text"), key="node"), measure)
         firsts = _first_places(lines.select("node", "place"), classes)
         staying = keep(firsts.groupBy(F.col("place.key").alias("key")).agg(F.collect_list("place.line").alias("stay")))

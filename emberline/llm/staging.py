@@ -6,9 +6,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.session import spark_setting
+from emberline.session import shuffle_width, spark_setting
 from emberline.sources.scratch import scratch_path, scratch_scope
 
+_PARTITIONS_PER_FILE = 16
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -16,11 +17,12 @@ def save(rows: DataFrame, bulky: bool = False, compression: str = "snappy", path
     """Compute ``rows`` once and return them as a scratch table. The shuffle files that led to it are freed.
 
     Partitions are sized for the corpus, so a table of ids and counts would be scattered over tiny files. Unless
-    it is ``bulky``, it gets one file per core instead, whose task works through its partitions one at a time.
+    it is ``bulky`` in bytes or in work, a task works through several partitions and writes them as one file.
     """
     spark = rows.sparkSession
     path = path or scratch_path(spark, "table")
-    gathered = rows if bulky else rows.coalesce(spark.sparkContext.defaultParallelism)
+    n_files = max(shuffle_width(spark) // _PARTITIONS_PER_FILE, spark.sparkContext.defaultParallelism)
+    gathered = rows if bulky else rows.coalesce(n_files)
     with spark_setting(spark, _FREE_SHUFFLE_FILES, "true"):
         gathered.write.option("parquet.enable.dictionary", False).parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)

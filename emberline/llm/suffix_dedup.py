@@ -54,7 +54,7 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = MIN_REPEAT_BYTES) -
     corpus = number_blocks(docs)
     with workspace(docs.sparkSession) as keep:
         occurrences, pieces = _route(whole_pieces(corpus), min_length)
-        repeats = save(_merge_transforms(pieces, min_length))
+        repeats = save(_merge_transforms(pieces, min_length), bulky=True)
         found = salted_join(occurrences, repeats, "piece").select("block", "start", F.inline("repeats"))
         start, end = (F.col("start") + F.col(bound) for bound in ("first", "stop"))
         spans = keep(found.select("block", start.alias("start"), end.alias("end")))
@@ -81,7 +81,7 @@ def _send_home(pieces: DataFrame, min_length: int, anchor_bytes: int, page_bytes
     destination = F.format_string(f"{anchor_bytes}:%d:", "home").cast("binary")
     occurrences = routed.withColumn("piece", F.unhex(F.sha2(F.concat(destination, "text"), 256)))
     distinct = occurrences.groupBy("piece", "home", "text").agg(F.count("*").alias("copies"))
-    return occurrences, save(distinct.withColumn("size", F.octet_length("text")))
+    return occurrences, save(distinct.withColumn("size", F.octet_length("text")), bulky=True)
 
 
 def _merge_transforms(pieces: DataFrame, min_length: int) -> DataFrame:
