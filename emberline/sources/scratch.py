@@ -3,13 +3,13 @@
 A written table cuts the lineage, outlives any executor and lets each later pass read only its columns.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from emberline.sources.filesystem import OwnFolder
 
@@ -45,21 +45,25 @@ def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for one block. Lost partitions are recomputed from lineage."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def stage_counted(rows: DataFrame, *conditions: Column) -> tuple[DataFrame, list[int]]:
+    """Like :func:`stage`, with the number of all rows and of those that meet each condition, taken on the way."""
+    counts = Observation()
+    tallies = (F.count_if(met).alias(f"n_{place}") for place, met in enumerate([F.lit(True), *conditions]))
+    return stage(rows.observe(counts, *tallies)), list(counts.get.values())
+
+
+def stage_by(rows: DataFrame, column: str) -> DataFrame:
+    """Like :func:`stage`, with a folder for each value of a date or number column, so that filters on it prune."""
+    path = scratch_path(rows.sparkSession, "stage")
+    rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """A session without executors of its own may do with its warehouse folder. A cluster must name one."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="emberline-"))
-    return context.getCheckpointDir()
+    return spark.conf.get("spark.sql.warehouse.dir")
