@@ -34,6 +34,7 @@ _LOCATIONS = {
     "uploads": "Parquet table of upload batches",
 }
 _ARGUMENTS = _LOCATIONS | {
+    "buckets": "number of folders over which a new table spreads its sensors",
     "contamination": "share of readings expected to be anomalous",
     "cutoff": "ISO time that separates training from trial; UTC unless it has an offset",
     "every": "seconds between micro-batches; without it, the stream works off what is there and ends",
@@ -41,7 +42,8 @@ _ARGUMENTS = _LOCATIONS | {
     "fits": "number of fits; each leaves out the anomalies of the one before",
     "last": "last load date to run",
     "load_date": "merge this day's load instead of rebuilding the table",
-    "max_disorder": "seconds by which topic partitions may run out of step",
+    "max_disorder": "seconds by which the messages of one topic partition may be out of order",
+    "max_idle": "seconds for which a topic partition that delivers nothing holds the others up",
     "name": "a name shown by list-queries",
     "rows": "number of rows to show",
     "seed": "seed of the random samples and cuts",
@@ -61,8 +63,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("emberline").setLevel(logging.INFO)
     if "source" in arguments:
-        topic, max_disorder = arguments.pop("topic"), arguments.pop("max_disorder")
-        arguments["source"] = TopicSource(arguments["source"], topic, max_disorder_seconds=max_disorder)
+        waits = {f"{name}_seconds": arguments.pop(name) for name in ("max_disorder", "max_idle")}
+        arguments["source"] = TopicSource(arguments["source"], arguments.pop("topic"), **waits)
     if "spark" in inspect.signature(command).parameters:
         arguments["spark"] = build_session(f"emberline {_dashed(command.__name__)}", master, dict(settings))
     command(**arguments)
@@ -83,6 +85,7 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.annotation is TopicSource:
                 _add_argument(subparser, "topic", str, TopicSource.topic)
                 _add_argument(subparser, "max_disorder", int, TopicSource.max_disorder_seconds)
+                _add_argument(subparser, "max_idle", int, TopicSource.max_idle_seconds)
     return parser
 
 

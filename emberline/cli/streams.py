@@ -3,15 +3,16 @@
 from pyspark.sql import SparkSession
 
 from emberline.sources.tables import read_as
-from emberline.sources.topic import TopicSource, spool_in_arrival_order
+from emberline.sources.topic import TopicSource, spool_by_arrival
 from emberline.streaming import detection, end_to_end, features, ingest, landed, monitoring
+from emberline.streaming.totals import SENSOR_BUCKETS
 
 Seconds = float | None
 
 
 def replay(spark: SparkSession, messages: str, output: str) -> None:
     """Lay retained messages out in arrival order, as a source for the stream commands."""
-    spool_in_arrival_order(read_as(spark, messages, "topic_messages"), output)
+    spool_by_arrival(read_as(spark, messages, "topic_messages"), output)
 
 
 def topic_to_alerts(spark: SparkSession, source: TopicSource, root: str) -> None:
@@ -32,10 +33,15 @@ def stream_late(spark: SparkSession, source: TopicSource, rejects: str, progress
 
 
 def stream_features(
-    spark: SparkSession, source: TopicSource, output: str, progress: str, every: Seconds = None
+    spark: SparkSession,
+    source: TopicSource,
+    output: str,
+    progress: str,
+    every: Seconds = None,
+    rejects: str | None = None,
 ) -> None:
     """Form the per-sensor features in event order."""
-    features.stream_features(spark, source, output, progress, every)
+    features.stream_features(spark, source, output, progress, every, rejects)
 
 
 def stream_alerts(
@@ -52,41 +58,78 @@ def stream_alerts(
 
 
 def stream_scores(
-    spark: SparkSession, source: TopicSource, model: str, output: str, progress: str, every: Seconds = None
+    spark: SparkSession,
+    source: TopicSource,
+    model: str,
+    output: str,
+    progress: str,
+    every: Seconds = None,
+    rejects: str | None = None,
 ) -> None:
     """Grade each message with the model in force when it was received."""
-    detection.stream_scores(spark, source, model, output, progress, every)
+    detection.stream_scores(spark, source, model, output, progress, every, rejects)
 
 
 def stream_retraining(
-    spark: SparkSession, source: TopicSource, model: str, output: str, progress: str, every: Seconds = None
+    spark: SparkSession,
+    source: TopicSource,
+    model: str,
+    output: str,
+    progress: str,
+    every: Seconds = None,
+    rejects: str | None = None,
 ) -> None:
     """Grade each message with a model that the stream refits every day."""
-    detection.stream_scores_with_retraining(spark, source, model, output, progress, every)
+    detection.stream_scores_with_retraining(spark, source, model, output, progress, every, rejects)
 
 
-def stream_status(spark: SparkSession, source: TopicSource, output: str, progress: str, every: Seconds = None) -> None:
+def stream_status(
+    spark: SparkSession,
+    source: TopicSource,
+    output: str,
+    progress: str,
+    every: Seconds = None,
+    buckets: int = SENSOR_BUCKETS,
+) -> None:
     """Keep each sensor's current temperature and running statistics."""
-    monitoring.stream_status(spark, source, output, progress, every)
+    monitoring.stream_status(spark, source, output, progress, every, buckets)
 
 
-def stream_windows(spark: SparkSession, source: TopicSource, output: str, progress: str, every: Seconds = None) -> None:
+def stream_windows(
+    spark: SparkSession,
+    source: TopicSource,
+    output: str,
+    progress: str,
+    every: Seconds = None,
+    rejects: str | None = None,
+) -> None:
     """Publish five-minute summaries per sensor."""
-    monitoring.stream_window_summaries(spark, source, output, progress, every)
+    monitoring.stream_window_summaries(spark, source, output, progress, every, rejects)
 
 
 def stream_silences(
-    spark: SparkSession, source: TopicSource, output: str, progress: str, every: Seconds = None
+    spark: SparkSession,
+    source: TopicSource,
+    output: str,
+    progress: str,
+    every: Seconds = None,
+    rejects: str | None = None,
 ) -> None:
     """Give notice of sensors that stop sending, and of their return."""
-    monitoring.stream_silence_notices(spark, source, output, progress, every)
+    monitoring.stream_silence_notices(spark, source, output, progress, every, rejects)
 
 
 def stream_files(
-    spark: SparkSession, store: str, output: str, rejects: str, progress: str, every: Seconds = None
+    spark: SparkSession,
+    store: str,
+    output: str,
+    rejects: str,
+    progress: str,
+    every: Seconds = None,
+    buckets: int = SENSOR_BUCKETS,
 ) -> None:
     """Keep the per-sensor summary of the store current as files land."""
-    landed.stream_store_summary(spark, store, output, rejects, progress, every)
+    landed.stream_store_summary(spark, store, output, rejects, progress, every, buckets)
 
 
 COMMANDS = (

@@ -1,5 +1,6 @@
 """Saved detectors: a folder with the tables ``model_params`` and ``model_trees`` and a JSON document."""
 
+import itertools
 import json
 from collections.abc import Iterator, Sequence
 
@@ -52,16 +53,14 @@ class ModelStore:
         return Scaler.from_row(params.features, params)
 
     def in_passes(self) -> Iterator[list[Model]]:
-        """All models, a few at a time."""
-        for skipped in range(0, self.params.read().count(), MODELS_PER_PASS):
-            yield self._load(self.params.read().orderBy(_newest_first()).offset(skipped).limit(MODELS_PER_PASS))
+        """All models, a few at a time, from the newest to the oldest."""
+        return self._in_passes(self.params.read())
 
-    def in_force(self, first_micros: int, last_micros: int) -> list[Model]:
-        """The models that were the newest at some time in the span, from the newest to the oldest."""
+    def in_force(self, first_micros: int, last_micros: int) -> Iterator[list[Model]]:
+        """Like :meth:`in_passes`, for the models that were the newest at some time in the span."""
         trained, params = F.unix_micros("trained_at"), self.params.read()
         at_first = params.where(trained <= first_micros).orderBy(_newest_first()).limit(1)
-        since = params.where((trained > first_micros) & (trained <= last_micros))
-        return self._load(since.union(at_first))
+        return self._in_passes(params.where((trained > first_micros) & (trained <= last_micros)).union(at_first))
 
     def save(self, models: Sequence[Model]) -> None:
         """Save each model as its own version, and describe the last in the document.
@@ -102,6 +101,13 @@ class ModelStore:
         """The summary as one row."""
         return self.spark.read.schema(DOCUMENT_SCHEMA).json(f"{self.folder}/{DOCUMENT_NAME}", multiLine=True)
 
+    def _in_passes(self, chosen: DataFrame) -> Iterator[list[Model]]:
+        for skipped in itertools.count(step=MODELS_PER_PASS):
+            if models := self._load(chosen.orderBy(_newest_first()).offset(skipped).limit(MODELS_PER_PASS)):
+                yield models
+            if len(models) < MODELS_PER_PASS:
+                return
+
     def _load(self, chosen: DataFrame) -> list[Model]:
         """The models of the ``chosen`` rows of ``model_params``, newest first.
 

@@ -48,11 +48,6 @@ def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date(period_number(instant, DAY).cast("int"))
 
 
-def utc_midnight(day: Column) -> Column:
-    """The first instant of the calendar day in UTC."""
-    return F.timestamp_micros(F.unix_date(day) * DAY)
-
-
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
     """Elapsed microseconds; negative if ``later`` comes first."""
     return F.unix_micros(later) - F.unix_micros(earlier)

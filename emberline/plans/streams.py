@@ -1,17 +1,14 @@
 """Queries that run a stream over the archive to its end and return the table that it leaves."""
 
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.operators.features import FEATURES
-from emberline.session import spark_setting
 from emberline.sources.scratch import scratch_path
 from emberline.sources.tables import read_table, table_path
-from emberline.sources.topic import MESSAGE_ID, TopicSource, spool_in_arrival_order
+from emberline.sources.topic import MESSAGE_ID, TopicSource, spool_by_arrival
 from emberline.streaming import detection, features, ingest, landed, monitoring
 from emberline.streaming.end_to_end import run_topic_to_alerts
+from emberline.streaming.totals import BOOKKEEPING
 
 
 def stream_ingest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,29 +33,29 @@ def topic_to_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sensor_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the accepted messages, formed in event order although they arrive out of order."""
-    with _replay(spark, data_dir) as (source, root):
-        features.stream_features(spark, source, f"{root}/features", f"{root}/progress")
-    return features.live_feature_table(spark, f"{root}/features").read()
+    source, root = _replay(spark, data_dir)
+    features.stream_features(spark, source, f"{root}/features", f"{root}/progress")
+    return features.live_feature_table(spark, f"{root}/features").read().drop("event_date")
 
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the newest saved model raises on the live flow."""
-    with _replay(spark, data_dir) as (source, root):
-        detection.stream_alerts(spark, source, data_dir, f"{root}/alerts", f"{root}/quarantine", f"{root}/progress")
-    return detection.live_alert_table(spark, f"{root}/alerts").read()
+    source, root = _replay(spark, data_dir)
+    detection.stream_alerts(spark, source, data_dir, f"{root}/alerts", f"{root}/quarantine", f"{root}/progress")
+    return detection.live_alert_table(spark, f"{root}/alerts").read().drop("event_date")
 
 
 def stream_model_switch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message as graded by the saved model that was in force when it was received."""
-    with _replay(spark, data_dir) as (source, root):
-        detection.stream_scores(spark, source, data_dir, f"{root}/scores", f"{root}/progress")
+    source, root = _replay(spark, data_dir)
+    detection.stream_scores(spark, source, data_dir, f"{root}/scores", f"{root}/progress")
     return _graded_messages(spark, f"{root}/scores")
 
 
 def stream_online_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message as graded by a model that the stream itself fitted on the week before its day."""
-    with _replay(spark, data_dir) as (source, root):
-        detection.stream_scores_with_retraining(spark, source, f"{root}/models", f"{root}/scores", f"{root}/progress")
+    source, root = _replay(spark, data_dir)
+    detection.stream_scores_with_retraining(spark, source, f"{root}/models", f"{root}/scores", f"{root}/progress")
     return _graded_messages(spark, f"{root}/scores")
 
 
@@ -66,47 +63,38 @@ def stream_sensor_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's current temperature and its running statistics."""
     root = scratch_path(spark, "status")
     monitoring.stream_status(spark, _in_any_order(data_dir), f"{root}/status", f"{root}/progress")
-    return monitoring.status_table(spark, f"{root}/status").read().drop("bucket")
+    return monitoring.status_table(spark, f"{root}/status").read().drop("latest", *BOOKKEEPING)
 
 
 def stream_window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute temperature summaries per sensor."""
-    with _replay(spark, data_dir) as (source, root):
-        monitoring.stream_window_summaries(spark, source, f"{root}/windows", f"{root}/progress")
-    return monitoring.window_table(spark, f"{root}/windows").read()
+    source, root = _replay(spark, data_dir)
+    monitoring.stream_window_summaries(spark, source, f"{root}/windows", f"{root}/progress")
+    return monitoring.window_table(spark, f"{root}/windows").read().drop("event_date")
 
 
 def stream_silent_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silence of over 30 minutes, with the time at which the sensor came back, if it did."""
-    with _replay(spark, data_dir) as (source, root):
-        monitoring.stream_silence_notices(spark, source, f"{root}/notices", f"{root}/progress")
-    return monitoring.notice_table(spark, f"{root}/notices").read()
+    source, root = _replay(spark, data_dir)
+    monitoring.stream_silence_notices(spark, source, f"{root}/notices", f"{root}/progress")
+    return monitoring.notice_table(spark, f"{root}/notices").read().drop("resumed_date")
 
 
 def stream_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The historical summary per sensor, built up as the files are taken in."""
     root, store = scratch_path(spark, "landed"), table_path(data_dir, "landed_files")
-    with _one_state_partition_per_core(spark):
-        landed.stream_store_summary(spark, store, f"{root}/summary", f"{root}/unreadable", f"{root}/progress")
-    return landed.file_summary_table(spark, f"{root}/summary").read().drop("bucket")
+    landed.stream_store_summary(spark, store, f"{root}/summary", f"{root}/unreadable", f"{root}/progress")
+    return landed.file_summary_table(spark, f"{root}/summary").read().drop(*BOOKKEEPING)
 
 
 def _in_any_order(data_dir: str) -> TopicSource:
     return TopicSource(table_path(data_dir, "topic_messages"))
 
 
-@contextmanager
-def _replay(spark: SparkSession, data_dir: str) -> Iterator[tuple[TopicSource, str]]:
+def _replay(spark: SparkSession, data_dir: str) -> tuple[TopicSource, str]:
     """The archived topic as a source in arrival order, and a scratch folder for the stream's output."""
     root = scratch_path(spark, "replay")
-    source = spool_in_arrival_order(read_table(spark, data_dir, "topic_messages"), f"{root}/topic")
-    with _one_state_partition_per_core(spark):
-        yield source, root
-
-
-def _one_state_partition_per_core(spark: SparkSession) -> AbstractContextManager:
-    """Adaptive execution does not merge the partitions of a stateful stream, and each costs files in every batch."""
-    return spark_setting(spark, "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spool_by_arrival(read_table(spark, data_dir, "topic_messages"), f"{root}/topic"), root
 
 
 def _graded_messages(spark: SparkSession, path: str) -> DataFrame:

@@ -46,11 +46,15 @@ class Location:
         finally:
             stream.close()
 
-    def set_modified(self, epoch_millis: int) -> None:
-        """Change the file's modification time. Object stores ignore that silently, which is made an error here."""
-        self._fs.setTimes(self._path, epoch_millis, -1)
-        if self._fs.getFileStatus(self._path).getModificationTime() != epoch_millis:
-            raise OSError(f"The file system of {self._path.toString()} does not let modification times be set.")
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file; empty if there is none."""
+        if not self.exists():
+            return ""
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
 
 
 class OwnFolder(Location):

@@ -5,7 +5,8 @@ import secrets
 import uuid
 from collections.abc import Iterable
 from functools import cached_property
-from typing import Self
+from itertools import groupby
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,9 @@ from pyspark.sql.types import StructType
 
 from emberline.operators.joins import join_null_safe
 from emberline.sources.filesystem import Location, OwnFolder
-from emberline.sources.scratch import cached
+from emberline.sources.scratch import scratch_scope, stage_counted
+
+MAX_PARTITIONS = 100_000
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _MERGE_PREFIX = "_merge-"
@@ -41,28 +44,34 @@ class ParquetTable:
 
     @cached_property
     def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+        return self._fields.names
 
     def exists(self) -> bool:
         return Location(self.spark, self.path).exists()
 
-    def part(self, folder: str) -> Self:
-        """A subfolder as a table of its own. Named like a partition, it is included in reads of the whole."""
-        return dataclasses.replace(self, path=f"{self.path}/{folder}")
-
     def read(self) -> DataFrame:
         """All rows; none if nothing was ever written."""
-        return self._read([self.path])
+        return self._read([self.path] if self.exists() else [])
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The top-level folders that ``rows`` belong in; there is one value per folder, not per row."""
-        column = self.partition_by[0]
-        values = rows.select(F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))).distinct()
-        return {f"{column}={value}" for (value,) in values.collect()}
+        """The innermost folders that ``rows`` belong in. So many that their clocks must be faulty are refused."""
+        names = [
+            F.concat(F.lit(f"{column}="), F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION)))
+            for column in self.partition_by
+        ]
+        folders = rows.select(*self.partition_by).distinct().select(F.concat_ws("/", *names).alias("folder"))
+        found = folders.orderBy("folder").take(MAX_PARTITIONS + 1)
+        if len(found) > MAX_PARTITIONS:
+            raise ValueError(f"One write would touch more than {MAX_PARTITIONS} partitions of {self.path}.")
+        return {row.folder for row in found}
 
     def read_partitions(self, partitions: Iterable[str]) -> DataFrame:
-        """The rows of some top-level folders, without even listing the others."""
-        return self._read([f"{self.path}/{partition}" for partition in sorted(partitions)], basePath=self.path)
+        """The rows of some folders, without even listing the others."""
+        present = []
+        for parent, folders in groupby(sorted(f"{self.path}/{partition}" for partition in partitions), dirname):
+            names = set(Location(self.spark, parent).child_names())
+            present += [folder for folder in folders if basename(folder) in names]
+        return self._read(present, basePath=self.path)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -83,11 +92,17 @@ class ParquetTable:
         stored = self.read() if among is None else among
         return join_null_safe(rows.select(self.columns), stored.select(*self.key), self.key, "anti")
 
+    def flag_new(self, rows: DataFrame) -> DataFrame:
+        """All of the rows, with ``is_new`` where the key is not stored yet."""
+        self.complete_stopped_merges()
+        stored = self.read().select(*self.key, F.lit(False).alias("is_new"))
+        return join_null_safe(rows.select(self.columns), stored, self.key, "left").fillna(True, ["is_new"])
+
     def append_new(self, rows: DataFrame, among: DataFrame | None = None) -> int:
         """Append the :meth:`unseen` rows and count them. With none, nothing is written."""
         self.complete_stopped_merges()
-        with cached(self.unseen(rows, among)) as fresh:
-            n_fresh = fresh.count()
+        with scratch_scope():
+            fresh, (n_fresh,) = stage_counted(self.unseen(rows, among))
             if n_fresh:
                 self.append(fresh)
         return n_fresh
@@ -111,7 +126,7 @@ class ParquetTable:
         self.rewrite(touched, kept.unionByName(upserts.select(self.columns)), may_empty=deletes is not None)
 
     def rewrite(self, partitions: set[str], rows: DataFrame, may_empty: bool = False) -> None:
-        """Make ``rows``, which may be computed from the table, the content of some top-level folders.
+        """Make ``rows``, which may be computed from the table, the content of some innermost folders.
 
         They are written aside before any folder is replaced, so a stop half-way loses nothing.
         Call :meth:`complete_stopped_merges` before reading the table for a rewrite.
@@ -119,10 +134,10 @@ class ParquetTable:
         if not partitions:
             return
         aside = OwnFolder(self.spark, f"{self.path}/{_MERGE_PREFIX}{uuid.uuid4().hex}")
-        rows.to(StructType.fromDDL(self.schema)).write.parquet(f"{aside.path}/rows")
+        rows.to(self._fields).write.parquet(f"{aside.path}/rows")
         if may_empty:
-            for partition in partitions - self.partitions_of(self._rows_aside(aside.path)):
-                Location(self.spark, f"{aside.path}/emptied/{partition}").write_text("")
+            emptied = partitions - self.partitions_of(self._rows_aside(aside.path))
+            Location(self.spark, f"{aside.path}/emptied").write_text("\n".join(emptied))
         Location(self.spark, f"{aside.path}/ready").write_text("")
         self._apply_merge(aside.path)
         aside.remove()
@@ -134,24 +149,27 @@ class ParquetTable:
             if not Location(self.spark, f"{aside}/applied").exists():
                 self._apply_merge(aside)
 
+    @cached_property
+    def _fields(self) -> StructType:
+        return StructType.fromDDL(self.schema).toNullable()
+
     def _apply_merge(self, aside: str) -> None:
         self.replace_partitions(self._rows_aside(aside))
-        for partition in Location(self.spark, f"{aside}/emptied").child_names():
-            nothing = empty_frame(self.spark, self.schema).drop(self.partition_by[0])
-            nothing.write.partitionBy(*self.partition_by[1:]).mode("overwrite").parquet(f"{self.path}/{partition}")
+        for partition in Location(self.spark, f"{aside}/emptied").read_text().splitlines():
+            nothing = empty_frame(self.spark, self.schema).drop(*self.partition_by)
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{partition}")
         Location(self.spark, f"{aside}/applied").write_text("")
 
     def _rows_aside(self, aside: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{aside}/rows")
 
     def _read(self, folders: list[str], **options: str) -> DataFrame:
-        present = [folder for folder in folders if Location(self.spark, folder).exists()]
-        if not present:
+        if not folders:
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).options(**options).parquet(*present).select(self.columns)
+        return self.spark.read.schema(self.schema).options(**options).parquet(*folders).select(self.columns)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = rows.to(StructType.fromDDL(self.schema))
+        rows = rows.to(self._fields)
         if not self.partition_by:
             return rows.write
         # Rebalancing gives a quiet day a few files and splits a crowded one over many tasks. The few

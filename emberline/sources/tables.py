@@ -1,6 +1,7 @@
 """The Parquet tables of a telemetry archive, read under declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 SCHEMAS = {
     "sensor_readings": "reading_id bigint, sensor_id string, temperature double, timestamp_text string, load_date date",
@@ -47,6 +48,11 @@ def is_packed(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
+def parquet_stream(spark: SparkSession, name: str) -> DataStreamReader:
+    """A reader for files like the table ``name``. By default, Spark would skip those a week older than the newest."""
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "365000d")
+
+
 def as_stream_path(location: str) -> str:
     """A glob that matches only the location, since file streams take a single file in no other form."""
     folder, slash, name = location.rstrip("/").rpartition("/")

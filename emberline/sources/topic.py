@@ -1,7 +1,7 @@
 """The readings topic: its message format, and reading and writing it on Kafka or in a folder."""
 
 import math
-import time
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from emberline.functions.times import iso_text, parse_time_text
 from emberline.session import shuffle_width
 from emberline.sources.filesystem import Location
 from emberline.sources.parquet_table import ParquetTable
-from emberline.sources.tables import SCHEMAS, as_stream_path, spread
+from emberline.sources.tables import SCHEMAS, as_stream_path, parquet_stream, spread
 
 # The topic's name and the unit that every message states.
 DEFAULT_TOPIC = "temp-data"
@@ -24,15 +24,16 @@ MESSAGE_ID = ("msg_partition", "msg_offset")
 MESSAGE_ORDER = ("event_time", *MESSAGE_ID)
 
 _KAFKA = "kafka://"
-_MESSAGES_PER_FILE = (10_000, 250_000)
+_ARRIVAL_RANGE = "arrival_range"
 
 
 @dataclass(frozen=True)
 class TopicSource:
     """A topic to consume: ``kafka://host:port``, or a folder of Parquet files in the archive's layout.
 
-    The batch limits keep a backlog from becoming one huge micro-batch. Partitions are consumed at
-    different speeds; ``max_disorder_seconds`` is how far that may upset the order of ``received_at``.
+    The batch limits keep a backlog from becoming one huge micro-batch. Streams that need order wait for the
+    slowest partition, and ``max_disorder_seconds`` more for messages that overtake each other within one. They
+    stop waiting for a partition that delivers nothing once the others are ``max_idle_seconds`` ahead of it.
     """
 
     location: str
@@ -40,15 +41,23 @@ class TopicSource:
     max_messages_per_batch: int = 50_000_000
     max_files_per_batch: int = 200
     max_disorder_seconds: int = 120
+    max_idle_seconds: int = 3600
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The deliveries as a stream of ``msg_partition``, ``msg_offset``, ``received_at`` and ``payload``."""
+    def streams(self, spark: SparkSession) -> Iterator[DataFrame]:
+        """The deliveries, as streams of ``msg_partition``, ``msg_offset``, ``received_at`` and ``payload``.
+
+        There is one stream, except for a replay, whose ranges are to be worked off one after the other.
+        """
         if self.location.startswith(_KAFKA):
             # Asking for more splits than the topic has partitions shares a busy partition among tasks.
             reader = spark.readStream.format("kafka").option("minPartitions", shuffle_width(spark))
-            return from_kafka_records(reader.options(**self.kafka_options()).load())
-        reader = spark.readStream.schema(SCHEMAS["topic_messages"])
-        return reader.option("maxFilesPerTrigger", self.max_files_per_batch).parquet(as_stream_path(self.location))
+            yield from_kafka_records(reader.options(**self.kafka_options()).load())
+        elif ranges := Location(spark, f"{self.location}/{_ARRIVAL_RANGE}=*").matches():
+            for folder in sorted(ranges, key=lambda path: int(path.rpartition("=")[2])):
+                yield parquet_stream(spark, "topic_messages").parquet(as_stream_path(folder))
+        else:
+            reader = parquet_stream(spark, "topic_messages").option("maxFilesPerTrigger", self.max_files_per_batch)
+            yield reader.parquet(as_stream_path(self.location))
 
     def kafka_options(self) -> dict[str, str | int]:
         """The connector's options. A new stream starts with the oldest retained message."""
@@ -65,24 +74,15 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     return records.select("partition", "offset", "timestamp", "value").toDF(*MESSAGE_ID, "received_at", "payload")
 
 
-def spool_in_arrival_order(deliveries: DataFrame, spool: str, min_batches: int = 2) -> TopicSource:
-    """Lay an archived topic out so that a stream receives it, unchanged, in ``received_at`` order.
-
-    A file stream goes by modification time, so the files of a range-partitioned write are dated in turn.
-    ``deliveries`` must be a plain scan, which a retried task reads in the same order.
-    """
-    spark = deliveries.sparkSession
-    n_messages = max(deliveries.count(), 1)
-    fewest, most = _MESSAGES_PER_FILE
-    files_per_batch = min(math.ceil(n_messages / min_batches / fewest), spark.sparkContext.defaultParallelism)
-    n_files = files_per_batch * max(math.ceil(n_messages / files_per_batch / most), min_batches)
-    # The number lets a flood of deliveries at one instant, even of one message, span several files.
-    numbered = deliveries.withColumn("_number", F.monotonically_increasing_id())
-    numbered.repartitionByRange(n_files, "received_at", "_number").drop("_number").write.parquet(spool)
-    start = int(time.time()) - n_files
-    for number, path in enumerate(sorted(Location(spark, f"{spool}/part-*").matches(), key=lambda p: (len(p), p))):
-        Location(spark, path).set_modified(1000 * (start + number))
-    return TopicSource(spool, max_files_per_batch=files_per_batch)
+def spool_by_arrival(deliveries: DataFrame, spool: str, min_ranges: int = 2) -> TopicSource:
+    """Lay an archived topic out, unchanged, in equal ranges of ``received_at``, each of which becomes one batch."""
+    arrival = F.unix_micros("received_at")
+    n_messages, first, last = deliveries.agg(F.count("*"), F.min(arrival), F.max(arrival)).first()
+    n_ranges = max(math.ceil(n_messages / TopicSource.max_messages_per_batch), min_ranges)
+    number = F.floor((arrival - first) / ((last - first) // n_ranges + 1)) if n_messages else F.lit(0)
+    ranged = deliveries.withColumn(_ARRIVAL_RANGE, number).hint("rebalance", _ARRIVAL_RANGE, "msg_partition")
+    ranged.write.partitionBy(_ARRIVAL_RANGE).parquet(spool)
+    return TopicSource(spool)
 
 
 def decode(deliveries: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Scoring the live stream: with one saved model, with whichever is in force, or with models it fits itself."""
 
 import datetime
-from functools import partial
+from collections.abc import Iterator
+from functools import reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,16 +12,15 @@ from emberline.detector.daily import TRAINING_DAYS, train_daily_models
 from emberline.detector.model import DEFAULT_SETTINGS, MODELS_PER_PASS, ForestSettings
 from emberline.detector.scoring import score, score_by_model
 from emberline.detector.store import ModelStore
-from emberline.functions.times import utc_date, utc_midnight
+from emberline.functions.times import utc_date
 from emberline.jobs.alerts import stamp
 from emberline.operators.features import FEATURES, FEATURES_SCHEMA, keep_complete
-from emberline.session import run_together
+from emberline.operators.readings import with_event_date
 from emberline.sources.parquet_table import ParquetTable
 from emberline.sources.scratch import stage
-from emberline.sources.tables import SCHEMAS
 from emberline.sources.topic import MESSAGE_ID, TopicSource
-from emberline.streaming.features import recent_readings, run_with_features
-from emberline.streaming.runner import Batch
+from emberline.streaming.features import carry_recent_readings, features_of, recent_readings
+from emberline.streaming.ordering import Span, run_in_order
 
 GRADED_SCHEMA = (
     f"msg_partition int, msg_offset bigint, sensor_id string, event_time timestamp, {FEATURES_SCHEMA}, "
@@ -29,19 +29,15 @@ GRADED_SCHEMA = (
 
 
 def live_alert_table(spark: SparkSession, path: str) -> ParquetTable:
-    """Alerts on the topic's readings."""
-    schema = f"{GRADED_SCHEMA}, detection_method string, alert_timestamp timestamp"
-    return ParquetTable(spark, path, schema, partition_by=("severity",))
-
-
-def quarantine_table(spark: SparkSession, path: str) -> ParquetTable:
-    """Messages that were malformed, implausible or untimely, unchanged and with the ``reason``."""
-    return ParquetTable(spark, path, f"{SCHEMAS['topic_messages']}, reason string")
+    """Alerts on the topic's readings, partitioned by severity and day."""
+    schema = f"{GRADED_SCHEMA}, detection_method string, alert_timestamp timestamp, event_date date"
+    return ParquetTable(spark, path, schema, key=MESSAGE_ID, partition_by=("severity", "event_date"))
 
 
 def live_score_table(spark: SparkSession, path: str) -> ParquetTable:
-    """Every graded reading of the topic, with the model that graded it."""
-    return ParquetTable(spark, path, f"{GRADED_SCHEMA}, received_at timestamp, model_id bigint")
+    """Every graded reading of the topic, with the model that graded it, partitioned by day."""
+    schema = f"{GRADED_SCHEMA}, received_at timestamp, model_id bigint, event_date date"
+    return ParquetTable(spark, path, schema, key=MESSAGE_ID, partition_by=("event_date",))
 
 
 def stream_alerts(
@@ -56,16 +52,13 @@ def stream_alerts(
     """Raise alerts with the model that is newest at the start, and quarantine the messages it cannot grade."""
     model = ModelStore(spark, model_folder).newest()
 
-    def handle(batch: Batch, features: DataFrame) -> None:
-        alerts = stamp(score(keep_complete(features), model)).where("is_ml_anomaly")
-        rejected = batch.rows.where(F.col("reason").isNotNull())
-        run_together(
-            spark,
-            partial(batch.write, live_alert_table(spark, alert_path), alerts),
-            partial(batch.write, quarantine_table(spark, quarantine), rejected),
-        )
+    def write(span: Span) -> None:
+        alerts = stamp(score(keep_complete(features_of(span)), model)).where("is_ml_anomaly")
+        span.write(live_alert_table(spark, alert_path), alerts)
 
-    run_with_features(spark, source, progress, handle, trigger_seconds, keep_rejected=True)
+    run_in_order(
+        spark, source, progress, write, trigger_seconds, quarantine, carry=carry_recent_readings, keep_unusable=True
+    )
 
 
 def stream_scores(
@@ -75,15 +68,16 @@ def stream_scores(
     path: str,
     progress: str,
     trigger_seconds: float | None = None,
+    rejects: str | None = None,
 ) -> None:
     """Grade each message with the model in force when it was received. New models need no restart."""
     store = ModelStore(spark, model_folder)
 
-    def handle(batch: Batch, features: DataFrame) -> None:
-        scored = _score_with_models_in_force(batch, keep_complete(features), store, "received_at")
-        batch.write(live_score_table(spark, path), scored)
+    def write(span: Span) -> None:
+        scored = _score_with_models_in_force(span, keep_complete(features_of(span)), store, "received_at")
+        span.write(live_score_table(spark, path), scored)
 
-    run_with_features(spark, source, progress, handle, trigger_seconds)
+    run_in_order(spark, source, progress, write, trigger_seconds, rejects, carry=carry_recent_readings)
 
 
 def stream_scores_with_retraining(
@@ -93,6 +87,7 @@ def stream_scores_with_retraining(
     path: str,
     progress: str,
     trigger_seconds: float | None = None,
+    rejects: str | None = None,
     settings: ForestSettings = DEFAULT_SETTINGS,
     training_days: int = TRAINING_DAYS,
 ) -> None:
@@ -103,30 +98,41 @@ def stream_scores_with_retraining(
     history keeps the model before it; until there is one, readings are stored without a score.
     """
     store, table = ModelStore(spark, model_folder), live_score_table(spark, path)
-    training_columns = [*MESSAGE_ID, utc_date(F.col("event_time")).alias("day"), *FEATURES]
+    training_columns = [*MESSAGE_ID, "event_date", *FEATURES]
 
-    def handle(batch: Batch, features: DataFrame) -> None:
-        matrix = stage(keep_complete(features))
-        for days in batched(_days_begun(batch), MODELS_PER_PASS):
-            earliest = utc_midnight(F.date_sub(F.lit(days[0]), training_days))
-            recent = batch.written_before(table).where(F.col("event_time") >= earliest)
-            history = recent.select(training_columns).union(matrix.select(training_columns))
-            train_daily_models(history, "day", days, MESSAGE_ID, store, settings, training_days)
-        batch.write(table, _score_with_models_in_force(batch, matrix, store, "event_time"))
+    def write(span: Span) -> None:
+        matrix = stage(with_event_date(keep_complete(features_of(span))))
+        for days in batched(_days_begun(span), MODELS_PER_PASS):
+            table.complete_stopped_merges()
+            earlier = table.read().where(F.unix_micros("event_time") < span.start)
+            history = earlier.select(training_columns).union(matrix.select(training_columns))
+            train_daily_models(history, "event_date", days, MESSAGE_ID, store, settings, training_days)
+        span.write(table, _score_with_models_in_force(span, matrix, store, "event_time"))
 
-    run_with_features(spark, source, progress, handle, trigger_seconds)
+    run_in_order(spark, source, progress, write, trigger_seconds, rejects, carry=carry_recent_readings)
 
 
-def _days_begun(batch: Batch) -> list[datetime.date]:
+def _days_begun(span: Span) -> list[datetime.date]:
     day = utc_date(F.col("event_time"))
-    (reached,) = recent_readings(batch).agg(F.max(day)).first()
-    return sorted(begun for (begun,) in batch.rows.select(day).distinct().collect() if begun != reached)
+    (reached,) = recent_readings(span).agg(F.max(day)).first()
+    return sorted(begun for (begun,) in span.rows.select(day).distinct().collect() if begun != reached)
 
 
-def _score_with_models_in_force(batch: Batch, matrix: DataFrame, store: ModelStore, time: str) -> DataFrame:
-    """Only the models that were in force at some ``time`` of the batch are loaded."""
+def _score_with_models_in_force(span: Span, matrix: DataFrame, store: ModelStore, time: str) -> DataFrame:
+    """Only the models that were in force at some ``time`` of the span are loaded, and only a few at once."""
     micros = F.unix_micros(time)
-    first, last = batch.rows.agg(F.min(micros), F.max(micros)).first()
-    models = [] if first is None else store.in_force(first, last)
-    choices = [F.when(micros >= model.trained_micros, model.model_id) for model in models]
-    return score_by_model(matrix.withColumn("model_id", F.coalesce(*choices, F.lit(None)).cast("long")), models)
+    first, last = span.rows.agg(F.min(micros), F.max(micros)).first()
+    passes = [] if first is None else store.in_force(first, last)
+
+    def parts(rest: DataFrame) -> Iterator[DataFrame]:
+        for models in passes:
+            choices = [F.when(micros >= model.trained_micros, model.model_id) for model in models]
+            assigned, since = rest.withColumn("model_id", F.coalesce(*choices).cast("long")), models[-1].trained_micros
+            if since <= first or len(models) < MODELS_PER_PASS:
+                yield score_by_model(assigned, models)
+                return
+            yield stage(score_by_model(assigned.where(micros >= since), models))
+            rest = rest.where(micros < since)
+        yield score(rest.withColumn("model_id", F.lit(None).cast("long")), None)
+
+    return reduce(DataFrame.unionByName, parts(matrix))

@@ -6,7 +6,7 @@ from emberline.detector.model import DEFAULT_SETTINGS, ForestSettings
 from emberline.jobs.alerts import stamp
 from emberline.jobs.detection import train_detector
 from emberline.operators.features import keep_complete, with_features
-from emberline.operators.readings import keep_valid
+from emberline.operators.readings import keep_valid, with_event_date
 from emberline.sources.topic import MESSAGE_ID, MESSAGE_ORDER, TopicSource
 from emberline.streaming.detection import live_alert_table
 from emberline.streaming.features import live_feature_table
@@ -24,7 +24,8 @@ def run_topic_to_alerts(
     """
     ingest_messages(spark, source, f"{root}/readings", f"{root}/rejects", f"{root}/progress")
     features = live_feature_table(spark, f"{root}/features")
-    features.replace(with_features(keep_valid(reading_table(spark, f"{root}/readings").read()), MESSAGE_ORDER))
+    valid = keep_valid(reading_table(spark, f"{root}/readings").read())
+    features.replace(with_event_date(with_features(valid, MESSAGE_ORDER)))
     scored = stamp(train_detector(keep_complete(features.read()), f"{root}/model", MESSAGE_ID, settings).scored)
     live_alert_table(spark, f"{root}/alerts").replace(scored.where("is_ml_anomaly"))
     return scored

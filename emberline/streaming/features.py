@@ -1,62 +1,59 @@
-"""The per-sensor features on a stream, computed by the same operator as in batch."""
+"""The per-sensor features on a stream, computed by the same operator as in batch.
 
-from collections.abc import Callable
-from functools import partial
+Spans follow one another in event time, so all that passes from one to the next is two readings per sensor.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.operators.features import DERIVED_SCHEMA, LOOK_BACK, SENSOR, with_features
 from emberline.operators.series import last_rows
-from emberline.session import run_together
 from emberline.sources.parquet_table import ParquetTable
-from emberline.sources.topic import MESSAGE_ORDER, TopicSource, decode
-from emberline.streaming.messages import in_event_order, keep_accepted
-from emberline.streaming.runner import Batch, run_to_the_last_row
+from emberline.sources.topic import MESSAGE_ID, MESSAGE_ORDER, TopicSource
+from emberline.streaming.ordering import Span, run_in_order
 
 READING_SCHEMA = "msg_partition int, msg_offset bigint, sensor_id string, event_time timestamp, temperature double"
 
-_RECENT = "recent_readings"
+_RECENT = ("recent_readings", READING_SCHEMA)
 
 
 def live_feature_table(spark: SparkSession, path: str) -> ParquetTable:
-    """The features of the topic's readings."""
-    return ParquetTable(spark, path, f"{READING_SCHEMA}, {DERIVED_SCHEMA}")
+    """The features of the topic's readings, partitioned by day."""
+    schema = f"{READING_SCHEMA}, {DERIVED_SCHEMA}, event_date date"
+    return ParquetTable(spark, path, schema, key=MESSAGE_ID, partition_by=("event_date",))
 
 
 def stream_features(
-    spark: SparkSession, source: TopicSource, path: str, progress: str, trigger_seconds: float | None = None
-) -> None:
-    """Append the features of every accepted message to the table at ``path``."""
-    table = live_feature_table(spark, path)
-    run_with_features(spark, source, progress, lambda batch, features: batch.write(table, features), trigger_seconds)
-
-
-def run_with_features(
     spark: SparkSession,
     source: TopicSource,
+    path: str,
     progress: str,
-    handle: Callable[[Batch, DataFrame], None],
     trigger_seconds: float | None = None,
-    keep_rejected: bool = False,
+    rejects: str | None = None,
 ) -> None:
-    """Hand each batch of the topic to ``handle``, along with the features of its accepted messages.
+    """Append the features of every accepted message to the table at ``path``."""
+
+    def write(span: Span) -> None:
+        span.write(live_feature_table(spark, path), features_of(span))
+
+    run_in_order(spark, source, progress, write, trigger_seconds, rejects, carry=carry_recent_readings)
+
+
+def features_of(span: Span) -> DataFrame:
+    """The span's messages with their features. The stream must use :func:`carry_recent_readings`."""
+    return with_features(_with_recent_readings(span), MESSAGE_ORDER).where(F.isnotnull("received_at"))
+
 
-    Batches arrive in event order, so all that passes from one to the next is two readings per sensor.
-    """
+def carry_recent_readings(span: Span) -> None:
+    """Leave each sensor's last two final readings for the next span."""
+    final = _with_recent_readings(span).where(span.is_final())
+    span.batch.carry_out(*_RECENT, last_rows(final, SENSOR, MESSAGE_ORDER, LOOK_BACK))
 
-    def add_features(batch: Batch) -> None:
-        accepted = batch.rows.where(F.col("reason").isNull())
-        readings = recent_readings(batch).unionByName(accepted, allowMissingColumns=True)
-        features = with_features(readings, MESSAGE_ORDER).where(F.col("received_at").isNotNull())
-        latest = last_rows(readings, SENSOR, MESSAGE_ORDER, LOOK_BACK)
-        run_together(spark, partial(handle, batch, features), partial(batch.carry_out, _RECENT, READING_SCHEMA, latest))
 
-    decoded = decode(source.stream(spark))
-    ordered = in_event_order(decoded if keep_rejected else keep_accepted(decoded), source)
-    run_to_the_last_row(ordered, progress, add_features, trigger_seconds)
+def recent_readings(span: Span) -> DataFrame:
+    """Each sensor's last two accepted readings before the span."""
+    return span.batch.carried_in(*_RECENT)
 
 
-def recent_readings(batch: Batch) -> DataFrame:
-    """Each sensor's last two accepted readings before the batch."""
-    return batch.carried_in(_RECENT, READING_SCHEMA)
+def _with_recent_readings(span: Span) -> DataFrame:
+    return recent_readings(span).unionByName(span.rows, allowMissingColumns=True)

@@ -57,7 +57,7 @@ def ingest_messages(
             partial(append_unseen, malformed_table(spark, rejects), batch.rows.where(~F.col("well_formed"))),
         )
 
-    run_stream(source.stream(spark), progress, handle, trigger_seconds, prepare=decode_once)
+    run_stream(source.streams(spark), progress, handle, trigger_seconds, prepare=decode_once)
 
 
 def divert_untimely(
@@ -73,4 +73,4 @@ def divert_untimely(
     def handle(batch: Batch) -> None:
         append_unseen(untimely_table(spark, rejects), batch.rows)
 
-    run_stream(source.stream(spark), progress, handle, trigger_seconds, prepare=pick_untimely)
+    run_stream(source.streams(spark), progress, handle, trigger_seconds, prepare=pick_untimely)

@@ -1,53 +1,70 @@
-"""Keeping the historical summary current as JSON files land, reading each file once."""
+"""Keeping the historical summary current as JSON files land, counting each file once.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Spark's file streams pass over empty files and names that start with ``_`` or ``.``, and never look at a path
+again. So a folder tree is listed for each batch and held against a ledger of the files that were taken in.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.jobs.landing import report_unreadable
 from emberline.operators.features import SENSOR
-from emberline.operators.readings import STATISTICS_SCHEMA, temperature_statistics
-from emberline.sources.file_store import stream_files
+from emberline.operators.readings import STATISTICS_SCHEMA
+from emberline.sources.file_store import list_files, stream_packed_files, with_file_text
 from emberline.sources.landed_records import parse_files, record_temperature
 from emberline.sources.parquet_table import ParquetTable
-from emberline.streaming.monitoring import per_sensor_table, upsert_sensors
-from emberline.streaming.runner import Batch, run_stream
+from emberline.sources.tables import is_packed
+from emberline.streaming.runner import Batch, run_polling, run_stream
+from emberline.streaming.totals import SENSOR_BUCKETS, add_to_totals, temperature_totals, totals_table
+
+_LEDGER_SCHEMA = "file_path string, size_bytes bigint, modified_at timestamp, counted boolean, batch bigint"
 
 
 def file_summary_table(spark: SparkSession, path: str) -> ParquetTable:
     """Per sensor, how many files hold temperatures of it, and the statistics of those temperatures."""
-    return per_sensor_table(spark, path, f"n_files bigint, {STATISTICS_SCHEMA}")
+    return totals_table(spark, path, f"n_files bigint, {STATISTICS_SCHEMA}")
 
 
 def stream_store_summary(
-    spark: SparkSession, store: str, path: str, report: str, progress: str, trigger_seconds: float | None = None
+    spark: SparkSession,
+    store: str,
+    path: str,
+    report: str,
+    progress: str,
+    trigger_seconds: float | None = None,
+    n_buckets: int = SENSOR_BUCKETS,
 ) -> None:
-    """Fold every new file of the store into the table at ``path``, listing unreadable ones at ``report``."""
-    parsed = parse_files(stream_files(spark, store), "sensor_id string, temperature double, temperature_celsius double")
-    totals = _entries(parsed).groupBy(*SENSOR, "unreadable").agg(
-        F.count_if(F.col("temperature").isNull()).alias("n_files"), *temperature_statistics()
-    )
-    table, readable = file_summary_table(spark, path), F.col("unreadable").isNull()
+    """Fold every new file of the store into the table at ``path``, listing unreadable ones at ``report``.
 
-    def handle(batch: Batch) -> None:
-        upsert_sensors(table, batch.rows.where(readable))
-        unreadable = batch.rows.where(~readable).select(F.col("unreadable").alias("file_path"))
-        report_unreadable(unreadable, f"{report}/batch={batch.number}")
+    A path is counted the first time that it is readable. Until then, it is read again whenever it has changed.
+    """
+    ledger = ParquetTable(spark, f"{progress}/files", _LEDGER_SCHEMA)
 
-    run_stream(totals, progress, handle, trigger_seconds, "update")
+    def parse(files: DataFrame) -> DataFrame:
+        return parse_files(files, "sensor_id string, temperature double, temperature_celsius double")
 
+    def new_files() -> DataFrame:
+        seen = ledger.read()
+        uncounted = list_files(spark, store).join(seen.where("counted"), "file_path", "anti")
+        return parse(with_file_text(uncounted.join(seen.where(~F.col("counted")), uncounted.columns, "anti"), store))
 
-def _entries(parsed: DataFrame) -> DataFrame:
-    """One row per temperature, and one without a temperature per sensor in a file or per unreadable file.
+    def handle(batch: Batch) -> None:
+        counted_before = ledger.read().where(F.col("counted") & (F.col("batch") < batch.number))
+        files = batch.rows.join(counted_before, "file_path", "anti")
+        add_to_totals(batch, file_summary_table(spark, path), _by_sensor(files), {"n_files": F.sum}, {}, n_buckets)
+        ledger.append(files.withColumns({"counted": F.isnotnull("records"), "batch": F.lit(batch.number)}))
+        paths = ledger.read().groupBy("file_path").agg(F.max("counted").alias("counted"))
+        report_unreadable(paths.where(~F.col("counted")), report)
 
-    A stream cannot count distinct files, but it can count those marker rows.
-    """
+    if is_packed(store):
+        run_stream([stream_packed_files(spark, store)], progress, handle, trigger_seconds, prepare=parse)
+    else:
+        run_polling(spark, new_files, progress, handle, trigger_seconds)
 
-    def entry(sensor_id: Column, temperature: Column) -> Column:
-        return F.struct(sensor_id.alias("sensor_id"), temperature.cast("double").alias("temperature"))
 
-    records = F.transform("records", lambda record: entry(record["sensor_id"], record_temperature(record)))
-    measured = parsed.withColumn("measured", F.filter(records, lambda record: record["temperature"].isNotNull()))
-    markers = F.transform(F.array_distinct("measured.sensor_id"), lambda sensor_id: entry(sensor_id, F.lit(None)))
-    unreadable = F.when(F.col("measured").isNull(), F.col("file_path")).alias("unreadable")
-    entries = F.coalesce(F.concat("measured", markers), F.array(entry(F.lit(None), F.lit(None))))
-    return measured.select(unreadable, entries.alias("entries")).select("unreadable", F.inline("entries"))
+def _by_sensor(files: DataFrame) -> DataFrame:
+    record = F.col("record")
+    records = files.select("file_path", F.explode("records").alias("record"))
+    measured = records.select("file_path", "record.sensor_id", record_temperature(record).alias("temperature"))
+    by_sensor = measured.where(F.isnotnull("temperature")).groupBy(*SENSOR)
+    return by_sensor.agg(F.count_distinct("file_path").alias("n_files"), *temperature_totals())

@@ -4,7 +4,7 @@ A redelivery has the arrival time of the original. Each batch is therefore check
 stored messages that arrived in its own span, however long the table has grown.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.times import utc_date
@@ -25,13 +25,13 @@ def append_unseen(table: ParquetTable, messages: DataFrame) -> None:
     table.append(table.unseen(dated, among=_stored_meanwhile(table, dated)) if table.exists() else dated)
 
 
-def first_deliveries(batch: Batch) -> DataFrame:
+def first_deliveries(batch: Batch, among: Column | None = None) -> DataFrame:
     """Those of the batch's distinct messages that no earlier batch has passed to :func:`record_deliveries`."""
-    ledger, dated = _ledger(batch), _with_received_date(batch.rows)
+    ledger, messages = _ledger(batch), batch.rows if among is None else batch.rows.where(among)
     if not ledger.exists():
-        return batch.rows
-    earlier = _stored_meanwhile(ledger, dated).where(F.col("batch") < batch.number)
-    return batch.rows.join(earlier, list(MESSAGE_ID), "anti")
+        return messages
+    earlier = _stored_meanwhile(ledger, _with_received_date(messages)).where(F.col("batch") < batch.number)
+    return messages.join(earlier, list(MESSAGE_ID), "anti")
 
 
 def record_deliveries(batch: Batch) -> None:

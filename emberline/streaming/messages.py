@@ -1,11 +1,10 @@
-"""Which messages the live flow accepts, and putting those back in event order."""
+"""Which messages the live flow accepts."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.grading import ON_TIME_SECONDS, is_plausible
 from emberline.functions.times import SECOND, micros_between
-from emberline.sources.topic import MESSAGE_ID, TopicSource
 
 
 def untimeliness() -> Column:
@@ -26,29 +25,3 @@ def rejection_reason() -> Column:
 def keep_accepted(decoded: DataFrame) -> DataFrame:
     """The messages that are on time and have a plausible temperature."""
     return decoded.where(rejection_reason().isNull())
-
-
-def event_time_lag(source: TopicSource) -> str:
-    """How far an accepted reading can lie behind one seen before: that one was early and this one is late."""
-    return f"{2 * ON_TIME_SECONDS + source.max_disorder_seconds} seconds"
-
-
-def in_event_order(decoded: DataFrame, source: TopicSource) -> DataFrame:
-    """Hold each message back until no earlier accepted one can follow, then pass it on once.
-
-    So every batch lies wholly after the batch before. State is kept per message, not per sensor, which
-    spreads a busy sensor over all partitions and merges redeliveries. Messages that are not accepted
-    wait by their arrival time, and come with their ``reason`` and ``payload``.
-    """
-    rejected = F.col("reason").isNotNull()
-    waiting = decoded.withColumn("reason", rejection_reason()).select(
-        F.when(rejected, F.col("received_at")).otherwise(F.col("event_time")).alias("due_at"),
-        *MESSAGE_ID,
-        "received_at",
-        "sensor_id",
-        "event_time",
-        "temperature",
-        "reason",
-        F.when(rejected, F.col("payload")).alias("payload"),
-    )
-    return waiting.withWatermark("due_at", event_time_lag(source)).groupBy(waiting.columns).count()

@@ -1,153 +1,127 @@
 """Live views of the fleet: current status, five-minute summaries and sensors that fell silent."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.times import MINUTE
+from emberline.functions.times import MINUTE, period_start
 from emberline.operators.features import SENSOR
 from emberline.operators.readings import STATISTICS_SCHEMA, temperature_statistics
 from emberline.operators.timeline import gaps_between
 from emberline.session import run_together
 from emberline.sources.parquet_table import ParquetTable
-from emberline.sources.scratch import stage
 from emberline.sources.topic import MESSAGE_ORDER, TopicSource, decode
 from emberline.streaming.ledger import first_deliveries, record_deliveries
-from emberline.streaming.messages import event_time_lag, keep_accepted
-from emberline.streaming.runner import Batch, run_stream, run_to_the_last_row
+from emberline.streaming.messages import keep_accepted
+from emberline.streaming.ordering import Order, Span, run_in_order
+from emberline.streaming.runner import Batch, run_stream
+from emberline.streaming.totals import SENSOR_BUCKETS, add_to_totals, temperature_totals, totals_table
 
-SUMMARY_WINDOW = "5 minutes"
+SUMMARY_WINDOW = 5 * MINUTE
 SILENCE = 30 * MINUTE
 
-# An upsert rewrites only the buckets of the sensors that changed. Existing tables depend on this number.
-_SENSOR_BUCKETS = 8
-
-# Name and schema of what one batch carries to the next.
+# Name and schema of what one span carries to the next.
 _LAST_HEARD = ("last_heard", "sensor_id string, last_at timestamp")
-_TOTALS = (
-    "totals",
-    "sensor_id string, n_readings bigint, sum_temp double, max_temp double, min_temp double, "
-    "latest struct<event_time: timestamp, msg_partition: int, msg_offset: bigint, temperature: double>",
-)
-
-
-def per_sensor_table(spark: SparkSession, path: str, columns: str) -> ParquetTable:
-    """A table with one row per sensor, for :func:`upsert_sensors`."""
-    return ParquetTable(spark, path, f"sensor_id string, {columns}, bucket int", key=SENSOR, partition_by=("bucket",))
-
-
-def upsert_sensors(table: ParquetTable, changed: DataFrame) -> None:
-    """Store the sensors' new totals. They are totals and not increments, so a repeat changes nothing."""
-    table.merge(changed.withColumn("bucket", F.pmod(F.hash(*SENSOR), F.lit(_SENSOR_BUCKETS))))
 
 
 def status_table(spark: SparkSession, path: str) -> ParquetTable:
     """Each sensor's running statistics and its latest reading."""
-    return per_sensor_table(spark, path, f"{STATISTICS_SCHEMA}, last_time timestamp, last_temp double")
+    latest = "latest struct<event_time: timestamp, msg_partition: int, msg_offset: bigint, temperature: double>"
+    return totals_table(spark, path, f"{STATISTICS_SCHEMA}, last_time timestamp, last_temp double, {latest}")
 
 
 def window_table(spark: SparkSession, path: str) -> ParquetTable:
-    """Statistics per sensor and window."""
-    return ParquetTable(spark, path, f"sensor_id string, window_start timestamp, {STATISTICS_SCHEMA}")
+    """Statistics per sensor and window, partitioned by day."""
+    schema = f"sensor_id string, window_start timestamp, {STATISTICS_SCHEMA}, event_date date"
+    return ParquetTable(spark, path, schema, key=(*SENSOR, "window_start"), partition_by=("event_date",))
 
 
 def notice_table(spark: SparkSession, path: str) -> ParquetTable:
-    """One notice per silence; ``resumed_at`` is null while it lasts."""
-    return ParquetTable(spark, path, "sensor_id string, last_heard_at timestamp, resumed_at timestamp")
+    """One notice per silence, partitioned by the day on which it ended. ``resumed_at`` is null while it lasts."""
+    schema = "sensor_id string, last_heard_at timestamp, resumed_at timestamp, resumed_date date"
+    return ParquetTable(spark, path, schema, key=(*SENSOR, "last_heard_at"), partition_by=("resumed_date",))
 
 
 def stream_status(
-    spark: SparkSession, source: TopicSource, path: str, progress: str, trigger_seconds: float | None = None
+    spark: SparkSession,
+    source: TopicSource,
+    path: str,
+    progress: str,
+    trigger_seconds: float | None = None,
+    n_buckets: int = SENSOR_BUCKETS,
 ) -> None:
-    """Keep the status table at ``path`` current. The latest reading goes by event time, not by arrival.
-
-    Messages may come in any order. The running totals pass from batch to batch, so that a repeated
-    batch starts from the same ones again.
-    """
+    """Keep the status table at ``path`` current. Messages may come in any order; the latest goes by event time."""
 
     def pick_accepted(deliveries: DataFrame) -> DataFrame:
         accepted = keep_accepted(decode(deliveries.distinct()))
         return accepted.select(*SENSOR, *MESSAGE_ORDER, "received_at", "temperature")
 
     def handle(batch: Batch) -> None:
-        totals = stage(_add_to_totals(batch.carried_in(*_TOTALS), first_deliveries(batch)))
-        shown = {
-            "avg_temp": F.col("sum_temp") / F.col("n_readings"),
-            "last_time": F.col("latest.event_time"),
-            "last_temp": F.col("latest.temperature"),
-        }
+        latest = F.max(F.struct(*MESSAGE_ORDER, "temperature")).alias("latest")
+        increments = first_deliveries(batch).groupBy(*SENSOR).agg(*temperature_totals(), latest)
+        shown = {"last_time": F.col("latest.event_time"), "last_temp": F.col("latest.temperature")}
         run_together(
             spark,
-            partial(upsert_sensors, status_table(spark, path), totals.where("changed").withColumns(shown)),
-            partial(batch.carry_out, *_TOTALS, totals),
+            partial(add_to_totals, batch, status_table(spark, path), increments, {"latest": F.max}, shown, n_buckets),
             partial(record_deliveries, batch),
         )
 
-    run_stream(source.stream(spark), progress, handle, trigger_seconds, prepare=pick_accepted)
+    run_stream(source.streams(spark), progress, handle, trigger_seconds, prepare=pick_accepted)
 
 
 def stream_window_summaries(
-    spark: SparkSession, source: TopicSource, path: str, progress: str, trigger_seconds: float | None = None
+    spark: SparkSession,
+    source: TopicSource,
+    path: str,
+    progress: str,
+    trigger_seconds: float | None = None,
+    rejects: str | None = None,
 ) -> None:
     """Append each sensor's summary of a window once the window is complete. Resent readings count once."""
-    accepted = keep_accepted(decode(source.stream(spark))).withWatermark("event_time", event_time_lag(source))
-    window, instant = F.window("event_time", SUMMARY_WINDOW), F.unix_micros("event_time").alias("instant")
-    distinct_readings = accepted.groupBy(window, *SENSOR, instant, "temperature").count()
 
-    def handle(batch: Batch) -> None:
-        windows = batch.rows.groupBy(*SENSOR, F.col("window.start").alias("window_start"))
-        batch.write(window_table(spark, path), windows.agg(*temperature_statistics()))
+    def write(span: Span) -> None:
+        readings = span.rows.select(*SENSOR, "event_time", "temperature").distinct()
+        windows = readings.groupBy(*SENSOR, period_start(F.col("event_time"), SUMMARY_WINDOW).alias("window_start"))
+        span.write(window_table(spark, path), windows.agg(*temperature_statistics()), "window_start")
 
-    run_to_the_last_row(distinct_readings, progress, handle, trigger_seconds)
+    run_in_order(spark, source, progress, write, trigger_seconds, rejects, order=Order(step=SUMMARY_WINDOW))
 
 
 def stream_silence_notices(
-    spark: SparkSession, source: TopicSource, path: str, progress: str, trigger_seconds: float | None = None
+    spark: SparkSession,
+    source: TopicSource,
+    path: str,
+    progress: str,
+    trigger_seconds: float | None = None,
+    rejects: str | None = None,
 ) -> None:
     """Store a notice once the topic has moved on for over 30 minutes without a sensor, and close it on its return.
 
     Messages are reduced to one spell per sensor and minute before they are shuffled. Those without a
-    sensor only move the clock. Closed notices are appended and open ones share one folder that every batch
-    replaces, so old notices are never rewritten.
+    sensor only move the clock. Open notices have a partition of their own, so past days are never rewritten.
     """
-    spells = (
-        decode(source.stream(spark))
-        .withWatermark("received_at", f"{source.max_disorder_seconds} seconds")
-        .groupBy(F.window("received_at", "1 minute"), *SENSOR)
-        .agg(F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"))
-    )
-    table = notice_table(spark, path)
 
-    def handle(batch: Batch) -> None:
-        known = batch.carried_in(*_LAST_HEARD).unionByName(batch.rows.drop("window"), allowMissingColumns=True)
+    def spells(span: Span, messages: DataFrame) -> DataFrame:
+        minutes = messages.groupBy(*SENSOR, period_start(F.col("received_at"), MINUTE).alias("minute"))
+        heard = minutes.agg(F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"))
+        return span.batch.carried_in(*_LAST_HEARD).unionByName(heard.drop("minute"), allowMissingColumns=True)
+
+    def last_heard(known: DataFrame) -> DataFrame:
+        return known.groupBy(*SENSOR).agg(F.max("last_at").alias("last_at"))
+
+    def write(span: Span) -> None:
+        known = spells(span, span.rows)
         (now,) = known.agg(F.unix_micros(F.max("last_at"))).first()
-        last_heard = known.groupBy(*SENSOR).agg(F.max("last_at").alias("last_at"))
-        silent = last_heard.dropna().where(F.unix_micros("last_at") + SILENCE < F.lit(now))
-        still_open = silent.withColumn("resumed_at", F.lit(None).cast("timestamp")).toDF(*table.columns)
-        closed = gaps_between(known.dropna(subset=list(SENSOR)), SILENCE).toDF(*table.columns)
-        run_together(
-            spark,
-            partial(batch.write, table, closed),
-            partial(table.part("batch=open").replace, still_open),
-            partial(batch.carry_out, *_LAST_HEARD, last_heard),
-        )
+        silent = last_heard(known).dropna().where(F.unix_micros("last_at") + SILENCE < F.lit(now))
+        closed = gaps_between(known.dropna(subset=list(SENSOR)), SILENCE).toDF(*SENSOR, "last_heard_at", "resumed_at")
+        notices = closed.union(silent.withColumn("resumed_at", F.lit(None)))
+        # Any span may find open notices of earlier ones.
+        replace(span, written_before=True).write(notice_table(spark, path), notices, "resumed_at")
+
+    def carry(span: Span) -> None:
+        span.batch.carry_out(*_LAST_HEARD, last_heard(spells(span, span.rows.where(span.is_final()))))
 
-    run_to_the_last_row(spells, progress, handle, trigger_seconds)
-
-
-def _add_to_totals(totals: DataFrame, readings: DataFrame) -> DataFrame:
-    """The totals with the readings counted in; ``changed`` marks the sensors that had any."""
-    increments = readings.select(
-        *SENSOR,
-        F.lit(1).alias("n_readings"),
-        *[F.col("temperature").alias(name) for name in ("sum_temp", "max_temp", "min_temp")],
-        F.struct(*MESSAGE_ORDER, "temperature").alias("latest"),
-        F.lit(True).alias("changed"),
-    )
-    both = totals.withColumn("changed", F.lit(False)).unionByName(increments)
-    return both.groupBy(*SENSOR).agg(
-        *[F.sum(name).alias(name) for name in ("n_readings", "sum_temp")],
-        *[F.max(name).alias(name) for name in ("max_temp", "latest", "changed")],
-        F.min("min_temp").alias("min_temp"),
-    )
+    by_arrival = Order("received_at", lag=0, reason=lambda: F.lit(None).cast("string"))
+    run_in_order(spark, source, progress, write, trigger_seconds, rejects, carry=carry, order=by_arrival)

@@ -1,42 +1,43 @@
 """Running streams so that each micro-batch takes effect exactly once."""
 
-import logging
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+import json
+import time
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+from itertools import chain, pairwise
+from typing import Any
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
 
 from emberline.sources.filesystem import Location
 from emberline.sources.parquet_table import ParquetTable
 from emberline.sources.scratch import scratch_scope, stage
 
-log = logging.getLogger(__name__)
 
-_WATCH_SECONDS = 30
+class Note:
+    """A small JSON value in a progress folder. Two files take turns, so a stop in mid-write leaves the value before."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._files = [Location(spark, f"{path}/{turn}.json") for turn in range(2)]
+
+    def read(self, default: Any = None) -> Any:
+        return max(self._versions(), default=[0, default])[1]
+
+    def write(self, value: Any) -> None:
+        version = max(self._versions(), default=[0])[0] + 1
+        self._files[version % 2].write_text(json.dumps([version, value]) + "\n")
+
+    def _versions(self) -> list[list]:
+        return [json.loads(text) for file in self._files if (text := file.read_text()).endswith("\n")]
 
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch, stored so that it can be read repeatedly. After a stop it may be handled again.
-
-    A ``provisional`` batch holds the rows that were still waiting for the watermark when a run ended.
-    """
+    """One micro-batch, stored so that it can be read repeatedly. After a stop it may be handled again."""
 
     rows: DataFrame
     number: int
     progress: str
-    provisional: bool = False
-
-    def write(self, table: ParquetTable, rows: DataFrame) -> None:
-        """Add rows to a table in a folder of this batch's own, which a repeat of the batch replaces."""
-        table.part(f"batch={self.number}").replace(rows)
-
-    def written_before(self, table: ParquetTable) -> DataFrame:
-        """What earlier batches added to the table."""
-        numbered = replace(table, schema=f"{table.schema}, batch bigint").read()
-        return numbered.where(F.col("batch") < self.number).drop("batch")
 
     def carried_in(self, name: str, schema: str) -> DataFrame:
         """What the batch before left under ``name``."""
@@ -44,76 +45,70 @@ class Batch:
 
     def carry_out(self, name: str, schema: str, rows: DataFrame) -> None:
         """Leave rows for the next batch. Two folders alternate, so a repeat still finds its own input."""
-        if not self.provisional:
-            self._slot(name, schema, self.number).replace(rows)
+        self._slot(name, schema, self.number).replace(rows)
+
+    def note(self, name: str) -> Note:
+        return Note(self.rows.sparkSession, f"{self.progress}/{name}")
 
     def _slot(self, name: str, schema: str, number: int) -> ParquetTable:
         return ParquetTable(self.rows.sparkSession, f"{self.progress}/{name}/{number % 2}", schema)
 
 
 def run_stream(
-    stream: DataFrame,
+    streams: Iterable[DataFrame],
     progress: str,
     handle: Callable[[Batch], None],
     trigger_seconds: float | None = None,
-    output_mode: str = "append",
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
-    """Hand every micro-batch of the stream to ``handle``, resuming from ``progress``.
+    """Hand every micro-batch to ``handle``, resuming from ``progress``. Each stream is worked off before the next.
 
     ``prepare`` is applied first, for steps that need no state within a batch but would on a stream.
     """
-
-    @scratch_scope()
-    def handle_stored(rows: DataFrame, number: int) -> None:
-        # Reopened in the caller's session, because a stream's own has adaptive execution turned off.
-        stored = stage(prepare(rows), reader=stream.sparkSession)
-        if number > 0 or not stored.isEmpty():
-            handle(Batch(stored, number, progress))
-
-    trigger = {"availableNow": True} if trigger_seconds is None else {"processingTime": f"{trigger_seconds} seconds"}
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", _checkpoint(progress))
-    query = writer.foreachBatch(handle_stored).trigger(**trigger).start()
-    try:
-        _watch(query)
-    finally:
-        query.stop()
-
-
-def run_to_the_last_row(
-    aggregation: DataFrame, progress: str, handle: Callable[[Batch], None], trigger_seconds: float | None = None
+    for stream, following in pairwise(chain(streams, [None])):
+
+        @scratch_scope()
+        def handle_stored(rows: DataFrame, number: int, spark: SparkSession = stream.sparkSession) -> None:
+            # Reopened in the caller's session, because a stream's own may have adaptive execution turned off.
+            stored = stage(prepare(rows), reader=spark)
+            if number > 0 or not stored.isEmpty():
+                handle(Batch(stored, number, progress))
+
+        ends = trigger_seconds is None or following is not None
+        trigger = {"availableNow": True} if ends else {"processingTime": f"{trigger_seconds} seconds"}
+        writer = stream.writeStream.option("checkpointLocation", f"{progress}/checkpoint")
+        query = writer.foreachBatch(handle_stored).trigger(**trigger).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+
+def completed_batches(spark: SparkSession, progress: str) -> int:
+    """How many micro-batches :func:`run_stream` has finished."""
+    commits = Location(spark, f"{progress}/checkpoint/commits").child_names()
+    return max((int(name) + 1 for name in commits if name.isdigit()), default=0)
+
+
+def run_polling(
+    spark: SparkSession,
+    poll: Callable[[], DataFrame],
+    progress: str,
+    handle: Callable[[Batch], None],
+    trigger_seconds: float | None = None,
 ) -> None:
-    """Run a watermarked aggregation of counts and extremes, then hand over the groups it still holds.
-
-    No watermark ever passes a stream's last rows. They are read from the state store and handled under
-    the number of the next batch, which replaces their output if the stream is resumed.
-    """
-    run_stream(aggregation, progress, handle, trigger_seconds)
-    spark, checkpoint = aggregation.sparkSession, _checkpoint(progress)
-    committed = [int(name) for name in Location(spark, f"{checkpoint}/commits").child_names() if name.isdigit()]
-    if committed:
-        state = spark.read.format("statestore").load(checkpoint)
+    """Like :func:`run_stream`, for a source that has to be asked what is new. Each answer is stored as a batch."""
+    place, taken = Note(spark, f"{progress}/place"), f"{progress}/taken"
+    while True:
+        number, is_repeat = place.read([0, False])
         with scratch_scope():
-            waiting = stage(state.select("key.*", "value.*").toDF(*aggregation.columns))
-            handle(Batch(waiting, max(committed) + 1, progress, provisional=True))
-
-
-def _checkpoint(progress: str) -> str:
-    return f"{progress}/checkpoint"
-
-
-def _watch(query: StreamingQuery) -> None:
-    """Wait for the query to end, and warn whenever input was too far out of order to be used."""
-    last_seen, ended = -1, False
-    while not ended:
-        ended = query.awaitTermination(_WATCH_SECONDS)
-        for report in query.recentProgress:
-            n_dropped = sum(operator.numRowsDroppedByWatermark for operator in report.stateOperators)
-            if n_dropped and report.batchId > last_seen:
-                last_seen = report.batchId
-                log.warning(
-                    "Batch %d skipped %d rows behind the watermark; unless they are redeliveries, "
-                    "raise max_disorder_seconds",
-                    report.batchId,
-                    n_dropped,
-                )
+            if not is_repeat:
+                poll().write.mode("overwrite").parquet(taken)
+                place.write([number, True])
+            if not (rows := spark.read.parquet(taken)).isEmpty():
+                handle(Batch(rows, number, progress))
+        place.write([number + 1, False])
+        if not is_repeat:
+            if trigger_seconds is None:
+                return
+            time.sleep(trigger_seconds)

@@ -111,6 +111,19 @@ def write_empty_archive(folder) -> str:
     return str(folder)
 
 
+def write_threshold_model(folder) -> str:
+    """Save a model of one tree whose scores can be worked out by hand. It standardises as ``(value - 20) / 10``.
+
+    The raw score is -0.5 (HIGH) above 100 degrees, -0.25 (LOW) above 50, and -0.125 (OK) otherwise.
+    """
+    params = (1, at(days=-1), "IsolationForest", 1, 0.05, 42, list(FEATURES), [20.0] * 5, [10.0] * 5, 2, -0.22)
+    leaf = (-1, 0.0, -1, -1, 1)
+    nodes = [(0, 8.0, 2, 1, 4), leaf, (0, 3.0, 4, 3, 3), leaf, (*leaf[:-1], 2)]
+    write_table(folder, "model_params", [params])
+    write_table(folder, "model_trees", [(1, 1, *zip(*nodes))])
+    return str(folder)
+
+
 def payload(sensor_id, temperature, event_time) -> bytes:
     fields = {"sensor_id": sensor_id, "temperature": temperature, "timestamp": event_time.isoformat()}
     return json.dumps(fields | {"unit": "Celsius"}).encode()

@@ -11,7 +11,7 @@ from tests.archives import write_empty_archive, write_odd_archive
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # PySpark hands timestamps to Python in the process's time zone.
     os.environ["TZ"] = "UTC"
     time.tzset()
@@ -27,6 +27,8 @@ def spark():
     # A task gets a second attempt, as it would on a cluster.
     session = build_session("emberline-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("scratch")))
     yield session
     session.stop()
 
@@ -64,6 +66,6 @@ def tiny_tasks(spark):
 
 
 @pytest.fixture
-def few_state_partitions(spark):
+def few_partitions(spark):
     with spark_setting(spark, "spark.sql.shuffle.partitions", 3):
         yield

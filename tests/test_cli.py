@@ -41,7 +41,7 @@ SINGLE_COMMANDS = [
 
 
 @pytest.fixture
-def emberline(odd_archive, tmp_path, capsys, few_state_partitions):
+def emberline(odd_archive, tmp_path, capsys, few_partitions):
     """Runs a command line and returns what it printed."""
     places = {name: table_path(odd_archive, name) for name in SCHEMAS}
     places |= {name: tmp_path / name for name in ("output", "rejects", "progress", "model", "features", "store")}

@@ -58,7 +58,6 @@ def test_times_are_written_in_utc(spark, any_zone):
     assert evaluate(spark, times.iso_text, instants, "timestamp") == [time.isoformat() for time in instants]
     assert evaluate(spark, times.compact_text, instants, "timestamp") == [f"{time:%Y%m%d_%H%M%S}" for time in instants]
     assert evaluate(spark, times.utc_date, instants, "timestamp") == [time.date() for time in instants]
-    assert evaluate(spark, times.utc_midnight, [at().date()], "date") == [at()]
 
 
 def test_compact_text_must_be_a_possible_time(spark, any_zone):

@@ -2,6 +2,7 @@
 
 import json
 import os
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,15 +12,18 @@ from pyspark.sql import functions as F
 from emberline.detector.scoring import score
 from emberline.detector.store import ModelStore
 from emberline.detector.training import fit
+from emberline.jobs.landing import summarise_store
 from emberline.operators.features import FEATURES
 from emberline.plans import streams, streams_sql
 from emberline.sources.parquet_table import ParquetTable
 from emberline.sources.tables import SCHEMAS, read_table, table_path
-from emberline.sources.topic import MESSAGE_ID, TopicSource
+from emberline.sources.topic import MESSAGE_ID, TopicSource, spool_by_arrival
 from emberline.streaming import detection, features, ingest, landed, monitoring
 from emberline.streaming.end_to_end import run_topic_to_alerts
-from emberline.streaming.runner import Batch
-from tests.archives import payload
+from emberline.streaming.ordering import OUT_OF_ORDER, Span, reject_table
+from emberline.streaming.runner import Batch, Note
+from emberline.streaming.totals import BOOKKEEPING
+from tests.archives import payload, write_threshold_model
 from tests.support import arrow_table, assert_same_rows, at, run_sql, stopped_at, tuples
 
 
@@ -39,10 +43,12 @@ class Run:
             os.utime(self.topic / f"{number}.parquet", (number, number))
 
     def send(self, *readings) -> None:
-        """Deliver one message per ``(sensor_id, minute)``."""
-        timed = [(sensor_id, minute, at(minutes=minute)) for sensor_id, minute in readings]
-        rows = [(0, offset, time, payload(sensor_id, 20.0, time)) for sensor_id, offset, time in timed]
-        self.deliver(arrow_table(rows, SCHEMAS["topic_messages"]))
+        """Deliver a file with one message per ``(sensor_id, minute)``, or per that with temperature and partition."""
+
+        def message(sensor_id: str, minute: int, temperature: float = 20.0, partition: int = 0) -> tuple:
+            return partition, minute, at(minutes=minute), payload(sensor_id, temperature, at(minutes=minute))
+
+        self.deliver(arrow_table([message(*reading) for reading in readings], SCHEMAS["topic_messages"]))
 
     def with_stops(self, archive: str, start, last_write: tuple) -> None:
         """Run to the end of a first piece, be killed between a write and its commit, and then finish."""
@@ -56,7 +62,7 @@ class Run:
 
 
 @pytest.fixture
-def run(tmp_path, few_state_partitions) -> Run:
+def run(tmp_path, few_partitions) -> Run:
     return Run(tmp_path)
 
 
@@ -65,12 +71,12 @@ def assert_holds(table: ParquetTable, sql: str, archive: str) -> None:
     assert_same_rows(table.read()[expected.column_names], expected)
 
 
-APPEND, MERGE, CARRY = (ParquetTable, "append"), (ParquetTable, "merge"), (Batch, "carry_out")
+APPEND, MERGE, CARRY = (ParquetTable, "append"), (ParquetTable, "rewrite"), (Batch, "carry_out")
 SINGLE_TABLE_STREAMS = {
     "STREAM_LATE_READINGS": (ingest.divert_untimely, ingest.untimely_table, APPEND),
     "STREAM_SENSOR_FEATURES": (features.stream_features, features.live_feature_table, CARRY),
     "STREAM_SENSOR_STATUS": (monitoring.stream_status, monitoring.status_table, MERGE),
-    "STREAM_WINDOW_SUMMARY": (monitoring.stream_window_summaries, monitoring.window_table, (Batch, "write")),
+    "STREAM_WINDOW_SUMMARY": (monitoring.stream_window_summaries, monitoring.window_table, (Span, "write")),
     "STREAM_SILENT_SENSORS": (monitoring.stream_silence_notices, monitoring.notice_table, CARRY),
 }
 
@@ -80,6 +86,7 @@ def test_stops_neither_lose_nor_double_rows(spark, odd_archive, run, result):
     stream, table, last_write = SINGLE_TABLE_STREAMS[result]
     run.with_stops(odd_archive, lambda: stream(spark, run.source, run.output, run.progress), last_write)
     assert_holds(table(spark, run.output), getattr(streams_sql, result), odd_archive)
+    assert reject_table(spark, f"{run.progress}/rejects").read().isEmpty()
 
 
 def test_every_message_is_stored_or_rejected_once_even_if_all_come_again(spark, odd_archive, run):
@@ -102,11 +109,88 @@ def test_the_status_does_not_depend_on_the_order_of_delivery(spark, odd_archive,
     assert_holds(monitoring.status_table(spark, run.output), streams_sql.STREAM_SENSOR_STATUS, odd_archive)
 
 
-def test_a_message_behind_the_watermark_is_reported(spark, run, caplog):
-    for minute in (100, 200, 0):
-        run.send(("a", minute))
-    monitoring.stream_window_summaries(spark, run.source, run.output, run.progress)
-    assert "skipped 1 rows behind the watermark" in caplog.text
+def test_a_slow_partition_is_waited_for_and_no_message_goes_missing(spark, run, tmp_path):
+    run.send(("a", 60, 20.0, 0), ("b", 30, 20.0, 1))
+    run.send(("a", 70, 20.0, 0))
+    run.send(("a", 80, 20.0, 0), ("b", 40, 390.0, 1))
+    # Partition 1 has been idle for over an hour when it delivers an old message again, and one that is new.
+    run.send(("a", 200, 20.0, 0))
+    run.send(("b", 40, 390.0, 1), ("b", 50, 380.0, 1))
+    detection.stream_alerts(spark, run.source, write_threshold_model(tmp_path), run.output, run.rejects, run.progress)
+    assert tuples(detection.live_alert_table(spark, run.output).read(), "msg_offset", "temperature") == [(40, 390.0)]
+    rejected = tuples(reject_table(spark, run.rejects).read(), "payload", "reason")
+    assert rejected == [(payload("b", 380.0, at(minutes=50)), OUT_OF_ORDER)]
+    folders = {str(path.parent.relative_to(run.output)) for path in Path(run.output).rglob("*.parquet")}
+    assert folders == {"severity=HIGH/event_date=2025-04-01"}
+
+
+@pytest.mark.parametrize("stream", [monitoring.stream_window_summaries, monitoring.stream_silence_notices])
+def test_a_message_whose_turn_has_passed_is_stored_as_a_reject(spark, run, stream):
+    run.send(("a", 100))
+    run.send(("a", 0))
+    stream(spark, run.source, run.output, run.progress, rejects=run.rejects)
+    assert tuples(reject_table(spark, run.rejects).read(), "msg_offset", "reason") == [(0, OUT_OF_ORDER)]
+
+
+def test_a_file_is_taken_in_however_old_it_is(spark, run):
+    for offset, age_days in [(1, 0), (2, 8), (3, 4000)]:
+        run.send(("a", offset))
+        os.utime(run.topic / f"{offset - 1}.parquet", (0, time.time() - age_days * 86_400))
+        ingest.ingest_messages(spark, run.source, run.output, run.rejects, run.progress)
+    assert tuples(ingest.reading_table(spark, run.output).read(), "msg_offset") == [(1,), (2,), (3,)]
+
+
+def test_stored_alerts_stay_while_a_resumed_stream_runs(spark, run, tmp_path):
+    def start(trigger_seconds: float | None = None) -> None:
+        detection.stream_alerts(spark, run.source, models, run.output, run.rejects, run.progress, trigger_seconds)
+
+    def alerts() -> list[tuple]:
+        stored = detection.live_alert_table(spark, run.output).read()
+        return tuples(stored, "msg_offset", "temp_change", "alert_timestamp")
+
+    models = write_threshold_model(tmp_path)
+    run.send(("a", 0), ("a", 2, 390.0))
+    start()
+    ((_, _, raised_at),) = alerts()
+    run.send(("a", 3))
+    with stopped_at(Span, "write", after=True):
+        start(trigger_seconds=0.1)
+    assert alerts() == [(2, 370.0, raised_at)]
+    run.send(("a", 1, 30.0), ("a", 90))
+    start()
+    assert alerts() == [(2, 360.0, raised_at)]
+
+
+def test_a_replay_needs_no_file_times_and_can_be_resumed(spark, odd_archive, run, tmp_path):
+    source = spool_by_arrival(read_table(spark, odd_archive, "topic_messages"), str(tmp_path / "spool"), min_ranges=3)
+    for age, path in enumerate(sorted((tmp_path / "spool").rglob("*.parquet"))):
+        os.utime(path, (0, time.time() - 10**7 * age))
+    with stopped_at(Span, "write", call=2, after=True):
+        features.stream_features(spark, source, run.output, run.progress)
+    features.stream_features(spark, source, run.output, run.progress)
+    assert_holds(features.live_feature_table(spark, run.output), streams_sql.STREAM_SENSOR_FEATURES, odd_archive)
+
+
+def test_a_half_written_note_leaves_the_value_before(spark, tmp_path):
+    note = Note(spark, str(tmp_path))
+    note.write("first")
+    (tmp_path / "0.json").write_text('[2, "sec')
+    assert note.read() == "first"
+
+
+def test_a_status_batch_rewrites_only_the_buckets_that_it_changes(spark, run):
+    def files() -> set[Path]:
+        return set(Path(run.output).rglob("*.parquet"))
+
+    run.send(*((f"sensor-{number}", number) for number in range(40)))
+    monitoring.stream_status(spark, run.source, run.output, run.progress, n_buckets=5)
+    before = files()
+    run.send(("sensor-7", 50, 30.0))
+    monitoring.stream_status(spark, run.source, run.output, run.progress)
+    assert [len({path.parent for path in paths}) for paths in (files(), files() ^ before)] == [5, 1]
+    status = monitoring.status_table(spark, run.output).read()
+    assert status.count() == 40
+    assert tuples(status.where("n_readings > 1"), "sensor_id", "avg_temp") == [("sensor-7", 25.0)]
 
 
 def test_alerts_and_quarantine_survive_stops(spark, odd_archive, run):
@@ -117,7 +201,7 @@ def test_alerts_and_quarantine_survive_stops(spark, odd_archive, run):
     assert_holds(detection.live_alert_table(spark, run.output), streams_sql.STREAM_ALERTS, odd_archive)
     not_accepted = f"""SELECT DISTINCT * FROM topic_messages
         ANTI JOIN ({streams_sql.STREAM_SENSOR_FEATURES}) USING (msg_partition, msg_offset)"""
-    assert_holds(detection.quarantine_table(spark, run.rejects), not_accepted, odd_archive)
+    assert_holds(reject_table(spark, run.rejects), not_accepted, odd_archive)
 
 
 def test_model_switches_survive_stops(spark, odd_archive, run):
@@ -145,7 +229,7 @@ def test_online_retraining_equals_a_batch_fit_on_the_days_before(spark, odd_arch
 def test_a_notice_is_stored_at_once_and_closed_on_return(spark, run):
     def notices() -> list[tuple]:
         monitoring.stream_silence_notices(spark, run.source, run.output, run.progress)
-        return tuples(monitoring.notice_table(spark, run.output).read())
+        return tuples(monitoring.notice_table(spark, run.output).read().drop("resumed_date"))
 
     run.send(("quiet", 0), ("other", 20), ("other", 40))
     assert notices() == [("quiet", at(), None)]
@@ -155,7 +239,7 @@ def test_a_notice_is_stored_at_once_and_closed_on_return(spark, run):
 
 def test_a_continuous_stream_writes_while_it_runs(spark, run):
     run.send(("a", 0), ("a", 1), ("a", 90))
-    with stopped_at(Batch, "write", after=True):
+    with stopped_at(Span, "write", after=True):
         features.stream_features(spark, run.source, run.output, run.progress, trigger_seconds=0.1)
     written = features.live_feature_table(spark, run.output).read()
     assert tuples(written, "msg_offset", "prev_temp") == [(0, None), (1, 20.0)]
@@ -173,8 +257,24 @@ def test_each_landed_file_is_counted_once(spark, run):
     with stopped_at(*MERGE, after=True):
         start()
     start()
-    assert tuples(landed.file_summary_table(spark, run.output).read().drop("bucket")) == [("a", 2, 3, 30.0, 50.0, 20.0)]
-    assert [Path(path).name for (path,) in tuples(spark.read.parquet(run.rejects), "file_path")] == ["upload.log"]
+    summary = landed.file_summary_table(spark, run.output).read()
+    assert tuples(summary.drop(*BOOKKEEPING)) == [("a", 2, 3, 30.0, 50.0, 20.0)]
+    assert tuples(spark.read.parquet(run.rejects)) == [("site/upload.log",)]
+
+
+def test_the_file_stream_agrees_with_the_batch_job_on_hidden_empty_and_repaired_files(spark, run, tmp_path):
+    record = json.dumps([{"sensor_id": "a", "temperature": 20}])
+    first = {"plain.json": record, "_under.json": record, ".dot.json": record, "empty.json": "", "cut.json": record[:9]}
+    uploads = [(first, 3, ["cut.json", "empty.json"]), ({"cut.json": record}, 4, ["empty.json"])]
+    for files, n_readings, unreadable in uploads:
+        for name, text in files.items():
+            (run.topic / name).write_text(text)
+        landed.stream_store_summary(spark, str(run.topic), run.output, run.rejects, run.progress)
+        in_batch = summarise_store(spark, str(run.topic), str(tmp_path / "files"), str(tmp_path / "unreadable"))
+        in_stream = landed.file_summary_table(spark, run.output).read()
+        assert tuples(in_stream, "n_readings") == tuples(in_batch, "n_readings") == [(n_readings,)]
+        for report in (run.rejects, str(tmp_path / "unreadable")):
+            assert [path for (path,) in tuples(spark.read.parquet(report))] == unreadable
 
 
 def test_the_whole_flow_restarts_after_a_stop_in_any_stage(spark, odd_archive, tmp_path):

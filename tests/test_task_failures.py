@@ -43,14 +43,14 @@ def test_an_append_is_whole(spark, rows, unreliable, tmp_path):
 
 
 def test_landed_files_are_whole(spark, tmp_path, monkeypatch):
-    move_over = file_store._move_over
+    publish = file_store._publish
 
     def fail_after_the_first_file(*arguments):
-        move_over(*arguments)
+        publish(*arguments)
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("executor lost")
 
-    monkeypatch.setattr(file_store, "_move_over", fail_after_the_first_file)
+    monkeypatch.setattr(file_store, "_publish", fail_after_the_first_file)
     pieces = spark.createDataFrame(pa.table({"file_path": list("abcdef") * 2, "text": ["x"] * 12}))
     assert file_store.write_files(pieces, str(tmp_path)) == 6
     written = {path.name: path.read_text() for path in tmp_path.rglob("*") if path.is_file()}
