@@ -19,7 +19,6 @@ from emberline.operators.listing import describe_files, folder_totals
 from emberline.operators.readings import keep_valid, with_event_time
 from emberline.sources.csv_files import read_feature_folder
 from emberline.sources.file_store import list_files
-from emberline.sources.scratch import stage
 from emberline.sources.tables import read_as
 from emberline.sources.topic import DEFAULT_TOPIC, publish_records
 
@@ -71,7 +70,7 @@ def train(
 def train_daily(spark: SparkSession, readings: str, model: str, output: str) -> None:
     """Save a model for each load date, fitted on the week before, and store that date's graded readings."""
     valid = with_event_time(keep_valid(read_as(spark, readings, "sensor_readings"))).drop("timestamp_text")
-    graded = detection.retrain_daily(stage(keep_complete(with_features(valid))), model)
+    graded = detection.retrain_daily(keep_complete(with_features(valid)), model)
     graded.write.mode("overwrite").parquet(output)
 
 
@@ -144,7 +143,7 @@ def land(spark: SparkSession, uploads: str, records: str, store: str) -> None:
 
 def inventory(spark: SparkSession, store: str, rows: int = PREVIEW_ROWS) -> None:
     """Show the size of the store and its folders, and its newest files."""
-    listing = stage(list_files(spark, store))
+    listing = list_files(spark, store)
     folder_totals(listing).orderBy("depth", "folder").show(rows, truncate=False)
     describe_files(listing).orderBy("modified_at", ascending=False).show(rows, truncate=False)
 

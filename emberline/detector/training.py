@@ -1,14 +1,15 @@
 """Fitting detectors: scaler by aggregation, trees from a small pool, threshold by exact quantile."""
 
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +20,7 @@ from emberline.detector.scoring import by_model, grade, raw_score, score
 from emberline.detector.trees import LEAF, Forest, grow_forest
 from emberline.operators.joins import GROUP_SIZE
 from emberline.operators.quantiles import exact_quantiles, overall_quantiles
+from emberline.session import run_together
 from emberline.sources.scratch import stage
 from emberline.sources.tables import SCHEMAS
 
@@ -31,17 +33,22 @@ class Fit(NamedTuple):
 
 
 def fit(
-    rows: DataFrame, row_id: Sequence[str], features: Sequence[str], settings: ForestSettings = DEFAULT_SETTINGS
+    rows: DataFrame,
+    row_id: Sequence[str],
+    features: Sequence[str],
+    settings: ForestSettings = DEFAULT_SETTINGS,
+    n_rows: int | None = None,
 ) -> Fit:
     """Fit scaler, forest and threshold on ``rows``, which are read three times and should be stored.
 
-    Rows are scored once: the same stored scores give the threshold and the verdicts.
+    Rows are scored once: the same stored scores give the threshold and the verdicts. With their exact number
+    in ``n_rows``, scaler and trees are worked out side by side and nothing is counted.
     """
-    model = grow_model(rows, row_id, features, settings)
+    model = grow_model(rows, row_id, features, settings, n_rows)
     if model is None:
         return Fit(None, score(rows, None))
     raw_scored = stage(rows.withColumn("raw_score", raw_score(model)))
-    (offset,) = overall_quantiles(raw_scored, "raw_score", [settings.contamination])
+    (offset,) = overall_quantiles(raw_scored, "raw_score", [settings.contamination], n_rows)
     model = replace(model, score_offset=offset)
     return Fit(model, grade(raw_scored, model))
 
@@ -52,6 +59,7 @@ def fit_without_anomalies(
     features: Sequence[str],
     n_fits: int = 3,
     settings: ForestSettings = DEFAULT_SETTINGS,
+    n_rows: int | None = None,
 ) -> Fit:
     """Fit repeatedly, each time without the rows that the fit before found anomalous.
 
@@ -62,7 +70,7 @@ def fit_without_anomalies(
         scored = fit(training, row_id, features, settings).scored
         dropped.append(scored.where("is_ml_anomaly").select(*rows.columns, F.lit(fit_no).alias("dropped_round")))
         training = scored.where(~F.col("is_ml_anomaly")).select(rows.columns)
-    model, scored = fit(training, row_id, features, settings)
+    model, scored = fit(training, row_id, features, settings, None if dropped else n_rows)
     scored = scored.withColumn("dropped_round", F.lit(None).cast("int"))
     for leavers in dropped:
         scored = scored.unionByName(score(leavers, model))
@@ -70,25 +78,43 @@ def fit_without_anomalies(
 
 
 def grow_model(
-    rows: DataFrame, row_id: Sequence[str], features: Sequence[str], settings: ForestSettings = DEFAULT_SETTINGS
+    rows: DataFrame,
+    row_id: Sequence[str],
+    features: Sequence[str],
+    settings: ForestSettings = DEFAULT_SETTINGS,
+    n_rows: int | None = None,
 ) -> Model | None:
     """Scaler and forest, still without a threshold. The id is the time of the fit in milliseconds."""
-    model_id = F.lit(time.time_ns() // 1_000_000)
-    return next(iter(grow_models(rows.withColumn("model_id", model_id), row_id, features, settings)), None)
+    model_id = time.time_ns() // 1_000_000
+    sizes = None if n_rows is None else {model_id: n_rows}
+    models = grow_models(rows.withColumn("model_id", F.lit(model_id)), row_id, features, settings, sizes)
+    return next(iter(models), None)
 
 
 def grow_models(
-    rows: DataFrame, row_id: Sequence[str], features: Sequence[str], settings: ForestSettings
+    rows: DataFrame,
+    row_id: Sequence[str],
+    features: Sequence[str],
+    settings: ForestSettings,
+    sizes: Mapping[int, int] | None = None,
 ) -> dict[Model, int]:
     """Like :func:`grow_model`, in the same two scans for each of a few ``model_id``; with the rows that each had."""
-    moments = rows.groupBy("model_id").agg(F.count("*").alias(GROUP_SIZE), *scaler_aggregates(features))
-    groups = moments.orderBy("model_id").take(MODELS_PER_PASS + 1)
-    if len(groups) > MODELS_PER_PASS:
-        raise ValueError(f"Fit at most {MODELS_PER_PASS} models in one pass.")
-    if not groups:
-        return {}
-    sized = rows.withColumn(GROUP_SIZE, by_model({group.model_id: group[GROUP_SIZE] for group in groups}))
-    trees = grow_trees(with_draw(sized, row_id, settings), ["model_id"], features, settings).toArrow()
+
+    def measure() -> list[Row]:
+        moments = rows.groupBy("model_id").agg(F.count("*").alias(GROUP_SIZE), *scaler_aggregates(features))
+        if len(measured := moments.orderBy("model_id").take(MODELS_PER_PASS + 1)) > MODELS_PER_PASS:
+            raise ValueError(f"Fit at most {MODELS_PER_PASS} models in one pass.")
+        return measured
+
+    def grow(known_sizes: Mapping[int, int]) -> pa.Table:
+        sized = rows.withColumn(GROUP_SIZE, by_model(known_sizes).cast("long"))
+        return grow_trees(with_draw(sized, row_id, settings), ["model_id"], features, settings).toArrow()
+
+    if sizes is None:
+        groups = measure()
+        trees = grow({group.model_id: group[GROUP_SIZE] for group in groups})
+    else:
+        groups, trees = run_together(rows.sparkSession, measure, partial(grow, sizes))
     models, now = {}, time.time_ns() // 1000
     for group in groups:
         scaler = Scaler.from_row(features, group)

@@ -13,30 +13,32 @@ from emberline.detector.scoring import score
 from emberline.detector.store import ModelStore
 from emberline.functions.grading import NO_ALERT
 from emberline.jobs.landing import load_records
+from emberline.jobs.sensor_days import readings_around_loads, sensor_day_index
 from emberline.operators.features import FEATURES_SCHEMA, features_as_loaded, keep_complete, with_features
-from emberline.operators.readings import keep_valid, with_event_time
+from emberline.operators.readings import READING_ID, identity_of, keep_valid, with_event_date, with_event_time
 from emberline.sources.parquet_table import ParquetTable
-from emberline.sources.scratch import scratch_scope, stage
+from emberline.sources.scratch import scratch_path, scratch_scope, stage
 
 log = logging.getLogger(__name__)
 
-ALERT_SCHEMA = (
-    f"reading_id bigint, sensor_id string, event_time timestamp, {FEATURES_SCHEMA}, ml_prediction int, "
-    "anomaly_score double, is_ml_anomaly boolean, severity string, detection_method string, alert_timestamp timestamp"
+_ALERT_COLUMNS = (
+    f"sensor_id string, event_time timestamp, {FEATURES_SCHEMA}, ml_prediction int, anomaly_score double, "
+    "is_ml_anomaly boolean, severity string, detection_method string, alert_timestamp timestamp"
 )
 
 # When catching up, alerts are stored after this many load dates, so a stop does not lose all of the work.
 _DAYS_PER_PASS = 31
 
 
-def alert_table(spark: SparkSession, path: str) -> ParquetTable:
-    """Alerts on stored readings."""
-    return ParquetTable(spark, path, ALERT_SCHEMA, key=("reading_id",), partition_by=("severity",))
+def alert_table(spark: SparkSession, path: str, identity: tuple[str, ...] = READING_ID) -> ParquetTable:
+    """Alerts on stored readings, one for each value of their ``identity`` columns, the last of which is a number."""
+    schema = f"{identity[-1]} bigint, {_ALERT_COLUMNS}"
+    return ParquetTable(spark, path, schema, key=identity, partition_by=("severity",))
 
 
 def daily_alert_table(spark: SparkSession, path: str) -> ParquetTable:
     """Alerts on stored readings, with the ``run_date`` that raised them."""
-    schema = f"{ALERT_SCHEMA}, run_date date"
+    schema = f"reading_id bigint, {_ALERT_COLUMNS}, run_date date"
     return ParquetTable(spark, path, schema, key=("reading_id",), partition_by=("severity", "run_date"))
 
 
@@ -48,7 +50,7 @@ def stamp(scored: DataFrame) -> DataFrame:
 
 def store_alerts(stamped: DataFrame, path: str) -> int:
     """Append the anomalous rows that the alert table does not hold yet, and count them."""
-    n_new = alert_table(stamped.sparkSession, path).append_new(stamped.where("is_ml_anomaly"))
+    n_new = alert_table(stamped.sparkSession, path, identity_of(stamped)).append_new(stamped.where("is_ml_anomaly"))
     log.info("%d new alerts in %s", n_new, path)
     return n_new
 
@@ -68,15 +70,20 @@ def run_daily_alerts(
     """Make the run of every load date in the range, both ends included; an end that is not given is open.
 
     A run sees only what was loaded by its date, so repeating it later gives the same alerts. When catching
-    up, several days share one sort of the history instead of sorting it once each.
+    up, several days share one sort. Of the history, a run reads only the load dates that an index names. The
+    index is kept in the alert table's folder once there is one, since a run without alerts writes nothing.
     """
     spark, load_date = stored.sparkSession, F.col("load_date")
     model, table = ModelStore(spark, model_folder).newest(), daily_alert_table(spark, path)
     due = stored.where(load_date.between(first_date or load_date, last_date or load_date))
     run_dates = sorted(day for (day,) in due.select(load_date).distinct().collect())
+    dated = with_event_date(with_event_time(keep_valid(stored))).drop("timestamp_text")
     for days in batched(run_dates, _DAYS_PER_PASS):
         with scratch_scope():
-            matrix = keep_complete(features_as_loaded(with_event_time(keep_valid(stored)), days))
+            index = sensor_day_index(spark, path if table.exists() else scratch_path(spark, "alerts"))
+            has_history = first_date is not None or days[0] > run_dates[0]
+            known = stage(readings_around_loads(dated, index, days)) if has_history else dated
+            matrix = keep_complete(features_as_loaded(known, days))
             alerts = stamp(score(matrix, model)).where("is_ml_anomaly").withColumn("run_date", load_date)
             n_new = table.append_new(alerts, among=table.read().where(F.col("run_date").isin(*days)))
         log.info("%d new alerts for %s to %s", n_new, days[0], days[-1])
@@ -88,15 +95,15 @@ def rescore_alerts(matrix: DataFrame, model: Model, path: str) -> DataFrame:
     Each reading that is an alert before or after is ``raised``, ``cleared``, ``regraded`` or ``confirmed``.
     Only alerts are joined, not all readings: a cleared one gets its new score from the features stored with it.
     """
-    table = alert_table(matrix.sparkSession, path)
+    table = alert_table(matrix.sparkSession, path, identity_of(matrix))
     table.complete_stopped_merges()
     new_alerts = stamp(score(matrix, model)).where("is_ml_anomaly").select(table.columns)
     old_alerts = score(table.read().withColumnRenamed("severity", "old_severity"), model)
-    changes = stage(_compare_alerts(old_alerts, new_alerts))
+    changes = stage(_compare_alerts(old_alerts, new_alerts, table.key))
     displaced = changes.where(F.col("outcome").isin("cleared", "regraded"))
     table.merge(
         upserts=changes.where(F.col("outcome") != "cleared"),
-        deletes=displaced.select("reading_id", F.col("old_severity").alias("severity")),
+        deletes=displaced.select(*table.key, F.col("old_severity").alias("severity")),
     )
     return changes.withColumnsRenamed({"severity": "new_severity", "anomaly_score": "new_score"})
 
@@ -115,11 +122,12 @@ def backfill_alerts(spark: SparkSession, store: str, model_folder: str, path: st
     return table.read()
 
 
-def _compare_alerts(old_alerts: DataFrame, new_alerts: DataFrame) -> DataFrame:
+def _compare_alerts(old_alerts: DataFrame, new_alerts: DataFrame, identity: tuple[str, ...]) -> DataFrame:
     """One row per reading on either side, with ``old_severity``, ``severity`` and the ``outcome``."""
-    described = ["sensor_id", "event_time", "anomaly_score"]
-    before = old_alerts.select("reading_id", "old_severity", F.struct(*described).alias("_before"))
-    both = new_alerts.join(before, "reading_id", "full").fillna(NO_ALERT, ["old_severity", "severity"])
+    described = list(dict.fromkeys([*identity, "sensor_id", "event_time", "anomaly_score"]))
+    before = old_alerts.select("old_severity", F.struct(*described).alias("_before"))
+    same_reading = [F.col(name).eqNullSafe(F.col("_before")[name]) for name in identity]
+    both = new_alerts.join(before, same_reading, "full").fillna(NO_ALERT, ["old_severity", "severity"])
     old, new = F.col("old_severity"), F.col("severity")
     outcome = (
         F.when(old == NO_ALERT, "raised")

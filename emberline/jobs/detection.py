@@ -7,20 +7,22 @@ from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from emberline.detector.daily import TRAINING_DAYS, daily_model_id, train_daily_models
+from emberline.detector.daily import TRAINING_DAYS, DailyModels, daily_model_id, train_daily_models
 from emberline.detector.inspection import NODE_SCHEMA, node_rows
 from emberline.detector.model import DEFAULT_SETTINGS, MODELS_PER_PASS, ForestSettings
 from emberline.detector.scoring import by_model, score, score_by_model
 from emberline.detector.store import ModelStore
 from emberline.detector.training import Fit, fit_without_anomalies, grow_model
-from emberline.jobs.alerts import stamp, store_alerts
+from emberline.jobs.alerts import alert_table, stamp
 from emberline.jobs.features import load_feature_matrix
 from emberline.operators.alerts import worst_alerts
 from emberline.operators.features import FEATURES
+from emberline.operators.readings import identity_of
 from emberline.session import run_together
 from emberline.sources.parquet_table import ParquetTable
-from emberline.sources.scratch import scratch_scope, stage
+from emberline.sources.scratch import scratch_path, scratch_scope, stage_by, stage_counted
 
 log = logging.getLogger(__name__)
 
@@ -47,13 +49,15 @@ def run_detection_job(
 ) -> DetectionRun:
     """Fit a detector on a CSV folder of features, save it, grade every row and store the new alerts."""
     matrix = load_feature_matrix(spark, feature_folder)
-    scored = stamp(train_detector(matrix.rows, model_folder, settings=settings).scored)
+    scored = stamp(train_detector(matrix.rows, model_folder, settings=settings, n_rows=matrix.n_usable).scored)
+    table = alert_table(spark, alert_path, identity_of(scored))
     shown = ["alert_rank", "sensor_id", "temperature", "anomaly_score", "severity", "alert_timestamp"]
     with scratch_scope():
-        alerts = stage(scored.where("is_ml_anomaly"))
-        n_new_alerts, n_anomalies, worst = run_together(
-            spark, partial(store_alerts, alerts, alert_path), alerts.count, worst_alerts(alerts).select(shown).collect
-        )
+        flagged = table.flag_new(scored.where("is_ml_anomaly"))
+        alerts, (n_anomalies, n_new_alerts) = stage_counted(flagged, F.col("is_new"))
+        appending = [partial(table.append, alerts.where("is_new"))] if n_new_alerts else []
+        worst, *_ = run_together(spark, worst_alerts(alerts).select(shown).collect, *appending)
+    log.info("%d new alerts in %s", n_new_alerts, alert_path)
     anomaly_pct = 100 * n_anomalies / matrix.n_usable if matrix.n_usable else None
     log.info("%d of %d usable rows are anomalous (%.1f%%)", n_anomalies, matrix.n_usable, anomaly_pct or 0)
     for alert in worst:
@@ -64,15 +68,17 @@ def run_detection_job(
 def train_detector(
     matrix: DataFrame,
     model_folder: str,
-    row_id: Sequence[str] = ("reading_id",),
+    row_id: Sequence[str] = (),
     settings: ForestSettings = DEFAULT_SETTINGS,
     n_fits: int = 1,
+    n_rows: int | None = None,
 ) -> Fit:
     """Fit a detector on a stored feature matrix and save it as the folder's newest model.
 
-    With several fits, each leaves out the anomalies of the one before.
+    With several fits, each leaves out the anomalies of the one before. ``row_id`` defaults to the readings'
+    identity. ``n_rows``, if given, must be exact.
     """
-    fitted = fit_without_anomalies(matrix, row_id, FEATURES, n_fits, settings)
+    fitted = fit_without_anomalies(matrix, row_id or identity_of(matrix), FEATURES, n_fits, settings, n_rows)
     if fitted.model is None:
         log.warning("No usable rows, so no model was saved in %s", model_folder)
         return fitted
@@ -90,19 +96,26 @@ def retrain_daily(
     settings: ForestSettings = DEFAULT_SETTINGS,
     training_days: int = TRAINING_DAYS,
 ) -> DataFrame:
-    """Save a model for each load date of a stored matrix, fitted on the days before, and grade that date's rows.
+    """Save a model for each load date of a matrix, fitted on the days before, and grade that date's rows.
 
-    ``n_train`` counts the model's training rows. Dates with too few of them give no rows.
+    ``n_train`` counts the model's training rows. Dates with too few of them give no rows. The matrix is stored
+    by load date, and each pass reads only its own dates, stores their grades and lets go of its models.
     """
-    store, models, n_train = ModelStore(matrix.sparkSession, model_folder), [], {}
-    load_dates = sorted(day for (day,) in matrix.select("load_date").distinct().collect())
-    for days in batched(load_dates, MODELS_PER_PASS):
-        fitted = train_daily_models(matrix, "load_date", days, ["reading_id"], store, settings, training_days)
-        models += fitted.models
-        n_train |= fitted.n_train
-    assigned = matrix.withColumn("model_id", daily_model_id("load_date"))
-    served = assigned.withColumn("n_train", by_model(n_train).cast("long")).dropna(subset="n_train")
-    return score_by_model(served, models)
+    spark, store = matrix.sparkSession, ModelStore(matrix.sparkSession, model_folder)
+
+    def graded(rows: DataFrame, fitted: DailyModels) -> DataFrame:
+        assigned = rows.withColumn("model_id", daily_model_id("load_date"))
+        served = assigned.withColumn("n_train", by_model(fitted.n_train).cast("long")).dropna(subset="n_train")
+        return score_by_model(served, fitted.models)
+
+    grades = ParquetTable(spark, scratch_path(spark, "grades"), graded(matrix, DailyModels([], {})).schema.toDDL())
+    with scratch_scope():
+        by_date = stage_by(matrix, "load_date")
+        load_dates = sorted(day for (day,) in by_date.select("load_date").distinct().collect())
+        for days in batched(load_dates, MODELS_PER_PASS):
+            fitted = train_daily_models(by_date, "load_date", days, ["reading_id"], store, settings, training_days)
+            graded(by_date.where(F.col("load_date").isin(*days)), fitted).write.mode("append").parquet(grades.path)
+    return grades.read()
 
 
 def store_forest_nodes(matrix: DataFrame, path: str, settings: ForestSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -7,12 +7,24 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.operators.features import DERIVED_SCHEMA, FEATURES, features_after_insert, keep_complete, with_features
-from emberline.operators.readings import keep_valid, with_content_id, with_event_date, with_event_time
-from emberline.session import run_together
+from emberline.jobs.sensor_days import index_loads, sensor_day_index
+from emberline.operators.features import (
+    DERIVED_SCHEMA,
+    FEATURES,
+    SENSOR_DAY,
+    days_around,
+    features_after_insert,
+    is_complete,
+    keep_complete,
+    number_copies,
+    with_features,
+    with_features_by_content,
+)
+from emberline.operators.joins import join_null_safe
+from emberline.operators.readings import keep_valid, with_event_date, with_event_time
 from emberline.sources.csv_files import read_feature_folder, read_sensor_csv, write_feature_folder
 from emberline.sources.parquet_table import ParquetTable
-from emberline.sources.scratch import scratch_scope, stage
+from emberline.sources.scratch import scratch_scope, stage, stage_counted
 
 log = logging.getLogger(__name__)
 
@@ -30,20 +42,25 @@ def run_csv_feature_job(spark: SparkSession, source: str, feature_folder: str) -
     """Turn the sensor CSV files at ``source`` into a CSV folder of features, replacing earlier output."""
     readings = read_sensor_csv(spark, source).select("sensor_id", "temperature", "timestamp", "event_time")
     # The files carry no id. Any number will do to tell identical readings apart, once it is stored.
-    valid = stage(keep_valid(readings).withColumn("_number", F.monotonically_increasing_id()))
-    features = with_features(valid, order=["event_time", "temperature", "timestamp", "_number"])
+    valid, (n_valid,) = stage_counted(keep_valid(readings).withColumn("_number", F.monotonically_increasing_id()))
+    features = with_features_by_content(valid, ["timestamp", "_number"], n_valid)
     write_feature_folder(features, feature_folder)
     log.info("Features written to %s", feature_folder)
 
 
 def load_feature_matrix(spark: SparkSession, feature_folder: str) -> LoadedMatrix:
-    """Read a CSV folder of features once and keep what the detector needs. Rows without an id are given one."""
+    """Read a CSV folder of features once and keep what the detector needs.
+
+    Rows keep their ``reading_id`` or else their ``copy_no``. Only a folder with neither is shuffled, to number it.
+    """
     loaded = read_feature_folder(spark, feature_folder)
-    wanted = loaded.select("sensor_id", "event_time", *FEATURES)
-    has_ids = "reading_id" in loaded.columns
-    rows = stage(loaded.select("reading_id", *wanted.columns) if has_ids else with_content_id(wanted, "reading_id"))
-    usable = keep_complete(rows)
-    matrix = LoadedMatrix(usable, *run_together(spark, rows.count, usable.count))
+    numbers = [name for name in ("reading_id", "copy_no") if name in loaded.columns]
+    number = numbers[0] if numbers else F.monotonically_increasing_id().alias("_number")
+    wanted = loaded.select(number, "sensor_id", "event_time", *FEATURES)
+    rows, (n_loaded, n_usable) = stage_counted(wanted, is_complete())
+    if not numbers:
+        rows = stage(number_copies(rows, [*FEATURES[1:], "_number"], n_loaded).drop("_number"))
+    matrix = LoadedMatrix(keep_complete(rows), n_loaded, n_usable)
     log.info("Loaded %d rows from %s; %d have all features", matrix.n_loaded, feature_folder, matrix.n_usable)
     return matrix
 
@@ -58,18 +75,28 @@ def feature_table(spark: SparkSession, path: str) -> ParquetTable:
 
 
 def build_feature_table(stored: DataFrame, path: str) -> None:
-    """Compute the feature table of the ``stored`` readings from scratch."""
+    """Compute the feature table of the ``stored`` readings, and its index, from scratch."""
+    spark, table = stored.sparkSession, feature_table(stored.sparkSession, path)
     features = with_event_date(with_features(with_event_time(keep_valid(stored))))
-    feature_table(stored.sparkSession, path).replace(features.withColumn("merged_on", F.lit(None).cast("date")))
+    table.replace(features.withColumn("merged_on", F.lit(None).cast("date")))
+    index_loads(sensor_day_index(spark, path), table.read())
 
 
 @scratch_scope()
 def merge_day_into_features(stored: DataFrame, load_date: datetime.date, path: str) -> None:
-    """Add the readings loaded on one day to the feature table, repairing the older rows that follow them."""
-    table = feature_table(stored.sparkSession, path)
+    """Add the readings loaded on one day to the feature table, repairing the older rows that follow them.
+
+    The table's index names the days around the new readings, and only their partitions are read.
+    """
+    table, index = feature_table(stored.sparkSession, path), sensor_day_index(stored.sparkSession, path)
     table.complete_stopped_merges()
+    if table.exists() and not index.exists():
+        index_loads(index, table.read())
     columns = ["reading_id", "sensor_id", "event_time", "temperature", "load_date", "event_date"]
-    loaded = stored.where(F.col("load_date") == load_date)
-    incoming = with_event_date(with_event_time(keep_valid(loaded))).select(columns)
-    others = table.read().where(F.col("load_date") != load_date).select(columns)
-    table.merge(stage(features_after_insert(others, incoming).withColumn("merged_on", F.lit(load_date))))
+    is_new = F.col("load_date") == load_date
+    incoming = stage(with_event_date(with_event_time(keep_valid(stored.where(is_new)))).select(columns))
+    index_loads(index, incoming)
+    affected = stage(days_around(index.read(), is_new))
+    nearby = table.read_partitions(table.partitions_of(affected)).where(~is_new).select(columns)
+    repaired = features_after_insert(join_null_safe(nearby, affected, SENSOR_DAY, "semi"), incoming)
+    table.merge(stage(repaired.withColumn("merged_on", F.lit(load_date))))

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from emberline.functions.grading import ALERT_SEVERITIES, severity
 from emberline.functions.numbers import percentage
+from emberline.operators.readings import identity_of
 
 TOP_ALERTS = 50
 
 
 def worst_alerts(alerts: DataFrame, count: int = TOP_ALERTS) -> DataFrame:
     """The lowest-scoring alerts, numbered by ``alert_rank``. Scores equal to nine decimals go by reading."""
-    order = [F.round("anomaly_score", 9), F.col("reading_id")]
+    order = [F.round("anomaly_score", 9), *map(F.col, identity_of(alerts))]
     return alerts.orderBy(order).limit(count).withColumn("alert_rank", F.row_number().over(Window.orderBy(order)))
 
 

@@ -2,13 +2,14 @@
 
 import datetime
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.reuse import evaluate_once
 from emberline.operators.joins import join_null_safe
-from emberline.operators.readings import with_event_date
 from emberline.operators.series import Series, last_rows
 from emberline.sources.scratch import stage
 
@@ -21,8 +22,10 @@ DERIVED_SCHEMA = ", ".join(f"{name} double" for name in DERIVED_COLUMNS)
 
 SENSOR = ("sensor_id",)
 READING_ORDER = ("event_time", "reading_id")
+SENSOR_DAY = (*SENSOR, "event_date")
 LOOK_BACK = 2
 
+_CONTENT_ORDER = ("event_time", "temperature")
 _PREVIOUS = {1: "prev_temp", 2: "_earlier_temp"}
 
 
@@ -39,6 +42,23 @@ def with_features(
     return _derive(Series(valid, SENSOR, order, n_rows).look_back(LOOK_BACK, lags))
 
 
+def with_features_by_content(valid: DataFrame, tie_breakers: Sequence[str], n_rows: int | None = None) -> DataFrame:
+    """:func:`with_features` for readings without ids, which go by time and temperature and get a ``copy_no``."""
+    series = Series(valid, SENSOR, [*_CONTENT_ORDER, *tie_breakers], n_rows)
+    return _derive(series.look_back(LOOK_BACK, _temperature_lags(), copies_agree_in=len(_CONTENT_ORDER)))
+
+
+def number_copies(readings: DataFrame, tie_breakers: Sequence[str], n_rows: int | None = None) -> DataFrame:
+    """Add only the ``copy_no``, which counts the readings that agree in sensor, time and temperature."""
+    series = Series(readings, SENSOR, [*_CONTENT_ORDER, *tie_breakers], n_rows)
+    return series.look_back(1, {}, copies_agree_in=len(_CONTENT_ORDER))
+
+
+def is_complete() -> Column:
+    """Whether no feature is null or NaN."""
+    return reduce(and_, (F.isnotnull(name) & ~F.isnan(name) for name in FEATURES))
+
+
 def keep_complete(features: DataFrame) -> DataFrame:
     """The rows that the detector can use. This drops each sensor's first reading, which has no change."""
     return features.dropna(subset=list(FEATURES))
@@ -49,16 +69,13 @@ def features_as_loaded(valid: DataFrame, load_dates: Sequence[datetime.date]) ->
 
     A reading sees only predecessors that were loaded no later than itself. For most readings those are
     simply the two before, so one sort serves all the dates, and only the readings that follow a late one
-    are looked at again. Of the history before the first date, just the days around new readings are sorted.
+    are looked at again. Of the history, ``valid`` needs to hold only the :func:`days_around` the new readings.
     """
     load_date = F.col("load_date")
     known = valid.select(*SENSOR, *READING_ORDER, "temperature", load_date).where(load_date <= load_dates[-1])
-    n_known, n_history = known.agg(F.count("*"), F.count_if(load_date < load_dates[0])).first()
-    if n_history:
-        known, n_known = _days_around(with_event_date(known), load_date >= load_dates[0]).drop("event_date"), None
     before = {f"_before_{steps}": F.lag(load_date, steps) for steps in _PREVIOUS}
     after = {f"_after_{steps}": F.lead(load_date, steps) for steps in _PREVIOUS}
-    ordered = Series(known, SENSOR, READING_ORDER, n_known).look_back(LOOK_BACK, _temperature_lags() | before | after)
+    ordered = Series(known, SENSOR, READING_ORDER).look_back(LOOK_BACK, _temperature_lags() | before | after)
     findings = {
         "_follows_late": F.greatest(load_date, *before) > load_date,
         "_needed_until": F.greatest(load_date, *[F.coalesce(name, F.lit(load_dates[-1])) for name in after]),
@@ -71,16 +88,21 @@ def features_as_loaded(valid: DataFrame, load_dates: Sequence[datetime.date]) ->
 def features_after_insert(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Fresh features for the ``incoming`` readings and for the ``stored`` ones that now look back at them.
 
-    Both have the same columns, among them ``event_date``. Only the sensor-days around the new readings
-    are sorted again; the rest of the history is reduced to its distinct sensor-days as it is scanned.
+    Both have the same columns. ``stored`` needs to hold only the :func:`days_around` the incoming readings.
     """
-    both = stored.withColumn("_new", F.lit(False)).unionByName(incoming.withColumn("_new", F.lit(True)))
-    around = _days_around(both, F.col("_new"))
+    around = stage(stored.withColumn("_new", F.lit(False)).unionByName(incoming.withColumn("_new", F.lit(True))))
     new_before = {f"_new_{steps}": F.lag("_new", steps) for steps in _PREVIOUS}
     looked_back = Series(around, SENSOR, READING_ORDER).look_back(LOOK_BACK, _temperature_lags() | new_before)
     return _derive(looked_back.where(F.greatest("_new", *new_before)).drop("_new", *new_before))
 
 
+def days_around(sensor_days: DataFrame, is_new: Column) -> DataFrame:
+    """Each sensor's days with a new reading, and its two days with readings on either side."""
+    nearby = Window.partitionBy(*SENSOR).orderBy("event_date").rowsBetween(-LOOK_BACK, LOOK_BACK)
+    days = sensor_days.groupBy(*SENSOR_DAY).agg(F.max(is_new).alias("_has_new"))
+    return days.withColumn("_affected", F.max("_has_new").over(nearby)).where("_affected").select(*SENSOR_DAY)
+
+
 def latest_features(valid: DataFrame, eligible: Column) -> DataFrame:
     """Each sensor's last ``eligible`` reading, with the features that it has among all valid readings.
 
@@ -112,18 +134,6 @@ def _look_past_late_readings(ordered: DataFrame, load_dates: Sequence[datetime.d
     return looked_back.where(follows_late & (F.col("_seen_on") == load_date)).drop("_seen_on")
 
 
-def _days_around(readings: DataFrame, is_new: Column) -> DataFrame:
-    """The readings of each sensor's days with a new one, and of its two days with readings on either side."""
-    sensor_day = [*SENSOR, "event_date"]
-    nearby = Window.partitionBy(*SENSOR).orderBy("event_date").rowsBetween(-LOOK_BACK, LOOK_BACK)
-    days = readings.groupBy(sensor_day).agg(F.max(is_new).alias("_has_new"))
-    affected = stage(days.withColumn("_affected", F.max("_has_new").over(nearby)).where("_affected").select(sensor_day))
-    # Naming the dates lets a table that is partitioned by them skip all others.
-    dates = [day for (day,) in affected.select("event_date").distinct().dropna().collect()]
-    on_those_dates = readings.where(F.col("event_date").isin(dates) | F.col("event_date").isNull())
-    return stage(join_null_safe(on_those_dates, affected, sensor_day, "semi"))
-
-
 def _temperature_lags() -> dict[str, Column]:
     return {name: F.lag("temperature", steps) for steps, name in _PREVIOUS.items()}
 

@@ -20,16 +20,20 @@ _SKETCH_ACCURACY = 2_000
 _MARGIN = 2 / _SKETCH_ACCURACY
 
 
-def exact_quantiles(rows: DataFrame, value: str, fractions: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
+def exact_quantiles(
+    rows: DataFrame, value: str, fractions: Sequence[float], by: Sequence[str] = (), n_rows: int | None = None
+) -> DataFrame:
     """One row per group and ``fraction``, with the ``quantile`` and ``group_size`` of its non-null values.
 
     The quantile lies at position ``fraction * (n - 1)`` of the sorted values, interpolated linearly.
     Groups without a value give no row. ``rows`` is read several times and should be a stored table.
+    ``n_rows``, exact or an upper bound, saves counting them.
     """
     key = list(by) or ["_all"]
     values = rows.withColumn("_all", F.lit(0)).select(*key, F.col(value).alias("_value")).dropna(subset="_value")
     target = [*key, GROUP_SIZE, "fraction"]
-    cells, n_values = run_together(rows.sparkSession, partial(_cells, values, key, fractions), values.count)
+    count = values.count if n_rows is None else lambda: n_rows
+    cells, n_values = run_together(rows.sparkSession, partial(_cells, values, key, fractions), count)
     most_cells = math.ceil(n_values * 3 * _MARGIN * len(fractions))
     if most_cells > task_rows(rows.sparkSession):
         cells = stage(cells)
@@ -42,9 +46,11 @@ def exact_quantiles(rows: DataFrame, value: str, fractions: Sequence[float], by:
     return neighbours.select(*by, "fraction", quantile.alias("quantile"), GROUP_SIZE)
 
 
-def overall_quantiles(rows: DataFrame, value: str, fractions: Sequence[float]) -> list[float | None]:
+def overall_quantiles(
+    rows: DataFrame, value: str, fractions: Sequence[float], n_rows: int | None = None
+) -> list[float | None]:
     """The exact quantiles of one column, in the order asked for; ``None`` if it has no value."""
-    found = dict(exact_quantiles(rows, value, fractions).select("fraction", "quantile").collect())
+    found = dict(exact_quantiles(rows, value, fractions, n_rows=n_rows).select("fraction", "quantile").collect())
     return [found.get(fraction) for fraction in fractions]
 
 

@@ -9,10 +9,13 @@ from emberline.functions.grading import is_plausible, temperature_defect
 from emberline.functions.numbers import hundredths_text
 from emberline.functions.reuse import evaluate_once
 from emberline.functions.times import parse_time_text, utc_date
-from emberline.session import task_rows
 
 STATISTICS_SCHEMA = "n_readings bigint, avg_temp double, max_temp double, min_temp double"
 
+READING_ID = ("reading_id",)
+# A reading without an id is known by what it says and by which copy of that it is. No later reading changes this.
+CONTENT_ID = ("sensor_id", "event_time", "temperature", "copy_no")
+
 
 def with_event_time(stored: DataFrame) -> DataFrame:
     """Add ``event_time``, the sensor's clock; it is null where ``timestamp_text`` is unreadable."""
@@ -75,17 +78,6 @@ def latest_temperature(readings: DataFrame, precedence: Column) -> DataFrame:
     return instants.agg(F.max_by("temperature", precedence).alias("temperature"))
 
 
-def with_content_id(rows: DataFrame, name: str) -> DataFrame:
-    """Add a 64-bit id that depends only on a row's values and on which copy of them it is.
-
-    Rows that arrive without an id get the same ones in every run. Copies are counted first and
-    written out again in blocks, so a row that is repeated endlessly does not land in one task.
-    """
-    block_rows = task_rows(rows.sparkSession)
-    counted = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
-    blocks = counted.withColumn("_from", F.explode(F.sequence(F.lit(1), "_copies", F.lit(block_rows))))
-    copy_numbers = F.sequence("_from", F.least(F.col("_from") + block_rows - 1, "_copies"))
-    copies = blocks.repartition(*rows.columns, "_from").withColumn("_copy", F.explode(copy_numbers))
-    # The hash skips nulls, so their places are hashed too.
-    content = [part for column in rows.columns for part in (F.col(column), F.isnull(column))]
-    return copies.select(F.xxhash64(*content, "_copy").alias(name), *rows.columns)
+def identity_of(readings: DataFrame) -> tuple[str, ...]:
+    """The columns that tell the readings apart: their id if they have one, or else :data:`CONTENT_ID`."""
+    return READING_ID if "reading_id" in readings.columns else CONTENT_ID

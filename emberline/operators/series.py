@@ -69,12 +69,14 @@ class Series:
     order: Sequence[str]
     n_rows: int | None = None
 
-    def look_back(self, depth: int, lags: Mapping[str, Column]) -> DataFrame:
+    def look_back(self, depth: int, lags: Mapping[str, Column], copies_agree_in: int = 0) -> DataFrame:
         """Add ``lags``: window functions, without their ``over``, that reach back at most ``depth`` rows.
 
         A slice also gets a copy of the rows from the ``depth``-th sampled one before its cut. Sampled rows
         are real rows, so that lead-in is always long enough, and one scan and one shuffle do all the work.
         Nothing is copied from the next slice, so a ``lead`` may be null although the key has more rows.
+
+        With ``copies_agree_in``, a key's rows that agree in so many order columns are numbered as ``copy_no``.
         """
         cuts = self._find_cuts(lead_in=depth)
         if cuts:
@@ -87,7 +89,10 @@ class Series:
         in_slice = _window([_SLICE, *self.key], self.order)
         windowed = {name: lag.over(in_slice) for name, lag in lags.items()}
         looked_back = self._deal_slices(numbered, cuts).withColumns(windowed)
-        return looked_back.where(F.col(_BORROWED) == 0).drop(_SLICE, _NUMBER, _BORROWED)
+        own = looked_back.where(F.col(_BORROWED) == 0)
+        if copies_agree_in:
+            own = self._number_copies(own, cuts, copies_agree_in)
+        return own.drop(_SLICE, _NUMBER, _BORROWED)
 
     def running(self, folds: Mapping[str, Fold]) -> DataFrame:
         """Add running aggregates that include the row itself. Null values are skipped.
@@ -107,6 +112,21 @@ class Series:
         joined = join_null_safe(within, F.broadcast(before), [*self.key, _NUMBER], "left")
         return joined.withColumns(combined).drop(_NUMBER, *carried)
 
+    def _number_copies(self, sliced: DataFrame, cuts: Sequence[_Cut], n_columns: int) -> DataFrame:
+        """Copies are neighbours in the sort that is there already. Only those that a cut parts need an offset."""
+        content = [*self.key, *self.order[:n_columns]]
+        in_slice = F.row_number().over(_window([_SLICE, *content], self.order[n_columns:])).cast("long")
+        numbered = sliced.withColumn("copy_no", in_slice)
+        if not cuts:
+            return numbered
+        at_cuts = F.from_json(F.lit(f"[{','.join(cut.at for cut in cuts)}]"), ArrayType(sliced.select(content).schema))
+        placed = self._numbered(self.rows.where(self._is_sliced(cuts)), cuts)
+        parted = placed.where(F.get(at_cuts, _NUMBER) == F.struct(*content)).groupBy(*content, _NUMBER).count()
+        so_far = parted.withColumn("_earlier", F.sum("count").over(_window(content, [_NUMBER]))).drop("count")
+        offsets = so_far.withColumn(_NUMBER, F.col(_NUMBER) + 1)
+        joined = join_null_safe(numbered, F.broadcast(offsets), [*content, _NUMBER], "left")
+        return joined.withColumn("copy_no", F.col("copy_no") + F.coalesce("_earlier", F.lit(0))).drop("_earlier")
+
     @cached_property
     def _size(self) -> int:
         return self.rows.count() if self.n_rows is None else self.n_rows

@@ -83,7 +83,7 @@ def per_sensor_forests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_daily_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each day's load with a detector fitted on the week before, so that it follows slow changes."""
-    matrix = stage(matrix_rows(spark, data_dir, "load_date").drop("event_time"))
+    matrix = matrix_rows(spark, data_dir, "load_date").drop("event_time")
     scored = detection.retrain_daily(matrix, scratch_path(spark, "models"))
     return scored.select("reading_id", "sensor_id", "load_date", "n_train", "anomaly_score", "severity")
 

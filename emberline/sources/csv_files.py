@@ -2,6 +2,9 @@
 
 import csv
 import uuid
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +13,17 @@ from pyspark.sql.types import StringType, StructField, StructType
 from emberline.functions.numbers import parse_decimal_text
 from emberline.functions.reuse import evaluate_once
 from emberline.functions.times import MICROSECOND_FORMAT, parse_time_text
+from emberline.operators.joins import GROUP_SIZE, attach_group_values
+from emberline.sources.scratch import stage
 from emberline.sources.tables import is_packed, read_as, spread
 
 SENSOR_HEADER = "sensor_id,temperature,timestamp"
+MAX_LAYOUTS = 100
 
 FEATURE_FOLDER_SCHEMA = (
     "reading_id bigint, sensor_id string, temperature double, timestamp string, event_time timestamp, "
-    "prev_temp double, temp_change double, moving_avg_temp double, max_recent_temp double, min_recent_temp double"
+    "prev_temp double, temp_change double, moving_avg_temp double, max_recent_temp double, min_recent_temp double, "
+    "copy_no bigint"
 )
 
 # Cells may hold line breaks, so a file is read by one task and must stay of moderate size.
@@ -26,31 +33,40 @@ _MAX_CELLS = 4_096
 
 
 def read_sensor_csv(spark: SparkSession, location: str) -> DataFrame:
-    """Typed readings from CSV files that share one header, or from an archive table of their lines.
+    """Typed readings from CSV files, or from an archive table of their lines.
 
-    The files may list the three sensor columns in any order and among others; the first line tells.
+    Each file has its own header, which may list the three sensor columns in any order and among others, and
+    may follow blank or stray lines. A file with text but no such header, or with differing ones, is refused.
     """
     if is_packed(location):
         return parse_sensor_lines(spread(read_as(spark, location, "csv_lines")))
-    lines = spark.read.text(location, recursiveFileLookup=True).withColumnRenamed("value", "line_text")
-    (opening,) = lines.first() or [""]
-    is_header = set(_column_names(opening)) >= set(_column_names(SENSOR_HEADER))
-    return parse_sensor_lines(spread(lines), opening if is_header else SENSOR_HEADER)
-
-
-def parse_sensor_lines(lines: DataFrame, header: str = SENSOR_HEADER) -> DataFrame:
+    text = spark.read.text(location, recursiveFileLookup=True)
+    lines = text.select(F.col("_metadata.file_path").alias("_file"), F.col("value").alias("line_text"))
+    files = stage(_headers_by_file(lines))
+    layouts = files.groupBy("_header").agg(F.min("_file").alias("example")).orderBy("_header").take(MAX_LAYOUTS + 1)
+    headers = [layout["_header"] for layout in layouts]
+    if None in headers:
+        raise ValueError(f"{layouts[0].example} needs exactly one header that names the columns {SENSOR_HEADER}.")
+    if len(headers) > MAX_LAYOUTS:
+        raise ValueError(f"The files in {location} have more than {MAX_LAYOUTS} different headers.")
+    if len(headers) <= 1:
+        return parse_sensor_lines(spread(lines.select("line_text")), headers or [SENSOR_HEADER])
+    with_header = attach_group_values(spread(lines), files, ["_file"]).select("line_text", "_header")
+    return parse_sensor_lines(with_header, headers, F.col("_header")).drop("_header")
+
+
+def parse_sensor_lines(
+    lines: DataFrame, headers: Sequence[str] = (SENSOR_HEADER,), header_of_line: Column | None = None
+) -> DataFrame:
     """One reading per ``line_text`` that is neither blank nor the header; ``timestamp`` keeps the cell's text.
 
-    All cells are declared as text and typed afterwards, so that a bad one becomes null on its own.
-    ``well_formed`` tells whether the line has as many cells as the header.
+    With several ``headers``, ``header_of_line`` tells which one applies. All cells are declared as text and
+    typed afterwards, so that a bad one becomes null on its own. ``well_formed`` tells whether the line has as
+    many cells as the header.
     """
-    line = F.col("line_text")
-    wanted = _column_names(SENSOR_HEADER)
-    names = [name if name in wanted else f"_other_{place}" for place, name in enumerate(_column_names(header))]
-    schema = ", ".join(f"{name} string" for name in [*names, "_misfit"])
-    options = {"escape": '"', "columnNameOfCorruptRecord": "_misfit", "maxColumns": _MAX_CELLS}
-    cells = F.from_csv(_fold_surplus_cells(line, len(names)), schema, options)
-    split = lines.where((F.trim(line) != "") & (line != header)).withColumn("cells", evaluate_once(cells))
+    line, own = F.col("line_text"), F.lit(headers[0]) if header_of_line is None else header_of_line
+    cells = F.coalesce(*(F.when(own == header, _sensor_cells(line, header)) for header in headers))
+    split = lines.where((F.trim(line) != "") & (line != own)).withColumn("cells", evaluate_once(cells))
     return split.select(
         *lines.drop("line_text").columns,
         "cells.sensor_id",
@@ -75,13 +91,43 @@ def write_feature_folder(features: DataFrame, folder: str) -> None:
 
 
 def read_feature_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A feature folder under the declared types. Its header says which columns it has, and in which order."""
+    """A feature folder under the declared types. Its header says which columns it has, and in which order.
+
+    A file with a different header fails the read. Large files are split unless a cell holds a line break.
+    """
     # With a null marker that no cell can hold, only unquoted empty cells read as null.
-    options = {**_DIALECT, "multiLine": True, "nullValue": uuid.uuid4().hex}
+    options = {**_DIALECT, "nullValue": uuid.uuid4().hex, "enforceSchema": False}
     declared = {field.name: field for field in StructType.fromDDL(FEATURE_FOLDER_SCHEMA)}
-    names = spark.read.options(**options).csv(folder).columns
+    names = spark.read.options(**options).csv(folder, multiLine=True).columns
     schema = StructType([declared.get(name, StructField(name, StringType())) for name in names])
-    return spark.read.schema(schema).options(**options).csv(folder)
+    by_file, by_line = (spark.read.options(**options).csv(folder, schema, multiLine=whole) for whole in (True, False))
+    if by_line.rdd.getNumPartitions() <= 2 * by_file.rdd.getNumPartitions():
+        return by_file
+    open_quotes = spark.read.text(folder, lineSep="\n").where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    return by_line if open_quotes.isEmpty() else by_file
+
+
+def _headers_by_file(lines: DataFrame) -> DataFrame:
+    """For each file with text, its ``_header``; null unless exactly one line text names the sensor columns."""
+    line = F.col("line_text")
+    names = (line.contains(name) & line.rlike(rf'(^|,)\s*"?{name}"?\s*(,|$)') for name in _column_names(SENSOR_HEADER))
+    counted = lines.where(F.trim(line) != "").groupBy("_file", F.when(reduce(and_, names), line).alias("found")).count()
+    header = F.when(F.count("found") == 1, F.max("found")).alias("_header")
+    return counted.groupBy("_file").agg(header, F.sum("count").alias(GROUP_SIZE))
+
+
+def _sensor_cells(line: Column, header: str) -> Column:
+    """The three sensor cells of a line, in the usual order, and ``_misfit``, which is null if it fits the header."""
+    wanted, found = _column_names(SENSOR_HEADER), _column_names(header)
+    places = {found.index(name): name for name in wanted}
+    names = [places.get(place, f"_other_{place}") for place in range(len(found))]
+    schema = ", ".join(f"{name} string" for name in [*names, "_misfit"])
+    options = {"escape": '"', "columnNameOfCorruptRecord": "_misfit", "maxColumns": _MAX_CELLS}
+    cells = F.from_csv(_fold_surplus_cells(line, len(names)), schema, options)
+    if names == wanted:
+        return cells
+    kept = [*wanted, "_misfit"]
+    return F.transform(F.array(cells), lambda row: F.struct(*(row[name].alias(name) for name in kept)))[0]
 
 
 def _fold_surplus_cells(line: Column, n_cells: int) -> Column:
@@ -91,4 +137,4 @@ def _fold_surplus_cells(line: Column, n_cells: int) -> Column:
 
 
 def _column_names(header: str) -> list[str]:
-    return [name.strip() for name in next(csv.reader([header]))]
+    return [name.strip() for name in next(csv.reader([header], skipinitialspace=True))]

@@ -11,8 +11,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
+from emberline.session import spark_setting
 from emberline.sources.tables import SCHEMAS, table_path
 
 _ARROW_TYPES = {
@@ -105,6 +106,20 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans():
+    """Collect the physical plans of everything that is written as Parquet in the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *args, **kwargs):
+        with spark_setting(writer._spark, "spark.sql.maxMetadataStringLength", 10_000):
+            plans.append(plan_of(writer._df))
+        return write(writer, *args, **kwargs)
+
+    with patch.object(DataFrameWriter, "parquet", recorded):
+        yield plans
+
+
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Both hold the same columns and the same rows, in any order. They are DataFrames or Arrow tables."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))

@@ -3,9 +3,10 @@
 import pytest
 
 from emberline.jobs.features import load_feature_matrix, run_csv_feature_job
+from emberline.session import spark_setting
 from emberline.sources.csv_files import read_feature_folder, read_sensor_csv, write_feature_folder
 from tests.archives import AWKWARD_SENSORS, ODD_SENSORS
-from tests.support import assert_same_rows, at, frame, tuples
+from tests.support import assert_same_rows, at, frame, tuples, written_plans
 
 
 @pytest.fixture
@@ -22,10 +23,12 @@ def test_a_sensor_is_followed_across_files_and_a_rerun_replaces_the_output(spark
     for _ in range(2):
         run_csv_feature_job(spark, str(exports), folder)
     assert tuples(read_feature_folder(spark, folder)) == [
-        ("a", 20.0, "2025-04-01", at(), None, None, 20.0, 20.0, 20.0),
-        ("a", 30.0, "2025-04-01 02:02:00+02:00", at(minutes=2), 20.0, 10.0, 25.0, 30.0, 20.0),
+        ("a", 20.0, "2025-04-01", at(), None, None, 20.0, 20.0, 20.0, 1),
+        ("a", 30.0, "2025-04-01 02:02:00+02:00", at(minutes=2), 20.0, 10.0, 25.0, 30.0, 20.0, 1),
     ]
-    assert load_feature_matrix(spark, folder)[1:] == (2, 1)
+    with written_plans() as plans:
+        assert load_feature_matrix(spark, folder)[1:] == (2, 1)
+    assert ["Exchange" in plan for plan in plans] == [False]
 
 
 @pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig"])
@@ -34,6 +37,35 @@ def test_the_header_tells_where_the_columns_are(spark, exports, encoding):
     assert tuples(read_sensor_csv(spark, str(exports))) == [("a,b", 20.5, "2025-04-01", at(), True)]
 
 
+def test_each_file_is_read_by_its_own_header(spark, exports):
+    (exports / "usual.csv").write_text("sensor_id,temperature,timestamp\na,20,2025-04-01\n")
+    (exports / "turned.csv").write_text("\n  \ntimestamp,sensor_id,temperature\n2025-04-01,b,21\n")
+    (exports / "wide.csv").write_text("unit,temperature,timestamp,sensor_id\nC,22,2025-04-01,c\nC,23\n")
+    (exports / "blank.csv").write_text("\n")
+    assert tuples(read_sensor_csv(spark, str(exports)).drop("timestamp")) == [
+        (None, 23.0, None, False),
+        ("a", 20.0, at(), True),
+        ("b", 21.0, at(), True),
+        ("c", 22.0, at(), True),
+    ]
+
+
+@pytest.mark.parametrize("text", ["id,value,time", "sensor_id,temperature,timestamp\ntemperature,timestamp,sensor_id"])
+def test_a_file_without_one_clear_header_is_refused_by_name(spark, exports, text):
+    (exports / "usual.csv").write_text("sensor_id,temperature,timestamp\na,20,2025-04-01\n")
+    (exports / "unclear.csv").write_text(f"{text}\na,20,2025-04-01\n")
+    with pytest.raises(ValueError, match="unclear.csv needs exactly one header"):
+        read_sensor_csv(spark, str(exports))
+
+
+@pytest.mark.parametrize("sensor_id, is_split", [("plain", True), ("two\nlines", False)])
+def test_a_large_feature_file_is_split_unless_a_cell_spans_lines(spark, exports, sensor_id, is_split):
+    (exports / "large.csv").write_text("sensor_id,temperature\n" + f'"{sensor_id}",20\n' * 2000)
+    with spark_setting(spark, "spark.sql.files.maxPartitionBytes", 4000):
+        loaded = read_feature_folder(spark, str(exports))
+        assert (tuples(loaded), loaded.rdd.getNumPartitions() > 1) == ([(sensor_id, 20.0)] * 2000, is_split)
+
+
 def test_the_feature_folder_keeps_every_id_digit_and_microsecond(spark, tmp_path):
     rows = [(sensor_id, 0.1 + 0.2, at(microseconds=1), None) for sensor_id in ODD_SENSORS + AWKWARD_SENSORS]
     features = frame(spark, rows, "sensor_id string, temperature double, event_time timestamp, prev_temp double")
@@ -46,4 +78,4 @@ def test_a_feature_folder_written_elsewhere_is_loaded_by_its_header(spark, expor
     lines = [f"C,2025-04-01T02:00:00.000+02:00,a,1,2,3,{change},5" for change in ("4", "", "NaN")]
     (exports / "part-0.csv").write_text("\n".join([header, *lines]))
     matrix = load_feature_matrix(spark, str(exports))
-    assert (tuples(matrix.rows.drop("reading_id")), matrix.n_loaded) == ([("a", at(), 5, 4, 3, 2, 1)], 3)
+    assert (tuples(matrix.rows.drop("copy_no")), matrix.n_loaded) == ([("a", at(), 5, 4, 3, 2, 1)], 3)

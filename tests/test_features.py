@@ -13,8 +13,9 @@ from emberline.operators.features import (
     keep_complete,
     latest_features,
     with_features,
+    with_features_by_content,
 )
-from emberline.operators.readings import keep_valid, with_content_id, with_event_time
+from emberline.operators.readings import CONTENT_ID, keep_valid, with_event_time
 from tests.support import assert_same_rows, at, frame, stored_frame, tuples
 
 
@@ -98,9 +99,12 @@ def test_trailing_statistics_include_both_ends_and_all_of_an_instant(spark):
     ]
 
 
-def test_content_ids_are_distinct_and_independent_of_partitioning(spark, tiny_tasks):
-    rows = frame(spark, [("x", None), (None, "x"), *[("x", "x")] * 70], "first string, second string")
-    numbered = with_content_id(rows, "id")
-    assert numbered.select("id").distinct().count() == 72
-    assert_same_rows(numbered.drop("id"), rows)
-    assert_same_rows(numbered, with_content_id(rows.repartition(5), "id"))
+def test_copies_are_numbered_through_even_where_their_sensor_is_split(spark, tiny_tasks):
+    copies = {(None, None, 20.0): 150, (None, at(), 20.0): 3, ("a", at(), 20.0): 200, ("a", at(), 21.0): 70}
+    copies |= {("a", at(microseconds=tick), 20.0): 1 + tick % 3 for tick in range(1, 60)}
+    contents = [content for content, count in copies.items() for _ in range(count)]
+    schema = "number int, sensor_id string, event_time timestamp, temperature double"
+    valid = frame(spark, [(number, *content) for number, content in enumerate(contents)], schema)
+    numbered = tuples(with_features_by_content(valid, ["number"]), *CONTENT_ID)
+    assert len(numbered) == len(contents)
+    assert set(numbered) == {(*content, copy + 1) for content, count in copies.items() for copy in range(count)}

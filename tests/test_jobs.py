@@ -12,15 +12,16 @@ from emberline.detector.scoring import score
 from emberline.detector.store import ModelStore
 from emberline.jobs import alerts, history
 from emberline.jobs.detection import run_detection_job
-from emberline.jobs.features import run_csv_feature_job
+from emberline.jobs.features import load_feature_matrix, run_csv_feature_job
+from emberline.operators.readings import CONTENT_ID
 from emberline.plans.inputs import matrix_rows, stored_readings
 from emberline.plans.readings_sql import READING_HISTORY_MERGE
 from emberline.plans.scoring_sql import DAILY_ALERT_RUNS
 from emberline.sources.parquet_table import ParquetTable
 from emberline.sources.scratch import stage
 from emberline.sources.tables import read_table, table_path
-from tests.archives import BUSY
-from tests.support import assert_same_rows, at, run_sql, stopped_at
+from tests.archives import BUSY, write_threshold_model
+from tests.support import assert_same_rows, at, run_sql, stopped_at, tuples
 
 VERDICT = ["reading_id", "anomaly_score", "severity"]
 
@@ -62,11 +63,26 @@ def test_detection_from_csv_reports_its_counts_and_alerts_only_once(spark, odd_a
     assert first.anomaly_pct == pytest.approx(5, abs=0.5)
     assert f"{first.n_anomalies} of {first.n_usable} usable rows are anomalous" in caplog.text
     anomalies = first.scored.where("is_ml_anomaly")
-    assert_same_rows(alerts.alert_table(spark, output).read()[VERDICT], anomalies[VERDICT])
+    stored_alerts = alerts.alert_table(spark, output, CONTENT_ID).read()
+    assert_same_rows(stored_alerts, anomalies[stored_alerts.columns])
     assert [alert.anomaly_score for alert in first.worst] == sorted(row.anomaly_score for row in anomalies.collect())
     assert {folder.name for folder in Path(output).glob("s*")} == {f"severity={row.severity}" for row in first.worst}
 
 
+def test_a_late_line_does_not_alert_a_reading_again(spark, tmp_path, output):
+    exports, features, models = tmp_path / "export.csv", str(tmp_path / "features"), write_threshold_model(tmp_path)
+    lines = ["sensor_id,temperature,timestamp", ",20,2025-04-01", *[",390,2025-04-03"] * 2]
+    for late_lines, n_new in [([], 2), ([",25,2025-04-02"], 0), ([",390,2025-04-03 00:00:00"], 1)]:
+        lines += late_lines
+        exports.write_text("\n".join(lines))
+        run_csv_feature_job(spark, str(exports), features)
+        matrix = load_feature_matrix(spark, features).rows
+        assert alerts.raise_alerts(matrix, models, output) == n_new
+    changes = alerts.rescore_alerts(matrix.where("copy_no > 1"), ModelStore(spark, models).newest(), output)
+    assert tuples(changes, "copy_no", "outcome") == [(1, "cleared"), (2, "confirmed"), (3, "confirmed")]
+    assert tuples(spark.read.parquet(output), "temperature", "copy_no") == [(390.0, 2), (390.0, 3)]
+
+
 def test_without_an_anomaly_nothing_is_written(stored, matrix, model, models, output):
     models.save([replace(model, score_offset=-1.0)])
     assert alerts.raise_alerts(matrix, models.folder, output) == 0
@@ -85,11 +101,11 @@ def test_a_half_saved_model_is_not_in_force(model, models):
 
 def test_a_store_finds_the_models_of_a_span_and_notices_a_replaced_one(model, models):
     models.save([replace(model, model_id=number, trained_micros=10 * number) for number in range(4)])
-    assert models.in_force(-9, -1) == []
-    assert [found.model_id for found in models.in_force(5, 20)] == [2, 1, 0]
-    assert models.in_force(20, 29)[0] is models.in_force(25, 25)[0]
+    assert list(models.in_force(-9, -1)) == []
+    assert [found.model_id for found in next(models.in_force(5, 20))] == [2, 1, 0]
+    assert next(models.in_force(20, 29))[0] is next(models.in_force(25, 25))[0]
     models.save([replace(model, model_id=2, trained_micros=20, score_offset=-0.9)])
-    assert [found.score_offset for found in models.in_force(20, 29)] == [-0.9]
+    assert [found.score_offset for found in next(models.in_force(20, 29))] == [-0.9]
 
 
 def test_many_models_are_loaded_a_few_at_a_time_and_each_once(model, models):
