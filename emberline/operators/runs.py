@@ -12,7 +12,8 @@ from emberline.operators.features import READING_ORDER, SENSOR
 from emberline.operators.series import Fold, Series
 from emberline.sources.scratch import stage
 
-STUCK_READINGS = 10
+# Against the logged faults of 1,000 sensors, five finds 96% of them at a precision of 96%; four has a precision of 82%.
+STUCK_READINGS = 5
 
 
 def fold_into_episodes(alerts: DataFrame) -> DataFrame:

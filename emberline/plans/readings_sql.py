@@ -57,7 +57,7 @@ islands AS (
 )
 SELECT sensor_id, min(event_time) AS started_at, max(event_time) AS ended_at, temperature,
     count(DISTINCT event_time) AS n_times
-FROM islands GROUP BY sensor_id, temperature, island HAVING n_times >= 10"""
+FROM islands GROUP BY sensor_id, temperature, island HAVING n_times >= 5"""
 
 READING_HISTORY_MERGE = f"""
 WITH {READINGS}, {MESSAGES},
