@@ -8,21 +8,23 @@ order and read round and round, like a looped tape, of which each source gets on
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm.corpus import document_key, one_row_per_key, unfold_row, whole_text, word_count
 from emberline.llm.flow import capped_shares, route_words
-from emberline.llm.joins import lookup, salted_join
+from emberline.llm.joins import salted_join
 from emberline.llm.staging import save, workspace
-from emberline.session import shuffle_width, task_rows
+from emberline.operators.series import Fold, Series
 
 MAX_PATTERNS = 100_000
 
 Weights = Mapping[str | None, float] | Callable[[list[str | None]], Sequence[float]]
 
+# The serial number only orders rows that are equal in everything, so it cannot change the mix.
+_TAPE_ORDER = ("lot", "variant", "serial")
 _PLAN_SCHEMA = (
-    "sources array<string>, pattern int, n_slices long, pattern_size long, passes long, remainder long, "
+    "sources array<string>, pattern int, pattern_size long, passes long, remainder long, "
     "stretches array<struct<source: string, source_size: long, target: double, start: long, stop: long>>"
 )
 
@@ -48,6 +50,8 @@ def plan_mix(
         members.alias("sources"),
         word_count(whole_text()).alias("size"),
         F.xxhash64(document_key(), F.lit(seed)).alias("lot"),
+        F.xxhash64(F.struct("*").dropFields("text").cast("string")).alias("variant"),
+        F.monotonically_increasing_id().alias("serial"),
     )
     with workspace(docs.sparkSession) as keep:
         sized = save(described)
@@ -79,7 +83,7 @@ def mix_sources(
 def _plan_patterns(sized: DataFrame, weights: Weights, scale: float, max_copies: int) -> DataFrame:
     """One row per pattern, and so at most ``MAX_PATTERNS``: how much of its tape is read, and for which sources."""
     spark = sized.sparkSession
-    totals = sized.groupBy("sources").agg(F.sum("size").alias("size"), F.count("*").alias("n_rows"))
+    totals = sized.groupBy("sources").agg(F.sum("size").alias("size"))
     patterns = totals.orderBy("sources").limit(MAX_PATTERNS + 1).collect()
     if len(patterns) > MAX_PATTERNS:
         raise ValueError(f"There are more than {MAX_PATTERNS} sets of sources; mix by coarser sources.")
@@ -98,9 +102,8 @@ def _plan_patterns(sized: DataFrame, weights: Weights, scale: float, max_copies:
     for number, given in enumerate(route_words(sizes, members, [round(target) for target in targets], max_copies)):
         bounds, pattern = [0, *accumulate(given.values())], patterns[number]
         stretches = [(names[s], source_sizes[s], targets[s], *bounds[i : i + 2]) for i, s in enumerate(given)]
-        n_slices = max(pattern.n_rows // task_rows(spark), min(pattern.n_rows // 16, shuffle_width(spark))) + 1
         passes, remainder = divmod(bounds[-1], pattern.size or 1)
-        rows.append((pattern.sources, number, n_slices, pattern.size, passes, remainder, stretches))
+        rows.append((pattern.sources, number, pattern.size, passes, remainder, stretches))
     return spark.createDataFrame(rows, _PLAN_SCHEMA)
 
 
@@ -108,15 +111,10 @@ def _draw(docs: DataFrame) -> DataFrame:
     """Add each document's ``offset`` on its pattern's tape, and its ``copies``.
 
     Besides the full passes, the tape's last, partial pass takes the documents that fit into it, and then the one
-    further document, if any, that brings it closest to its length. Offsets are running sums within slices of
-    the tape plus the sums of the slices before, so a large pattern is never sorted in one task.
+    further document, if any, that brings it closest to its length. A large pattern is summed in slices.
     """
-    sliced = docs.withColumn("slice", F.struct("pattern", F.pmod("lot", "n_slices").alias("number")))
-    sums = sliced.groupBy("slice").agg(F.sum("size").alias("size"))
-    along_tape = Window.partitionBy("slice.pattern").orderBy("slice")
-    starts = save(sums.select("slice", _sum_before(along_tape).alias("start")))
-    offset = F.col("start") + _sum_before(Window.partitionBy("slice").orderBy("lot", F.col("row").cast("string")))
-    placed = save(lookup(sliced, starts, "slice").withColumn("offset", offset).drop("slice", "start", "lot"))
+    tape = Series(docs, ["pattern"], _TAPE_ORDER).running({"through": Fold(F.sum, F.col("size"))})
+    placed = save(tape.withColumn("offset", F.col("through") - F.col("size")).drop("through", *_TAPE_ORDER))
 
     size, fits = F.col("size"), F.col("offset") + F.col("size") <= F.col("remainder")
     left_out = placed.where(~fits)
@@ -129,10 +127,6 @@ def _draw(docs: DataFrame) -> DataFrame:
     return placed.join(F.broadcast(closers), "pattern", "left").withColumn("copies", copies)
 
 
-def _sum_before(window: WindowSpec) -> Column:
-    return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
-
-
 def _copies_before(position: Column) -> Column:
     """How many of a document's copies have their middle before a position on the tape. At its end, all have."""
     middle, length = F.col("offset") + F.col("size") / 2, F.col("pattern_size")
