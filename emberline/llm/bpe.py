@@ -48,7 +48,8 @@ class BytePairCodec:
     def encode(self, text: Column) -> Column:
         """The token ids of a whole text; none if it is null or empty. No string is a special token.
 
-        Bytes that are not valid UTF-8 are encoded as the replacement character.
+        Bytes that are not valid UTF-8 are encoded as the replacement character. What counts as a letter
+        follows the Unicode version of the ``regex`` package.
         """
 
         @F.arrow_udf("array<int>")

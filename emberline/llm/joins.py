@@ -22,7 +22,8 @@ def salted_join(
     """An inner or left join in which the rows of a hot key are dealt over several tasks.
 
     Keys are counted in ``uses``, if that is a cheaper table with the same keys as ``rows``. A key is hot above
-    ``1 / MAX_HOT_KEYS`` of all rows, so the broadcast list of hot keys never has more entries than that.
+    ``1 / MAX_HOT_KEYS`` of all rows, so the broadcast list of hot keys never has more entries than that. Rows are
+    dealt by a hash of their columns other than ``row``, whose content need not be hashable.
     """
     uses = rows if uses is None else uses
     n_rows = uses.count()
@@ -31,7 +32,8 @@ def salted_join(
         return rows.join(table, key, how)
     hot = uses.groupBy(key).agg(F.ceil(F.count("*") / share).alias("_parts")).where(F.col("_parts") > 1)
     parts = F.coalesce("_parts", F.lit(1))
-    dealt = rows.join(F.broadcast(hot), key, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), parts))
+    salt = F.pmod(F.xxhash64(*rows.drop("row").columns), parts)
+    dealt = rows.join(F.broadcast(hot), key, "left").withColumn("_salt", salt)
     copied = table.join(F.broadcast(hot), key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return dealt.drop("_parts").join(copied.drop("_parts"), [key, "_salt"], how).drop("_salt")
 

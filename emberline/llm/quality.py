@@ -61,6 +61,7 @@ def classify_quality(docs: DataFrame, models: dict[str, FaultModel], host: Colum
     """
     scored = docs.select(
         whole_row(),
+        "doc_id",
         F.xxhash64(host.cast("string")).alias("host"),
         F.xxhash64(F.xxhash64(host.cast("string")), path.cast("string")).alias("site"),
         whole_text().rlike(WORD_PATTERN).alias("has_words"),

@@ -99,7 +99,8 @@ def fault_log_odds(text: Column, models: dict[str, FaultModel]) -> Column:
         odds = [(matrix * model.weights).sum(axis=1) + model.bias for matrix, model in zip(matrices, models.values())]
         return pa.StructArray.from_arrays(odds, list(models))
 
-    return score_texts(text)
+    # Scores are repeatable. The marking only stops Catalyst from scoring again for each filter on them.
+    return score_texts.asNondeterministic()(text)
 
 
 def _markers(words: DataFrame, rate: float) -> np.ndarray:
