@@ -76,9 +76,8 @@ def read_rows(folder, name: str) -> list[dict]:
 
 def run_sql(sql: str, folder) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            if Path(path := table_path(str(folder), name)).exists():
-                connection.read_parquet(path).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
