@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.reuse import evaluate_once
 from emberline.llm.components import connected_components, linked_nodes, with_root
-from emberline.llm.joins import lookup, possibly_among, salted_join
+from emberline.llm.joins import flag_possibly_among, lookup, possibly_among, salted_join
 from emberline.llm.staging import save
 
 CROWDED_STRANGERS = 256
