@@ -6,7 +6,6 @@ import struct
 from collections import Counter
 from pathlib import Path
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 import tiktoken
@@ -19,7 +18,7 @@ from emberline.llm.corpus import read_corpus
 from emberline.llm.staging import save
 from tests.llm.brute_force import covered_by_repeats, true_runs
 from tests.llm.corpora import FULL_DOCS, Writer, assert_extras_kept, awkward_rows, documents, repetitive_rows
-from tests.support import arrow_table, assert_same_rows, tuples
+from tests.support import arrow_table, assert_same_rows, run_sql, tuples
 
 
 def full_rows(rows: list[tuple]) -> list[tuple]:
@@ -32,12 +31,6 @@ def write_corpus(folder: Path, rows: list[tuple], labels: list[tuple] = ()) -> s
     return str(folder)
 
 
-def run_sql(sql: str, folder: str):
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
-        return connection.sql(sql).to_arrow_table()
-
-
 def sha256(content: bytes) -> str:
     return hashlib.sha256(content).hexdigest()
 
