@@ -53,6 +53,12 @@ class ParquetTable:
         """All rows; none if nothing was ever written."""
         return self._read([self.path] if self.exists() else [])
 
+    def partitions(self) -> list[str]:
+        """The table's innermost folders, found without listing their files."""
+        pattern = "/".join([self.path, *(f"{column}=*" for column in self.partition_by)])
+        depth = len(self.partition_by)
+        return ["/".join(path.split("/")[-depth:]) for path in Location(self.spark, pattern).matches()]
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The innermost folders that ``rows`` belong in. So many that their clocks must be faulty are refused."""
         names = [

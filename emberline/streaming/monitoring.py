@@ -1,6 +1,5 @@
 """Live views of the fleet: current status, five-minute summaries and sensors that fell silent."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,8 +116,7 @@ def stream_silence_notices(
         silent = last_heard(known).dropna().where(F.unix_micros("last_at") + SILENCE < F.lit(now))
         closed = gaps_between(known.dropna(subset=list(SENSOR)), SILENCE).toDF(*SENSOR, "last_heard_at", "resumed_at")
         notices = closed.union(silent.withColumn("resumed_at", F.lit(None)))
-        # Any span may find open notices of earlier ones.
-        replace(span, written_before=True).write(notice_table(spark, path), notices, "resumed_at")
+        span.write(notice_table(spark, path), notices, "resumed_at", open_ended=True)
 
     def carry(span: Span) -> None:
         span.batch.carry_out(*_LAST_HEARD, last_heard(spells(span, span.rows.where(span.is_final()))))

@@ -7,6 +7,7 @@ When a run ends, the waiting messages are handed on too, but they also go on wai
 may put others before them. Their output stays in place, and is corrected by key only if that really happens.
 """
 
+import datetime
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import partial, reduce
@@ -16,21 +17,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.grading import ON_TIME_SECONDS
-from emberline.functions.times import SECOND, utc_date
+from emberline.functions.times import DAY, SECOND, utc_date
 from emberline.session import run_together
 from emberline.sources.parquet_table import ParquetTable, empty_frame
-from emberline.sources.scratch import scratch_scope, stage, stage_counted
-from emberline.sources.topic import TopicSource, decode
+from emberline.sources.scratch import scratch_scope, stage_counted
+from emberline.sources.topic import MESSAGE_ID, TopicSource, decode
 from emberline.streaming.ledger import append_unseen, first_deliveries, message_table, record_deliveries
 from emberline.streaming.messages import rejection_reason
 from emberline.streaming.runner import Batch, completed_batches, run_stream
 
 OUT_OF_ORDER = "out_of_order"
 
-# The first instant of the year 1, in microseconds.
-_BEGINNING = -62_135_596_800 * SECOND
-_WAITING = (
-    "waiting",
+_EPOCH = datetime.date(1970, 1, 1)
+_BEGINNING = (datetime.date.min - _EPOCH).days * DAY
+_PENDING = (
+    "pending",
     "msg_partition int, msg_offset bigint, received_at timestamp, sensor_id string, event_time timestamp, "
     "temperature double",
 )
@@ -64,21 +65,21 @@ class Span:
     def is_final(self) -> Column:
         return F.unix_micros(self.time) < self.settled
 
-    def write(self, table: ParquetTable, rows: DataFrame, time: str = "event_time") -> None:
-        """Make ``rows`` all that the table holds from the span's start on, or with no ``time``.
+    def write(self, table: ParquetTable, rows: DataFrame, time: str = "event_time", open_ended: bool = False) -> None:
+        """Make ``rows`` all that the table holds from the span's start on and, if ``open_ended``, with no ``time``.
 
         The table's last partition column is the date of ``time``. A row that is stored already keeps its
-        ``alert_timestamp``, and its files are rewritten only if a row in them has changed.
+        ``alert_timestamp``, and a partition is rewritten only if a row in it has changed.
         """
-        day = table.partition_by[-1]
-        rows = rows.withColumn(day, utc_date(F.col(time))).select(table.columns)
-        if not (self.written_before and table.exists()):
+        rows = rows.withColumn(table.partition_by[-1], utc_date(F.col(time))).select(table.columns)
+        if not ((self.written_before or open_ended) and table.exists()):
             table.append(rows)
             return
         table.complete_stopped_merges()
-        start = F.timestamp_micros(F.lit(self.start))
-        recent = table.read().where((F.col(day) >= utc_date(start)) | F.isnull(day))
-        _reconcile(table, recent.where((F.col(time) >= start) | F.isnull(time)), rows)
+        # The folder of the null date sorts after all others.
+        first_day = (_EPOCH + datetime.timedelta(self.start // DAY)).isoformat()
+        recent = table.read_partitions(name for name in table.partitions() if name.rpartition("=")[2] >= first_day)
+        _reconcile(table, recent.where(F.isnull(time) | (F.col(time) >= F.timestamp_micros(F.lit(self.start)))), rows)
 
 
 @dataclass(frozen=True)
@@ -138,15 +139,14 @@ def run_in_order(
         if any(partition.behind for partition in partitions):
             set_aside.append(first_deliveries(batch, behind).withColumn("reason", F.lit(OUT_OF_ORDER)))
 
-        waiting = batch.carried_in(*_WAITING)
-        arrived = batch.rows.where(usable & ~behind).select(waiting.columns)
-        pending = stage(waiting.union(arrived).distinct()) if before.arrivals else arrived
+        waiting = batch.carried_in(*_PENDING).where(due >= before.settled)
+        arrived = batch.rows.where(usable & ~behind).join(waiting, list(MESSAGE_ID), "anti")
+        pending = batch.carry_out(*_PENDING, waiting.union(arrived.select(waiting.columns)))
         span = _open_span(batch, pending, order, before.settled, clock.settled, clock.settled)
         run_together(
             spark,
             partial(write, span),
             partial(carry, span),
-            partial(batch.carry_out, *_WAITING, pending.where(due >= clock.settled)),
             partial(record_deliveries, batch),
             *([partial(append_unseen, rejected, reduce(DataFrame.unionByName, set_aside))] if set_aside else []),
         )
@@ -154,11 +154,11 @@ def run_in_order(
 
     run_stream(source.streams(spark), progress, handle, trigger_seconds, prepare)
 
-    upcoming = Batch(empty_frame(spark, _WAITING[1]), completed_batches(spark, progress), progress)
+    upcoming = Batch(empty_frame(spark, _PENDING[1]), completed_batches(spark, progress), progress)
     if (last := _clock_before(upcoming)).arrivals:
         end = max(last.arrivals.values()) + order.lag + 1
         with scratch_scope():
-            write(_open_span(upcoming, upcoming.carried_in(*_WAITING), order, last.settled, last.settled, end))
+            write(_open_span(upcoming, upcoming.carried_in(*_PENDING), order, last.settled, last.settled, end))
 
 
 def _clock_before(batch: Batch) -> _Clock:
@@ -170,7 +170,7 @@ def _open_span(batch: Batch, pending: DataFrame, order: Order, start: int, settl
     reach = batch.note("written_until")
     written_until = reach.read(_BEGINNING)
     reach.write(stop := max(stop, written_until))
-    rows = pending.where(F.unix_micros(order.time) < stop)
+    rows = pending.where(F.unix_micros(order.time).between(start, stop - 1))
     return Span(batch, rows, order.time, start, settled, written_before=written_until > start)
 
 

@@ -4,6 +4,7 @@ import json
 import time
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, pairwise
 from typing import Any
 
@@ -43,9 +44,11 @@ class Batch:
         """What the batch before left under ``name``."""
         return self._slot(name, schema, self.number - 1).read()
 
-    def carry_out(self, name: str, schema: str, rows: DataFrame) -> None:
-        """Leave rows for the next batch. Two folders alternate, so a repeat still finds its own input."""
-        self._slot(name, schema, self.number).replace(rows)
+    def carry_out(self, name: str, schema: str, rows: DataFrame) -> DataFrame:
+        """Store rows for the next batch and return them. Two folders alternate, so a repeat finds its own input."""
+        slot = self._slot(name, schema, self.number)
+        slot.replace(rows)
+        return slot.read()
 
     def note(self, name: str) -> Note:
         return Note(self.rows.sparkSession, f"{self.progress}/{name}")
@@ -65,19 +68,19 @@ def run_stream(
 
     ``prepare`` is applied first, for steps that need no state within a batch but would on a stream.
     """
-    for stream, following in pairwise(chain(streams, [None])):
 
-        @scratch_scope()
-        def handle_stored(rows: DataFrame, number: int, spark: SparkSession = stream.sparkSession) -> None:
-            # Reopened in the caller's session, because a stream's own may have adaptive execution turned off.
-            stored = stage(prepare(rows), reader=spark)
-            if number > 0 or not stored.isEmpty():
-                handle(Batch(stored, number, progress))
+    @scratch_scope()
+    def handle_stored(spark: SparkSession, rows: DataFrame, number: int) -> None:
+        # Reopened in the caller's session, because a stream's own may have adaptive execution turned off.
+        stored = stage(prepare(rows), reader=spark)
+        if number > 0 or not stored.isEmpty():
+            handle(Batch(stored, number, progress))
 
+    for stream, following in pairwise(chain(streams, [None])):
         ends = trigger_seconds is None or following is not None
         trigger = {"availableNow": True} if ends else {"processingTime": f"{trigger_seconds} seconds"}
         writer = stream.writeStream.option("checkpointLocation", f"{progress}/checkpoint")
-        query = writer.foreachBatch(handle_stored).trigger(**trigger).start()
+        query = writer.foreachBatch(partial(handle_stored, stream.sparkSession)).trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:

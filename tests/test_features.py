@@ -16,7 +16,7 @@ from emberline.operators.features import (
     with_features_by_content,
 )
 from emberline.operators.readings import CONTENT_ID, keep_valid, with_event_time
-from tests.support import assert_same_rows, at, frame, stored_frame, tuples
+from tests.support import at, frame, stored_frame, tuples
 
 
 def valid_frame(spark, readings):
