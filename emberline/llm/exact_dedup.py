@@ -25,18 +25,19 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     The row with the most code points stays, then the one with the smallest id. Repeated rows all count, and
     exactly one row of each group is kept.
     """
-    described = docs.select(
-        F.struct("*").dropFields("text").alias("row"),
-        without_whitespace(whole_text()).alias("content"),
-        F.struct((-F.length(whole_text())).alias("brevity"), document_key().alias("key")).alias("precedence"),
-    ).withColumns({"length": F.octet_length("content"), "opening": _opening(F.col("content"))})
-
+    described = docs.select(F.struct("*").dropFields("text").alias("row"), document_key().alias("key"), "text")
+    content = without_whitespace(whole_text())
     with workspace(docs.sparkSession) as keep:
-        outlines = save(described.select("length", "opening"))
-        same_length = possibly_among(outlines, save(_shared(outlines, "length")), "length")
-        flagged = flag_possibly_among(described, save(_shared(same_length, "opening")), "opening", "survives")
-        digest = F.when(F.col("survives"), F.unhex(F.sha2("content", 256)))
-        precedence = F.col("precedence").withField("serial", F.monotonically_increasing_id())
+        compared = described.select("key", content.alias("content"))
+        length, start = F.octet_length("content"), F.substring("content", 1, PREFIX_CHARACTERS)
+        survivors = save(compared.select("key", length.alias("length"), F.xxhash64(length, start).alias("opening")))
+        for step in ("length", "opening"):
+            shared = save(survivors.groupBy(step).count().where(F.col("count") > 1))
+            survivors = possibly_among(survivors, shared, step)
+
+        flagged = flag_possibly_among(described, save(survivors.select("key")), "key", "survives")
+        digest = F.when(F.col("survives"), F.unhex(F.sha2(content, 256)))
+        precedence = F.struct(-F.length(whole_text()), "key", F.monotonically_increasing_id().alias("serial"))
         rows = keep(flagged.select("row", precedence.alias("precedence"), digest.alias("digest")))
 
     hashed, unique = rows.where(F.isnotnull("digest")), rows.where(F.isnull("digest"))
@@ -54,11 +55,3 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that :func:`exact_duplicates` keeps, unchanged."""
     kept = exact_duplicates(docs.select("doc_id", "text", document_key().alias("key"))).where("kept")
     return unfold_row(one_row_per_key(docs, document_key()).join(kept, "key", "semi"))
-
-
-def _opening(content: Column) -> Column:
-    return F.xxhash64(F.octet_length(content), F.substring(content, 1, PREFIX_CHARACTERS))
-
-
-def _shared(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).count().where(F.col("count") > 1).select(key)
