@@ -2,7 +2,8 @@
 
 Every byte has an address, made of its ``block`` and an offset there. A *piece* is a row ``block, start, text``
 with the bytes from one address on; it never crosses documents. Blocks are filled by size alone, so no
-text, id or source can crowd one. Fingerprints travel between tasks in packed arrays, eight bytes to a place.
+text, id or source can crowd one. A block's fingerprints for one bucket travel as one packed row. That costs
+eight bytes a place while a block has more places than there are buckets, and at worst an ordinary row each.
 """
 
 from collections.abc import Callable, Iterator

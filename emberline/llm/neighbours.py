@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from emberline.llm import arrays
@@ -66,7 +66,8 @@ def nearest_neighbours(
     Shorter vectors count as padded with zeros. Rows that share an id are one item: it is never its own
     neighbour, and appears once, with its best score.
     """
-    rows, queries = save(_without_surplus_copies(_usable(vectors), k)), save(_usable(queries).distinct())
+    rows = save(_without_surplus_copies(_usable(vectors), k))
+    queries = save(_usable(queries).distinct())
     extents = F.count("*"), F.max(F.size("embedding")), F.max(F.aggregate("embedding", F.lit(0.0), F.hypot))
     n_rows, dimension, largest_norm = rows.agg(*extents).first()
     n_queries, query_dimension, _ = queries.agg(*extents).first()
@@ -92,7 +93,8 @@ def nearest_neighbours(
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     usable = F.isnotnull("vec_id") & finite & F.exists("embedding", lambda value: value != 0)
-    return vectors.where(usable).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    kind = "array<float>" if vectors.select("embedding").dtypes[0][1] == "array<float>" else "array<double>"
+    return vectors.where(usable).select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind))
 
 
 def _without_surplus_copies(rows: DataFrame, k: int) -> DataFrame:
@@ -134,22 +136,25 @@ def _tune(truth: pa.Table, space: Space, n_rows: int, target_recall: float, seed
 
 def _search(rows: DataFrame, queries: DataFrame, plan: SearchPlan, k: int) -> DataFrame:
     n_cells = rows.count() // TILE_ROWS + 1
-    columns = "cell long, vec_id long, vector binary"
-    filed = rows.mapInArrow(partial(_file_rows, tables=plan.tables, n_cells=n_cells), f"{columns}, bucket long")
-    visits = queries.mapInArrow(partial(_plan_visits, plan=plan, n_cells=n_cells), f"{columns}, buckets binary")
-    filed, visits = save(filed), save(visits)
+    file_rows = partial(_file_rows, tables=plan.tables, n_cells=n_cells)
+    plan_visits = partial(_plan_visits, plan=plan, n_cells=n_cells)
+    filed = save(rows.mapInArrow(file_rows, f"cell long, {rows.schema.toDDL()}, bucket long"), bulky=True)
+    visits = save(queries.mapInArrow(plan_visits, f"cell long, {queries.schema.toDDL()}, buckets binary"), bulky=True)
 
     row_parts = filed.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias("row_parts"))
     query_parts = visits.groupBy("cell").agg(F.ceil(F.count("*") / TILE_QUERIES).alias("query_parts"))
     grid, tile = save(row_parts.join(query_parts, "cell")), ["cell", "row_part", "query_part"]
 
-    def tiled(side: DataFrame, own: str, other: str):
-        dealt = lookup(side, grid, "cell").withColumn(own, F.pmod(F.xxhash64("vec_id", "vector"), f"{own}s"))
+    def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
+        dealt = lookup(side, grid, "cell").withColumn(own, F.pmod(F.xxhash64("vec_id", "embedding"), f"{own}s"))
         copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
         return copied.drop(f"{own}s", f"{other}s").repartition(shuffle_width(side.sparkSession), *tile).groupBy(*tile)
 
     tiles = tiled(filed, "row_part", "query_part").cogroup(tiled(visits, "query_part", "row_part"))
-    scored = tiles.applyInArrow(lambda own, asking: _rerank(own, asking, k), "query_id long, vec_id long, score double")
+    dimension = plan.tables.space.dimension
+    scored = tiles.applyInArrow(
+        lambda own, asking: _rerank(own, asking, dimension, k), "query_id long, vec_id long, score double"
+    )
     merged = scored.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return merged.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -162,13 +167,11 @@ def _matrix(lists: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], tables: HashTables) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Small blocks, each as ``vec_id`` with a packed ``vector``, and as a matrix."""
+    """Small blocks of rows, each with its vectors as a matrix."""
     for batch in batches:
         for start in range(0, len(batch), _BLOCK_ROWS):
             block = batch[start : start + _BLOCK_ROWS]
-            matrix = _matrix(block["embedding"], tables.space.dimension)
-            packed = arrays.binary_cells(matrix, np.arange(len(block) + 1))
-            yield pa.record_batch({"vec_id": block["vec_id"], "vector": packed}), matrix
+            yield block, _matrix(block["embedding"], tables.space.dimension)
 
 
 def _cells(buckets: np.ndarray, table: int, n_cells: int) -> np.ndarray:
@@ -194,7 +197,7 @@ def _plan_visits(batches: Iterator[pa.RecordBatch], plan: SearchPlan, n_cells: i
             yield placed.append_column("buckets", arrays.binary_cells(probes.reshape(-1), [*starts, probes.size]))
 
 
-def _rerank(rows: pa.Table, visits: pa.Table, k: int) -> pa.Table:
+def _rerank(rows: pa.Table, visits: pa.Table, dimension: int, k: int) -> pa.Table:
     """The best ``k`` of one tile for each of its queries.
 
     Matrix products find the rows that may be among them. Their rounding depends on a row's position, so those
@@ -204,7 +207,7 @@ def _rerank(rows: pa.Table, visits: pa.Table, k: int) -> pa.Table:
         return pa.table({"query_id": np.empty(0, np.int64), "vec_id": np.empty(0, np.int64), "score": np.empty(0)})
     rows = rows.sort_by("bucket")
     row_ids, query_ids = rows["vec_id"].to_numpy(), visits["vec_id"].to_numpy()
-    stored, asked = (arrays.flatten(side["vector"], np.float64)[0].reshape(len(side), -1) for side in (rows, visits))
+    stored, asked = (_matrix(side["embedding"], dimension) for side in (rows, visits))
     rounding = 1e-12 * np.abs(asked).sum(axis=1) * np.abs(stored).max()
 
     best = _Shortlist(len(asked), k)
