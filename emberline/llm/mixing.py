@@ -110,21 +110,23 @@ def _plan_patterns(sized: DataFrame, weights: Weights, scale: float, max_copies:
 def _draw(docs: DataFrame) -> DataFrame:
     """Add each document's ``offset`` on its pattern's tape, and its ``copies``.
 
-    Besides the full passes, the tape's last, partial pass takes the documents that fit into it, and then the one
-    further document, if any, that brings it closest to its length. A large pattern is summed in slices.
+    Besides the full passes, the tape's last, partial pass takes the documents that fit into it. It then comes as
+    close to its length as one change can bring it: adding a later document, or trading an earlier one for the
+    document that straddles its end. A large pattern is summed in slices.
     """
     tape = Series(docs, ["pattern"], _TAPE_ORDER).running({"through": Fold(F.sum, F.col("size"))})
     placed = save(tape.withColumn("offset", F.col("through") - F.col("size")).drop("through", *_TAPE_ORDER))
 
-    size, fits = F.col("size"), F.col("offset") + F.col("size") <= F.col("remainder")
-    left_out = placed.where(~fits)
-    gaps = left_out.groupBy("pattern").agg(F.max(F.col("remainder") - F.col("offset")).alias("gap"))
-    miss = F.abs(size - F.col("gap"))
-    improving = left_out.join(F.broadcast(gaps), "pattern").where(miss < F.col("gap"))
-    closers = improving.groupBy("pattern").agg(F.min_by("offset", F.struct(miss, "offset")).alias("closer"))
-    in_last_pass = fits | F.col("offset").eqNullSafe(F.col("closer"))
+    size, gap = F.col("size"), F.col("remainder") - F.col("offset")
+    fits, straddles = size <= gap, (gap > 0) & (gap < size)
+    ends = placed.where(straddles).select("pattern", gap.alias("short"), (size - gap).alias("over"))
+    miss = F.abs(size - F.when(fits, F.col("over")).otherwise(F.col("short")))
+    improving = placed.join(F.broadcast(ends), "pattern").where((size > 0) & (miss < F.col("short")))
+    changes = improving.groupBy("pattern").agg(F.min(F.struct(miss, "offset", fits.alias("trade"))).alias("change"))
+    stays = fits | (straddles & F.col("change.trade").eqNullSafe(True))
+    in_last_pass = F.when(F.col("offset") == F.col("change.offset"), ~fits).otherwise(stays)
     copies = F.when(size > 0, F.col("passes") + in_last_pass.cast("long")).otherwise(0)
-    return placed.join(F.broadcast(closers), "pattern", "left").withColumn("copies", copies)
+    return placed.join(F.broadcast(changes), "pattern", "left").withColumn("copies", copies)
 
 
 def _copies_before(position: Column) -> Column:
