@@ -3,15 +3,18 @@
 import json
 import os
 import time
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from emberline.detector.model import MODELS_PER_PASS
 from emberline.detector.scoring import score
 from emberline.detector.store import ModelStore
 from emberline.detector.training import fit
+from emberline.functions.times import SECOND
 from emberline.jobs.landing import summarise_store
 from emberline.operators.features import FEATURES
 from emberline.plans import streams, streams_sql
@@ -212,6 +215,16 @@ def test_model_switches_survive_stops(spark, odd_archive, run):
     assert_holds(detection.live_score_table(spark, run.output), streams_sql.STREAM_MODEL_SWITCH, odd_archive)
 
 
+def test_a_span_with_more_models_than_one_pass_holds(spark, run, tmp_path):
+    model, store = ModelStore(spark, write_threshold_model(tmp_path)).newest(), ModelStore(spark, f"{tmp_path}/many")
+    minutes = range(2, 2 + 2 * MODELS_PER_PASS)
+    store.save([replace(model, model_id=n, trained_micros=int(at(minutes=n).timestamp()) * SECOND) for n in minutes])
+    run.send(*(("a", minute) for minute in range(minutes.stop)))
+    detection.stream_scores(spark, run.source, store.folder, run.output, run.progress)
+    graded = tuples(detection.live_score_table(spark, run.output).read(), "msg_offset", "model_id", "severity")
+    assert graded == [(1, None, None), *((minute, minute, "OK") for minute in minutes)]
+
+
 def test_online_retraining_equals_a_batch_fit_on_the_days_before(spark, odd_archive, run, tmp_path):
     def start() -> None:
         detection.stream_scores_with_retraining(spark, run.source, f"{tmp_path}/models", run.output, run.progress)
