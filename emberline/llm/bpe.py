@@ -1,14 +1,13 @@
 """Byte-level BPE encoding and decoding as column functions, which need no shuffle.
 
-A text is split into pre-tokens, and each distinct one of a chunk is looked up once. A minimal perfect hash
+A text is split into pre-tokens, and each distinct one of a section is looked up once. A minimal perfect hash
 resolves those that are tokens themselves. The others are merged pair by pair with a heap over a linked list.
 """
 
 import base64
-import heapq
 from collections.abc import Iterator, Mapping
-from functools import lru_cache, partial
-from itertools import chain
+from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +22,9 @@ from emberline.llm.perfect_hash import build_perfect_hash
 # The pre-token pattern that the public byte-level vocabularies of about 50,000 tokens were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PIECES = 1 << 17
-_LONGEST_REMEMBERED = 64
+# Equal pre-tokens within so much text are encoded once.
+_SECTION_BYTES = 1 << 23
+_MERGE_BYTES = 1 << 13
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -33,6 +33,58 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in filter(None, map(bytes.split, lines))}
 
 
+class PairMerger:
+    """Joins neighbouring parts of a piece, lowest rank first and leftmost in a tie, in ``n log n`` steps."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self._priorities = {token: rank << 32 for token, rank in ranks.items()}
+        self._byte_ids = np.array([ranks.get(bytes([byte]), -1) for byte in range(256)])
+        self._pair_ranks = np.full((256, 256), -1)
+        for token, rank in ranks.items():
+            if len(token) == 2:
+                self._pair_ranks[tuple(token)] = rank
+
+    def merge(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece.
+
+        Parts are named by their first byte and linked both ways. An *offer* to join a part with the next is one
+        integer, the rank above the position. It waits in the piece's heap, and lapses if either part changes.
+        """
+        data, offsets = arrays.flatten(pieces)
+        first_offers = self._pair_ranks[data, np.roll(data, -1)] << 32 | np.arange(len(data))
+        first_offers[offsets[1:] - 1] = -1
+        possible = np.flatnonzero(first_offers >= 0)
+        heaps, heap_offsets = first_offers[possible].tolist(), np.searchsorted(possible, offsets).tolist()
+        text, ids, offers = data.tobytes(), self._byte_ids[data].tolist(), first_offers.tolist()
+        positions, priority_of = list(range(-1, len(data) + 1)), self._priorities.get
+        before, after = positions[:-2], positions[2:]
+
+        for (first, stop), (low, high) in zip(pairwise(offsets.tolist()), pairwise(heap_offsets)):
+            heapify(heap := heaps[low:high])
+            while heap:
+                offer = heappop(heap)
+                if offers[start := offer & 0xFFFFFFFF] != offer:
+                    continue
+                middle = after[start]
+                end = after[start] = after[middle]
+                ids[start] = offer >> 32
+                ids[middle] = offers[middle] = -1
+                if end < stop:
+                    before[end] = start
+                    if (priority := priority_of(text[start : after[end]])) is not None:
+                        offers[start] = offer = priority | start
+                        heappush(heap, offer)
+                if start > first:
+                    offers[left := before[start]] = -1
+                    if (priority := priority_of(text[left:end])) is not None:
+                        offers[left] = offer = priority | left
+                        heappush(heap, offer)
+
+        ids = np.array(ids, np.int32)
+        parts = np.flatnonzero(ids >= 0)
+        return arrays.list_cells(ids[parts], np.searchsorted(parts, offsets))
+
+
 class BytePairCodec:
     """A vocabulary in which a token's rank is both its id and its merge priority. It travels with the tasks."""
 
@@ -54,22 +106,9 @@ class BytePairCodec:
 
         @F.arrow_udf("array<int>")
         def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            merge = partial(merge_pairs, dict(zip(self._tokens.to_pylist(), self._ids.tolist())))
-            recall = lru_cache(_REMEMBERED_PIECES)(merge)
-            split = regex.compile(self._pattern).findall
-
-            def encode_chunk(texts: pa.Array) -> pa.Array:
-                pieces = pa.array([split(text or "") for text in texts.to_pylist()], pa.list_(pa.string()))
-                counted = pieces.values.cast(pa.binary()).dictionary_encode()
-                whole, misses, entry = self._look_up(counted.dictionary)
-                merged = [(recall if len(piece) <= _LONGEST_REMEMBERED else merge)(piece) for piece in misses]
-                lengths = np.concatenate([np.ones(len(whole), np.int64), np.fromiter(map(len, merged), np.int64)])
-                ids = np.concatenate([whole, np.fromiter(chain.from_iterable(merged), np.int32)])
-                of_pieces = arrays.list_cells(ids, arrays.offsets_of(lengths)).take(entry[counted.indices.to_numpy()])
-                return pa.ListArray.from_arrays(of_pieces.offsets.take(pieces.offsets), of_pieces.values)
-
+            merger = PairMerger(dict(zip(self._tokens.to_pylist(), self._ids.tolist())))
             for batch in batches:
-                yield pa.concat_arrays([encode_chunk(chunk) for chunk in arrays.chunks(batch)])
+                yield pa.concat_arrays([self._encode(texts, merger) for texts in arrays.chunks(batch, _SECTION_BYTES)])
 
         return encode_texts(F.make_valid_utf8(text))
 
@@ -84,34 +123,20 @@ class BytePairCodec:
 
         return decode_ids(ids.cast("array<int>"))
 
-    def _look_up(self, pieces: pa.Array) -> tuple[np.ndarray, list[bytes], np.ndarray]:
-        """The ids of the pieces that are tokens, the other pieces, and each piece's position among the two together."""
-        slots = self._hash.slots(_hash_cells(pieces))
-        is_token = pc.equal(self._tokens.take(slots), pieces).to_numpy(zero_copy_only=False)
-        position = np.where(is_token, np.cumsum(is_token), is_token.sum() + np.cumsum(~is_token)) - 1
-        return self._ids[slots[is_token]], pieces.filter(~is_token).to_pylist(), position
-
-
-def merge_pairs(ranks: Mapping[bytes, int], piece: bytes) -> list[int]:
-    """Join neighbouring parts, lowest rank first and leftmost in a tie, in ``n log n`` steps for ``n`` bytes.
-
-    Parts are named by their first byte and linked both ways. Heap entries whose parts have changed are skipped.
-    """
-    size, rank_of = len(piece), ranks.get
-    after, before = list(range(1, size + 2)), list(range(-1, size))
-    heap = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
-    heapq.heapify(heap)
-    while heap:
-        _, start, end = heapq.heappop(heap)
-        middle = after[start]
-        if not middle or after[middle] != end:
-            continue
-        after[start], after[middle], before[end] = end, 0, start
-        if start and (rank := rank_of(piece[before[start] : end])) is not None:
-            heapq.heappush(heap, (rank, before[start], end))
-        if end < size and (rank := rank_of(piece[start : after[end]])) is not None:
-            heapq.heappush(heap, (rank, start, after[end]))
-    return [ranks[piece[start : after[start]]] for start in range(size) if after[start]]
+    def _encode(self, texts: pa.Array, merger: PairMerger) -> pa.Array:
+        split = regex.compile(self._pattern).findall
+        by_chunk = ([split(text or "", concurrent=False) for text in few.to_pylist()] for few in arrays.chunks(texts))
+        pieces = pa.concat_arrays([pa.array(lists, pa.list_(pa.string())) for lists in by_chunk])
+        counted = pieces.values.cast(pa.binary()).dictionary_encode()
+
+        slots = self._hash.slots(_hash_cells(counted.dictionary))
+        is_token = pc.equal(self._tokens.take(slots), counted.dictionary).to_numpy(zero_copy_only=False)
+        whole = arrays.list_cells(self._ids[slots[is_token]], np.arange(is_token.sum() + 1))
+        merged = map(merger.merge, arrays.chunks(counted.dictionary.filter(~is_token), _MERGE_BYTES))
+        position = np.where(is_token, np.cumsum(is_token), len(whole) + np.cumsum(~is_token)) - 1
+
+        of_pieces = pa.concat_arrays([whole, *merged]).take(position[counted.indices.to_numpy()])
+        return pa.ListArray.from_arrays(of_pieces.offsets.take(pieces.offsets), of_pieces.values)
 
 
 def _hash_cells(cells: pa.Array) -> np.ndarray:

@@ -5,12 +5,13 @@ import unicodedata
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from emberline.llm.bpe import SPLIT_PATTERN, BytePairCodec, merge_pairs, read_ranks
+from emberline.llm.bpe import SPLIT_PATTERN, BytePairCodec, PairMerger, read_ranks
 from emberline.llm.perfect_hash import build_perfect_hash
 from emberline.llm.recipe import RANKS_FILE
 from tests.llm.corpora import awkward_rows
@@ -46,7 +47,7 @@ def test_an_empty_table(spark, ranks):
 
 def test_the_lowest_rank_merges_first_and_the_leftmost_in_a_tie():
     ranks = {b"a": 0, b"b": 1, b"c": 2, b"bc": 3, b"ab": 4, b"aa": 5}
-    assert (merge_pairs(ranks, b"abc"), merge_pairs(ranks, b"aaa")) == ([0, 3], [5, 0])
+    assert PairMerger(ranks).merge(pa.array([b"abc", b"aaa", b"b", b"c"])).to_pylist() == [[0, 3], [5, 0], [1], [2]]
 
 
 @settings(deadline=None)
