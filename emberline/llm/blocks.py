@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm import arrays
-from emberline.llm.corpus import whole_row, whole_text
+from emberline.llm.corpus import schema_with_row, whole_row, whole_text
 from emberline.llm.staging import save, workspace
 
 BLOCK_BYTES = 1 << 20
@@ -47,7 +47,7 @@ class Fingerprints(Protocol):
 def number_blocks(docs: DataFrame) -> DataFrame:
     """Store the documents as ``row`` with the ``block`` and ``start`` of their text. Once stored, addresses hold."""
     sized = docs.select(whole_row(), (F.octet_length(whole_text()).cast("long") + _GAP).alias("size"))
-    schema = sized.select("row", F.col("size").alias("block"), F.col("size").alias("start")).schema
+    schema = schema_with_row(sized, {"block": "long", "start": "long"})
     return save(sized.mapInArrow(partial(_address, block_bytes=BLOCK_BYTES), schema), bulky=True, compression="zstd")
 
 
@@ -86,8 +86,7 @@ def remove_spans(blocks: DataFrame, spans: DataFrame) -> DataFrame:
 
     Returns ``row``, the ``kept`` bytes, and the maximal ``removed`` ranges, counted from the start of the text.
     """
-    results = {"kept": "binary", "removed": "array<struct<start: long, end: long>>"}
-    schema = blocks.select("row", *(F.lit(None).cast(kind).alias(name) for name, kind in results.items())).schema
+    schema = schema_with_row(blocks, {"kept": "binary", "removed": "array<struct<start: long, end: long>>"})
     return blocks.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(_remove, schema)
 
 

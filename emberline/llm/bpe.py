@@ -1,11 +1,13 @@
-"""Byte-level BPE encoding and decoding as column functions, which need no shuffle.
+"""Byte-level BPE encoding and decoding, which need no shuffle.
 
 A text is split into pre-tokens, and each distinct one of a section is looked up once. A minimal perfect hash
 resolves those that are tokens themselves. The others are merged pair by pair with a heap over a linked list.
 """
 
 import base64
+import hashlib
 from collections.abc import Iterator, Mapping
+from functools import partial
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -13,10 +15,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm import arrays
+from emberline.llm.corpus import row_without_text, schema_with_row, unfold_row, whole_text
 from emberline.llm.perfect_hash import build_perfect_hash
 
 # The pre-token pattern that the public byte-level vocabularies of about 50,000 tokens were made with.
@@ -25,6 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Equal pre-tokens within so much text are encoded once.
 _SECTION_BYTES = 1 << 23
 _MERGE_BYTES = 1 << 13
+_RESULTS = {"token_ids": "array<int>", "ids_sha256": "string", "decoded": "binary"}
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -106,37 +110,68 @@ class BytePairCodec:
 
         @F.arrow_udf("array<int>")
         def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            merger = PairMerger(dict(zip(self._tokens.to_pylist(), self._ids.tolist())))
-            for batch in batches:
-                yield pa.concat_arrays([self._encode(texts, merger) for texts in arrays.chunks(batch, _SECTION_BYTES)])
+            merger = self._merger()
+            for texts in batches:
+                yield pa.concat_arrays(list(self._encode(texts, merger)))
 
         return encode_texts(F.make_valid_utf8(text))
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Replace each row's ``text`` by its ``token_ids``, their ``ids_sha256``, and the bytes ``decoded`` from them.
+
+        The digest is that of the ids as little-endian unsigned 32-bit integers. Unlike :meth:`encode` followed by
+        :meth:`decode`, this takes one Python worker per task, which hands its results back in small parts.
+        """
+
+        def encode_and_decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            merger = self._merger()
+            for batch in batches:
+                rows = batch["row"]
+                for ids in self._encode(batch["text"], merger):
+                    digests = [hashlib.sha256(own.values.to_numpy().astype("<u4")).hexdigest() for own in ids]
+                    yield pa.record_batch([rows[: len(ids)], ids, digests, self._decode(ids)], ["row", *_RESULTS])
+                    rows = rows[len(ids) :]
+
+        texts = docs.select(row_without_text(), F.make_valid_utf8(whole_text()).alias("text"))
+        done = texts.mapInArrow(encode_and_decode, schema_with_row(texts, _RESULTS))
+        return unfold_row(done, **{name: F.col(name) for name in _RESULTS})
+
     def decode(self, ids: Column) -> Column:
         """The bytes that the ids stand for. The result is null if the list is, or if it holds a null or unknown id."""
 
         @F.arrow_udf("binary")
         def decode_ids(lists: pa.Array) -> pa.Array:
-            slots = pc.index_in(lists.values, pa.array(self._ids))
-            tokens = pa.ListArray.from_arrays(lists.offsets, self._tokens.take(slots))
-            return pc.if_else(lists.is_valid(), pc.binary_join(tokens, b""), None)
+            return self._decode(lists)
 
         return decode_ids(ids.cast("array<int>"))
 
-    def _encode(self, texts: pa.Array, merger: PairMerger) -> pa.Array:
-        split = regex.compile(self._pattern).findall
-        by_chunk = ([split(text or "", concurrent=False) for text in few.to_pylist()] for few in arrays.chunks(texts))
-        pieces = pa.concat_arrays([pa.array(lists, pa.list_(pa.string())) for lists in by_chunk])
-        counted = pieces.values.cast(pa.binary()).dictionary_encode()
-
-        slots = self._hash.slots(_hash_cells(counted.dictionary))
-        is_token = pc.equal(self._tokens.take(slots), counted.dictionary).to_numpy(zero_copy_only=False)
+    def _merger(self) -> PairMerger:
+        return PairMerger(dict(zip(self._tokens.to_pylist(), self._ids.tolist())))
+
+    def _decode(self, lists: pa.Array) -> pa.Array:
+        slots = pc.index_in(lists.values, pa.array(self._ids))
+        tokens = pa.ListArray.from_arrays(lists.offsets, self._tokens.take(slots))
+        return pc.if_else(lists.is_valid(), pc.binary_join(tokens, b""), None)
+
+    def _encode(self, texts: pa.Array, merger: PairMerger) -> Iterator[pa.Array]:
+        """The ids of the texts, a chunk at a time."""
+        split = partial(regex.compile(self._pattern).findall, concurrent=False)
+        for section in arrays.chunks(texts.fill_null(""), _SECTION_BYTES):
+            chunks = [pa.array(map(split, few.to_pylist()), pa.list_(pa.string())) for few in arrays.chunks(section)]
+            counted = pa.chunked_array([pieces.values for pieces in chunks]).dictionary_encode().combine_chunks()
+            distinct, entries = self._look_up(counted.dictionary.cast(pa.binary()), merger), counted.indices
+            for pieces in chunks:
+                of_pieces, entries = distinct.take(entries[: len(pieces.values)]), entries[len(pieces.values) :]
+                yield pa.ListArray.from_arrays(of_pieces.offsets.take(pieces.offsets), of_pieces.values)
+
+    def _look_up(self, pieces: pa.Array, merger: PairMerger) -> pa.Array:
+        """The ids of each pre-token: from the perfect hash if it is a token, and from the merger otherwise."""
+        slots = self._hash.slots(_hash_cells(pieces))
+        is_token = pc.equal(self._tokens.take(slots), pieces).to_numpy(zero_copy_only=False)
         whole = arrays.list_cells(self._ids[slots[is_token]], np.arange(is_token.sum() + 1))
-        merged = map(merger.merge, arrays.chunks(counted.dictionary.filter(~is_token), _MERGE_BYTES))
+        merged = map(merger.merge, arrays.chunks(pieces.filter(~is_token), _MERGE_BYTES))
         position = np.where(is_token, np.cumsum(is_token), len(whole) + np.cumsum(~is_token)) - 1
-
-        of_pieces = pa.concat_arrays([whole, *merged]).take(position[counted.indices.to_numpy()])
-        return pa.ListArray.from_arrays(of_pieces.offsets.take(pieces.offsets), of_pieces.values)
+        return pa.concat_arrays([whole, *merged]).take(position)
 
 
 def _hash_cells(cells: pa.Array) -> np.ndarray:

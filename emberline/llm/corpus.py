@@ -1,13 +1,15 @@
 """The tables of a corpus, and the column expressions that all operators read documents with."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from emberline.sources.tables import table_path
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-WHITESPACE_PATTERN = r"[\x20\x09-\x0D]+"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -36,6 +38,16 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def row_without_text() -> Column:
+    """Like :func:`whole_row`, less the text."""
+    return F.struct("*").dropFields("text").alias("row")
+
+
+def schema_with_row(rows: DataFrame, results: Mapping[str, str]) -> StructType:
+    """The schema of ``row`` followed by columns of the given names and types, for a task that passes it on."""
+    return rows.select("row", *(F.lit(None).cast(kind).alias(name) for name, kind in results.items())).schema
+
+
 def unfold_row(rows: DataFrame, **results: Column) -> DataFrame:
     """The fields of :func:`whole_row` as columns again, with ``results`` in place of their namesakes or after them."""
     fields = {name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names}
@@ -44,8 +56,7 @@ def unfold_row(rows: DataFrame, **results: Column) -> DataFrame:
 
 def one_row_per_key(docs: DataFrame, key: Column) -> DataFrame:
     """``key`` and ``row``. Of rows that share a key, the same one is taken in every run."""
-    others = F.struct("*").dropFields("text").cast("string")
     # Stored keys have nullable fields. Unless this one has too, a join with them shuffles the rows a second time.
     as_stored = key.cast(docs.select(key).schema[0].dataType.toNullable())
-    keyed = docs.select(as_stored.alias("key"), whole_row(), others.alias("others"))
+    keyed = docs.select(as_stored.alias("key"), whole_row(), row_without_text().cast("string").alias("others"))
     return keyed.groupBy("key").agg(F.min_by("row", "others").alias("row"))

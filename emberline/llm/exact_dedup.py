@@ -6,7 +6,7 @@ Each step looks only at the groups that still have several members. Only lengths
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.llm.corpus import WHITESPACE_PATTERN, document_key, one_row_per_key, unfold_row, whole_text
+from emberline.llm.corpus import document_key, one_row_per_key, row_without_text, unfold_row, whole_text
 from emberline.llm.joins import flag_possibly_among, lookup, possibly_among
 from emberline.llm.staging import save, workspace
 
@@ -15,7 +15,7 @@ PREFIX_CHARACTERS = 64
 
 def without_whitespace(text: Column) -> Column:
     """The form in which texts are compared."""
-    return F.regexp_replace(text, WHITESPACE_PATTERN, "")
+    return F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     The row with the most code points stays, then the one with the smallest id. Repeated rows all count, and
     exactly one row of each group is kept.
     """
-    described = docs.select(F.struct("*").dropFields("text").alias("row"), document_key().alias("key"), "text")
+    described = docs.select(row_without_text(), document_key().alias("key"), "text")
     content = without_whitespace(whole_text())
     with workspace(docs.sparkSession) as keep:
         compared = described.select("key", content.alias("content"))

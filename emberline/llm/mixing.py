@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.llm.corpus import document_key, one_row_per_key, unfold_row, whole_text, word_count
+from emberline.llm.corpus import document_key, one_row_per_key, row_without_text, unfold_row, whole_text, word_count
 from emberline.llm.flow import capped_shares, route_words
 from emberline.llm.joins import salted_join
 from emberline.llm.staging import save, workspace
@@ -46,11 +46,11 @@ def plan_mix(
     """
     members = F.array_sort(F.array_distinct(F.coalesce(sources.cast("array<string>"), F.array())))
     described = docs.select(
-        F.struct("*").dropFields("text").alias("row"),
+        row_without_text(),
         members.alias("sources"),
         word_count(whole_text()).alias("size"),
         F.xxhash64(document_key(), F.lit(seed)).alias("lot"),
-        F.xxhash64(F.struct("*").dropFields("text").cast("string")).alias("variant"),
+        F.xxhash64(row_without_text().cast("string")).alias("variant"),
         F.monotonically_increasing_id().alias("serial"),
     )
     with workspace(docs.sparkSession) as keep:

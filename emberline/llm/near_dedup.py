@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from emberline.llm import arrays, bag_minhash
 from emberline.llm.components import with_root
-from emberline.llm.corpus import document_key, one_row_per_key, unfold_row, whole_text
+from emberline.llm.corpus import document_key, one_row_per_key, row_without_text, unfold_row, whole_text
 from emberline.llm.joins import lookup, possibly_among
 from emberline.llm.similarity import Measure, new_node, similar_classes
 from emberline.llm.staging import save, workspace
@@ -43,7 +43,7 @@ def near_duplicates(
 
     measure = Measure(_on_shingle_bags(bag_minhash.as_sets, shingle_words), threshold)
     texts = docs.select(
-        F.struct("*").dropFields("text").alias("row"),
+        row_without_text(),
         document_key().alias("key"),
         F.unhex(F.sha2(whole_text(), 256)).alias("digest"),
         whole_text().alias("text"),

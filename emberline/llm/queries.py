@@ -3,10 +3,6 @@
 Operators that return texts are reported by counts and SHA-256 digests, which are cheap to compare between runs.
 """
 
-import hashlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,12 +24,11 @@ QUERY_ID_STEP = 20
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its token ids and of the bytes that they decode to."""
-    codec, ids = recipe.default_codec(), F.col("ids")
-    return _texts(spark, data_dir).withColumn("ids", codec.encode(F.col("text"))).select(
+    return recipe.default_codec().round_trip(_texts(spark, data_dir)).select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.arrow_udf(_digest_ids, "string")(ids).alias("ids_sha256"),
-        F.sha2(codec.decode(ids), 256).alias("decoded_sha256"),
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        "ids_sha256",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -129,9 +124,3 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _listed(labels: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
-
-
-def _digest_ids(lists: pa.Array) -> pa.Array:
-    """SHA-256 of each list, as little-endian unsigned 32-bit integers."""
-    ids = lists.values.to_numpy().astype("<u4")
-    return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(lists.offsets.to_pylist())])

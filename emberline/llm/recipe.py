@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm.bpe import BytePairCodec, read_ranks
-from emberline.llm.corpus import read_corpus, unfold_row, whole_row
+from emberline.llm.corpus import read_corpus, unfold_row, whole_row, whole_text
 from emberline.llm.line_dedup import remove_similar_lines
 from emberline.llm.mixing import mix_sources
 from emberline.llm.near_dedup import drop_near_duplicates
@@ -75,14 +75,14 @@ def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
     A null text has no tokens.
     """
-    codec, ids = default_codec(), F.col("token_ids")
-    return docs.withColumn("token_ids", codec.encode(F.col("text"))).select(
+    checked = docs.select("doc_id", "text", "lang", "source", F.xxhash64(whole_text()).alias("checksum"))
+    return default_codec().round_trip(checked).select(
         "doc_id",
         "lang",
         "source",
-        ids,
-        F.size(ids).cast("long").alias("n_tokens"),
-        (codec.decode(ids) == F.coalesce("text", F.lit("")).cast("binary")).alias("round_trips"),
+        "token_ids",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        (F.xxhash64("decoded") == F.col("checksum")).alias("round_trips"),
     )
 
 

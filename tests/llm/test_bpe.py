@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from emberline.llm.bpe import SPLIT_PATTERN, BytePairCodec, PairMerger, read_ranks
 from emberline.llm.perfect_hash import build_perfect_hash
 from emberline.llm.recipe import RANKS_FILE
-from tests.llm.corpora import awkward_rows
+from tests.llm.corpora import assert_extras_kept, awkward_rows, documents
 from tests.support import evaluate
 
 
@@ -41,8 +41,12 @@ def test_lists_that_cannot_be_decoded_give_null(spark, ranks):
     assert evaluate(spark, BytePairCodec(ranks).decode, lists, "array<int>") == [None, None, None, None, b"", b"a"]
 
 
-def test_an_empty_table(spark, ranks):
-    assert evaluate(spark, BytePairCodec(ranks).encode, [], "string") == []
+def test_tables_without_any_text(spark, ranks):
+    codec = BytePairCodec(ranks)
+    assert codec.round_trip(documents(spark, [])).collect() == []
+    result = codec.round_trip(documents(spark, [(None, None), (1, "")]))
+    assert [(row.token_ids, row.decoded) for row in result.collect()] == [([], b"")] * 2
+    assert_extras_kept(result)
 
 
 def test_the_lowest_rank_merges_first_and_the_leftmost_in_a_tie():
