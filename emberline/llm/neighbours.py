@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from emberline.llm import arrays
 from emberline.llm.joins import lookup
 from emberline.llm.stable_hashing import HashTables, Space, draw_tables
-from emberline.llm.staging import save
+from emberline.llm.staging import save, workspace
 from emberline.session import shuffle_width
+from emberline.sources.parquet_table import empty_frame
 
 N_TABLES = 8
 TARGET_RECALL = 0.95
@@ -66,28 +67,31 @@ def nearest_neighbours(
     Shorter vectors count as padded with zeros. Rows that share an id are one item: it is never its own
     neighbour, and appears once, with its best score.
     """
-    rows = save(_without_surplus_copies(_usable(vectors), k))
-    queries = save(_usable(queries).distinct())
-    extents = F.count("*"), F.max(F.size("embedding")), F.max(F.aggregate("embedding", F.lit(0.0), F.hypot))
-    n_rows, dimension, largest_norm = rows.agg(*extents).first()
-    n_queries, query_dimension, _ = queries.agg(*extents).first()
-    if not n_rows or not n_queries:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-
-    space = Space(max(dimension, query_dimension), largest_norm)
-    exhaustive = SearchPlan(draw_tables(space, n_tables=1, n_functions=0), n_probes=1, recall=1.0)
-    sample = save(queries.orderBy(F.xxhash64("vec_id", "embedding", F.lit(seed))).limit(tuning_queries))
-    truth = _true_pairs(_search(rows, sample, exhaustive, k), rows, sample)
-    plan = _tune(truth, space, n_rows, target_recall, seed) or exhaustive
-    _LOG.info("%d tables of %d functions, %d probes: recall %.3f", *plan.tables.factors.shape, *plan[1:])
-
-    found = save(_search(rows, queries, plan, k))
-    complete = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
-    short = save(queries.join(complete, "vec_id", "anti"))
-    if plan is exhaustive or short.isEmpty():
-        return found
-    settled = found.join(complete.withColumnRenamed("vec_id", "query_id"), "query_id", "semi")
-    return settled.unionByName(_search(rows, short, exhaustive, k))
+    with workspace(vectors.sparkSession) as keep:
+        rows, queries = save(_without_surplus_copies(_usable(vectors), k)), save(_usable(queries).distinct())
+        if not (space := _space_of(rows, queries)):
+            return empty_frame(vectors.sparkSession, "query_id long, rank int, vec_id long, score double")
+
+        exhaustive = SearchPlan(draw_tables(space, n_tables=1, n_functions=0), n_probes=1, recall=1.0)
+        sample = save(queries.orderBy(F.xxhash64("vec_id", "embedding", F.lit(seed))).limit(tuning_queries))
+        truth = _true_pairs(_search(rows, sample, exhaustive, k), rows, sample)
+        plan = _tune(truth, space, rows.count(), target_recall, seed) or exhaustive
+        _LOG.info("%d tables of %d functions, %d probes: recall %.3f", *plan.tables.factors.shape, *plan[1:])
+
+        found = save(_search(rows, queries, plan, k))
+        complete = found.where(F.col("rank") == k).select("query_id")
+        short = save(queries.join(complete.toDF("vec_id"), "vec_id", "anti"))
+        if plan is exhaustive or short.isEmpty():
+            return keep(found)
+        return keep(found.join(complete, "query_id", "semi").unionByName(_search(rows, short, exhaustive, k)))
+
+
+def _space_of(rows: DataFrame, queries: DataFrame) -> Space | None:
+    """The space that holds both sides, or None if one of them is empty."""
+    size = F.max(F.size("embedding"))
+    dimension, largest_norm = rows.agg(size, F.max(F.aggregate("embedding", F.lit(0.0), F.hypot))).first()
+    (query_dimension,) = queries.agg(size).first()
+    return Space(max(dimension, query_dimension), largest_norm) if dimension and query_dimension else None
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
