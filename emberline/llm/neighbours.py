@@ -32,7 +32,8 @@ MAX_PROBES = 256
 TILE_ROWS = 1 << 16
 TILE_QUERIES = 1 << 12
 
-_BUCKET_ROWS = 64
+# The finest tables that are tried have about so many rows to a bucket.
+_BUCKET_ROWS = 4
 # In units of the typical distance from a query to its neighbours.
 _SLOT_WIDTH = 2.5
 _BLOCK_ROWS = 1024
