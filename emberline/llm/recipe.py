@@ -55,7 +55,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """
     cut = remove_similar_lines(docs.select("doc_id", "text", _row_with_empty_text()))
     left = cut.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_lines")))
-    return unfold_row(left, text=F.col("text"), n_chars=F.length("text").cast("long"))
+    n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
+    return unfold_row(left, text=F.col("text"), n_chars=n_chars)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
