@@ -121,6 +121,9 @@ class BytePairCodec:
 
         The digest is that of the ids as little-endian unsigned 32-bit integers. Unlike :meth:`encode` followed by
         :meth:`decode`, this takes one Python worker per task, which hands its results back in small parts.
+
+        A null text counts as empty, and each row is encoded on its own, whatever its id. An empty table gives no
+        rows; results replace columns of their names.
         """
 
         def encode_and_decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,7 +23,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
     Texts are copies when they are equal without ASCII white space, so null, empty and blank ones form one group.
     The row with the most code points stays, then the one with the smallest id. Repeated rows all count, and
-    exactly one row of each group is kept.
+    exactly one row of each group is kept. An empty table gives no rows; results replace columns of their names.
     """
     described = docs.select(row_without_text(), document_key().alias("key"), "text")
     content = without_whitespace(whole_text())

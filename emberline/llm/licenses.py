@@ -45,7 +45,8 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = NOTICE_PHRASES)
     families named by either. ``terms`` is the strictest demand, from the tags if there are any; "all rights
     reserved" counts only where nothing is granted. ``score`` rises from 0 to 1 with the evidence.
 
-    A null or empty text has no words, empty lists, null terms and score 0. Each row is judged on its own.
+    A null or empty text has no words, empty lists, null terms and score 0. Each row is judged on its own,
+    whatever its id. An empty table gives no rows; results replace columns of their names.
     """
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))

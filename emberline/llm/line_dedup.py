@@ -41,7 +41,8 @@ def remove_similar_lines(
     Replaces ``text`` and adds ``n_lines`` and ``n_removed``. Lines end at line feeds and are compared without
     their outer white space. One that is shorter than a shingle matches only its equals. Blank lines stay and
     are not counted, so null and empty texts come back as they are. Rows equal in id and text are one document
-    and come back once. Different texts under one id are ordered by a hash.
+    and come back once. Different texts under one id are ordered by a hash. An empty table gives no rows; results
+    replace columns of their names.
     """
     measure = Measure(partial(character_shingles, length=shingle_characters), threshold)
     with workspace(docs.sparkSession) as keep:

@@ -42,7 +42,8 @@ def plan_mix(
     Documents are taken whole and at most ``max_copies`` times, so a source ends within about a document of its
     target. It stays short only if sources that overlap want more than their documents can give. A null name is
     a source like any other. Rows with no source or no word are not taken. Repeated rows count as documents of
-    their own. More than ``MAX_PATTERNS`` different sets of sources are refused.
+    their own. More than ``MAX_PATTERNS`` different sets of sources are refused. An empty table gives no rows;
+    results replace columns of their names.
     """
     members = F.array_sort(F.array_distinct(F.coalesce(sources.cast("array<string>"), F.array())))
     described = docs.select(

@@ -35,7 +35,8 @@ def near_duplicates(
     Two texts are linked when the multisets of their lower-cased word shingles have a Jaccard similarity of
     ``threshold`` or more, and a class is what links connect. The row with the smallest id is kept and names
     the class. A text shorter than a shingle matches only texts with the same words, so null, empty and blank
-    ones form one class. Repeated rows all count, and exactly one row of each class is kept.
+    ones form one class. Repeated rows all count, and exactly one row of each class is kept. An empty table gives
+    no rows; results replace columns of their names.
     """
 
     def sign(bags: bag_minhash.Bags) -> pa.Array:

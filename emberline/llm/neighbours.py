@@ -66,7 +66,7 @@ def nearest_neighbours(
 
     Rows with a null id, and vectors that are null, zero or hold a null or non-finite number, take no part.
     Shorter vectors count as padded with zeros. Rows that share an id are one item: it is never its own
-    neighbour, and appears once, with its best score.
+    neighbour, and appears once, with its best score. Other columns are ignored, and an empty input gives no rows.
     """
     with workspace(vectors.sparkSession) as keep:
         rows, queries = save(_without_surplus_copies(_usable(vectors), k)), save(_usable(queries).distinct())

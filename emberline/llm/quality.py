@@ -56,8 +56,8 @@ def classify_quality(docs: DataFrame, models: dict[str, FaultModel], host: Colum
 
     ``quality`` combines the first two. A document is kept if it has a word and is more likely than not both
     good and not toxic; so null, empty and blank texts go. A null host or path is a site like any other.
-    Repeated rows all count, and get the same result. Texts are scored twice rather than stored, and they are
-    shuffled only if there are too many sites to broadcast.
+    Repeated rows all count, and get the same result. An empty table gives no rows; results replace columns of
+    their names. Texts are scored twice rather than stored, and shuffled only if the sites are too many to broadcast.
     """
     scored = docs.select(
         whole_row(),

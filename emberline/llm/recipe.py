@@ -1,6 +1,7 @@
 """The standard recipe for a training corpus: its settings, and stages as functions of ``(spark, docs, data_dir)``.
 
-The stages expect the columns ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``, and pass on any others.
+The stages expect the columns ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``, any of which may be null.
+All but the last pass further columns on unchanged, whatever their names. An empty table stays empty.
 """
 
 import os

@@ -33,7 +33,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> Data
 
     All occurrences go, including overlapping ones in one document and those in repeated rows. Null, empty
     and shorter texts lose nothing, and ids play no part. Windows of the final length are compared by
-    fingerprints of more than 96 bits.
+    fingerprints of more than 96 bits. An empty table gives no rows; results replace columns of their names.
     """
     if window < 1:
         raise ValueError("A window has at least one word.")

@@ -47,7 +47,8 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = MIN_REPEAT_BYTES) -
     character, so the remainder is binary. Bytes are compared exactly; hashes only decide where they meet.
 
     All occurrences go, including overlapping ones in one document and those in repeated rows. Matches never
-    cross documents. Null, empty and shorter texts lose nothing, and ids play no part.
+    cross documents. Null, empty and shorter texts lose nothing, and ids play no part. An empty table gives no
+    rows; results replace columns of their names.
     """
     if min_length < 2 * _ORDER_BYTES:
         raise ValueError(f"Repeats must be at least {2 * _ORDER_BYTES} bytes long.")
