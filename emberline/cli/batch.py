@@ -14,6 +14,9 @@ from emberline.jobs.features import (
     merge_day_into_features,
     run_csv_feature_job,
 )
+from emberline.jobs.forecast import run_forecast
+from emberline.jobs.refresh import refresh_history
+from emberline.jobs.retention import run_retention
 from emberline.operators.features import keep_complete, with_features
 from emberline.operators.listing import describe_files, folder_totals
 from emberline.operators.readings import keep_valid, with_event_time
@@ -124,6 +127,21 @@ def hourly(spark: SparkSession, readings: str, output: str) -> None:
     history.store_hourly_history(read_as(spark, readings, "sensor_readings"), output)
 
 
+def resample(spark: SparkSession, readings: str, output: str) -> None:
+    """Store every sensor's temperatures on a grid of whole minutes."""
+    history.store_resampled(read_as(spark, readings, "sensor_readings"), output)
+
+
+def forecast(spark: SparkSession, readings: str, cutoff: datetime.datetime, output: str) -> None:
+    """Store each sensor's forecast for the day after a cutoff, and report its error."""
+    run_forecast(read_as(spark, readings, "sensor_readings"), cutoff, output)
+
+
+def retain(spark: SparkSession, readings: str, faults: str, output: str, run_date: datetime.date) -> None:
+    """Move readings older than a week from a table partitioned by load date into hourly summaries."""
+    run_retention(readings, output, read_as(spark, faults, "fault_reports"), run_date)
+
+
 def merge_history(spark: SparkSession, messages: str, output: str, readings: str | None = None) -> None:
     """Upsert the topic's readings into the history, first rebuilding it from the stored readings if given."""
     if readings is not None:
@@ -158,6 +176,11 @@ def compact(spark: SparkSession, store: str, output: str, rejects: str) -> None:
     landing.compact_store(spark, store, output, rejects)
 
 
+def refresh(spark: SparkSession, store: str, output: str, rejects: str) -> None:
+    """Bring a table of the store's records up to date, reading only new and changed files."""
+    refresh_history(spark, store, output, rejects)
+
+
 def backfill(spark: SparkSession, store: str, model: str, alerts: str, rejects: str) -> None:
     """Raise alerts over all records in the store."""
     backfill_alerts(spark, store, model, alerts, rejects)
@@ -177,11 +200,15 @@ COMMANDS = (
     validate,
     deduplicate,
     hourly,
+    resample,
+    forecast,
+    retain,
     merge_history,
     publish,
     land,
     inventory,
     summary,
     compact,
+    refresh,
     backfill,
 )

@@ -45,7 +45,9 @@ _ARGUMENTS = _LOCATIONS | {
     "max_disorder": "seconds by which the messages of one topic partition may be out of order",
     "max_idle": "seconds for which a topic partition that delivers nothing holds the others up",
     "name": "a name shown by list-queries",
+    "partitions": "number of topic partitions; if given, all are waited for however far they lag",
     "rows": "number of rows to show",
+    "run_date": "last load date of the week that is kept whole",
     "seed": "seed of the random samples and cuts",
     "topic": "name of the topic",
     "trees": "number of trees",
@@ -64,7 +66,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("emberline").setLevel(logging.INFO)
     if "source" in arguments:
         waits = {f"{name}_seconds": arguments.pop(name) for name in ("max_disorder", "max_idle")}
-        arguments["source"] = TopicSource(arguments["source"], arguments.pop("topic"), **waits)
+        known = tuple(range(arguments.pop("partitions") or 0))
+        arguments["source"] = TopicSource(arguments["source"], arguments.pop("topic"), partitions=known, **waits)
     if "spark" in inspect.signature(command).parameters:
         arguments["spark"] = build_session(f"emberline {_dashed(command.__name__)}", master, dict(settings))
     command(**arguments)
@@ -86,6 +89,7 @@ def build_parser() -> argparse.ArgumentParser:
                 _add_argument(subparser, "topic", str, TopicSource.topic)
                 _add_argument(subparser, "max_disorder", int, TopicSource.max_disorder_seconds)
                 _add_argument(subparser, "max_idle", int, TopicSource.max_idle_seconds)
+                _add_argument(subparser, "partitions", int, None)
     return parser
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from emberline.sources.tables import read_as
 from emberline.sources.topic import TopicSource, spool_by_arrival
-from emberline.streaming import detection, end_to_end, features, ingest, landed, monitoring
+from emberline.streaming import accounting, detection, end_to_end, features, ingest, landed, monitoring
 from emberline.streaming.totals import SENSOR_BUCKETS
 
 Seconds = float | None
@@ -57,6 +57,13 @@ def stream_alerts(
     detection.stream_alerts(spark, source, model, alerts, rejects, progress, every)
 
 
+def stream_outcomes(
+    spark: SparkSession, source: TopicSource, model: str, root: str, progress: str, every: Seconds = None
+) -> None:
+    """Store every message as an alert, as an ordinary reading or in a quarantine."""
+    accounting.stream_outcomes(spark, source, model, root, progress, every)
+
+
 def stream_scores(
     spark: SparkSession,
     source: TopicSource,
@@ -139,6 +146,7 @@ COMMANDS = (
     stream_late,
     stream_features,
     stream_alerts,
+    stream_outcomes,
     stream_scores,
     stream_retraining,
     stream_status,

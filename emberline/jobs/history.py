@@ -15,6 +15,7 @@ from emberline.operators.readings import (
     with_event_date,
     with_event_time,
 )
+from emberline.operators.resampling import resample_by_minute
 from emberline.sources.parquet_table import ParquetTable
 from emberline.sources.scratch import scratch_scope, stage
 from emberline.sources.tables import SCHEMAS, spread
@@ -44,6 +45,14 @@ def store_hourly_history(stored: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def store_resampled(stored: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` with every sensor's temperatures on a grid of whole minutes, and return it."""
+    resampled = resample_by_minute(keep_timed(keep_valid(stored)))
+    table = ParquetTable(stored.sparkSession, path, resampled.schema.toDDL())
+    table.replace(resampled)
+    return table.read()
+
+
 def history_table(spark: SparkSession, path: str) -> ParquetTable:
     """One temperature per sensor and instant, with what the last merge into its day found and did."""
     schema = (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.jobs import history
+from emberline.jobs import history, retention
 from emberline.operators.clipping import clipped_baselines
 from emberline.operators.quality import sensor_quality, unwatched_periods
 from emberline.operators.readings import (
@@ -11,6 +11,7 @@ from emberline.operators.readings import (
     keep_timed,
     keep_valid,
     temperature_statistics,
+    with_event_time,
     with_statistics_text,
 )
 from emberline.operators.runs import find_stuck_probes
@@ -57,6 +58,24 @@ def hourly_temperature_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.store_hourly_history(stored_readings(spark, data_dir), scratch_path(spark, "hourly"))
 
 
+def resampled_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sensor's temperatures on one grid of whole minutes, with gaps of up to half an hour bridged."""
+    return history.store_resampled(stored_readings(spark, data_dir), scratch_path(spark, "resampled"))
+
+
+def history_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is stored once readings older than a week have become hourly summaries, except those around faults."""
+    stored, root = stored_readings(spark, data_dir), scratch_path(spark, "retention")
+    kept, summaries = retention.retained_table(spark, f"{root}/kept"), retention.summary_table(spark, f"{root}/hours")
+    (last_load,) = stored.agg(F.max("load_date")).first()
+    kept.replace(stored)
+    retention.run_retention(kept.path, summaries.path, read_table(spark, data_dir, "fault_reports"), last_load)
+    tier = F.when(F.date_diff(F.lit(last_load), "load_date") < retention.RECENT_DAYS, "recent").otherwise("held")
+    single = with_event_time(kept.read()).withColumns({"tier": tier, "n_rows": F.lit(1).cast("long")})
+    both = single.unionByName(summaries.read().withColumn("tier", F.lit("summary")), allowMissingColumns=True)
+    return both.select("tier", *IDENTITY, "temperature", "n_rows", "n_valid", "avg_temp", "max_temp", "min_temp")
+
+
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods of over 30 minutes between two valid readings of a sensor, when its equipment went unwatched."""
     return unwatched_periods(keep_timed(keep_valid(stored_readings(spark, data_dir))))

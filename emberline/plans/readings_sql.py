@@ -86,3 +86,38 @@ WITH RECURSIVE passes AS (
 SELECT sensor_id, n_readings, len(kept) AS n_kept, n_rounds,
     list_avg(kept) AS baseline_mean, list_stddev_pop(kept) AS baseline_std
 FROM passes QUALIFY n_rounds = max(n_rounds) OVER (PARTITION BY sensor_id)"""
+
+RESAMPLED_TEMPERATURES = f"""
+WITH {READINGS},
+points AS (
+    SELECT sensor_id, event_time AS t1, avg(temperature) AS v1 FROM readings
+    WHERE {VALID} AND sensor_id IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL
+),
+pairs AS (
+    SELECT *, lag(t1) OVER series AS t0, lag(v1) OVER series AS v0, epoch_us(t1) - epoch_us(lag(t1) OVER series) AS span
+    FROM points WINDOW series AS (PARTITION BY sensor_id ORDER BY t1) QUALIFY span <= 1800e6
+),
+grid AS (SELECT *, unnest(range(date_trunc('minute', t0), t1, INTERVAL 1 MINUTE)) AS t FROM pairs)
+SELECT sensor_id, t AS grid_time, v0 + (v1 - v0) * (epoch_us(t) - epoch_us(t0)) / span AS temperature,
+    span / 1e6 AS span_seconds
+FROM grid WHERE t > t0
+UNION ALL SELECT sensor_id, t1, v1, 0 FROM points WHERE t1 = date_trunc('minute', t1)"""
+
+HISTORY_RETENTION_JOB = f"""
+WITH {READINGS},
+tiers AS (
+    SELECT *, CASE WHEN {VALID} THEN temperature END AS valid,
+        CASE WHEN load_date >= (SELECT max(load_date) FROM readings) - 6 THEN 'recent' WHEN EXISTS (
+            FROM fault_reports WHERE fault_reports.sensor_id = readings.sensor_id
+                AND epoch_us(started_at) - 1800000000 <= epoch_us(event_time)
+                AND (ended_at IS NULL OR epoch_us(event_time) <= epoch_us(ended_at))
+        ) THEN 'held' ELSE 'summary' END AS tier
+    FROM readings
+)
+SELECT tier, NULL::BIGINT AS reading_id, sensor_id, date_trunc('hour', event_time) AS event_time,
+    NULL::DOUBLE AS temperature, count(*) AS n_rows, count(valid) AS n_valid, avg(valid) AS avg_temp,
+    max(valid) AS max_temp, min(valid) AS min_temp
+FROM tiers WHERE tier = 'summary' GROUP BY ALL
+UNION ALL
+SELECT tier, reading_id, sensor_id, event_time, temperature, 1, NULL, NULL, NULL, NULL
+FROM tiers WHERE tier <> 'summary'"""

@@ -74,3 +74,14 @@ landed AS (
 SELECT file_path, CASE WHEN batch_id IS NULL THEN 'kept' WHEN size_bytes IS NULL THEN 'added' ELSE 'replaced' END
     AS outcome, batch_id, coalesce(n_landed, len(elements)) AS n_records
 FROM files FULL JOIN landed USING (file_path)"""
+
+LANDED_HISTORY_REFRESH = f"""
+WITH {RECORDS}, outcomes AS ({LANDING_FOLDER_UPSERT})
+SELECT file_path, record_pos, record_id, sensor_id, event_time, event_time::DATE AS event_date, temperature, humidity,
+    pressure_hpa, location, device_status, outcome
+FROM records JOIN outcomes USING (file_path) WHERE outcome = 'kept'
+UNION ALL
+SELECT file_path, row_number() OVER (PARTITION BY file_path ORDER BY record_id)::INT, record_id, sensor_id,
+    timestamp_text::TIMESTAMP, timestamp_text::TIMESTAMP::DATE, temperature_celsius, humidity_percent, pressure_hpa,
+    location, device_status, outcome
+FROM ({LAND_RECORD_BATCHES}) JOIN outcomes USING (file_path)"""

@@ -1,12 +1,16 @@
 """Queries that run a stream over the archive to its end and return the table that it leaves."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from emberline.functions.times import MINUTE
 from emberline.operators.features import FEATURES
 from emberline.sources.scratch import scratch_path
 from emberline.sources.tables import read_table, table_path
 from emberline.sources.topic import MESSAGE_ID, TopicSource, spool_by_arrival
-from emberline.streaming import detection, features, ingest, landed, monitoring
+from emberline.streaming import accounting, detection, features, ingest, landed, monitoring
 from emberline.streaming.end_to_end import run_topic_to_alerts
 from emberline.streaming.totals import BOOKKEEPING
 
@@ -45,6 +49,16 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return detection.live_alert_table(spark, f"{root}/alerts").read().drop("event_date")
 
 
+def stream_message_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every message when the live flow gets the odd partitions half an hour behind the others."""
+    root, deliveries = scratch_path(spark, "ledger"), read_table(spark, data_dir, "topic_messages")
+    (partitions,) = deliveries.agg(F.collect_set("msg_partition")).first()
+    lagging = spool_by_arrival(deliveries, f"{root}/topic", lag=F.pmod("msg_partition", F.lit(2)) * (30 * MINUTE))
+    source = replace(lagging, partitions=tuple(partitions))
+    accounting.stream_outcomes(spark, source, data_dir, root, f"{root}/progress")
+    return accounting.read_outcomes(spark, root)
+
+
 def stream_model_switch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message as graded by the saved model that was in force when it was received."""
     source, root = _replay(spark, data_dir)

@@ -64,3 +64,14 @@ STREAM_LANDED_FILES = f"""
 WITH {RECORDS}
 SELECT sensor_id, count(DISTINCT file_path) AS n_files, {STATISTICS}
 FROM records WHERE temperature IS NOT NULL GROUP BY sensor_id"""
+
+STREAM_MESSAGE_LEDGER = f"""
+WITH {_LIVE_FEATURES}, {scores_of(NEWEST_MODEL)},
+grades AS (SELECT msg_partition, msg_offset, anomaly_score, severity FROM scored)
+SELECT msg_partition, msg_offset, received_at, sensor_id, event_time, temperature,
+    CASE WHEN NOT well_formed THEN 'malformed' WHEN ({VALID}) IS NOT TRUE THEN 'invalid'
+        WHEN event_time IS NULL THEN 'no_time' WHEN delay_seconds > 600 THEN 'late'
+        WHEN delay_seconds < -600 THEN 'early' WHEN anomaly_score IS NULL THEN 'first'
+        WHEN anomaly_score < 0 THEN 'alert' ELSE 'ok' END AS outcome,
+    anomaly_score, severity
+FROM delayed LEFT JOIN grades USING (msg_partition, msg_offset)"""

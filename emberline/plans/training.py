@@ -15,6 +15,7 @@ from emberline.detector.training import fit
 from emberline.functions.grading import is_anomaly
 from emberline.jobs import detection
 from emberline.jobs.failures import run_failure_prediction
+from emberline.jobs.forecast import run_forecast
 from emberline.operators.climate import CLIMATE_MEASURES, keep_fully_measured
 from emberline.operators.features import FEATURES
 from emberline.plans.inputs import IDENTITY, exported_features, matrix_rows, stored_readings
@@ -101,3 +102,8 @@ def failure_prediction(spark: SparkSession, data_dir: str, cutoff: datetime.date
     faults = read_table(spark, data_dir, "fault_reports")
     forecast = run_failure_prediction(stored_readings(spark, data_dir), faults, cutoff, scratch_path(spark, "model"))
     return forecast.rows.select(*IDENTITY, "will_fail", "risk")
+
+
+def temperature_forecast(spark: SparkSession, data_dir: str, cutoff: datetime.datetime = HOLD_OUT_FROM) -> DataFrame:
+    """Each sensor's forecast for the 24 hours from ``cutoff``, beside the median that it then reported."""
+    return run_forecast(stored_readings(spark, data_dir), cutoff, scratch_path(spark, "forecasts"))

@@ -1,5 +1,8 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
+import json
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 
@@ -72,3 +75,20 @@ class OwnFolder(Location):
 
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._path)
+
+
+class Note:
+    """A small JSON value that outlasts a run. Two files take turns, so a stop in mid-write leaves the value before."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._files = [Location(spark, f"{path}/{turn}.json") for turn in range(2)]
+
+    def read(self, default: Any = None) -> Any:
+        return max(self._versions(), default=[0, default])[1]
+
+    def write(self, value: Any) -> None:
+        version = max(self._versions(), default=[0])[0] + 1
+        self._files[version % 2].write_text(json.dumps([version, value]) + "\n")
+
+    def _versions(self) -> list[list]:
+        return [json.loads(text) for file in self._files if (text := file.read_text()).endswith("\n")]

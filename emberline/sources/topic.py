@@ -4,7 +4,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.json_text import to_json_object, with_json_object
@@ -33,7 +33,8 @@ class TopicSource:
 
     The batch limits keep a backlog from becoming one huge micro-batch. Streams that need order wait for the
     slowest partition, and ``max_disorder_seconds`` more for messages that overtake each other within one. They
-    stop waiting for a partition that delivers nothing once the others are ``max_idle_seconds`` ahead of it.
+    stop waiting for a partition that delivers nothing once the others are ``max_idle_seconds`` ahead of it,
+    unless it is one of the known ``partitions``, which are waited for from the start and however long it takes.
     """
 
     location: str
@@ -42,6 +43,7 @@ class TopicSource:
     max_files_per_batch: int = 200
     max_disorder_seconds: int = 120
     max_idle_seconds: int = 3600
+    partitions: tuple[int, ...] = ()
 
     def streams(self, spark: SparkSession) -> Iterator[DataFrame]:
         """The deliveries, as streams of ``msg_partition``, ``msg_offset``, ``received_at`` and ``payload``.
@@ -74,9 +76,12 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     return records.select("partition", "offset", "timestamp", "value").toDF(*MESSAGE_ID, "received_at", "payload")
 
 
-def spool_by_arrival(deliveries: DataFrame, spool: str, min_ranges: int = 2) -> TopicSource:
-    """Lay an archived topic out, unchanged, in equal ranges of ``received_at``, each of which becomes one batch."""
-    arrival = F.unix_micros("received_at")
+def spool_by_arrival(deliveries: DataFrame, spool: str, min_ranges: int = 2, lag: Column | int = 0) -> TopicSource:
+    """Lay an archived topic out, unchanged, in equal ranges of ``received_at``, each of which becomes one batch.
+
+    ``lag`` holds a message back by so many microseconds, as a slow partition would.
+    """
+    arrival = F.unix_micros("received_at") + lag
     n_messages, first, last = deliveries.agg(F.count("*"), F.min(arrival), F.max(arrival)).first()
     n_ranges = max(math.ceil(n_messages / TopicSource.max_messages_per_batch), min_ranges)
     number = F.floor((arrival - first) / ((last - first) // n_ranges + 1)) if n_messages else F.lit(0)

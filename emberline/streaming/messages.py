@@ -18,7 +18,7 @@ def rejection_reason() -> Column:
     return (
         F.when(~F.col("well_formed"), "malformed")
         .when(is_plausible(F.col("temperature")), untimeliness())
-        .otherwise("implausible")
+        .otherwise("invalid")
     )
 
 

@@ -92,7 +92,8 @@ class _Clock:
     def advanced(self, delivered: dict[str, int], source: TopicSource, order: Order) -> Self:
         arrivals = self.arrivals | {name: max(at, self.arrivals.get(name, at)) for name, at in delivered.items()}
         idle_floor = max(arrivals.values(), default=_BEGINNING) - source.max_idle_seconds * SECOND
-        reached = (at if name in delivered else max(at, idle_floor) for name, at in arrivals.items())
+        reached = [at if name in delivered else max(at, idle_floor) for name, at in arrivals.items()]
+        reached += [arrivals.get(str(number), _BEGINNING) for number in source.partitions]
         safe = min(reached, default=_BEGINNING) - source.max_disorder_seconds * SECOND - order.lag
         return _Clock(arrivals, max(self.settled, safe - safe % order.step))
 

@@ -1,37 +1,18 @@
 """Running streams so that each micro-batch takes effect exactly once."""
 
-import json
 import time
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, pairwise
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.sources.filesystem import Location
+from emberline.sources.filesystem import Location, Note
 from emberline.sources.parquet_table import ParquetTable
 from emberline.sources.scratch import scratch_scope, stage
 
 
-class Note:
-    """A small JSON value in a progress folder. Two files take turns, so a stop in mid-write leaves the value before."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._files = [Location(spark, f"{path}/{turn}.json") for turn in range(2)]
-
-    def read(self, default: Any = None) -> Any:
-        return max(self._versions(), default=[0, default])[1]
-
-    def write(self, value: Any) -> None:
-        version = max(self._versions(), default=[0])[0] + 1
-        self._files[version % 2].write_text(json.dumps([version, value]) + "\n")
-
-    def _versions(self) -> list[list]:
-        return [json.loads(text) for file in self._files if (text := file.read_text()).endswith("\n")]
-
-
 @dataclass(frozen=True)
 class Batch:
     """One micro-batch, stored so that it can be read repeatedly. After a stop it may be handled again."""

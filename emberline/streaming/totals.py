@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.operators.features import SENSOR
+from emberline.sources.filesystem import Note
 from emberline.sources.parquet_table import ParquetTable
 from emberline.sources.scratch import stage
-from emberline.streaming.runner import Batch, Note
+from emberline.streaming.runner import Batch
 
 SENSOR_BUCKETS = 32
 BOOKKEEPING = ("sum_temp", "stream_id", "last_batch", "bucket")

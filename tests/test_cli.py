@@ -19,6 +19,8 @@ SINGLE_COMMANDS = [
     "validate {sensor_readings} {output} {rejects}",
     "deduplicate {sensor_readings} {output}",
     "hourly {sensor_readings} {output}",
+    "resample {sensor_readings} {output}",
+    "forecast {sensor_readings} 2025-04-03 {output}",
     "feature-table {sensor_readings} {output}",
     "feature-table {sensor_readings} {output} --load-date 2025-04-02",
     "merge-history {topic_messages} {output} --readings {sensor_readings}",

@@ -18,13 +18,14 @@ from emberline.functions.times import SECOND
 from emberline.jobs.landing import summarise_store
 from emberline.operators.features import FEATURES
 from emberline.plans import streams, streams_sql
+from emberline.sources.filesystem import Note
 from emberline.sources.parquet_table import ParquetTable
 from emberline.sources.tables import SCHEMAS, read_table, table_path
 from emberline.sources.topic import MESSAGE_ID, TopicSource, spool_by_arrival
-from emberline.streaming import detection, features, ingest, landed, monitoring
+from emberline.streaming import accounting, detection, features, ingest, landed, monitoring
 from emberline.streaming.end_to_end import run_topic_to_alerts
 from emberline.streaming.ordering import OUT_OF_ORDER, Span, reject_table
-from emberline.streaming.runner import Batch, Note
+from emberline.streaming.runner import Batch
 from emberline.streaming.totals import BOOKKEEPING
 from tests.archives import payload, write_threshold_model
 from tests.support import arrow_table, assert_same_rows, at, run_sql, stopped_at, tuples
@@ -135,6 +136,16 @@ def test_a_message_whose_turn_has_passed_is_stored_as_a_reject(spark, run, strea
     assert tuples(reject_table(spark, run.rejects).read(), "msg_offset", "reason") == [(0, OUT_OF_ORDER)]
 
 
+def test_a_known_partition_is_waited_for_however_late_it_starts(spark, run, tmp_path):
+    run.send(("a", 0, 20.0, 0), ("a", 900, 20.0, 0))
+    run.send(("a", 5, 390.0, 1), ("a", 6, 400.0, 1), ("a", 800, 20.0, 1))
+    run.send(("a", 7, 20.0, 1))
+    source = replace(run.source, partitions=(0, 1))
+    accounting.stream_outcomes(spark, source, write_threshold_model(tmp_path), run.output, run.progress)
+    outcomes = dict(tuples(accounting.read_outcomes(spark, run.output), "msg_offset", "outcome"))
+    assert outcomes == {0: "first", 5: "alert", 6: "invalid", 7: OUT_OF_ORDER, 800: "ok", 900: "ok"}
+
+
 def test_a_file_is_taken_in_however_old_it_is(spark, run):
     for offset, age_days in [(1, 0), (2, 8), (3, 4000)]:
         run.send(("a", offset))
