@@ -50,6 +50,16 @@ def as_sets(bags: Bags) -> pa.Array:
     return arrays.list_cells(members.view(np.int64), arrays.offsets_of(bags.weights)[bags.offsets])
 
 
+def outlines(bags: Bags, n_words: int) -> pa.Array:
+    """For each of :func:`as_sets`, its size and then 64-bit words in which each member has flipped one bit."""
+    sets = as_sets(bags)
+    members, offsets = sets.values.to_numpy(), sets.offsets.to_numpy()
+    result = np.zeros((len(sets), 1 + n_words), np.int64)
+    result[:, 0] = np.diff(offsets)
+    np.bitwise_xor.at(result, (arrays.owners(offsets), 1 + (members >> 6) % n_words), 1 << (members & 63))
+    return arrays.list_cells(result.reshape(-1), np.arange(len(sets) + 1) * (1 + n_words))
+
+
 def signatures(bags: Bags, n_slots: int, seed: int = 0) -> np.ndarray:
     """A matrix with the times of each bag's earliest points. All processes advance together, a point per pass."""
     n_ranges = np.frexp(bags.weights - 1)[1] + 1

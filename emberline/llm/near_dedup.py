@@ -4,6 +4,7 @@ Signatures are computed where the documents lie. Only texts that share a band wi
 """
 
 from collections.abc import Callable
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from emberline.llm import arrays, bag_minhash
 from emberline.llm.components import with_root
 from emberline.llm.corpus import document_key, one_row_per_key, row_without_text, unfold_row, whole_text
 from emberline.llm.joins import lookup, possibly_among
-from emberline.llm.similarity import Measure, new_node, similar_classes
+from emberline.llm.similarity import OUTLINE_WORDS, Measure, new_node, similar_classes
 from emberline.llm.staging import save, workspace
 
 SHINGLE_WORDS = 5
@@ -42,7 +43,8 @@ def near_duplicates(
     def sign(bags: bag_minhash.Bags) -> pa.Array:
         return bag_minhash.band_buckets(bag_minhash.signatures(bags, bands * band_rows), band_rows)
 
-    measure = Measure(_on_shingle_bags(bag_minhash.as_sets, shingle_words), threshold)
+    outline = _on_shingle_bags(partial(bag_minhash.outlines, n_words=OUTLINE_WORDS), shingle_words)
+    measure = Measure(_on_shingle_bags(bag_minhash.as_sets, shingle_words), threshold, outline)
     texts = docs.select(
         row_without_text(),
         document_key().alias("key"),

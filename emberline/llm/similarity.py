@@ -26,8 +26,9 @@ from emberline.llm.staging import save
 
 CROWDED_STRANGERS = 256
 SLICE_MEMBERS = 2048
+OUTLINE_WORDS = 16
 
-_PARITY_WORDS = [f"parity_{word}" for word in range(16)]
+_PARITY_WORDS = [f"parity_{word}" for word in range(OUTLINE_WORDS)]
 # Lets a similarity of exactly the threshold pass, whichever way the floating-point product rounds.
 _SLACK = 1e-9
 
@@ -38,6 +39,8 @@ class Measure:
 
     shingles: Callable[[Column], Column]
     threshold: float
+    outline: Callable[[Column], Column] | None = None
+    """A faster way, if there is one, from a text to its set's size and ``OUTLINE_WORDS`` words of parity bits."""
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1:
@@ -65,16 +68,16 @@ def similar_classes(signed: DataFrame, texts_of: Callable[[DataFrame], DataFrame
     texts = save(texts_of(save(linked_nodes(followers).distinct())))
     classes = connected_components(_verified(followers, texts, measure))
 
-    contested = _contested(followers.where(F.col("members") > 2).select("bucket", "node"), classes)
+    contested = _contested(followers.where(F.col("members") > 2).drop("members"), classes)
     crowded = F.col("strangers") > CROWDED_STRANGERS
     if not contested.where(crowded).isEmpty():
-        rare = _rare_shingle_buckets(_shingles_of(contested.where(crowded), texts, measure), measure)
+        rare = _rare_shingle_buckets(contested.where(crowded), texts, measure)
         classes = _extended(classes, _verified(rare, texts, measure))
         calm = contested.where(~crowded).select("bucket", "node")
         contested = _contested(calm.unionByName(rare.drop("other"), allowMissingColumns=True), classes)
     if contested.isEmpty():
         return classes
-    candidates = _stranger_pairs(contested, _outlines(_shingles_of(contested, texts, measure)), measure)
+    candidates = _stranger_pairs(contested, _outlines(_texts_among(texts, contested), measure), measure)
     return _extended(classes, _verified(candidates, texts, measure))
 
 
@@ -82,14 +85,19 @@ def _followers(members: DataFrame) -> DataFrame:
     return save(members.where(F.col("node") != F.col("other")))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
-    """The pairs ``node, other`` whose texts are similar."""
-    pairs = both = save(pairs.select("node", "other").distinct())
+def _with_sets(pairs: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
+    """Add the shingles of both ends of the stored pairs ``node, other``, as ``own`` and ``others``."""
+    both = pairs
     for end, text in (("node", "text"), ("other", "other_text")):
         both = salted_join(both, possibly_among(texts.toDF(end, text), pairs, end), end, uses=pairs)
-    own, other = F.col("own"), F.col("others")
-    sets = both.withColumns({"own": measure.shingles(F.col("text")), "others": measure.shingles(F.col("other_text"))})
-    similar = F.size(F.array_intersect(own, other)) >= measure.needed_overlap(F.size(own), F.size(other))
+    return both.withColumns({"own": measure.shingles(F.col("text")), "others": measure.shingles(F.col("other_text"))})
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
+    """The pairs ``node, other`` whose texts are similar."""
+    own, others = F.col("own"), F.col("others")
+    sets = _with_sets(save(pairs.select("node", "other").distinct()), texts, measure)
+    similar = F.size(F.array_intersect(own, others)) >= measure.needed_overlap(F.size(own), F.size(others))
     return sets.select("node", "other", evaluate_once(similar).alias("similar")).where("similar").drop("similar")
 
 
@@ -110,44 +118,62 @@ def _contested(members: DataFrame, classes: DataFrame) -> DataFrame:
     return save(lookup(rooted, save(buckets.where(F.col("strangers") > 0)), "bucket"))
 
 
-def _shingles_of(members: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
-    """One row per ``node`` and ``shingle``, with the ``size`` of the node's set."""
-    chosen = possibly_among(texts, members, "node").join(members.select("node").distinct(), "node", "semi")
-    sets = chosen.select("node", evaluate_once(measure.shingles(F.col("text"))).alias("shingles"))
-    return sets.select("node", F.size("shingles").alias("size"), "shingles").select(
-        "node", "size", F.explode_outer("shingles").alias("shingle")
-    )
+def _texts_among(texts: DataFrame, members: DataFrame) -> DataFrame:
+    return possibly_among(texts, members, "node").join(members.select("node").distinct(), "node", "semi")
 
 
-def _rare_shingle_buckets(shingles: DataFrame, measure: Measure) -> DataFrame:
-    """Followers in buckets of one shingle each, such that two similar sets meet at the rarest one they share.
+def _prefixes(crowded: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
+    """The shared shingles, as ``bucket``, that are rare enough in a set for a similar set to first meet it there.
 
-    ``reach`` counts a set's shingles from this one on, which bounds the overlap of sets that first meet here.
-    The smaller set of a pair must reach far enough for a partner of its own size; the smallest such set leads.
-    Shingles of very many sets are all ranked last, which a bitmap can tell, so hot keys are never joined.
+    ``reach`` counts the set's shingles from this one on. Those of the leaders and of very many sets all rank last,
+    by hash, so hot keys are never joined. Of the shingles that a set shares with its leader, which are most, only
+    the lowest can then be in its prefix, and the others never become rows.
     """
-    shingles = save(shingles)
+    led = save(crowded.groupBy("node").agg(F.min("other").alias("other")))
+    size, reach, own, others = map(F.col, ("size", "reach", "own", "others"))
+    prefix_length = (F.size(own) * (1 - measure.threshold) + _SLACK).cast("int") + 1
+    lowest = F.slice(F.sort_array(F.array_intersect(own, others)), 1, prefix_length)
+    listed = F.concat(F.array_except(own, others), lowest).alias("listed")
+    sets = save(_with_sets(led, texts, measure).select("node", F.size(own).alias("size"), listed))
+    shingles = sets.withColumn("unlisted", size - F.size("listed")).withColumn("shingle", F.explode("listed"))
+
     shared = save(shingles.groupBy("shingle").count().where(F.col("count") > 1))
-    flagged = flag_possibly_among(shingles, shared.where(F.col("count") > CROWDED_STRANGERS), "shingle", "common")
+    leaders = _texts_among(texts, led.select(F.col("other").alias("node")))
+    of_leaders = leaders.select(F.explode(measure.shingles(F.col("text"))).alias("shingle"))
+    common = save(of_leaders.union(shared.where(F.col("count") > CROWDED_STRANGERS).select("shingle")))
+    flagged = flag_possibly_among(shingles.drop("listed"), common, "shingle", "common")
     rare = flagged.where(~F.col("common")).join(shared, "shingle")
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("common"), F.desc("count"), "shingle")
-    size, reach = F.col("size"), F.col("reach")
+    from_the_end = F.row_number().over(Window.partitionBy("node").orderBy(*map(F.desc, ("common", "count", "shingle"))))
     ranked = rare.unionByName(flagged.where("common"), allowMissingColumns=True).select(
-        "node", "size", F.col("shingle").alias("bucket"), F.row_number().over(commonest_first).alias("reach")
+        "node", "size", F.col("shingle").alias("bucket"), (F.col("unlisted") + from_the_end).alias("reach")
     )
-    members = save(ranked.where(reach >= size * measure.threshold - _SLACK))
+    return save(ranked.where(reach >= size * measure.threshold - _SLACK))
+
 
+def _rare_shingle_buckets(crowded: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
+    """Followers in buckets of one shingle each, such that two similar sets meet at the rarest one they share.
+
+    Their ``reach`` bounds the overlap of sets that first meet here. The smaller set of a pair must reach far
+    enough for a partner of its own size; the smallest such set leads.
+    """
+    members, size, reach = _prefixes(crowded, texts, measure), F.col("size"), F.col("reach")
     able = members.where(reach >= measure.needed_overlap(size, size))
     leaders = save(able.groupBy("bucket").agg(F.min(F.struct("size", -reach, "node")).alias("leader")))
     hopeful = lookup(members, leaders, "bucket").where(reach >= measure.needed_overlap(size, F.col("leader.size")))
     return _followers(hopeful.select("bucket", "node", "reach", F.col("leader.node").alias("other")))
 
 
-def _outlines(shingles: DataFrame) -> DataFrame:
+def _outlines(texts: DataFrame, measure: Measure) -> DataFrame:
     """Each set's ``size`` and a bitmap in which every element flips one bit.
 
     Two sets differ in at least as many elements as their bitmaps differ in bits.
     """
+    if measure.outline:
+        outlined = texts.select("node", measure.outline(F.col("text")).alias("outline"))
+        fields = (F.col("outline")[place].alias(name) for place, name in enumerate(["size", *_PARITY_WORDS]))
+        return save(outlined.select("node", *fields))
+    sets = texts.select("node", evaluate_once(measure.shingles(F.col("text"))).alias("shingles"))
+    shingles = sets.withColumn("size", F.size("shingles")).withColumn("shingle", F.explode_outer("shingles"))
     shingle = F.col("shingle")
     word = F.shiftright(shingle, 6).bitwiseAND(len(_PARITY_WORDS) - 1)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), shingle.bitwiseAND(63).cast("int"))
