@@ -4,7 +4,9 @@ import datetime
 import logging
 import math
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.times import HOUR, period_number, utc_date
@@ -24,6 +26,8 @@ FITTED_HOURS = 14 * 24
 
 # Keeps the swing small where a sensor has been seen at too few hours of the day to tell.
 _RIDGE = 0.2
+_ORDINARY_ERROR = 0.5
+_REWEIGHTINGS = 8
 
 
 @scratch_scope()
@@ -36,16 +40,13 @@ def run_forecast(stored: DataFrame, cutoff: datetime.datetime, path: str) -> Dat
     start, hour = F.unix_micros(F.lit(cutoff)), F.col("hour")
     since_cutoff = period_number(F.timestamp_micros(F.unix_micros("event_time") - start), HOUR)
     readings = keep_timed(keep_valid(stored.dropna(subset=list(SENSOR)))).withColumn("hour", since_cutoff)
-    courses = _fit_courses(readings.where((hour < 0) & (F.col("load_date") < utc_date(F.lit(cutoff)))))
+    ahead = _forecasts(readings.where((hour < 0) & (F.col("load_date") < utc_date(F.lit(cutoff)))))
     later = stage(readings.where(hour.between(0, HOURS_AHEAD - 1)).select(*SENSOR, "hour", "temperature"))
     actual = exact_quantiles(later, "temperature", [0.5], by=[*SENSOR, "hour"])
 
-    sine, cosine = _phase(hour)
-    expected = F.col("level") + F.col("by_sine") * sine + F.col("by_cosine") * cosine
-    ahead = courses.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(HOURS_AHEAD - 1))))
     results = {
         "hour_start": F.timestamp_micros(start + hour * HOUR),
-        "forecast_temp": F.round(F.least(F.greatest(expected, F.lit(0.001)), F.lit(399.999)), 3),
+        "forecast_temp": F.least(F.greatest("expected", F.lit(0.001)), F.lit(399.999)),
         "actual_temp": F.col("quantile"),
     }
     table = ParquetTable(stored.sparkSession, path, FORECAST_SCHEMA)
@@ -56,26 +57,33 @@ def run_forecast(stored: DataFrame, cutoff: datetime.datetime, path: str) -> Dat
     return table.read()
 
 
-def _fit_courses(training: DataFrame) -> DataFrame:
-    """Per sensor, a ridge regression of its latest hourly temperatures on a sine and a cosine of the time of day.
-
-    An hour's temperature is its median, which keeps spikes and short faults out.
-    """
+def _forecasts(training: DataFrame) -> DataFrame:
+    """Per sensor, ``n_train`` and the ``expected`` temperature of each ``hour`` ahead, from its hourly medians."""
     stored = stage(training.select(*SENSOR, "hour", "temperature"))
-    hours, n = stage(exact_quantiles(stored, "temperature", [0.5], by=[*SENSOR, "hour"])), F.count("*")
-
-    sine, cosine, value = *_phase(F.col("hour")), F.col("quantile")
-    sines, cosines, mixed = F.var_pop(sine) + _RIDGE / n, F.var_pop(cosine) + _RIDGE / n, F.covar_pop(sine, cosine)
-    with_sine, with_cosine = F.covar_pop(sine, value), F.covar_pop(cosine, value)
-    determinant = sines * cosines - mixed**2
-    by_sine = (cosines * with_sine - mixed * with_cosine) / determinant
-    by_cosine = (sines * with_cosine - mixed * with_sine) / determinant
-    level = F.avg(value) - by_sine * F.avg(sine) - by_cosine * F.avg(cosine)
-    latest = last_rows(hours, SENSOR, ["hour"], FITTED_HOURS).groupBy(*SENSOR)
-    fitted = latest.agg(level.alias("level"), by_sine.alias("by_sine"), by_cosine.alias("by_cosine"))
-    return fitted.join(hours.groupBy(*SENSOR).agg(F.sum(GROUP_SIZE).alias("n_train")), list(SENSOR))
-
-
-def _phase(hour: Column) -> tuple[Column, Column]:
-    angle = F.pmod(hour, F.lit(24)) * (math.tau / 24)
-    return F.sin(angle), F.cos(angle)
+    hours = stage(exact_quantiles(stored, "temperature", [0.5], by=[*SENSOR, "hour"]))
+    course = F.sort_array(F.collect_list(F.struct("hour", "quantile"))).alias("course")
+    courses = last_rows(hours, SENSOR, ["hour"], FITTED_HOURS).groupBy(*SENSOR).agg(course)
+    counted = courses.join(hours.groupBy(*SENSOR).agg(F.sum(GROUP_SIZE).alias("n_train")), list(SENSOR))
+
+    @F.arrow_udf("array<double>")
+    def continued(known: pa.Array) -> pa.Array:
+        return pa.array([_continue_course(*(field.to_numpy() for field in own.values.flatten())) for own in known])
+
+    ahead = counted.withColumn("ahead", continued("course"))
+    return ahead.select(*SENSOR, "n_train", F.posexplode("ahead").alias("hour", "expected"))
+
+
+def _continue_course(hours: np.ndarray, medians: np.ndarray) -> np.ndarray:
+    """Fit a level plus one daily wave by Huber regression, so that hours of a fault count for little."""
+
+    def terms(at: np.ndarray) -> np.ndarray:
+        angle = at % 24 * (math.tau / 24)
+        return np.column_stack([np.ones(len(at)), np.sin(angle), np.cos(angle)])
+
+    recent = hours > hours[-1] - FITTED_HOURS
+    design, medians, weights = terms(hours[recent]), medians[recent], 1.0
+    for _ in range(_REWEIGHTINGS):
+        weighted = design.T * weights
+        fitted = np.linalg.solve(weighted @ design + np.diag([0, _RIDGE, _RIDGE]), weighted @ medians)
+        weights = 1 / np.maximum(np.abs(medians - design @ fitted) / _ORDINARY_ERROR, 1)
+    return terms(np.arange(HOURS_AHEAD)) @ fitted
