@@ -26,7 +26,7 @@ from emberline.llm.perfect_hash import build_perfect_hash
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Equal pre-tokens within so much text are encoded once.
-_SECTION_BYTES = 1 << 23
+_SECTION_BYTES = 1 << 24
 _MERGE_BYTES = 1 << 13
 _RESULTS = {"token_ids": "array<int>", "ids_sha256": "string", "decoded": "binary"}
 
