@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
         # The inputs are tiny, so most of a test's time goes into creating files. Fewer tasks make fewer of them.
         "spark.default.parallelism": "3",
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.codegen.cache.maxEntries": "1000",
     }
     # A task gets a second attempt, as it would on a cluster.
     session = build_session("emberline-tests", "local[*,2]", settings)
