@@ -9,8 +9,9 @@ import pytest
 
 from emberline.cli.main import COMMANDS, build_parser, main
 from emberline.detector.store import DOCUMENT_NAME
+from emberline.jobs.retention import retained_table
 from emberline.plans.catalog import all_queries
-from emberline.sources.tables import SCHEMAS, table_path
+from emberline.sources.tables import SCHEMAS, read_table, table_path
 
 # Each of these leaves a table at {output}.
 SINGLE_COMMANDS = [
@@ -82,6 +83,15 @@ def test_from_batches_to_a_summary(emberline):
     assert re.search(r"n_unreadable +\| 0", emberline("summary {store} {output} {rejects}"))
 
 
+def test_upkeep_commands_leave_their_tables(spark, emberline, odd_archive, tmp_path):
+    retained_table(spark, f"{tmp_path}/kept").replace(read_table(spark, odd_archive, "sensor_readings"))
+    emberline("retain {root}/kept {fault_reports} {root}/hours 2025-04-09")
+    emberline("land {upload_batches} {device_records} {store}")
+    emberline("refresh {store} {output} {rejects}")
+    emberline("stream-outcomes {topic_messages} {archive} {root} {progress} --partitions 3")
+    assert all(has_rows(spark, tmp_path / name) for name in ("hours", "output", "alerts", "readings", "quarantine"))
+
+
 def test_from_faults_to_risks(spark, emberline, tmp_path):
     emberline("train-failures {sensor_readings} {fault_reports} 2025-04-03 {model}")
     emberline("rate-failures {sensor_readings} {model} {output}")
