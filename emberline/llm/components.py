@@ -10,10 +10,10 @@ from emberline.llm.staging import save
 def connected_components(links: DataFrame) -> DataFrame:
     """Turn links ``node, other`` into one link from each node to the smallest node of its component.
 
-    That node, the root, gets no row of its own. In a round, every node takes its smallest neighbour as parent.
+    That node, the root, gets no row of its own. In a pass, every node takes its smallest neighbour as parent.
     The link to the parent moves on to the grandparent, which halves the paths (find), and any other link is
     replaced by one between the parents of its ends (union). There are never more links than at the start,
-    and each round is stored, so a lost executor costs at most the round in progress.
+    and each pass is stored, so a lost executor costs at most the pass in progress.
     """
     links = save(_downhill(links, F.col("node"), F.col("other")))
     while True:

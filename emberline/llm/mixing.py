@@ -2,7 +2,7 @@
 
 Documents are summed by their *pattern*, the set of sources that they belong to. A min-cost flow over these
 sums decides how many words each pattern gives to each source. A pattern's documents are then put in a seeded
-order and read round and round, like a looped tape, of which each source gets one stretch.
+order and read over and over, like a looped tape, of which each source gets one stretch.
 """
 
 from collections.abc import Callable, Mapping, Sequence
