@@ -22,12 +22,15 @@ from emberline.operators.features import (
 )
 from emberline.operators.joins import join_null_safe
 from emberline.operators.readings import keep_valid, with_event_date, with_event_time
+from emberline.operators.series import sort_tasks
 from emberline.sources.csv_files import read_feature_folder, read_sensor_csv, write_feature_folder
-from emberline.sources.parquet_table import ParquetTable
+from emberline.sources.parquet_table import ParquetTable, are_small_files
 from emberline.sources.scratch import scratch_scope, stage, stage_counted
 
 log = logging.getLogger(__name__)
 
+_ROWS_SAMPLED_FOR_LAYOUT = 100_000
+
 
 class LoadedMatrix(NamedTuple):
     """The usable rows of a feature folder, how many rows it has, and how many of them are usable."""
@@ -75,10 +78,15 @@ def feature_table(spark: SparkSession, path: str) -> ParquetTable:
 
 
 def build_feature_table(stored: DataFrame, path: str) -> None:
-    """Compute the feature table of the ``stored`` readings, and its index, from scratch."""
-    spark, table = stored.sparkSession, feature_table(stored.sparkSession, path)
-    features = with_event_date(with_features(with_event_time(keep_valid(stored))))
-    table.replace(features.withColumn("merged_on", F.lit(None).cast("date")))
+    """Compute the feature table of the ``stored`` readings, and its index, from scratch.
+
+    The tasks that sort the readings also write them, unless a file for each task and day would be small.
+    """
+    spark, table, valid = stored.sparkSession, feature_table(stored.sparkSession, path), keep_valid(stored)
+    n_valid = valid.count()
+    features = with_event_date(with_features(with_event_time(valid), n_rows=n_valid))
+    regroup = are_small_files(spark, n_valid, sort_tasks(spark, n_valid) * _estimate_days(valid, n_valid))
+    table.replace(features.withColumn("merged_on", F.lit(None).cast("date")), regroup)
     index_loads(sensor_day_index(spark, path), table.read())
 
 
@@ -100,3 +108,9 @@ def merge_day_into_features(stored: DataFrame, load_date: datetime.date, path: s
     nearby = table.read_partitions(table.partitions_of(affected)).where(~is_new).select(columns)
     repaired = features_after_insert(join_null_safe(nearby, affected, SENSOR_DAY, "semi"), incoming)
     table.merge(stage(repaired.withColumn("merged_on", F.lit(load_date))))
+
+
+def _estimate_days(valid: DataFrame, n_valid: int) -> int:
+    """About how many days the readings were measured on. This decides how files are laid out, never what they hold."""
+    sample = valid.sample(_ROWS_SAMPLED_FOR_LAYOUT / max(n_valid, _ROWS_SAMPLED_FOR_LAYOUT), seed=0)
+    return with_event_date(with_event_time(sample)).select("event_date").distinct().count()
