@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,8 +13,10 @@ from emberline.detector.sampling import DRAW, with_draw
 from emberline.detector.training import forest_of_pool, grow_trees, points_of
 from emberline.detector.trees import Forest, Scorer
 from emberline.operators.features import FEATURES, SENSOR
-from emberline.operators.joins import GROUP_SIZE, attach_group_values
+from emberline.operators.joins import GROUP_SIZE, attach_group_values, join_null_safe
 from emberline.operators.quantiles import exact_quantiles
+from emberline.operators.readings import READING_ID
+from emberline.operators.series import sort_tasks
 from emberline.session import task_rows
 from emberline.sources.scratch import stage
 
@@ -25,20 +27,27 @@ def score_per_sensor(matrix: DataFrame, settings: ForestSettings = DEFAULT_SETTI
     """Add ``own_model`` and ``anomaly_score`` to a stored feature matrix.
 
     A sensor with enough rows for a full sample is graded against itself; all others share one detector.
+    The rows of a sensor that fits in one task are shuffled once and counted there, however many sensors there are.
     """
-    size, own_model = F.col(GROUP_SIZE), F.col(GROUP_SIZE) >= settings.max_samples
-    sensors = matrix.groupBy(*SENSOR).agg(F.count("*").alias(GROUP_SIZE))
-    n_shared, n_largest = sensors.agg(F.sum(F.when(~own_model, size)), F.max(size)).fillna(0).first()
-    grouped = attach_group_values(matrix, sensors, SENSOR).withColumns(
-        {
-            "own_model": own_model,
-            "_owner": F.when(own_model, F.col("sensor_id")),
-            GROUP_SIZE: F.when(own_model, size).otherwise(n_shared),
-        }
-    )
-    drawn = with_draw(grouped, ["reading_id"], settings)
-    scored = score_within_groups(drawn, ["own_model", "_owner"], FEATURES, settings, max(n_shared, n_largest))
-    return scored.select(*matrix.columns, "own_model", "anomaly_score")
+    spark, size = matrix.sparkSession, F.col(GROUP_SIZE)
+    own_model = size >= settings.max_samples
+    is_busy = own_model & (size > task_rows(spark))
+    sensors = stage(matrix.groupBy(*SENSOR).agg(F.count("*").alias(GROUP_SIZE)))
+    totals = sensors.agg(F.sum(size), F.sum(F.when(~own_model, size)), F.max(F.when(is_busy, size)))
+    n_rows, n_shared, n_busiest = (total or 0 for total in totals.first())
+    busy, columns = sensors.where(is_busy), [*matrix.columns, "own_model", "anomaly_score"]
+
+    # Fitting costs far more per byte than adaptive execution assumes, so the number of tasks is fixed.
+    calm = join_null_safe(matrix, F.broadcast(busy), SENSOR, "anti").repartition(sort_tasks(spark, n_rows), *SENSOR)
+    counted = calm.withColumn(GROUP_SIZE, F.count("*").over(Window.partitionBy(*SENSOR)))
+    alone = _score_small_groups(with_draw(counted.where(own_model), READING_ID, settings), SENSOR, FEATURES, settings)
+
+    shared = join_null_safe(matrix, sensors.where(~own_model), SENSOR, "semi").withColumn(GROUP_SIZE, F.lit(n_shared))
+    crowded = join_null_safe(matrix, F.broadcast(busy), SENSOR)
+    rest = shared.withColumn("own_model", F.lit(False)).unionByName(crowded.withColumn("own_model", F.lit(True)))
+    drawn = with_draw(rest.withColumn("_owner", F.when(F.col("own_model"), F.col("sensor_id"))), READING_ID, settings)
+    together = score_within_groups(drawn, ["own_model", "_owner"], FEATURES, settings, max(n_shared, n_busiest))
+    return alone.withColumn("own_model", F.lit(True)).select(columns).unionByName(together.select(columns))
 
 
 def score_within_groups(
@@ -59,8 +68,11 @@ def score_within_groups(
 def _score_small_groups(
     drawn: DataFrame, group: Sequence[str], features: Sequence[str], settings: ForestSettings
 ) -> DataFrame:
+    """Fit and score each group in one call. Every task fills its own copy of ``draws_by_size``."""
+    draws_by_size = {}
+
     def fit_and_score(rows: pa.Table) -> pa.Table:
-        raw = _raw_scores(forest_of_pool(rows, features, settings), rows, features)
+        raw = _raw_scores(forest_of_pool(rows, features, settings, draws_by_size), rows, features)
         return _with_column(rows, "anomaly_score", raw - np.quantile(raw, settings.contamination))
 
     return drawn.groupBy(*group).applyInArrow(fit_and_score, StructType([*drawn.schema]).add("anomaly_score", "double"))
@@ -93,4 +105,4 @@ def _with_column(rows: pa.Table, name: str, values: np.ndarray) -> pa.Table:
 
 
 def _raw_scores(forest: Forest, rows: pa.Table, features: Sequence[str]) -> np.ndarray:
-    return Scorer(forest, forest.node_size[0])(points_of(rows, features))
+    return Scorer(forest, forest.node_size[0], rows.num_rows)(points_of(rows, features))

@@ -22,6 +22,9 @@ DRAW = "_draw"
 # The pool's expected size exceeds the need by this many standard deviations; a shortfall has odds of 1e-22.
 _SURPLUS_DEVIATIONS = 10
 
+# The most that a task spends on remembering row numbers.
+_REMEMBERED_BYTES = 48 << 20
+
 
 def with_draw(rows: DataFrame, row_id: Sequence[str], settings: ForestSettings) -> DataFrame:
     """Add each row's place in a repeatable random order. ``row_id`` must tell rows apart."""
@@ -35,13 +38,22 @@ def keep_pool(drawn: DataFrame, settings: ForestSettings) -> DataFrame:
     return drawn.where((F.col(DRAW) / 2.0**64 + 0.5) * F.col(GROUP_SIZE) <= expected)
 
 
-def pick_samples(pool: pa.Table, settings: ForestSettings, random: np.random.Generator) -> np.ndarray:
-    """Positions in one group's ``pool``, as trees x rows. The whole group also serves as its pool."""
-    n_rows = pool[GROUP_SIZE][0].as_py()
-    sample_size = min(settings.max_samples, n_rows)
-    numbers = np.stack([random.choice(n_rows, sample_size, replace=False) for _ in range(settings.n_estimators)])
-    _, stand_ins = np.unique(numbers, return_inverse=True)
-    return np.argsort(pool[DRAW].to_numpy())[stand_ins.reshape(numbers.shape)]
+def pick_samples(
+    pool: pa.Table, settings: ForestSettings, random: np.random.Generator, by_size: dict | None = None
+) -> np.ndarray:
+    """Positions in one group's ``pool``, as trees x rows. The whole group also serves as its pool.
+
+    Groups of one size draw the same row numbers. Calls with equal settings and equally seeded generators
+    can share ``by_size``, which remembers those numbers and the state that they leave the generator in.
+    """
+    n_rows, by_size = pool[GROUP_SIZE][0].as_py(), {} if by_size is None else by_size
+    if n_rows in by_size:
+        stand_ins, random.bit_generator.state = by_size[n_rows]
+    else:
+        stand_ins = _draw_stand_ins(n_rows, settings, random)
+        if (len(by_size) + 1) * stand_ins.nbytes <= _REMEMBERED_BYTES:
+            by_size[n_rows] = stand_ins, random.bit_generator.state
+    return np.argsort(pool[DRAW].to_numpy()).take(stand_ins)
 
 
 def tree_samples(rows: DataFrame, row_id: str, settings: ForestSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -56,3 +68,14 @@ def tree_samples(rows: DataFrame, row_id: str, settings: ForestSettings = DEFAUL
     sized = rows.select(row_id, F.lit(rows.count()).alias(GROUP_SIZE))
     pool = keep_pool(with_draw(sized, [row_id], settings), settings)
     return pool.groupBy(GROUP_SIZE).applyInArrow(list_samples, f"tree_no int, slot int, {row_id} bigint")
+
+
+def _draw_stand_ins(n_rows: int, settings: ForestSettings, random: np.random.Generator) -> np.ndarray:
+    """Draw each tree's row numbers, and replace them by their ranks among all that were drawn."""
+    sample_size = min(settings.max_samples, n_rows)
+    numbers = np.array([random.choice(n_rows, sample_size, replace=False) for _ in range(settings.n_estimators)])
+    if n_rows <= numbers.size:
+        ranks = (np.cumsum(np.bincount(numbers.ravel()) > 0) - 1).take(numbers)
+    else:
+        ranks = np.unique(numbers, return_inverse=True)[1].reshape(numbers.shape)
+    return ranks.astype(np.min_scalar_type(numbers.size))

@@ -145,14 +145,16 @@ def grow_trees(drawn: DataFrame, group: Sequence[str], features: Sequence[str],
     return pools.groupBy(*group).applyInArrow(grow, StructType([*tree_fields, *drawn.select(*group).schema]))
 
 
-def forest_of_pool(pool: pa.Table, features: Sequence[str], settings: ForestSettings) -> Forest:
-    """Sample and grow one group's trees on unscaled values.
+def forest_of_pool(
+    pool: pa.Table, features: Sequence[str], settings: ForestSettings, by_size: dict | None = None
+) -> Forest:
+    """Sample and grow one group's trees on unscaled values. For ``by_size``, see :func:`pick_samples`.
 
     A uniform cut between a feature's extremes divides the same rows in any unit. Leaving the scaler out
     here keeps the trees free of its last digits, which vary with the order in which Spark sums.
     """
     random = np.random.default_rng(settings.random_state)
-    return grow_forest(points_of(pool, features), pick_samples(pool, settings, random), random)
+    return grow_forest(points_of(pool, features), pick_samples(pool, settings, random, by_size), random)
 
 
 def points_of(rows: pa.Table, features: Sequence[str]) -> np.ndarray:

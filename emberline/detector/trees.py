@@ -16,6 +16,10 @@ _TREES_PER_INDEX = 100
 _ROWS_PER_STEP = 512
 _WORD_BITS = 64
 
+# For fewer rows than this, building the leaf index takes longer than it does to score them.
+_LEAST_ROWS_INDEXED = 8_192
+_ROWS_PER_SET = 1_024
+
 
 class Forest(NamedTuple):
     """The nodes of all trees, one tree after another. Children are numbered within their tree."""
@@ -65,19 +69,24 @@ def grow_forest(points: np.ndarray, samples: np.ndarray, random: np.random.Gener
     depth_limit = math.ceil(math.log2(sample_size))
     rows, tree, size = samples.ravel(), np.arange(n_trees), np.full(n_trees, sample_size)
     levels, n_nodes = [], 0
-    while len(size):
+    while len(size) and len(levels) < depth_limit:
         feature, values, low, high = _draw_features(points, rows, size, random)
-        splits, share = _varies(low, high) & (len(levels) < depth_limit), random.random(len(size))
-        cut = np.clip(low * (1 - share) + high * share, low, np.nextafter(high, low))
+        splits, share = _varies(low, high), random.random(len(size))
+        cut = np.minimum(np.maximum(low * (1 - share) + high * share, low), np.nextafter(high, low))
         n_nodes += len(size)
-        left = n_nodes + np.cumsum(splits) - 1
-        levels.append((tree, splits, feature, cut, left, left + splits.sum(), size))
+        left = n_nodes + splits.cumsum() - 1
+        levels.append((tree, splits, feature, cut, left, left + np.count_nonzero(splits), size))
 
         # The next level lists all left children and then all right ones, which keeps a node's rows adjacent.
-        goes_on, goes_right = np.repeat(splits, size), values > np.repeat(cut, size)
-        rows = np.concatenate([rows.compress(goes_on & ~goes_right), rows.compress(goes_on & goes_right)])
-        n_right = _per_node(np.add, goes_right, size)[splits]
-        tree, size = np.tile(tree[splits], 2), np.concatenate([size[splits] - n_right, n_right])
+        # No value lies on either side of NaN, so the rows of leaves drop out.
+        cuts = np.where(splits, cut, np.nan).repeat(size)
+        (to_left,), (to_right,), (parents,) = (values <= cuts).nonzero(), (values > cuts).nonzero(), splits.nonzero()
+        rows = rows[np.concatenate([to_left, to_right])]
+        n_right = to_right.searchsorted(size.cumsum()[parents])
+        n_right[1:] = n_right[1:] - n_right[:-1]
+        tree, size = np.concatenate([tree[parents]] * 2), np.concatenate([size[parents] - n_right, n_right])
+    unused = np.zeros_like(size)
+    levels.append((tree, np.zeros(len(size), bool), unused, unused, unused, unused, size))
     return _by_tree(*map(np.concatenate, zip(*levels)))
 
 
@@ -89,20 +98,22 @@ def _draw_features(
     The first draw nearly always varies, so all features are measured only for the nodes where it does not.
     """
     feature = random.integers(len(points), size=len(size))
-    values = points.take(np.repeat(feature * points.shape[1], size) + rows)
-    low, high = _per_node(np.minimum, values, size), _per_node(np.maximum, values, size)
+    values = points.ravel()[(feature * points.shape[1]).repeat(size) + rows]
+    low, high = _extremes(values, size)
     if (again := (size > 1) & ~_varies(low, high)).any():
-        places, sizes = np.flatnonzero(np.repeat(again, size)), size[again]
+        places, sizes = np.flatnonzero(again.repeat(size)), size[again]
         measured = points.take(rows[places], axis=1)
-        lows, highs = _per_node(np.minimum, measured, sizes), _per_node(np.maximum, measured, sizes)
+        lows, highs = _extremes(measured, sizes)
         other = np.where(_varies(lows, highs), random.random(lows.shape), -1).argmax(axis=0)
-        feature[again], low[again], high[again] = other, np.choose(other, lows), np.choose(other, highs)
-        values[places] = np.choose(np.repeat(other, sizes), measured)
+        chosen = other, np.arange(len(other))
+        feature[again], low[again], high[again] = other, lows[chosen], highs[chosen]
+        values[places] = measured[other.repeat(sizes), np.arange(len(places))]
     return feature, values, low, high
 
 
-def _per_node(reduction: np.ufunc, values: np.ndarray, size: np.ndarray) -> np.ndarray:
-    return reduction.reduceat(values, np.cumsum(size) - size, axis=-1)
+def _extremes(values: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    starts = size.cumsum() - size
+    return np.minimum.reduceat(values, starts, axis=-1), np.maximum.reduceat(values, starts, axis=-1)
 
 
 def _varies(low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -111,7 +122,7 @@ def _varies(low: np.ndarray, high: np.ndarray) -> np.ndarray:
 
 def _by_tree(tree, splits, feature, cut, left, right, size) -> Forest:
     """Regroup nodes that are numbered level by level across the forest."""
-    order = np.argsort(tree, kind="stable")
+    order = np.argsort(tree.astype(np.min_scalar_type(tree.max())), kind="stable")
     offsets = np.concatenate([[0], np.cumsum(np.bincount(tree))])
     number = np.empty_like(order)
     number[order] = np.arange(len(order)) - offsets[tree[order]]
@@ -123,17 +134,93 @@ def _by_tree(tree, splits, feature, cut, left, right, size) -> Forest:
 
 
 class Scorer:
-    """Raw scores between -1 and 0 for points given as features x rows; lower is more anomalous."""
+    """Raw scores between -1 and 0 for points given as features x rows; lower is more anomalous.
+
+    With a forest from :func:`grow_forest`, ``n_rows`` may tell how many rows will be scored. A few need no index.
+    """
 
-    def __init__(self, forest: Forest, sample_size: int):
+    def __init__(self, forest: Forest, sample_size: int, n_rows: float = math.inf):
+        finder = _RowSets if n_rows < _LEAST_ROWS_INDEXED else _LeafIndex
         firsts = range(0, forest.n_trees, _TREES_PER_INDEX)
-        self._indexes = [_LeafIndex(forest.part(first, _TREES_PER_INDEX)) for first in firsts]
+        self._finders = [finder(forest.part(first, _TREES_PER_INDEX)) for first in firsts]
         self._usual_total = forest.n_trees * expected_path_length(sample_size)
 
     def __call__(self, points: np.ndarray) -> np.ndarray:
         if self._usual_total == 0:
             return np.full(points.shape[1], -0.5)
-        return -np.exp2(-sum(index.total_path_length(points) for index in self._indexes) / self._usual_total)
+        return -np.exp2(-sum(finder.total_path_length(points) for finder in self._finders) / self._usual_total)
+
+
+def _words_and_bits(tree: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place for each leaf, given the ascending ``tree`` of each. No two trees share a word."""
+    bit = (np.arange(len(tree)) - np.searchsorted(tree, tree)) % _WORD_BITS
+    return np.cumsum(bit == 0) - 1, bit
+
+
+class _RowSets:
+    """Sends rows down the trees as sets of bits, 64 rows to a word, which takes next to no preparation.
+
+    A row's turns to the right spell the path to its leaf. Every possible path has a cell, so trees must be shallow.
+    Lengths are added up in the order of :class:`_LeafIndex`, so both agree in every digit.
+    """
+
+    def __init__(self, forest: Forest):
+        tree = np.repeat(np.arange(forest.n_trees), np.diff(forest.offsets))
+        splits, depth, path = forest.split_feature != LEAF, np.zeros_like(tree), np.zeros_like(tree)
+        self._forest, self._levels, nodes = forest, [], forest.offsets[:-1]
+        while len(splitting := np.flatnonzero(splits[nodes])):
+            parents = nodes[splitting]
+            trees = tree[parents]
+            firsts, root = np.flatnonzero(np.concatenate([[True], trees[1:] != trees[:-1]])), forest.offsets[trees]
+            left, right = root + forest.left_child[parents], root + forest.right_child[parents]
+            path[left] = 2 * path[parents]
+            path[right] = path[left] + 1
+            self._levels.append((splitting, parents, firsts, trees[firsts]))
+            nodes = np.stack([left, right], axis=1).ravel()
+            depth[nodes] = len(self._levels)
+        leaves = np.flatnonzero(~splits)
+        word, bit = _words_and_bits(tree[leaves])
+        self._tree_of_word = tree[leaves[bit == 0]]
+        self._lengths = np.zeros((word[-1] + 1, 1 << len(self._levels)))
+        full_path = path[leaves] << (len(self._levels) - depth[leaves])
+        self._lengths[word, full_path] = depth[leaves] + expected_path_length(forest.node_size[leaves])
+
+    def total_path_length(self, points: np.ndarray) -> np.ndarray:
+        word_starts = np.arange(0, self._lengths.size, self._lengths.shape[1])
+        total = np.empty(points.shape[1])
+        for start in range(0, len(total), _ROWS_PER_SET):
+            step = slice(start, start + _ROWS_PER_SET)
+            paths = np.ascontiguousarray(self._paths(points[:, step])[self._tree_of_word].T)
+            total[step] = self._lengths.ravel()[word_starts + paths].sum(axis=1)
+        return total
+
+    def _paths(self, points: np.ndarray) -> np.ndarray:
+        """As trees x rows. Below its leaf, a path goes on to the left."""
+        n_trees, n_rows = self._forest.n_trees, points.shape[1]
+        lowest, below_cut = self._sets_below_cuts(points)
+        paths = np.zeros((n_trees, n_rows), np.min_scalar_type(self._lengths.shape[1] - 1))
+        reached = lowest[-1:].repeat(n_trees, axis=0)
+        for splitting, parents, firsts, trees in self._levels:
+            reached = reached.take(splitting, axis=0)
+            left = reached & lowest.take(below_cut[parents], axis=0)
+            right, turned = reached ^ left, np.zeros((n_trees, lowest.shape[1]), "<u8")
+            turned[trees] = np.bitwise_or.reduceat(right, firsts)
+            paths += paths + np.unpackbits(turned.view(np.uint8), axis=1, count=n_rows, bitorder="little")
+            reached = np.concatenate([left, right], axis=1).reshape(-1, lowest.shape[1])
+        return paths
+
+    def _sets_below_cuts(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sets of each feature's lowest 0, 1, 2, ... rows, and which of them each node sends to the left."""
+        (n_features, n_rows), order = points.shape, points.argsort(axis=1)
+        word, bit = np.divmod(order, _WORD_BITS)
+        lowest = np.zeros((n_features, n_rows + 1, math.ceil(n_rows / _WORD_BITS)), np.uint64)
+        lowest[np.arange(n_features)[:, None], np.arange(1, n_rows + 1), word] = 1 << bit.astype(np.uint64)
+        np.bitwise_or.accumulate(lowest, axis=1, out=lowest)
+        below_cut = np.zeros(len(self._forest.split_feature), np.intp)
+        for feature, values in enumerate(np.take_along_axis(points, order, axis=1)):
+            nodes = np.flatnonzero(self._forest.split_feature == feature)
+            below_cut[nodes] = feature * (n_rows + 1) + values.searchsorted(self._forest.split_value[nodes], "right")
+        return lowest.reshape(-1, lowest.shape[2]), below_cut
 
 
 class _LeafIndex:
@@ -149,8 +236,7 @@ class _LeafIndex:
         self._cuts = [np.unique(forest.split_value[forest.split_feature == feature]) for feature in features]
         first_gap, end_gap, depth = self._boxes(forest, tree)
         leaves = np.flatnonzero((forest.split_feature == LEAF) & (first_gap < end_gap).all(axis=1))
-        bit = (np.arange(len(leaves)) - np.searchsorted(tree[leaves], tree[leaves])) % _WORD_BITS
-        word = np.cumsum(bit == 0) - 1
+        word, bit = _words_and_bits(tree[leaves])
         self._lengths = np.zeros((word[-1] + 1, _WORD_BITS + 1))
         self._lengths[word, bit] = depth[leaves] + expected_path_length(forest.node_size[leaves])
         self._masks = []

@@ -2,6 +2,7 @@
 
 import math
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +66,32 @@ def test_a_score_does_not_depend_on_the_batch_around_it():
     assert scorer(points).tolist() == [scorer(point[:, None])[0] for point in points.T]
 
 
+@repeatable
+@given(seeds, st.sampled_from([1, 2, 64, 65, 300, 2100]), st.sampled_from([1, 3, 1000]), st.sampled_from([256, 1024]))
+def test_a_few_rows_get_the_same_scores_without_a_leaf_index(seed, n_rows, n_values, max_samples):
+    dice, sample_size = np.random.default_rng(seed), min(n_rows, max_samples)
+    points = dice.integers(n_values, size=(5, n_rows)).astype(float)
+    forest = grow_forest(points, dice.integers(n_rows, size=(103, sample_size)), dice)
+    on_cuts = dice.choice([*forest.split_value[:20], -math.inf, math.inf], size=(5, 30))
+    asked = np.concatenate([points, on_cuts], axis=1)
+    indexed = Scorer(forest, sample_size)(asked)
+    with patch("emberline.detector.trees._LeafIndex", side_effect=AssertionError):
+        assert Scorer(forest, sample_size, asked.shape[1])(asked).tolist() == indexed.tolist()
+
+
+@pytest.mark.parametrize("n_rows", [300, 70_000])
+def test_groups_of_one_size_share_a_draw_and_keep_their_own_samples(n_rows):
+    by_size = {}
+    for seed in range(2):
+        draws = np.random.default_rng(seed).permutation(n_rows)
+        shared, own = np.random.default_rng(42), np.random.default_rng(42)
+        picked = pick_samples(pa.table({GROUP_SIZE: [n_rows] * n_rows, DRAW: draws}), DEFAULT_SETTINGS, shared, by_size)
+        numbers = np.stack([own.choice(n_rows, 256, replace=False) for _ in range(100)])
+        assert (draws[picked] == np.searchsorted(np.unique(numbers), numbers)).all()
+        assert shared.bit_generator.state == own.bit_generator.state
+    assert list(by_size) == [n_rows]
+
+
 @pytest.mark.parametrize("n_rows", [1, 100, 1024])
 def test_samples_have_no_repeats_and_overlap_as_independent_draws_do(n_rows):
     pool = pa.table({GROUP_SIZE: [n_rows] * n_rows, DRAW: range(n_rows)})
