@@ -7,14 +7,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from emberline.llm import bag_minhash, similarity
+from emberline.llm import bag_minhash, line_dedup, similarity
 from emberline.llm.components import connected_components
 from emberline.llm.corpus import WHITESPACE
 from emberline.llm.line_dedup import remove_similar_lines
 from emberline.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tests.llm.brute_force import by_id, classes, jaccard, shingles, words
 from tests.llm.corpora import Writer, assert_extras_kept, awkward_rows, documents
-from tests.support import frame, plan_of
+from tests.support import frame, plan_of, written_plans
 
 
 def similar_texts(n_words: int) -> list[str]:
@@ -79,6 +79,28 @@ def test_lines_just_above_the_threshold_are_found(spark):
     assert sum(row.n_removed for row in remove_similar_lines(documents(spark, enumerate(pairs))).collect()) >= 495
 
 
+def test_lines_are_verified_as_sets_without_building_sets(spark):
+    writer, lines = Writer(), []
+    for _ in range(10):
+        refrain = f"{writer.prose(15)} "
+        lines += [refrain * 2 + "end", refrain * 9 + "end", refrain * 9 + writer.prose(8)]
+    firsts = classes([Counter(set(shingles(line, 8))) for line in lines])
+    with written_plans() as plans:
+        result = remove_similar_lines(documents(spark, enumerate(lines))).orderBy("doc_id").collect()
+    assert [row.n_removed for row in result] == [int(first != n) for n, first in enumerate(firsts)] == [0, 1, 0] * 10
+    assert plans and not any("array_distinct" in plan or "array_intersect" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("bands, band_rows", [(10, 4), (5, 3)])
+def test_passing_over_high_shingles_changes_no_bucket(spark, bands, band_rows):
+    writer = Writer()
+    texts = [*(writer.prose(n_words) for n_words in range(1, 400)), *(letter * 3000 for letter in "abcdé😀"), "x"]
+    lines = frame(spark, list(enumerate(texts)), "node bigint, text string")
+    sieved, whole = (line_dedup._band_buckets(lines, 8, bands, band_rows, sieve) for sieve in (True, False))
+    assert 6 <= sieved.where("not settled").count() < 40
+    assert sorted(line_dedup._signed(lines, 8, bands, band_rows).collect()) == sorted(whole.drop("settled").collect())
+
+
 @pytest.mark.parametrize("operator", [drop_near_duplicates, remove_similar_lines])
 def test_an_empty_table(spark, operator):
     assert operator(documents(spark, [])).collect() == []
